@@ -55,11 +55,14 @@ _CSV_CELLS = """list_transform(
 )"""
 
 PROBE_ANNOTATION = f"""
-SELECT subject AS platform, cells[{_named("ID")}] AS probe_id,
-    cells[{_named("ILMN_GENE", "SYMBOL", "GENE_SYMBOL", "GENE")}] AS gene
+SELECT platform, probe_id, gene
 FROM (
-    SELECT * REPLACE (list_transform(names, lambda name: upper(name)) AS names)
-    FROM {_rows(_section("platform", "platform"), _TAB_CELLS)}
+    SELECT file_name, line_no, subject AS platform, cells[{_named("ID")}] AS probe_id,
+        cells[{_named("ILMN_GENE", "SYMBOL", "GENE_SYMBOL", "GENE")}] AS gene
+    FROM (
+        SELECT * REPLACE (list_transform(names, lambda name: upper(name)) AS names)
+        FROM {_rows(_section("platform", "platform"), _TAB_CELLS)}
+    )
 )
 WHERE probe_id <> '' AND gene NOT IN ('', '---', 'NA')
 QUALIFY row_number() OVER (PARTITION BY platform, probe_id ORDER BY file_name DESC, line_no DESC) = 1"""

@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortweave.operators.features import Catalogue, FeatureTable
 from cohortweave.sources.lines import FileSet
@@ -63,8 +64,8 @@ def assert_rows(actual: DataFrame | list, expected: list) -> None:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Assert that two tables have the same columns, types and rows, in any row order."""
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} instead of {expected.schema.types}"
+    found, wanted = (from_arrow_schema(table.schema).simpleString() for table in (actual, expected))
+    assert found == wanted, f"{found} instead of {wanted}"
     assert_rows(*[list(zip(*table.to_pydict().values())) for table in (actual, expected)])
 
 
