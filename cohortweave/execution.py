@@ -16,6 +16,7 @@ from cohortweave import filesystem
 from cohortweave.errors import UnusableDataError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_BYTES_PER_SPLIT = 32 * 2**20
 
 _scratch_roots: dict[str, str] = {}
 
@@ -68,6 +69,17 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal a scan that is too small to occupy all cores out to them, ahead of work that is heavy for each row.
+
+    Anything larger is left alone, so this never shuffles more than one input split per core.
+    """
+    spark = scanned.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    n_bytes = int(str(scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scanned.repartition(n_cores) if n_bytes < n_cores * _BYTES_PER_SPLIT else scanned
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature. More than ``limit`` is an error, never a silent cut."""
     collected = rows.limit(limit + 1).collect()

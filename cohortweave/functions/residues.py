@@ -7,7 +7,6 @@ of constants are arguments; a descriptor is null if its sequence needs a constan
 from __future__ import annotations
 
 from collections.abc import Mapping
-from string import ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ WATER_MASS = 18.0153
 DEFAULT_PK_FIRST = 7.5
 DEFAULT_PK_LAST = 3.55
 PH_RANGE = (4.05, 12.0)
-_BISECTION_STEPS = 30
+_BISECTION_STEPS = 20
 
 
 def standard_residues(residues: Column | str) -> Column:
@@ -51,23 +50,19 @@ def molecular_weight(counts: Column, length: Column, masses: Mapping[str, float]
 
 
 def instability(cleaned: Column, pair_weights: Mapping[str, float]) -> Column:
-    """The instability index of Guruprasad et al. (1990): ``10 / length`` times the weights of all adjacent pairs."""
-    pairs = [first + second for first in ascii_uppercase for second in ascii_uppercase]
-    weights = constant_array((pair_weights.get(pair) for pair in pairs), "double")
-    length = F.octet_length(cleaned)
-
-    def total_weight(letters: Column) -> Column:
-        def letter_no(position: Column) -> Column:
-            return F.ascii(F.substr(letters, position, F.lit(1)).cast("string")) - ord("A")
-
-        def add_pair(total: Column, position: Column) -> Column:
-            return total + F.get(weights, letter_no(position) * len(ascii_uppercase) + letter_no(position + 1))
+    """The instability index of Guruprasad et al. (1990): ``10 / length`` times the weights of all adjacent pairs.
 
-        return F.aggregate(F.sequence(F.lit(1), length - 1), F.lit(0.0), add_pair)
-
-    # Bytes can be addressed directly, whereas every substring of a text is found by walking from its start.
-    total = F.transform(F.array(cleaned.cast("binary")), total_weight)[0]
-    return F.try_divide(10.0 * F.when(length > 1, total).otherwise(0.0), length)
+    Two ASCII letters read as UTF-16 are one character, whose code addresses the pair's weight. That keeps the cost
+    linear, whereas each substring of a text is found by walking from its start.
+    """
+    lowest, highest = (int.from_bytes(2 * letter.encode(), "big") for letter in (min(ALPHABET), max(ALPHABET)))
+    by_code = (pair_weights.get(code.to_bytes(2, "big").decode("latin-1")) for code in range(lowest, highest + 1))
+    weights, letters, length = constant_array(by_code, "double"), cleaned.cast("binary"), F.octet_length(cleaned)
+    odd_pairs = F.substr(letters, F.lit(1), length - length % 2)
+    even_pairs = F.substr(letters, F.lit(2), length - 2 + length % 2)
+    pairs = F.split(F.decode(F.concat(odd_pairs, even_pairs), "UTF-16BE"), "")
+    total = F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: so_far + F.get(weights, F.ascii(pair) - lowest))
+    return F.when(length > 1, 10.0 * total / length).otherwise(0.0)
 
 
 def _constant_of(residue: Column, constants: Mapping[str, float], default: float) -> Column:
@@ -103,4 +98,4 @@ def isoelectric_ph(
         moved = F.when(is_positive, x * factor).otherwise(x / factor)
         return F.struct(moved.alias("x"), k_first.alias("k_first"), k_last.alias("k_last"))
 
-    return F.round(F.log10(F.aggregate(constant_array(factors, "double"), start, bisect)["x"]), 7)
+    return F.round(F.log10(F.aggregate(constant_array(factors, "double"), start, bisect)["x"]), 5)

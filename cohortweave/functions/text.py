@@ -9,7 +9,7 @@ from cohortweave.functions.numeric import finite
 
 WHITESPACE = " \t\n\v\f\r"
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DIGITS = r"\A[0-9]+\z"
 _YEAR = r"\A[0-9]{4}\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -32,6 +32,11 @@ def unquoted(text: Column | str) -> Column:
     return F.btrim(trimmed(text), F.lit('"'))
 
 
+def is_blank(text: str) -> Column:
+    """Whether the text has nothing but white space."""
+    return ~F.col(text).rlike(r"\S")
+
+
 def null_if_empty(text: Column) -> Column:
     """The text, or null in place of the empty string."""
     return F.when(text != "", text)
@@ -42,14 +47,15 @@ def to_text(text: Column | str) -> Column:
     return null_if_empty(trimmed(text))
 
 
-def parse_number(text: Column) -> Column:
-    """The value of text that is exactly a decimal number. ``NaN``, ``inf``, ``1d`` and hexadecimals are not."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+def to_number(text: Column | str) -> Column:
+    """The value of a decimal number that may be padded. ``NaN``, ``inf``, ``1d`` and hexadecimals are none."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(rf"\A\s*+{_DECIMAL}\s*+\z"), finite(text.try_cast("double")))
 
 
-def to_number(text: Column | str) -> Column:
-    """The value of a decimal number that may be padded."""
-    return parse_number(trimmed(text))
+def to_quoted_number(text: Column) -> Column:
+    """Like :func:`to_number`, for a number that may stand in double quotes."""
+    return F.when(text.rlike(rf'\A\s*+"*+\s*+{_DECIMAL}\s*+"*+\s*+\z'), finite(F.replace(text, F.lit('"')).try_cast("double")))
 
 
 def to_natural(text: Column | str) -> Column:

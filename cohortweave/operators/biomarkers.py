@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from cohortweave.execution import collect_bounded
 from cohortweave.functions.arrays import array_sum, constant_array
 from cohortweave.functions.numeric import ratio_or_zero
-from cohortweave.operators.expression import SAMPLE_COLUMNS, sample_rows
+from cohortweave.operators.expression import SAMPLE_COLUMNS, sample_rows, zscores_of_genes
 from cohortweave.operators.features import LABEL, Catalogue, FeatureTable
 from cohortweave.operators.reshape import to_long, to_wide
 from cohortweave.operators.selection import MIN_VARIANCE, anova_scores, best_scores, varies_enough
-from cohortweave.sources.tables import small_table
 
 N_BIOMARKERS = 50
 # Every gene set is a column of every sample, so their names are part of the plan.
@@ -81,10 +80,11 @@ def biomarkers_from_rows(rows: DataFrame, catalogue: Catalogue) -> FeatureTable:
     return FeatureTable(samples, catalogue, key="sample_id")
 
 
-def score_gene_sets(standardized: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per sample and gene set, the number of members with a z value and their mean, or 0 without any."""
+def score_gene_sets(levels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per sample of the gene levels and gene set, the number of members with a z value and their mean, or 0 without any."""
     names = [row.gene_set for row in collect_bounded(sets.select("gene_set"), MAX_GENE_SETS, "gene sets")]
-    members = sets.select("gene_set", F.explode("genes").alias("gene"))
+    members = sets.select("gene_set", F.explode("genes").alias("gene")).where(F.col("gene") != "")
+    standardized = zscores_of_genes(levels, members.select("gene").distinct())
     means = standardized.join(members, "gene", "left").groupBy("sample_id", "gene_set").agg(
         F.struct(F.count("z").alias("n_genes"), F.avg("z").alias("score")).alias("found")
     )

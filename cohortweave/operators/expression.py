@@ -60,14 +60,16 @@ def resolve_annotation(listed: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def restrict_genes(rows: DataFrame, genes: Sequence[str]) -> DataFrame:
     """The rows whose ``gene`` is one of ``genes``."""
-    return rows.join(small_table(rows.sparkSession, zip(genes), "gene string"), "gene", "left_semi")
+    return rows.where(F.col("gene").isin(list(genes)))
 
 
 def gene_levels(measured: Measurements) -> DataFrame:
     """Per enrolled sample and gene, the mean of the finite intensities of the gene's probes, and their number."""
+    # Saying that genes are never null keeps the plan the same for all readers, so that they share one shuffle.
+    annotation = measured.annotation.where(F.col("gene").isNotNull())
     mapped = (
         measured.cells.join(measured.cohorts.select("dataset", "platform"), "dataset")
-        .join(measured.annotation, ["platform", "probe_id"])
+        .join(annotation, ["platform", "probe_id"])
         .join(measured.samples.select("dataset", "sample_id"), ["dataset", "sample_id"])
     )
     intensity = finite("intensity")
@@ -81,11 +83,12 @@ def _logged_level() -> Column:
     return F.log2(F.when(level < LOG_FLOOR, LOG_FLOOR).otherwise(level))
 
 
-def gene_statistics(levels: DataFrame, linear_above: float = LINEAR_SCALE_ABOVE) -> DataFrame:
+def gene_statistics(levels: DataFrame, linear_above: float = LINEAR_SCALE_ABOVE, skip_gaps: bool = True) -> DataFrame:
     """Per cohort and gene: ``was_logged``, and the ``mean``, ``deviation`` and ``gene_variance`` on that scale.
 
     Moments are taken on both scales at once and the cohort's is picked afterwards, which saves a pass over the
-    levels. ``deviation`` is that of the population, ``gene_variance`` that of a sample.
+    levels. ``deviation`` is that of the population, ``gene_variance`` that of a sample. Without ``skip_gaps`` one
+    missing level leaves the gene without a deviation, and so without z values, in its whole cohort.
     """
 
     def moments(value: Column) -> Column:
@@ -94,6 +97,7 @@ def gene_statistics(levels: DataFrame, linear_above: float = LINEAR_SCALE_ABOVE)
     level, n = F.col("gene_level"), F.col("n")
     both = levels.groupBy("dataset", "gene").agg(
         F.count(level).alias("n"),
+        F.count("*").alias("n_samples"),
         F.max(level).alias("highest"),
         moments(level).alias("linear"),
         moments(_logged_level()).alias("logged"),
@@ -105,7 +109,7 @@ def gene_statistics(levels: DataFrame, linear_above: float = LINEAR_SCALE_ABOVE)
         "gene",
         "was_logged",
         chosen["mean"].alias("mean"),
-        F.sqrt(chosen["variance"]).alias("deviation"),
+        F.when(F.lit(skip_gaps) | (n == F.col("n_samples")), F.sqrt(chosen["variance"])).alias("deviation"),
         F.when(n > 1, chosen["variance"] * n / (n - 1)).alias("gene_variance"),
     )
 
@@ -121,6 +125,17 @@ def zscores(levels: DataFrame, statistics: DataFrame) -> DataFrame:
     return joined.select("sample_id", "gene", "dataset", "was_logged", "scaled_level", z.alias("z"))
 
 
+def zscores_of_genes(levels: DataFrame, genes: DataFrame) -> DataFrame:
+    """The :func:`zscores` of some distinct ``genes`` only, and a row under an empty name for samples with others.
+
+    All other genes shrink to each sample's highest level, since nothing else about them affects a cohort's scale.
+    """
+    marked = levels.join(genes.select("gene", F.col("gene").alias("wanted")), "gene", "left")
+    folded = marked.groupBy("sample_id", F.coalesce("wanted", F.lit("")).alias("gene"), "dataset")
+    few = stage(folded.agg(F.max("gene_level").alias("gene_level")), "levels")
+    return zscores(few, gene_statistics(few))
+
+
 def most_variable(statistics: DataFrame, n_genes: int = TOP_GENES) -> DataFrame:
     """The statistics of each cohort's ``n_genes`` genes of highest variance, with ``rank_no``.
 

@@ -125,14 +125,16 @@ class FeatureTable:
         """The rows that miss no feature. Gaps in the metadata do not count."""
         return self.where(count_nulls("features") == 0)
 
-    def take(self, indexes: Sequence[int]) -> FeatureTable:
-        """Only the features at the given indexes, in that order."""
-        if not indexes:
+    def take(self, indexes: Iterable[int]) -> FeatureTable:
+        """Only the features at the given indexes, in the table's order."""
+        wanted = set(indexes)
+        if not wanted:
             raise UnusableDataError("no feature is left")
-        if list(indexes) == list(range(len(self.catalogue))):
+        if len(wanted) == len(self.catalogue):
             return self
-        chosen = F.expr(f"array({', '.join(f'features[{index:d}]' for index in indexes)})")
-        return replace(self.with_features(chosen), catalogue=self.catalogue.take(indexes))
+        is_wanted = constant_array((index in wanted for index in range(len(self.catalogue))), "boolean")
+        chosen = self.with_features(F.filter("features", lambda _, index: F.get(is_wanted, index)))
+        return replace(chosen, catalogue=self.catalogue.take(sorted(wanted)))
 
     def to_columns(self, suffix: str = "") -> DataFrame:
         """The metadata, then one column per feature, named after it."""
@@ -140,6 +142,11 @@ class FeatureTable:
         return self.rows.selectExpr(*map(quoted_name, self.metadata), *values)
 
 
+def is_labelled_training_row() -> Column:
+    """Whether a row belongs to a training cohort and is known to be a case or a control."""
+    return F.coalesce((F.col("cohort_role") == "train") & F.col(LABEL).isin(*CLASSES), F.lit(False))
+
+
 def finite_array(names: Sequence[str]) -> Column:
     """The named numeric columns as one array of doubles, with null for every value that is not finite."""
     values = F.expr(f"array({', '.join(f'CAST({quoted_name(name)} AS DOUBLE)' for name in names)})")

@@ -74,6 +74,10 @@ class FeatureStats:
         """The features that no fitted row has a value for."""
         return [summary.feature for summary in self.features if not summary.n_values]
 
+    def indexes_with_values(self) -> list[int]:
+        """Where the other features are."""
+        return [index for index, summary in enumerate(self.features) if summary.n_values]
+
     def require_values(self) -> FeatureStats:
         """These statistics, unless some feature has no value, which is an error that names it."""
         if empty := self.without_values():

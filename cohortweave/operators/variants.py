@@ -15,6 +15,8 @@ from cohortweave.operators.features import LABEL
 from cohortweave.operators.ordering import top_ranked
 
 SIGNIFICANCE = 5e-6
+# How many variants get a feature of their own; all others count through the burden.
+N_DENSE_VARIANTS = 18
 # What stands in for an unreported effect and an unreported risk allele frequency.
 DEFAULT_EFFECT = 1.0
 DEFAULT_FREQUENCY = 0.1
@@ -60,6 +62,12 @@ def strongest(hits: DataFrame, k: int = 10) -> DataFrame:
     return top_ranked(hits, ["p_value", "assoc_id"], k)
 
 
+def strongest_variants(hits: DataFrame, k: int = N_DENSE_VARIANTS) -> list[str]:
+    """The ``k`` distinct variants with the smallest p-values, strongest first."""
+    best = hits.groupBy("snp_id").agg(F.min("p_value").alias("p_value")).orderBy("p_value", "snp_id").limit(k)
+    return [row.snp_id for row in best.collect()]
+
+
 def _effect() -> Column:
     return F.coalesce("effect_size", F.lit(DEFAULT_EFFECT))
 

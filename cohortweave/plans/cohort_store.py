@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cohortweave.execution import run_together, stage
 from cohortweave.operators import expression
 from cohortweave.operators.expression import TOP_GENES, Measurements
 from cohortweave.sources.ledger import Ledger
-from cohortweave.sources.tables import small_table, write_table
+from cohortweave.sources.tables import small_table, write_by_cohort, write_table
 
 _SCORES_SCHEMA = (
     "sample_id string, gene string, dataset string, was_logged boolean, scaled_level double, z double, loaded_in_run int"
@@ -55,10 +56,13 @@ class CohortStore:
         """One row per stored cohort: its run, its size, and the number of common genes just after that run."""
         return self._read("cohorts", _COHORTS_SCHEMA)
 
+    def _state(self) -> dict[str, Any]:
+        runs = self._ledger.names()
+        return self._ledger.facts(runs[-1]) if runs else {"run_no": 0, "n_cohorts": 0, "common_genes": []}
+
     def common_genes(self) -> list[str]:
         """The sorted genes that every stored cohort holds."""
-        runs = self._ledger.names()
-        return self._ledger.facts(runs[-1])["common_genes"] if runs else []
+        return self._state()["common_genes"]
 
     def append(self, offered: Measurements) -> int:
         """Add those of the offered cohorts that are not stored yet, and count them.
@@ -67,17 +71,18 @@ class CohortStore:
         """
         new_cohorts = offered.cohorts.join(self.cohorts(), "dataset", "left_anti")
         levels = stage(expression.gene_levels(replace(offered, cohorts=new_cohorts)).drop("n_values"), "levels")
-        n_added = 0 if levels.isEmpty() else self._add(levels)
+        before = self._state()
+        n_added = 0 if before["run_no"] and levels.isEmpty() else self._add(levels, before)
         listed = "".join(f"{gene}\n" for gene in self.common_genes())
         filesystem.write_text(self.spark, f"{self.folder}/common_genes.txt", listed)
         return n_added
 
-    def _add(self, levels: DataFrame) -> int:
-        run_no = len(self._ledger.names()) + 1
+    def _add(self, levels: DataFrame, before: dict[str, Any]) -> int:
+        run_no = before["run_no"] + 1
         kept = stage(expression.most_variable(expression.gene_statistics(levels), self.n_genes), "kept-genes")
         common = expression.shared_genes(kept)
-        if run_no > 1:
-            common = sorted(set(common) & set(self.common_genes()))
+        if before["n_cohorts"]:
+            common = sorted(set(common) & set(before["common_genes"]))
 
         scores = expression.zscores(levels, kept)
         by_sample = scores.groupBy("dataset", "sample_id").agg(F.count("z").alias("n_values"))
@@ -86,8 +91,9 @@ class CohortStore:
         summary = summary.withColumn("n_common_genes", F.lit(len(common)).cast("bigint"))
         _, added = run_together(
             self.spark,
-            lambda: write_table(scores, self._path("scores", run_no), partition_by="dataset"),
+            lambda: write_by_cohort(scores, self._path("scores", run_no)),
             lambda: write_table(summary, self._path("cohorts", run_no)),
         )
-        self._ledger.record(f"{run_no:06d}", {"n_cohorts": added.figures["n_rows"], "common_genes": common})
+        n_stored = before["n_cohorts"] + added.figures["n_rows"]
+        self._ledger.record(f"{run_no:06d}", {"run_no": run_no, "n_cohorts": n_stored, "common_genes": common})
         return added.figures["n_rows"]

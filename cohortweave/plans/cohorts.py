@@ -13,7 +13,7 @@ from cohortweave.sources import series
 from cohortweave.sources.lines import FileSet, read_lines
 from cohortweave.sources.platforms import read_probe_annotation
 from cohortweave.sources.reports import report_figures, report_problems, report_table
-from cohortweave.sources.tables import StudyTables, WrittenTable, write_matrix_csv, write_table
+from cohortweave.sources.tables import StudyTables, WrittenTable, write_by_cohort, write_matrix_csv, write_table
 
 
 def read_labels(lines: DataFrame, cohorts: DataFrame, out_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def build_matrix_from_files(
     return run_together(
         spark,
         write_combined,
-        lambda: write_table(per_cohort, f"{out_dir}/cohorts", partition_by="dataset"),
+        lambda: write_by_cohort(per_cohort, f"{out_dir}/cohorts"),
         lambda: report_problems(_unannotated_cohorts(lines, cohorts, annotation, kept), out_dir, "cohorts_without_genes"),
     )[0]
 
@@ -94,4 +94,4 @@ def harmonized_matrix(tables: StudyTables, n_genes: int = TOP_GENES) -> DataFram
 
 def build_harmonized_matrix(tables: StudyTables, out_dir: str, n_genes: int = TOP_GENES) -> WrittenTable:
     """Store the :func:`harmonized_matrix` with a subfolder for each cohort."""
-    return write_table(harmonized_matrix(tables, n_genes), f"{out_dir}/table", partition_by="dataset")
+    return write_by_cohort(harmonized_matrix(tables, n_genes), f"{out_dir}/table")

@@ -24,7 +24,7 @@ from cohortweave.operators.scaling import FeatureStats
 from cohortweave.operators.validation import count_shared
 from cohortweave.sources.manifest import read_catalogue, sample_statistics, write_catalogue, write_manifest
 from cohortweave.sources.reports import report_figures
-from cohortweave.sources.tables import WrittenTable, small_table, write_matrix_csv, write_table
+from cohortweave.sources.tables import StudyTables, WrittenTable, small_table, write_matrix_csv, write_table
 
 DEFAULT_LEARNERS = MappingProxyType({"svm": RadialSvm(), "forest": Forest(), "boosting": Boosting()})
 
@@ -72,6 +72,11 @@ def _publish(sets: FeatureTable, stats: FeatureStats, recipe: Recipe, order: str
     return table
 
 
+def delivered_patients(spark: SparkSession, data_dir: str) -> FeatureTable:
+    """The unscaled patient matrix among a study's tables, with its floating-point columns as the features."""
+    return FeatureTable.from_columns(StudyTables(spark, data_dir)["patient_features"])
+
+
 def read_set(spark: SparkSession, out_dir: str, subset: str | None = None) -> FeatureTable:
     """The stored ``train`` or ``test`` set, or by default the full set."""
     full = FeatureTable(spark.read.parquet(f"{out_dir}/table"), read_catalogue(spark, out_dir))
@@ -112,20 +117,24 @@ def balance_then_split(patients: FeatureTable, out_dir: str, recipe: Recipe = Re
 
 
 def split_then_balance(patients: FeatureTable, out_dir: str, recipe: Recipe = Recipe()) -> WrittenTable:
-    """Split the labelled patients first, then fit the scaling on the training rows and balance only those.
+    """Split the labelled patients first, and only then scale and balance them as :func:`balance_training_rows` does."""
+    return balance_training_rows(_staged(recipe.split(patients.labelled()), "split"), out_dir, recipe)
+
+
+def balance_training_rows(split: FeatureTable, out_dir: str, recipe: Recipe = Recipe()) -> WrittenTable:
+    """Store labelled patients who have a ``subset``, scaled by the training rows and with only those balanced.
 
     No test row influences a training row. Synthetic rows inherit the metadata of the row that they start from.
     """
     is_train = F.col("subset") == "train"
-    split = _staged(recipe.split(patients.labelled()), "split")
     stats, imbalance = _fit(split.where(is_train))
     scaled = split.with_features(stats.require_values().standardized_and_filled())
-    bases = split.where(is_train).rows.drop("features", LABEL).withColumnRenamed(patients.key, "base_id")
+    bases = split.where(is_train).rows.drop("features", LABEL).withColumnRenamed(split.key, "base_id")
     synthetic = recipe.synthetic_rows(scaled.where(is_train), imbalance).join(bases, "base_id")
     table = _publish(with_synthetic(scaled, synthetic), stats, recipe, "split, then balance", out_dir)
 
     stored = table.read()
-    if n_shared := count_shared(stored.where(is_train), stored.where(~is_train), patients.key):
+    if n_shared := count_shared(stored.where(is_train), stored.where(~is_train), split.key):
         raise UnusableDataError(f"{n_shared} patients are in both the train and the test set")
     return table
 
@@ -154,7 +163,7 @@ def compare_learners(
     def on_folds(name: str) -> tuple:
         return name, "cv_accuracy", n_balanced, cross_validate(balanced, learners[name], seed=recipe.seed).first().cv_accuracy
 
-    trials = [partial(on_test, name) for name in learners] + [partial(on_folds, name) for name in cross_validated]
+    trials = [partial(on_test, name) for name in learners] + [partial(on_folds, name) for name in learners if name in cross_validated]
     scores = run_together(train.spark, *trials)
     figures = {
         "classes_before_balancing": imbalance._asdict(),
@@ -165,6 +174,6 @@ def compare_learners(
     return write_table(small_table(train.spark, scores, "model string, metric string, n_rows bigint, score double"), f"{out_dir}/table")
 
 
-def compare_on_stored_sets(spark: SparkSession, sets_dir: str, out_dir: str, **options) -> WrittenTable:
+def compare_on_stored_sets(spark: SparkSession, sets_dir: str, out_dir: str, learners: Mapping[str, Learner] = DEFAULT_LEARNERS) -> WrittenTable:
     """Run :func:`compare_learners` on the train and test sets that one of the jobs above stored in ``sets_dir``."""
-    return compare_learners(read_set(spark, sets_dir, "train"), read_set(spark, sets_dir, "test"), out_dir, **options)
+    return compare_learners(read_set(spark, sets_dir, "train"), read_set(spark, sets_dir, "test"), out_dir, learners)

@@ -77,7 +77,7 @@ def biomarker_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def pathway_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's score on each gene set over all measured members, whatever genes are selected."""
     sets = biomarkers.gene_sets(StudyTables(spark, data_dir)["lookups"])
-    return biomarkers.score_gene_sets(gene_zscores(spark, data_dir), sets)
+    return biomarkers.score_gene_sets(_levels(spark, data_dir), sets)
 
 
 def biomarker_replication(spark: SparkSession, data_dir: str) -> DataFrame:

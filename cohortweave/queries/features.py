@@ -9,10 +9,10 @@ from cohortweave.execution import scratch_folder
 from cohortweave.functions.arrays import count_nulls
 from cohortweave.operators import selection
 from cohortweave.operators.decomposition import N_SELECTED, Components, reduce_to_angles
-from cohortweave.operators.features import CLASSES, LABEL, FeatureTable
+from cohortweave.operators.features import LABEL, FeatureTable, is_labelled_training_row
 from cohortweave.operators.ordering import among_first
 from cohortweave.operators.scaling import FeatureStats, standardize
-from cohortweave.queries.profiles import delivered_patients
+from cohortweave.plans.training import delivered_patients
 from cohortweave.sources.reports import logger, report_figures
 
 # How many rows a classifier whose cost is quadratic in them is offered for training.
@@ -77,7 +77,7 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient as eight angles, with the first 200 of the labelled training rows marked."""
     patients = delivered_patients(spark, data_dir)
-    is_fitted = F.coalesce((F.col("cohort_role") == "train") & F.col(LABEL).isin(*CLASSES), F.lit(False))
+    is_fitted = is_labelled_training_row()
     in_cap = is_fitted & among_first(patients.rows.where(is_fitted), "patient_id", TRAINING_CAP)
     return reduce_to_angles(patients, is_fitted).rows.select(
         "patient_id", "cohort_role", LABEL, F.col("features").alias("angles"), in_cap.alias("in_training_cap")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cohortweave.execution import scratch_folder
 from cohortweave.operators import profiling
 from cohortweave.operators.correlation import correlations
-from cohortweave.operators.features import LABEL, FeatureTable
+from cohortweave.operators.features import LABEL
 from cohortweave.operators.metrics import roc_auc
 from cohortweave.operators.reshape import to_long
 from cohortweave.operators.selection import for_each_feature
 from cohortweave.operators.validation import quality_report
+from cohortweave.plans.training import delivered_patients
 from cohortweave.sources.manifest import read_manifest, sample_statistics, write_manifest
 from cohortweave.sources.tables import StudyTables
 
@@ -21,11 +22,6 @@ MODALITIES = ("gene", "pathway", "snp", "env", "serum")
 N_FEATURES = 96
 
 
-def delivered_patients(spark: SparkSession, data_dir: str) -> FeatureTable:
-    """The unscaled patient matrix of a study, with its floating-point columns as the features."""
-    return FeatureTable.from_columns(StudyTables(spark, data_dir)["patient_features"])
-
-
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per label, overall and within each role, study, city and year."""
     patients = StudyTables(spark, data_dir)["patient_features"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortweave.execution import scratch_folder
+from cohortweave.execution import scratch_folder, spread
 from cohortweave.operators import proteins
 from cohortweave.operators.proteins import ResidueConstants
 from cohortweave.plans.proteins import build_protein_table, build_serum_table
@@ -15,7 +15,7 @@ from cohortweave.sources.tables import StudyTables
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return proteins.clean(StudyTables(spark, data_dir)["protein_entries"])
+    return proteins.clean(spread(StudyTables(spark, data_dir)["protein_entries"]))
 
 
 def _constants(spark: SparkSession, data_dir: str) -> ResidueConstants:

@@ -31,6 +31,14 @@ def genetic_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_risk_table(tables["associations"], tables["genotypes"], scratch_folder(spark, "risk")).read()
 
 
+def variant_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genotyped sample's scores for the 18 strongest variants as a dense list, strongest first, and its burden."""
+    tables = StudyTables(spark, data_dir)
+    scores = variants.variant_columns(variants.strongest_variants(variants.significant(tables["associations"])))
+    risk = genetic_risk(tables["associations"], tables["genotypes"])
+    return risk.select("sample_id", scores.alias("variant_scores"), "genetic_burden_score")
+
+
 def carrier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected and the observed share of homozygous carriers of every significant variant."""
     tables = StudyTables(spark, data_dir)

@@ -37,6 +37,19 @@ LEFT JOIN (
 ) USING (snp_id)
 GROUP BY sample_id"""
 
+DENSE_VARIANT_SCORES = f"""
+WITH strongest AS (
+    SELECT snp_id, min(p_value) AS p_value FROM {_HITS} GROUP BY snp_id ORDER BY p_value, snp_id LIMIT 18
+)
+SELECT sample_id,
+    list_transform(snp_ids, lambda snp_id: coalesce(snp_scores[list_position(carried_snps, snp_id)], 0))
+        AS variant_scores,
+    genetic_burden_score
+FROM (
+    SELECT *, (SELECT coalesce(list(snp_id ORDER BY p_value, snp_id), []) FROM strongest) AS snp_ids
+    FROM ({GENETIC_RISK})
+)"""
+
 CARRIER_SHARES = f"""
 SELECT snp_id, n_associations, expected_share, count(dosage) AS n_called, count(*) FILTER (dosage = 2) AS n_homozygous,
     n_homozygous / nullif(n_called, 0) AS observed_share

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortweave import filesystem
 from cohortweave.errors import MissingInputError
-from cohortweave.execution import stage
+from cohortweave.execution import spread, stage
 from cohortweave.functions.text import percent_decoded, without_invalid_utf8
 
 # Patterns that find a file's subject in its path: ``COH12`` in ``a/COH12_matrix.txt.gz``, ``new_town`` in
@@ -74,7 +74,7 @@ def order_lines(scan: DataFrame, files: FileSet, encoding: str = "UTF-8") -> Dat
     raw = F.col("value")
     text = without_invalid_utf8(raw) if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)
     position = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
-    lines = scan.select("_metadata.file_path", position.alias("position"), text.alias("line_text"))
+    lines = spread(scan.select("_metadata.file_path", position.alias("position"), text.alias("line_text")))
     chunk = F.xxhash64("position.split", F.floor(F.col("position.row") / LINES_PER_CHUNK))
     return files.name_files(lines).withColumn("chunk", chunk)
 

@@ -146,17 +146,17 @@ def _observed(rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame
 def write_table(
     rows: DataFrame, folder: str, *, partition_by: str | None = None, figures: Mapping[str, Column] | None = None
 ) -> WrittenTable:
-    """Store ``rows`` as Parquet in place of the folder's earlier content, computing ``figures`` in the same pass.
-
-    With ``partition_by`` each value gets its own subfolder. Rows are rebalanced first, so that a small value makes
-    one file and a dominant one is written by many tasks.
-    """
-    arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-    arranged, observation = _observed(arranged, figures or {})
-    arranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+    """Store ``rows`` as Parquet in place of the folder's earlier content, computing ``figures`` in the same pass."""
+    observed, observation = _observed(rows, figures or {})
+    observed.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
     return WrittenTable(rows.sparkSession, folder, rows.schema, observation.get)
 
 
+def write_by_cohort(rows: DataFrame, folder: str) -> WrittenTable:
+    """Store ``rows`` with a subfolder per ``dataset``. A small cohort makes one file; many tasks share a large one."""
+    return write_table(rows.hint("rebalance", "dataset"), folder, partition_by="dataset")
+
+
 def write_csv(rows: DataFrame, folder: str) -> int:
     """Export ``rows`` as CSV files with a header each, in place of earlier content, and count them."""
     rows, observation = _observed(rows, {})

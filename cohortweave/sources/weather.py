@@ -38,11 +38,15 @@ def read_replies(files: FileSet) -> DataFrame:
     The years are those of the temperature map. Of a key that is written twice, the last value counts.
     """
     documents = files.name_files(files.scan(wholetext="true").select("_metadata.file_path", "value"))
-    # Spark's parser stops at the first complete value. It only gets to the closing flag of this envelope if the
-    # reply is neither cut off nor followed by other text.
+    # Spark's parser forgives errors inside a declared field and ignores text after the first value. Skipping over
+    # the reply, it only gets to the closing flag of this envelope if the reply is one well-formed value.
     envelope = F.concat(F.lit('{"reply":'), "value", F.lit(',"is_complete":true}'))
-    parsed = F.from_json(envelope, f"reply {REPLY_SCHEMA}, is_complete boolean", _STRICT_JSON)
-    replies = documents.select("file_name", "subject", F.inline(F.array(parsed)))
+    replies = documents.select(
+        "file_name",
+        "subject",
+        F.from_json(envelope, "is_complete boolean", _STRICT_JSON)["is_complete"].alias("is_complete"),
+        F.from_json("value", REPLY_SCHEMA, _STRICT_JSON).alias("reply"),
+    )
 
     temperature, humidity = F.col("reply.properties.parameter.T2M"), F.col("reply.properties.parameter.RH2M")
     keys = F.filter(F.array_distinct(F.map_keys(temperature)), lambda key: parse_year(key).isNotNull())

@@ -7,10 +7,12 @@ import gzip
 import json
 import math
 import os
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -101,3 +103,56 @@ def feature_table(spark: SparkSession, values, labels=None, roles=None) -> Featu
     schema = "patient_id string, sample_id string, cohort_role string, label_binary int, features array<double>"
     names = [f"gene_{no:02d}" for no in range(values.shape[1])]
     return FeatureTable(small_table(spark, rows, schema), Catalogue.by_prefix(names))
+
+
+def matrix_of(column: pd.Series) -> np.ndarray:
+    """A column of lists as a matrix."""
+    return np.array(column.tolist(), dtype=float)
+
+
+def by_key(result: DataFrame, key: str = "patient_id") -> pd.DataFrame:
+    """A result as a pandas table, indexed and sorted by its unique key."""
+    return result.toArrow().to_pandas().set_index(key, verify_integrity=True).sort_index()
+
+
+def distance_matrix(points: pd.DataFrame) -> pd.DataFrame:
+    """All Euclidean distances by brute force, with infinity from a point to itself."""
+    values = points.to_numpy()
+    distances = np.array([np.sqrt(((values - point) ** 2).sum(axis=1)) for point in values])
+    np.fill_diagonal(distances, np.inf)
+    return pd.DataFrame(distances, points.index, points.index)
+
+
+def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
+    """The share of case-control pairs that the scores order correctly, by brute force."""
+    differences = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
+    return float((np.sign(differences).mean() + 1) / 2)
+
+
+@dataclass(frozen=True)
+class Patients:
+    """The patient matrix in ``folder`` as pandas tables by patient id, with NaN for every missing value."""
+
+    folder: str
+    metadata: pd.DataFrame
+    features: pd.DataFrame
+
+    @classmethod
+    def load(cls, folder: str) -> Patients:
+        table = pd.read_parquet(f"{folder}/patient_features.parquet").set_index("patient_id").sort_index()
+        metadata = ["sample_id", "dataset", "cohort_role", "city", "sample_year", "label_binary"]
+        return cls(folder, table[metadata], table.drop(columns=metadata).replace([np.inf, -np.inf], np.nan))
+
+    @property
+    def labels(self) -> pd.Series:
+        """The labels of the labelled patients."""
+        return self.metadata.label_binary.dropna().astype(int)
+
+    def in_role(self, role: str) -> pd.Index:
+        """The patients that have a role."""
+        return self.metadata.index[self.metadata.cohort_role == role]
+
+    def standardized(self, fitted: pd.Index) -> pd.DataFrame:
+        """All patients standardised by the ``fitted`` ones, with 0 for gaps and constant features."""
+        rows = self.features.loc[fitted]
+        return ((self.features - rows.mean()) / rows.std(ddof=0).where(rows.nunique() > 1)).fillna(0.0)
