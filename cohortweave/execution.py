@@ -89,7 +89,11 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time, so that small ones fill the slots that others leave idle."""
+    """Run independent Spark actions at the same time, so that small ones fill the slots that others leave idle.
+
+    A table that several actions use must be stored or staged. Over in-memory rows Spark evaluates array lambdas
+    while it plans, and two threads doing so share the lambdas' variables and corrupt each other's values.
+    """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from cohortweave.errors import UnusableDataError
+from cohortweave.execution import stage
 from cohortweave.functions.arrays import constant_array, count_nulls, quoted_name
 from cohortweave.functions.numeric import finite
 from cohortweave.sources.tables import small_table
@@ -109,6 +110,10 @@ class FeatureTable:
         """The same rows with new values for the same features."""
         return self.with_rows(self.rows.withColumn("features", features))
 
+    def staged(self, label: str) -> FeatureTable:
+        """The same table, computed once for all its later readers."""
+        return self.with_rows(stage(self.rows, label))
+
     def where(self, condition: Column) -> FeatureTable:
         """The rows that meet a condition."""
         return self.with_rows(self.rows.where(condition))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from statistics import fmean
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,15 +52,6 @@ class Recipe:
         return synthesize(scaled, imbalance, self.n_neighbours, self.seed, search)
 
 
-def _staged(table: FeatureTable, label: str) -> FeatureTable:
-    return table.with_rows(stage(table.rows, label))
-
-
-def _fit(table: FeatureTable) -> tuple[FeatureStats, Imbalance]:
-    stats, imbalance = run_together(table.spark, lambda: FeatureStats.fit(table), lambda: Imbalance.of(table.rows))
-    return stats, imbalance
-
-
 def _publish(sets: FeatureTable, stats: FeatureStats, recipe: Recipe, order: str, out_dir: str) -> WrittenTable:
     """Write the full set as ``table``, whose subfolders are the train and the test set, and all that describes it."""
     subset = F.col("subset")
@@ -97,19 +89,16 @@ def balance_then_split(patients: FeatureTable, out_dir: str, recipe: Recipe = Re
     :func:`split_then_balance` for evaluation. Synthetic rows borrow the metadata of random patients.
     """
     labelled = patients.labelled()
-    stats, imbalance = _fit(labelled)
+    stats, imbalance = FeatureStats.fit(labelled), Imbalance.of(labelled.rows)
     scaled = labelled.with_features(stats.require_values().standardized_and_filled())
-    synthetic, donors, after = run_together(
-        patients.spark,
-        lambda: recipe.synthetic_rows(scaled, imbalance),
-        lambda: borrow_metadata(scaled.rows.drop("features"), imbalance.shortfall, patients.key, recipe.seed),
-        lambda: FeatureStats.fit(scaled),
-    )
+    synthetic = recipe.synthetic_rows(scaled, imbalance)
+    donors = borrow_metadata(scaled.rows.drop("features"), imbalance.shortfall, patients.key, recipe.seed)
     described = stage(synthetic.join(donors, patients.key), "synthetic")
     table = _publish(recipe.split(with_synthetic(scaled, described)), stats, recipe, "balance, then split", out_dir)
+    after = FeatureStats.fit(scaled).features
     figures = {
-        "mean_after_scaling": sum(summary.mean for summary in after.features) / len(after.features),
-        "deviation_after_scaling": sum(summary.deviation for summary in after.features) / len(after.features),
+        "mean_after_scaling": fmean(summary.mean for summary in after),
+        "deviation_after_scaling": fmean(summary.deviation for summary in after),
         "classes_before_balancing": imbalance._asdict(),
     }
     report_figures(patients.spark, out_dir, figures)
@@ -118,7 +107,7 @@ def balance_then_split(patients: FeatureTable, out_dir: str, recipe: Recipe = Re
 
 def split_then_balance(patients: FeatureTable, out_dir: str, recipe: Recipe = Recipe()) -> WrittenTable:
     """Split the labelled patients first, and only then scale and balance them as :func:`balance_training_rows` does."""
-    return balance_training_rows(_staged(recipe.split(patients.labelled()), "split"), out_dir, recipe)
+    return balance_training_rows(recipe.split(patients.labelled()).staged("split"), out_dir, recipe)
 
 
 def balance_training_rows(split: FeatureTable, out_dir: str, recipe: Recipe = Recipe()) -> WrittenTable:
@@ -127,14 +116,14 @@ def balance_training_rows(split: FeatureTable, out_dir: str, recipe: Recipe = Re
     No test row influences a training row. Synthetic rows inherit the metadata of the row that they start from.
     """
     is_train = F.col("subset") == "train"
-    stats, imbalance = _fit(split.where(is_train))
+    stats, imbalance = FeatureStats.fit(split.where(is_train)), Imbalance.of(split.rows.where(is_train))
     scaled = split.with_features(stats.require_values().standardized_and_filled())
     bases = split.where(is_train).rows.drop("features", LABEL).withColumnRenamed(split.key, "base_id")
     synthetic = recipe.synthetic_rows(scaled.where(is_train), imbalance).join(bases, "base_id")
     table = _publish(with_synthetic(scaled, synthetic), stats, recipe, "split, then balance", out_dir)
 
     stored = table.read()
-    if n_shared := count_shared(stored.where(is_train), stored.where(~is_train), split.key):
+    if n_shared := count_shared(stored.where(is_train), stored.where(~is_train), [split.key])[split.key]:
         raise UnusableDataError(f"{n_shared} patients are in both the train and the test set")
     return table
 
@@ -152,12 +141,13 @@ def compare_learners(
     Each has a ``test_accuracy``; those in ``cross_validated`` also a ``cv_accuracy`` on the balanced training rows.
     """
     train, test = (t.with_rows(t.labelled().rows.select(t.key, LABEL, "features")) for t in (train, test))
-    stats, imbalance = _fit(train)
+    stats, imbalance = FeatureStats.fit(train), Imbalance.of(train.rows)
     scaled, n_balanced = prepare(train, stats), 2 * max(imbalance)
-    balanced = _staged(with_synthetic(scaled, recipe.synthetic_rows(scaled, imbalance)), "balanced")
+    balanced = with_synthetic(scaled, recipe.synthetic_rows(scaled, imbalance)).staged("balanced")
+    held_out = prepare(test, stats).staged("test")
 
     def on_test(name: str) -> tuple:
-        predictions = learners[name].fit(balanced, n_balanced).predict(prepare(test, stats))
+        predictions = learners[name].fit(balanced, n_balanced).predict(held_out)
         return (name, "test_accuracy", *accuracy(predictions).first())
 
     def on_folds(name: str) -> tuple:
