@@ -47,7 +47,9 @@ from cohortweave.sources.tables import StudyTables, write_table
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-_QUERY_MODULES = (files, expression, variants, environment, proteins, patients, profiles, features, sampling, models, streams)
+_QUERY_MODULES = (
+    files, expression, variants, environment, proteins, patients, profiles, features, sampling, models, streams
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -29,7 +29,9 @@ def score_genes(matrix: DataFrame) -> DataFrame:
 
 def rank_genes(scores: DataFrame, k: int = N_BIOMARKERS, min_variance: float = MIN_VARIANCE) -> DataFrame:
     """Of the genes in :func:`score_genes` that vary enough, the ``k`` with the highest F-score."""
-    return best_scores(scores.where(varies_enough(min_variance)), "gene", k).select("gene", "rank_no", "n_values", "f_score")
+    return best_scores(scores.where(varies_enough(min_variance)), "gene", k).select(
+        "gene", "rank_no", "n_values", "f_score"
+    )
 
 
 def gene_sets(lookups: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def biomarker_rows(biomarkers: FeatureTable) -> DataFrame:
 def biomarkers_from_rows(rows: DataFrame, catalogue: Catalogue) -> FeatureTable:
     """The inverse of :func:`biomarker_rows`."""
     places = catalogue.to_frame(rows.sparkSession).withColumn("index", F.col("position") - 1)
-    samples = to_wide(rows.join(places, ["modality", "feature"]), SAMPLE_COLUMNS, "index", "feature_value", len(catalogue))
+    samples = to_wide(
+        rows.join(places, ["modality", "feature"]), SAMPLE_COLUMNS, "index", "feature_value", len(catalogue)
+    )
     return FeatureTable(samples, catalogue, key="sample_id")
 
 

@@ -97,7 +97,9 @@ def pair_moments(table: FeatureTable) -> DataFrame:
         return (F.sum(x + y) + between).alias(x + y)
 
     mean = (F.sum(n * F.col("mean_a")) / F.sum(n)).alias("mean_a")
-    return partial.groupBy("a", "b").agg(F.sum(n).alias("n"), mean, centred("a", "a"), centred("b", "b"), centred("a", "b"))
+    return partial.groupBy("a", "b").agg(
+        F.sum(n).alias("n"), mean, centred("a", "a"), centred("b", "b"), centred("a", "b")
+    )
 
 
 def correlations(table: FeatureTable) -> DataFrame:

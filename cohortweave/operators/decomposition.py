@@ -58,7 +58,9 @@ class Components:
         origins = constant_array((self.loadings @ self.centre).tolist(), "double")
 
         def coordinates(point: Column) -> Column:
-            return F.zip_with(axes, origins, lambda axis, origin: array_sum(F.zip_with(point, axis, lambda x, w: x * w)) - origin)
+            return F.zip_with(
+                axes, origins, lambda axis, origin: array_sum(F.zip_with(point, axis, lambda x, w: x * w)) - origin
+            )
 
         # Passing the point as a lambda argument has it computed once per row, not once per component.
         rows = table.with_features(F.transform(F.array("features"), coordinates)[0]).rows

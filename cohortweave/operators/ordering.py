@@ -51,4 +51,6 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     range_no, row_in_range = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
     sizes = dict(slotted.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0) + 1)), initial=0))
-    return Numbered(slotted.withColumn(name, F.get(constant_array(starts, "bigint"), range_no) + row_in_range), starts[-1])
+    return Numbered(
+        slotted.withColumn(name, F.get(constant_array(starts, "bigint"), range_no) + row_in_range), starts[-1]
+    )

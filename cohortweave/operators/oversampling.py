@@ -109,7 +109,9 @@ def oversample(
     return with_synthetic(table, synthesize(table, Imbalance.of(table.rows), k, seed, search))
 
 
-def borrow_metadata(metadata: DataFrame, n_synthetic: int, key: str = "patient_id", seed: int = DEFAULT_SEED) -> DataFrame:
+def borrow_metadata(
+    metadata: DataFrame, n_synthetic: int, key: str = "patient_id", seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Metadata for ``n_synthetic`` synthetic ids, each copied from a random labelled row, its ``donor_id``."""
     drawn = draw_with_replacement(metadata, n_synthetic, key, seed=seed).withColumnRenamed(key, "donor_id")
     copied = [name for name in metadata.columns if name not in (key, LABEL)]

@@ -59,8 +59,12 @@ class ResidueConstants:
         """The constants of the standard residues in a study's lookup table. The alphabet bounds their number."""
         tables = {table.name: {} for table in fields(cls)}
         kind, term = F.col("kind"), F.col("term")
-        is_standard = term.rlike(rf"\A[{ALPHABET}]+\z") & (F.length(term) == F.when(kind == "pair_weight", 2).otherwise(1))
-        given = lookups.where(kind.isin(*tables) & is_standard & F.col("amount").isNotNull()).select(kind, term, "amount")
+        is_standard = term.rlike(rf"\A[{ALPHABET}]+\z") & (
+            F.length(term) == F.when(kind == "pair_weight", 2).otherwise(1)
+        )
+        given = lookups.where(
+            kind.isin(*tables) & is_standard & F.col("amount").isNotNull()
+        ).select(kind, term, "amount")
         for row in collect_bounded(given, len(tables) * len(ALPHABET) ** 2, "residue constants"):
             tables[row.kind][row.term] = row.amount
         return cls(**{name: dict(sorted(table.items())) for name, table in tables.items()})
@@ -114,7 +118,9 @@ def composition() -> Column:
 
 def class_fractions(classes: Mapping[str, str] = RESIDUE_CLASSES) -> dict[str, Column]:
     """The share of each class of residues, for the rows of :func:`clean`."""
-    return {name: residues.count_of(F.col("counts"), members) / F.col("seq_length") for name, members in classes.items()}
+    return {
+        name: residues.count_of(F.col("counts"), members) / F.col("seq_length") for name, members in classes.items()
+    }
 
 
 def is_unstable(index: Column, threshold: float = UNSTABLE_ABOVE) -> Column:

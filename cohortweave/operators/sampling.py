@@ -89,13 +89,17 @@ def split_stratified(
     return shuffled.rows.withColumns({"class_test_rows": quota, "subset": subset}).drop("class_rank")
 
 
-def deal_folds(rows: DataFrame, key: str, label: str = LABEL, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def deal_folds(
+    rows: DataFrame, key: str, label: str = LABEL, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``fold_no`` from 0. Fold sizes differ by at most one, within each class and overall."""
     shuffled = shuffle_within_classes(rows, key, label, "folds", seed)
     return shuffled.rows.withColumn("fold_no", (shuffled.overall_rank() % n_folds).cast("int")).drop("class_rank")
 
 
-def draw_with_replacement(rows: DataFrame, n_draws: int, key: str, label: str = LABEL, seed: int = DEFAULT_SEED) -> DataFrame:
+def draw_with_replacement(
+    rows: DataFrame, n_draws: int, key: str, label: str = LABEL, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Exactly ``n_draws`` independent, uniform draws from the rows of all classes, numbered by ``draw_no`` from 0."""
     shuffled = shuffle_within_classes(rows, key, label, "pool", seed)
     pool = shuffled.rows.withColumn("pool_rank", shuffled.overall_rank())

@@ -103,8 +103,12 @@ class FeatureStats:
 
     def standardized_and_filled(self) -> Column:
         """``(x - mean) / deviation``, with 0 for missing values and constant features: a vector without gaps."""
-        means, deviations = _doubles(s.mean for s in self.features), _doubles(s.deviation or None for s in self.features)
-        return F.transform("features", lambda x, i: F.coalesce((x - F.get(means, i)) / F.get(deviations, i), F.lit(0.0)))
+        means, deviations = _doubles(s.mean for s in self.features), _doubles(
+            s.deviation or None for s in self.features
+        )
+        return F.transform(
+            "features", lambda x, i: F.coalesce((x - F.get(means, i)) / F.get(deviations, i), F.lit(0.0))
+        )
 
     def rescaled(self, features: Column | str = "features", low: float = 0.0, high: float = 1.0) -> Column:
         """The fitted range mapped to ``[low, high]``, without clipping. A constant feature's value maps to ``low``."""

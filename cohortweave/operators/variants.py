@@ -52,7 +52,9 @@ def typed_associations(associations: DataFrame, keep: Sequence[str] = ("assoc_id
     )
 
 
-def significant(associations: DataFrame, threshold: float = SIGNIFICANCE, keep: Sequence[str] = ("assoc_id",)) -> DataFrame:
+def significant(
+    associations: DataFrame, threshold: float = SIGNIFICANCE, keep: Sequence[str] = ("assoc_id",)
+) -> DataFrame:
     """The :func:`typed_associations` that name a variant and have a p-value strictly below ``threshold``."""
     return typed_associations(associations, keep).where((F.col("p_value") < threshold) & F.col("snp_id").isNotNull())
 
@@ -110,7 +112,9 @@ def risk_scores(genotypes: DataFrame, weights: DataFrame, count_repeats: bool =
         last_weight.alias("own_weight"), (F.sum("weight") if count_repeats else last_weight).alias("burden_weight")
     )
     dosage = F.col("dosage")
-    call = F.struct("snp_id", (dosage * F.col("own_weight")).alias("score"), (dosage * F.col("burden_weight")).alias("burden"))
+    call = F.struct(
+        "snp_id", (dosage * F.col("own_weight")).alias("score"), (dosage * F.col("burden_weight")).alias("burden")
+    )
     carried = F.when((dosage != 0) & F.col("own_weight").isNotNull(), call)
     calls = genotypes.join(variants, "snp_id", "left").groupBy("sample_id")
     samples = calls.agg(F.sort_array(F.collect_set(carried)).alias("calls"))

@@ -68,21 +68,29 @@ def build_matrix_from_files(
         genes = expression.shared_genes(kept)
         shared = expression.zscores(expression.restrict_genes(levels, genes), expression.restrict_genes(kept, genes))
         matrix = write_table(expression.with_targets(shared, samples), f"{out_dir}/table")
-        labels = matrix.read().select(*SAMPLE_COLUMNS).distinct().groupBy("diagnosis").agg(F.count("*").alias("n_samples"))
+        labels = matrix.read().select(*SAMPLE_COLUMNS).distinct().groupBy("diagnosis").agg(
+            F.count("*").alias("n_samples")
+        )
         n_samples, _ = run_together(
             spark,
             lambda: write_matrix_csv(expression.sample_rows(matrix.read(), genes), f"{out_dir}/csv", "features", genes),
             lambda: report_table(labels, out_dir, "label_counts"),
         )
-        report_figures(spark, out_dir, {"n_samples": n_samples, "n_genes": len(genes), "n_values": matrix.figures["n_rows"]})
+        report_figures(
+            spark, out_dir, {"n_samples": n_samples, "n_genes": len(genes), "n_values": matrix.figures["n_rows"]}
+        )
         return matrix
 
-    per_cohort = expression.zscores(levels, kept).join(samples, ["dataset", "sample_id"]).select(*SAMPLE_COLUMNS, "gene", "z")
+    per_cohort = expression.zscores(levels, kept).join(samples, ["dataset", "sample_id"]).select(
+        *SAMPLE_COLUMNS, "gene", "z"
+    )
     return run_together(
         spark,
         write_combined,
         lambda: write_by_cohort(per_cohort, f"{out_dir}/cohorts"),
-        lambda: report_problems(_unannotated_cohorts(lines, cohorts, annotation, kept), out_dir, "cohorts_without_genes"),
+        lambda: report_problems(
+            _unannotated_cohorts(lines, cohorts, annotation, kept), out_dir, "cohorts_without_genes"
+        ),
     )[0]
 
 

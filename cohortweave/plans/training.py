@@ -47,7 +47,9 @@ class Recipe:
     def synthetic_rows(self, scaled: FeatureTable, imbalance: Imbalance) -> DataFrame:
         """The rows that balance a table. A class too small to have the neighbours is an error, balanced or not."""
         if min(imbalance) <= self.n_neighbours:
-            raise UnusableDataError(f"each class needs more than {self.n_neighbours} rows, but found {imbalance._asdict()}")
+            raise UnusableDataError(
+                f"each class needs more than {self.n_neighbours} rows, but found {imbalance._asdict()}"
+            )
         search = approximate_neighbours if self.approximate else nearest_neighbours
         return synthesize(scaled, imbalance, self.n_neighbours, self.seed, search)
 
@@ -151,9 +153,13 @@ def compare_learners(
         return (name, "test_accuracy", *accuracy(predictions).first())
 
     def on_folds(name: str) -> tuple:
-        return name, "cv_accuracy", n_balanced, cross_validate(balanced, learners[name], seed=recipe.seed).first().cv_accuracy
+        return name, "cv_accuracy", n_balanced, cross_validate(
+            balanced, learners[name], seed=recipe.seed
+        ).first().cv_accuracy
 
-    trials = [partial(on_test, name) for name in learners] + [partial(on_folds, name) for name in learners if name in cross_validated]
+    trials = [partial(on_test, name) for name in learners] + [
+        partial(on_folds, name) for name in learners if name in cross_validated
+    ]
     scores = run_together(train.spark, *trials)
     figures = {
         "classes_before_balancing": imbalance._asdict(),
@@ -161,9 +167,13 @@ def compare_learners(
         **{f"{name}_{metric}": score for name, metric, _, score in scores},
     }
     report_figures(train.spark, out_dir, figures)
-    return write_table(small_table(train.spark, scores, "model string, metric string, n_rows bigint, score double"), f"{out_dir}/table")
+    return write_table(
+        small_table(train.spark, scores, "model string, metric string, n_rows bigint, score double"), f"{out_dir}/table"
+    )
 
 
-def compare_on_stored_sets(spark: SparkSession, sets_dir: str, out_dir: str, learners: Mapping[str, Learner] = DEFAULT_LEARNERS) -> WrittenTable:
+def compare_on_stored_sets(
+    spark: SparkSession, sets_dir: str, out_dir: str, learners: Mapping[str, Learner] = DEFAULT_LEARNERS
+) -> WrittenTable:
     """Run :func:`compare_learners` on the train and test sets that one of the jobs above stored in ``sets_dir``."""
     return compare_learners(read_set(spark, sets_dir, "train"), read_set(spark, sets_dir, "test"), out_dir, learners)

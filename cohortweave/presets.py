@@ -19,7 +19,9 @@ COHORTS = {
         {"active tuberculosis": "TB", "latent tb infection": "LTBI", "other disease": "Control"},
     ),
     "GSE19435": ("GPL6947", "validation", "illness", {"ptb": "TB", "control": "Control"}),
-    "GSE83456": ("GPL10558", "train", "disease state", {"ptb": "TB", "eptb": "TB", "hc": "Control", "sarcoid": "Other"}),
+    "GSE83456": (
+        "GPL10558", "train", "disease state", {"ptb": "TB", "eptb": "TB", "hc": "Control", "sarcoid": "Other"}
+    ),
 }
 
 # The spellings of each city in air readings, and the stems of its climate files.
@@ -72,6 +74,10 @@ def lookups(spark: SparkSession) -> DataFrame:
     rows = [
         *(("city_alias", alias, city, None, None) for city, aliases in CITY_ALIASES.items() for alias in aliases),
         *(("gene_set", name, None, genes, None) for name, genes in GENE_SETS.items()),
-        *((kind, term, None, None, value) for kind, table in RESIDUE_CONSTANTS.items() for term, value in table.items()),
+        *(
+            (kind, term, None, None, value)
+            for kind, table in RESIDUE_CONSTANTS.items()
+            for term, value in table.items()
+        ),
     ]
     return small_table(spark, rows, SCHEMAS["lookups"])

@@ -40,13 +40,17 @@ def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients with their gaps filled by the means of the training rows."""
     patients = delivered_patients(spark, data_dir)
     filled = _fit_on_training_rows(patients).imputed()
-    return patients.rows.select("patient_id", "cohort_role", count_nulls("features").alias("n_imputed"), filled.alias("features"))
+    return patients.rows.select(
+        "patient_id", "cohort_role", count_nulls("features").alias("n_imputed"), filled.alias("features")
+    )
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients standardised by the statistics of the training rows."""
     patients = delivered_patients(spark, data_dir)
-    return patients.rows.select("patient_id", "cohort_role", _fit_on_training_rows(patients).standardized().alias("features"))
+    return patients.rows.select(
+        "patient_id", "cohort_role", _fit_on_training_rows(patients).standardized().alias("features")
+    )
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:

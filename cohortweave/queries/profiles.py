@@ -67,7 +67,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = sample_statistics(**{role: F.col("cohort_role") == role for role in ("train", "validation")})
     statistics = patients.rows.agg(*[count.alias(name) for name, count in counts.items()]).first().asDict()
     write_manifest(spark, folder, patients.catalogue, statistics)
-    sizes = [F.coalesce(F.try_element_at("feature_categories", F.lit(name)), F.lit(0)).alias(f"n_{name}") for name in MODALITIES]
+    sizes = [
+        F.coalesce(F.try_element_at("feature_categories", F.lit(name)), F.lit(0)).alias(f"n_{name}")
+        for name in MODALITIES
+    ]
     return read_manifest(spark, folder).select(
         "total_features", *sizes, *[f"sample_statistics.{name}" for name in counts], "feature_lines"
     )

@@ -41,7 +41,9 @@ def stream_probe_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_annual_air_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly air means per city, kept current while readings arrive, however late."""
     tables = StudyTables(spark, data_dir)
-    return _backfilled(spark, aggregates.air_means(tables["lookups"]), deliveries_by_time(tables["air_quality"], "received_at"))
+    return _backfilled(
+        spark, aggregates.air_means(tables["lookups"]), deliveries_by_time(tables["air_quality"], "received_at")
+    )
 
 
 def stream_serum_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def variant_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_association_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten associations with the smallest p-value."""
     best = variants.strongest(variants.significant(StudyTables(spark, data_dir)["associations"]))
-    return best.select("rank_no", "assoc_id", "snp_id", "chromosome", "chr_pos", "p_value", "mapped_gene", "risk_allele")
+    return best.select(
+        "rank_no", "assoc_id", "snp_id", "chromosome", "chr_pos", "p_value", "mapped_gene", "risk_allele"
+    )
 
 
 def genetic_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:

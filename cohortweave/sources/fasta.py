@@ -32,7 +32,9 @@ def read_fasta(files: FileSet) -> DataFrame:
     text, opens_file = F.col("line_text"), F.col("position") == F.col("opens_at")
     # Only a file's first piece still has its ">"; without one it is text ahead of the first record.
     record = F.when(opens_file, F.substr(text, F.lit(2))).otherwise(text)
-    records = pieces.where(~opens_file | text.startswith(">")).select("file_name", F.split(record, "\n", 2).alias("parts"))
+    records = pieces.where(~opens_file | text.startswith(">")).select(
+        "file_name", F.split(record, "\n", 2).alias("parts")
+    )
     description = trimmed(F.get("parts", 0))
     return records.select(
         "file_name",

@@ -101,7 +101,9 @@ class KeyedTable:
             changes.write.format("noop").mode("append").save()
             return
         if len(live) >= self.compact_every:
-            changes = self._newest(self._all_rows(live).unionByName(changes.withColumn("table_version", F.lit(version))))
+            changes = self._newest(
+                self._all_rows(live).unionByName(changes.withColumn("table_version", F.lit(version)))
+            )
             live = []
         changes.write.parquet(self._path(version), mode="overwrite")
         self._ledger.record(f"{version:012d}", {"versions": [*live, version]})

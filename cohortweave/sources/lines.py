@@ -73,7 +73,9 @@ def order_lines(scan: DataFrame, files: FileSet, encoding: str = "UTF-8") -> Dat
     """
     raw = F.col("value")
     text = without_invalid_utf8(raw) if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)
-    position = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    position = F.struct(
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
+    )
     lines = spread(scan.select("_metadata.file_path", position.alias("position"), text.alias("line_text")))
     chunk = F.xxhash64("position.split", F.floor(F.col("position.row") / LINES_PER_CHUNK))
     return files.name_files(lines).withColumn("chunk", chunk)

@@ -46,7 +46,9 @@ def patients(tmp_path_factory) -> Patients:
     random, n = np.random.default_rng(7), 420
     label = (random.random(n) < 0.4).astype(int)
     values = {f"gene_{no:02d}": random.normal(size=n) + label * max(1.6 - no / 6, 0) for no in range(1, 21)}
-    values |= {"pathway_1": np.full(n, 0.1), "snp_01": random.choice([0, 1.2], n), "snp_02": random.choice([0, -0.7], n)}
+    values |= {
+        "pathway_1": np.full(n, 0.1), "snp_01": random.choice([0, 1.2], n), "snp_02": random.choice([0, -0.7], n)
+    }
     values |= {"env_aqi": random.normal(1e6, 30, n), "serum_crp": np.exp(random.normal(4, 0.4, n) + label / 3)}
     features = pd.DataFrame(values).mask(random.random((n, len(values))) < 0.04)
     features.iloc[5] = np.nan

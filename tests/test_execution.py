@@ -8,7 +8,18 @@ import pytest
 
 from cohortweave import execution
 from cohortweave.errors import UnusableDataError
-from cohortweave.queries import environment, expression, expression_sql, features, files, files_sql, profiles, proteins, sampling, variants
+from cohortweave.queries import (
+    environment,
+    expression,
+    expression_sql,
+    features,
+    files,
+    files_sql,
+    profiles,
+    proteins,
+    sampling,
+    variants,
+)
 from tests.support import assert_same_rows, data_dir, run_sql
 
 NOTHING_IS_SMALL = {
@@ -45,7 +56,10 @@ def test_no_forced_broadcast_no_cross_join_no_single_task_and_no_python(spark, c
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(files.cohort_files_to_matrix, files_sql.MATRIX_FROM_FILES), (expression.export_cohort_matrices, expression_sql.COHORT_MATRICES)],
+    [
+        (files.cohort_files_to_matrix, files_sql.MATRIX_FROM_FILES),
+        (expression.export_cohort_matrices, expression_sql.COHORT_MATRICES),
+    ],
     ids=["files", "export"],
 )
 def test_results_do_not_depend_on_broadcasts(spark, configure, query, statement):

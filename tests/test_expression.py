@@ -30,31 +30,58 @@ def cohort_table(spark, *names):
 
 def measurements(spark, levels):
     """Measurements with one probe per gene, from ``{dataset: {gene: a level per sample}}``."""
-    cells = [(d, f"{d}{no}", gene, x) for d, genes in levels.items() for gene, xs in genes.items() for no, x in enumerate(xs)]
+    cells = [
+        (d, f"{d}{no}", gene, x) for d, genes in levels.items() for gene, xs in genes.items() for no, x in enumerate(xs)
+    ]
     return Measurements(
         small_table(spark, cells, SCHEMAS["expression_cells"]),
-        small_table(spark, {(f"P{d}", gene, gene) for d, _, gene, _ in cells}, "platform string, probe_id string, gene string"),
+        small_table(
+            spark, {(f"P{d}", gene, gene) for d, _, gene, _ in cells}, "platform string, probe_id string, gene string"
+        ),
         cohort_table(spark, *levels),
         small_table(spark, {cell[:2] for cell in cells}, "dataset string, sample_id string"),
     )
 
 
 def test_labels_follow_the_own_cohort_only(spark):
-    words = [("s1", "A", " TÉMOIN\t"), ("s2", "A", "Case"), ("s3", "A", "latent"), ("s4", "A", None), ("s5", "A", "new"), ("s6", "X", "case")]
-    samples, cohorts = small_table(spark, words, "sample_id string, dataset string, raw_label string"), cohort_table(spark, "A")
+    words = [
+        ("s1", "A", " TÉMOIN\t"),
+        ("s2", "A", "Case"),
+        ("s3", "A", "latent"),
+        ("s4", "A", None),
+        ("s5", "A", "new"),
+        ("s6", "X", "case"),
+    ]
+    samples, cohorts = small_table(
+        spark, words, "sample_id string, dataset string, raw_label string"
+    ), cohort_table(spark, "A")
     assert_rows(
         label_samples(samples, cohorts).select("sample_id", "diagnosis", "label_binary"),
-        [("s1", "Control", 0), ("s2", "TB", 1), ("s3", "LTBI", None), *[(s, "unknown", None) for s in ("s4", "s5", "s6")]],
+        [
+            ("s1", "Control", 0),
+            ("s2", "TB", 1),
+            ("s3", "LTBI", None),
+            *[(s, "unknown", None) for s in ("s4", "s5", "s6")],
+        ],
     )
     expected = [("A", 5, 1, 4, ["Case", "TÉMOIN", "latent", "new"], ["new"]), ("X", 1, 0, 1, ["case"], ["case"])]
     assert_rows(vocabulary(samples, cohorts), expected)
 
 
 def test_probes_collapse_to_the_mean_of_finite_values(spark):
-    listed = [(1, "PA", " p1 ", "OLD"), (2, "PA", "p1", "G"), (3, "PA", "p1", "NA"), (4, "PA", "p2", "G"), (5, "PA", "p3", "g"), (6, "PB", "p4", "G")]
+    listed = [
+        (1, "PA", " p1 ", "OLD"),
+        (2, "PA", "p1", "G"),
+        (3, "PA", "p1", "NA"),
+        (4, "PA", "p2", "G"),
+        (5, "PA", "p3", "g"),
+        (6, "PB", "p4", "G"),
+    ]
     values = [("p1", 1.0), ("p1", 1.0), ("p2", 4.0), ("p2", math.nan), ("p3", math.inf), ("p4", 9.0)]
     measured = Measurements(
-        small_table(spark, [("A", sample, *value) for sample in ("s", "stray") for value in values], SCHEMAS["expression_cells"]),
+        small_table(
+            spark, [("A", sample, *value) for sample in ("s", "stray") for value in values], SCHEMAS["expression_cells"]
+        ),
         expression.resolve_annotation(small_table(spark, listed, SCHEMAS["probe_genes"]), ["row_no"]),
         cohort_table(spark, "A"),
         small_table(spark, [("A", "s"), ("B", "stray")], "dataset string, sample_id string"),
@@ -67,7 +94,15 @@ def test_only_cohorts_above_100_are_logged(spark):
     levels = expression.gene_levels(measured)
     assert_rows(
         expression.zscores(levels, expression.gene_statistics(levels)).select("was_logged", "scaled_level", "z"),
-        [(True, 8, 1), (True, 0, -1), (True, None, None), (False, 98, -Z), (False, 99, 0), (False, 100, Z), *[(False, 0.1, None)] * 3],
+        [
+            (True, 8, 1),
+            (True, 0, -1),
+            (True, None, None),
+            (False, 98, -Z),
+            (False, 99, 0),
+            (False, 100, Z),
+            *[(False, 0.1, None)] * 3,
+        ],
     )
     strict = expression.zscores(levels, expression.gene_statistics(levels, skip_gaps=False))
     assert_rows(strict.dropna().select("dataset"), [("B",)] * 3)
@@ -82,9 +117,13 @@ def test_harmonize_keeps_shared_variable_genes_and_drops_samples_last(spark):
         },
     )
     words = [("A0", "A", "case"), ("A1", "A", "témoin"), ("A2", "A", "latent"), ("B0", "B", "case"), ("B1", "B", None)]
-    labels = label_samples(small_table(spark, words, "sample_id string, dataset string, raw_label string"), measured.cohorts)
+    labels = label_samples(
+        small_table(spark, words, "sample_id string, dataset string, raw_label string"), measured.cohorts
+    )
     matrix = expression.harmonize(measured, labels, n_genes=2)
-    assert_rows(matrix.select("sample_id", "gene", "z"), [("A0", "shared", -Z), ("A1", "shared", 0), ("B0", "shared", 1)])
+    assert_rows(
+        matrix.select("sample_id", "gene", "z"), [("A0", "shared", -Z), ("A1", "shared", 0), ("B0", "shared", 1)]
+    )
     assert expression.harmonize(measured, labels, n_genes=1).isEmpty()
 
 
@@ -106,7 +145,15 @@ def test_f_scores(spark):
 
 
 def test_to_wide_leaves_gaps_in_place(spark):
-    rows = [("full", 1, 2.0), ("full", 0, 1.0), ("full", 2, None), ("gaps", 1, 5.0), ("ends", 2, 7.0), ("ends", 0, 6.0), ("none", None, 9.0)]
+    rows = [
+        ("full", 1, 2.0),
+        ("full", 0, 1.0),
+        ("full", 2, None),
+        ("gaps", 1, 5.0),
+        ("ends", 2, 7.0),
+        ("ends", 0, 6.0),
+        ("none", None, 9.0),
+    ]
     wide = to_wide(small_table(spark, rows, "key string, index int, x double"), ["key"], "index", "x", 3)
     assert_rows(wide, [("full", [1, 2, None]), ("gaps", [None, 5, None]), ("ends", [6, None, 7]), ("none", [None] * 3)])
 
@@ -114,7 +161,9 @@ def test_to_wide_leaves_gaps_in_place(spark):
 @pytest.fixture
 def lookups(spark):
     sets = {"both": ["a", "a", "b", "c", None], "none": ["zz", ""], "absent": None}
-    return small_table(spark, [("gene_set", name, None, genes, None) for name, genes in sets.items()], SCHEMAS["lookups"])
+    return small_table(
+        spark, [("gene_set", name, None, genes, None) for name, genes in sets.items()], SCHEMAS["lookups"]
+    )
 
 
 def test_gene_sets_use_the_scale_of_the_whole_cohort(spark, lookups):
@@ -142,7 +191,9 @@ def test_biomarker_job(spark, lookups, tmp_path):
 
 def test_export_round_trip_and_rerun(spark, tmp_path):
     genes, folder = ['a,"b', "C7ORF1", "C7orf1", "G-1.2"], tmp_path / "export"
-    rows = [("big/one %", f"s{no}", gene, no / 3 + place) for no in range(40) for place, gene in enumerate(sorted(genes))]
+    rows = [
+        ("big/one %", f"s{no}", gene, no / 3 + place) for no in range(40) for place, gene in enumerate(sorted(genes))
+    ]
     levels = small_table(spark, [*rows, ("007", "x,y", "B", 1e-300), ("007", "z", "A", None)], LEVELS)
     write_cohort_matrices(small_table(spark, [("old", "s", "g", 1.0)], LEVELS), str(folder))
     write_cohort_matrices(levels, str(folder), cells_per_file=50)

@@ -55,7 +55,9 @@ def test_ids_are_padded_but_never_cut(spark):
 
 
 def test_finite(spark):
-    assert evaluate(spark, finite, [1.5, math.nan, math.inf, -math.inf, None], "double") == [1.5, None, None, None, None]
+    assert evaluate(
+        spark, finite, [1.5, math.nan, math.inf, -math.inf, None], "double"
+    ) == [1.5, None, None, None, None]
 
 
 def test_exact_halves_round_toward_positive_infinity(spark):
@@ -65,6 +67,8 @@ def test_exact_halves_round_toward_positive_infinity(spark):
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     draws = spark.range(50_000).select(uniform("id", "a", 1).alias("a"), uniform("id", "b", 1).alias("b"), "id")
-    low, high, mean, between, with_id = draws.agg(F.min("a"), F.max("a"), F.avg("a"), F.corr("a", "b"), F.corr("a", "id")).first()
+    low, high, mean, between, with_id = draws.agg(
+        F.min("a"), F.max("a"), F.avg("a"), F.corr("a", "b"), F.corr("a", "id")
+    ).first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert max(abs(mean - 0.5), abs(between), abs(with_id)) < 0.02

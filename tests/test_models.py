@@ -15,7 +15,9 @@ from cohortweave.queries import models
 from cohortweave.queries.streams import stream_score_patients
 from tests.support import area_under_roc, by_key, feature_table
 
-SMALL_LEARNERS = [Forest(n_trees=10, max_depth=6), Boosting(n_trees=8, min_leaf_rows=3), RadialSvm(n_landmarks=64, max_iterations=20)]
+SMALL_LEARNERS = [
+    Forest(n_trees=10, max_depth=6), Boosting(n_trees=8, min_leaf_rows=3), RadialSvm(n_landmarks=64, max_iterations=20)
+]
 
 
 def assert_learned(predictions, patients, verdict="probability", threshold=0.5):
@@ -63,7 +65,9 @@ def test_scores_of_a_stream(spark, patients):
 def boosted(spark, patients):
     """The queries that fit 300 boosted trees, run side by side because each is a long chain of short jobs."""
     queries = (models.boosted_trees, models.cross_validate_boosting, models.compare_models)
-    return dict(zip(queries, run_together(spark, *[lambda query=query: query(spark, patients.folder) for query in queries])))
+    return dict(
+        zip(queries, run_together(spark, *[lambda query=query: query(spark, patients.folder) for query in queries]))
+    )
 
 
 def test_boosted_trees(boosted, patients):
@@ -81,7 +85,9 @@ def test_cross_validated_boosting(boosted, patients):
 
 def test_model_comparison(boosted, patients):
     found = by_key(boosted[models.compare_models], ["model", "metric"])
-    train, test = (patients.labels[patients.labels.index.intersection(patients.in_role(role))] for role in ("train", "validation"))
+    train, test = (
+        patients.labels[patients.labels.index.intersection(patients.in_role(role))] for role in ("train", "validation")
+    )
     expected = {(model, "test_accuracy"): len(test) for model in ("svm", "forest", "boosting")}
     assert found.n_rows.to_dict() == expected | {("boosting", "cv_accuracy"): 2 * train.value_counts().max()}
     assert found.score.min() > 0.8
@@ -103,7 +109,9 @@ def test_a_model_is_the_same_after_saving_and_for_any_row_order(spark, ring, lea
     assert (predictions.prediction == predictions.label_binary).mean() > 0.88
 
     classifier.save(spark, str(tmp_path))
-    for other in (Classifier.load(spark, str(tmp_path)), Classifier.train(train.with_rows(train.rows.repartition(3)), learner)):
+    for other in (
+        Classifier.load(spark, str(tmp_path)), Classifier.train(train.with_rows(train.rows.repartition(3)), learner)
+    ):
         pd.testing.assert_frame_equal(by_key(other.predict(held_out)), predictions, atol=1e-6)
 
 

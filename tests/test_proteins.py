@@ -18,7 +18,9 @@ from cohortweave.sources.tables import SCHEMAS, small_table
 from tests.support import assert_rows, by_key, make_files, matrix_of, read_report
 
 CONSTANTS = presets.RESIDUE_CONSTANTS
-PAIR_WEIGHTS = {a + b: (ord(a) * 37 + ord(b) * 101) % 9000 / 100 for a, b in product(ALPHABET, repeat=2) if a + b != "WW"}
+PAIR_WEIGHTS = {
+    a + b: (ord(a) * 37 + ord(b) * 101) % 9000 / 100 for a, b in product(ALPHABET, repeat=2) if a + b != "WW"
+}
 SEQUENCES = [
     ALPHABET,
     "D" * 12,
@@ -69,8 +71,12 @@ KEPT = {f"P{no:02d}": cleaned(residues) for no, residues in enumerate(SEQUENCES)
 @pytest.fixture(scope="module")
 def study(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("proteins")
-    weights = small_table(spark, [("pair_weight", pair, None, None, x) for pair, x in PAIR_WEIGHTS.items()], SCHEMAS["lookups"])
-    entries = [(f"P{no:02d}", "name", None, "made up", residues, None, None) for no, residues in enumerate([*SEQUENCES, None])]
+    weights = small_table(
+        spark, [("pair_weight", pair, None, None, x) for pair, x in PAIR_WEIGHTS.items()], SCHEMAS["lookups"]
+    )
+    entries = [
+        (f"P{no:02d}", "name", None, "made up", residues, None, None) for no, residues in enumerate([*SEQUENCES, None])
+    ]
     lines = [line for no, residues in enumerate(SEQUENCES) for line in (f">db||P{no:02d}|x " + "long " * 40, residues)]
     archive = [("a.fasta", no, "fasta", "made up", line) for no, line in enumerate(lines, start=1)]
     presets.lookups(spark).union(weights).write.parquet(f"{folder}/lookups.parquet")
@@ -108,7 +114,11 @@ def test_isoelectric_point_is_where_the_charge_vanishes(spark, study):
 def test_feature_table_matches_exact_arithmetic(spark, study):
     table = by_key(protein_feature_table(spark, study), "entry_code")
     exact = np.array([exact_descriptors(sequence) for sequence in KEPT.values()])
-    errors = np.abs(np.hstack([table[list(proteins.DECIMALS)], matrix_of(table.aa_fractions)]) - (exact - exact.min(0)) / np.ptp(exact, axis=0))
+    errors = np.abs(
+        np.hstack(
+            [table[list(proteins.DECIMALS)], matrix_of(table.aa_fractions)]
+        ) - (exact - exact.min(0)) / np.ptp(exact, axis=0)
+    )
     assert list(table.index) == list(KEPT)
     assert errors[:, 2].max() < 1e-3 and np.delete(errors, 2, axis=1).max() < 1e-12
     assert table.is_unstable.tolist() == (exact[:, 3] > 40).tolist() and set(table.is_unstable) == {0, 1}

@@ -49,16 +49,24 @@ def cohorts(spark):
 
 @pytest.fixture
 def series_lines(spark, tmp_path):
-    files = {"A_matrix.txt.gz": SERIES, "sub/B.txt": '!Sample_geo_accession\t"T1"\n', "C.txt": "!series_matrix_table_begin\nID\tU1\np\t5\n"}
+    files = {
+        "A_matrix.txt.gz": SERIES,
+        "sub/B.txt": '!Sample_geo_accession\t"T1"\n',
+        "C.txt": "!series_matrix_table_begin\nID\tU1\np\t5\n",
+    }
     return read_lines(make_files(spark, tmp_path / "in put+", files))
 
 
 def test_lines_keep_their_order_across_splits(spark, tmp_path, configure):
     configure(SMALL_SPLITS)
-    files = make_files(spark, tmp_path, {f"{name}.txt": "".join(f"{no}\n" for no in range(3000)) for name in ("a b%", "c+")})
+    files = make_files(
+        spark, tmp_path, {f"{name}.txt": "".join(f"{no}\n" for no in range(3000)) for name in ("a b%", "c+")}
+    )
     lines = read_lines(files).orderBy("file_name", "position").collect()
     assert len({row.position.split for row in lines}) > 5
-    assert [(row.subject, row.line_text) for row in lines] == [(name, str(no)) for name in ("a b%", "c+") for no in range(3000)]
+    assert [(row.subject, row.line_text) for row in lines] == [
+        (name, str(no)) for name in ("a b%", "c+") for no in range(3000)
+    ]
 
 
 def test_one_long_compressed_file_is_parsed_in_many_chunks(spark, tmp_path, configure):
@@ -71,7 +79,9 @@ def test_one_long_compressed_file_is_parsed_in_many_chunks(spark, tmp_path, conf
 
 @pytest.mark.parametrize("reader", [read_lines, read_fasta, read_climate, read_downloads, read_probe_annotation])
 def test_readers_fail_without_files(spark, tmp_path, reader):
-    for files in (make_files(spark, tmp_path, {"_SUCCESS": "", "sub/.hidden": "x"}), FileSet(spark, str(tmp_path / "absent"))):
+    for files in (
+        make_files(spark, tmp_path, {"_SUCCESS": "", "sub/.hidden": "x"}), FileSet(spark, str(tmp_path / "absent"))
+    ):
         with pytest.raises(MissingInputError):
             reader(files)
 
@@ -83,13 +93,17 @@ def test_archive_round_trip_with_hostile_names(spark, kind, encoding):
     rows = [(name, no, kind, f"about {name}", line) for name in names for no, line in enumerate(texts, start=1)]
     archive = small_table(spark, [*reversed(rows), ("other", 1, "air", "air", "skipped")], SCHEMAS["source_lines"])
     lines = read_lines(restore_files(archive, kind), encoding=encoding).orderBy("file_name", "position")
-    assert [(r.file_name, r.subject, r.line_text) for r in lines.collect()] == [(r[0], r[3], r[4]) for r in sorted(rows)]
+    assert [(r.file_name, r.subject, r.line_text) for r in lines.collect()] == [
+        (r[0], r[3], r[4]) for r in sorted(rows)
+    ]
 
 
 def test_expression_cells(series_lines):
     cells = series.expression_cells(series_lines).drop("file_name")
     by_probe = [("p1", [256, -3, None]), ("p2", [None, 10, None]), ("p1", [None] * 3)]
-    expected = [("A", sample, probe, x) for probe, values in by_probe for sample, x in zip(["S3", "S1", "EXTRA"], values)]
+    expected = [
+        ("A", sample, probe, x) for probe, values in by_probe for sample, x in zip(["S3", "S1", "EXTRA"], values)
+    ]
     assert_rows(cells, [*expected, ("C", "U1", "p", 5)])
 
 
@@ -104,7 +118,9 @@ def test_a_gap_never_shifts_labels(series_lines, cohorts, tmp_path, caplog):
             (1, "B", "T1", "unknown", "unknown"),
         ],
     )
-    assert read_csv_folder(tmp_path / "reports/files_without_label_line") == [{"file_name": "sub/B.txt", "dataset": "B"}]
+    assert read_csv_folder(tmp_path / "reports/files_without_label_line") == [
+        {"file_name": "sub/B.txt", "dataset": "B"}
+    ]
     assert "files without label line: 1" in caplog.text
 
 
@@ -123,7 +139,9 @@ def test_probe_annotation(spark, tmp_path):
         "P1_b.soft": "!platform_table_begin\nID\tGENE\np4\tSECOND",
         "P2.soft": "!platform_table_begin\nID\tDefinition\np1\ttext\n",
     }
-    assert_rows(read_probe_annotation(make_files(spark, tmp_path, files)), [("P1", "p1", "New"), ("P1", "p4", "SECOND")])
+    assert_rows(
+        read_probe_annotation(make_files(spark, tmp_path, files)), [("P1", "p1", "New"), ("P1", "p4", "SECOND")]
+    )
 
 
 def test_climate(spark, tmp_path):
@@ -140,7 +158,9 @@ def test_climate(spark, tmp_path):
 
 def test_weather(spark, tmp_path):
     good = '{"properties": {"parameter": {"T2M": {"2015": 1}}}}'
-    malformed = [good[:-1], good + "}", good + " x", good.replace('"', "'"), '{"geometry": {"coordinates": [1,,2]}, ' + good[1:]]
+    malformed = [
+        good[:-1], good + "}", good + " x", good.replace('"', "'"), '{"geometry": {"coordinates": [1,,2]}, ' + good[1:]
+    ]
     files = {
         "A.json": (
             '{"properties": {"parameter": {"RH2M": {"2015": 50, "2016": "60", "2019": 1},\n'
@@ -207,12 +227,19 @@ def test_incidence(spark, tmp_path):
 
 def test_air_lines_are_typed_or_quarantined(spark, tmp_path):
     gaps = "," * 12
-    bad = {"x,2020-13-01": "bad_width", f"x,2020-01-01,1{gaps},": "bad_width", f"x,2020-02-30,?{gaps}": "bad_date", f"x,2020-01-01,NaN{gaps}": "bad_number"}
+    bad = {
+        "x,2020-13-01": "bad_width",
+        f"x,2020-01-01,1{gaps},": "bad_width",
+        f"x,2020-02-30,?{gaps}": "bad_date",
+        f"x,2020-01-01,NaN{gaps}": "bad_number",
+    }
     lines = ["City,Date", f'" Port, East",2020-01-02," 1.5"{gaps}7\r', " \r", f", 2020-01-03 , {gaps}", *bad]
     result = load_air_files(make_files(spark, tmp_path / "in", {"a.csv": "\n".join(lines)}), str(tmp_path))
     good = [(" Port, East", date(2020, 1, 2), 1.5, 7), (None, date(2020, 1, 3), None, None)]
     columns = ["city", "reading_date", "pm25", "aqi"]
-    assert_rows(result.select("status", *columns), [("ok", *row) for row in good] + [(s, *[None] * 4) for s in bad.values()])
+    assert_rows(
+        result.select("status", *columns), [("ok", *row) for row in good] + [(s, *[None] * 4) for s in bad.values()]
+    )
     assert_rows(spark.read.parquet(str(tmp_path / "table")).select(*columns), good)
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("line_text", "reason"), list(bad.items()))
 
@@ -233,11 +260,17 @@ def test_association_downloads_are_read_by_their_own_headers(spark, tmp_path):
 
 
 def test_delimited_tables(spark, tmp_path):
-    make_files(spark, tmp_path, {"a.csv": 'PM2.5,town\n1.5,"Sé, ""A"""\nNR,B\n'.encode("latin-1"), "e.tsv": "Entry\tOrganism\nP1\tmade up\n"})
+    make_files(
+        spark,
+        tmp_path,
+        {"a.csv": 'PM2.5,town\n1.5,"Sé, ""A"""\nNR,B\n'.encode("latin-1"), "e.tsv": "Entry\tOrganism\nP1\tmade up\n"},
+    )
     schema = "town string, pm25 double, absent int"
     rows = read_delimited(spark, str(tmp_path / "a.csv"), schema, headers={"pm25": "PM2.5"}, encoding="ISO-8859-1")
     assert_rows(rows, [('Sé, "A"', 1.5, None), ("B", None, None)])
-    assert_rows(read_protein_entries(spark, str(tmp_path / "e.tsv")).select("entry_code", "organism"), [("P1", "made up")])
+    assert_rows(
+        read_protein_entries(spark, str(tmp_path / "e.tsv")).select("entry_code", "organism"), [("P1", "made up")]
+    )
     assert read_delimited(spark, str(tmp_path / "absent"), schema, required=False).isEmpty()
     with pytest.raises(MissingInputError):
         read_delimited(spark, str(tmp_path / "absent"), schema)

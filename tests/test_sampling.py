@@ -42,7 +42,9 @@ def test_split(spark, patients):
 
 
 def test_the_split_follows_the_seed_and_neither_ids_nor_row_order(spark, configure):
-    rows = spark.range(20_000).select(F.format_string("p%05d", "id").alias("patient_id"), (F.col("id") % 3).alias("label_binary"))
+    rows = spark.range(20_000).select(
+        F.format_string("p%05d", "id").alias("patient_id"), (F.col("id") % 3).alias("label_binary")
+    )
 
     def is_test(table, seed):
         return by_key(split_stratified(table, "patient_id", seed=seed)).subset == "test"
@@ -99,7 +101,9 @@ def test_oversampling(spark, patients):
 def test_sets_balanced_before_the_split(spark, patients):
     sets = by_key(sampling.balanced_training_sets(spark, patients.folder))
     assert_oversampled(sets, patients, patients.labels.index)
-    assert sets[sets.subset == "test"].label_binary.value_counts().to_dict() == holdout_quotas(dict.fromkeys((0, 1), len(sets) // 2))
+    assert sets[sets.subset == "test"].label_binary.value_counts().to_dict() == holdout_quotas(
+        dict.fromkeys((0, 1), len(sets) // 2)
+    )
 
 
 def test_sets_split_before_the_balancing(spark, patients):

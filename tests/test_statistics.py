@@ -29,7 +29,9 @@ GAP = math.nan
 
 
 def test_statistics_are_fitted_on_some_rows_and_applied_to_others(spark, tmp_path):
-    table = feature_table(spark, [[1, 0.1, GAP], [2, 0.1, GAP], [3, 0.1, GAP], [GAP, GAP, GAP], [5, 1.1, 4]], roles="ttttv")
+    table = feature_table(
+        spark, [[1, 0.1, GAP], [2, 0.1, GAP], [3, 0.1, GAP], [GAP, GAP, GAP], [5, 1.1, 4]], roles="ttttv"
+    )
     FeatureStats.fit(table.in_role("t")).save(spark, str(tmp_path / "fitted.json"))
     stats, z = FeatureStats.load(spark, str(tmp_path / "fitted.json")), math.sqrt(1.5)
 
@@ -47,7 +49,9 @@ def test_statistics_are_fitted_on_some_rows_and_applied_to_others(spark, tmp_pat
 
 
 def test_columns_with_awkward_names_round_trip(spark):
-    wide = small_table(spark, [("p", 2020, math.inf, 1.5)], "patient_id string, year int, `PM2.5` double, `a``b c` float")
+    wide = small_table(
+        spark, [("p", 2020, math.inf, 1.5)], "patient_id string, year int, `PM2.5` double, `a``b c` float"
+    )
     table = FeatureTable.from_columns(wide)
     assert table.to_columns().columns == wide.columns
     assert_rows(table.to_columns(), [("p", 2020, None, 1.5)])
@@ -195,7 +199,9 @@ def test_reduction_to_angles(spark, patients):
 def cells():
     """Made-up cells: a large cohort, a small one with gaps and an empty id, and one without any value."""
     random = np.random.default_rng(4)
-    large = [("large", f"s{no % 9000}", f"p{no % 701}", x) for no, x in enumerate(random.lognormal(3, 2, 60_000).tolist())]
+    large = [
+        ("large", f"s{no % 9000}", f"p{no % 701}", x) for no, x in enumerate(random.lognormal(3, 2, 60_000).tolist())
+    ]
     small = [("small", "", "p1", x) for x in (5.0, 5.0, -1.0, None, math.nan, math.inf)]
     return [*large, *small, ("void", "v", "p2", None)]
 

@@ -44,7 +44,9 @@ def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(3).withColumn("x", F.lit(1)))
     with pytest.raises(Exception, match="stopped by the test"):
-        table.upsert(spark.range(9).withColumn("x", F.when(F.col("id") < 8, 2).otherwise(F.raise_error("stopped by the test"))))
+        table.upsert(
+            spark.range(9).withColumn("x", F.when(F.col("id") < 8, 2).otherwise(F.raise_error("stopped by the test")))
+        )
     assert_rows(table.read(), [(0, 1), (1, 1), (2, 1)])
 
 
@@ -66,7 +68,9 @@ def test_probe_moments_after_a_crash(spark, tmp_path, fail_once):
 
 def test_series_files_are_loaded_once_after_a_crash(spark, tmp_path, fail_once):
     def deliver(name):
-        inbox = make_files(spark, tmp_path / "inbox", {f"{name}.txt.gz": "!series_matrix_table_begin\nID\ts\np\t1\np\t3\nq\n"})
+        inbox = make_files(
+            spark, tmp_path / "inbox", {f"{name}.txt.gz": "!series_matrix_table_begin\nID\ts\np\t1\np\t3\nq\n"}
+        )
         series.start_series_ingest(inbox, str(tmp_path)).awaitTermination()
 
     deliver("A")
@@ -74,7 +78,9 @@ def test_series_files_are_loaded_once_after_a_crash(spark, tmp_path, fail_once):
     with pytest.raises(StreamingQueryException):
         deliver("B")
     deliver("C")
-    assert_rows(series.sample_summary(series.stored_cells(spark, str(tmp_path))), [(name, "s", 3, 1, 2, 3) for name in "ABC"])
+    assert_rows(
+        series.sample_summary(series.stored_cells(spark, str(tmp_path))), [(name, "s", 3, 1, 2, 3) for name in "ABC"]
+    )
 
 
 def backfilled(spark, running, deliveries, folder):
@@ -97,7 +103,9 @@ def test_a_reading_that_is_years_late_still_counts(spark, tmp_path):
         return 1, " Town", date(year, 5, 1), datetime(received, 6, 1), pm25, *[None] * 12
 
     running = aggregates.air_means(small_table(spark, [("city_alias", "town", "Town", None, None)], SCHEMAS["lookups"]))
-    table = backfilled(spark, running, [[reading(2015, 2015, 1), reading(2020, 2020, 9)], [reading(2015, 2021, 3)]], tmp_path)
+    table = backfilled(
+        spark, running, [[reading(2015, 2015, 1), reading(2020, 2020, 9)], [reading(2015, 2021, 3)]], tmp_path
+    )
     assert_rows(table.select("obs_year", "n_readings", "n_late", "pm25"), [(2015, 2, 1, 2), (2020, 1, 0, 9)])
 
 

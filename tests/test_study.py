@@ -17,7 +17,16 @@ from cohortweave.plans.patients import classify_held_out_cohorts, read_patient_m
 from cohortweave.queries import patients as patient_queries
 from cohortweave.queries.patients_sql import PATIENT_MATRIX
 from cohortweave.sources.tables import StudyTables
-from tests.support import assert_same_rows, by_key, data_dir, make_files, matrix_of, read_csv_folder, read_report, run_sql
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    data_dir,
+    make_files,
+    matrix_of,
+    read_csv_folder,
+    read_report,
+    run_sql,
+)
 
 
 def test_missing_inputs_are_named_before_any_stage_runs(spark, tmp_path):
@@ -38,12 +47,16 @@ def test_a_resumed_study_equals_an_unbroken_one_and_feeds_the_later_jobs(spark,
         study.run_study(spark, tables, str(out))
     leftovers = list(out.glob("genetic_risk_table/table/part-*"))
     for _ in range(2):
-        assert by_key(study.run_study(spark, tables, str(out)), "stage_no").finished_in_run.tolist() == [1, 1, 2, 2, 2, 2]
+        assert by_key(
+            study.run_study(spark, tables, str(out)), "stage_no"
+        ).finished_in_run.tolist() == [1, 1, 2, 2, 2, 2]
     assert leftovers and not any(path.exists() for path in leftovers)
 
     matrix = read_patient_matrix(spark, str(out / "patient_matrix"))
     assert_same_rows(matrix.rows.toArrow(), run_sql(PATIENT_MATRIX, tables))
-    assert list(matrix.catalogue().modality_sizes().items()) == [("gene", 50), ("pathway", 7), ("snp", 1), ("env", 32), ("serum", 10)]
+    assert list(matrix.catalogue().modality_sizes().items()) == [
+        ("gene", 50), ("pathway", 7), ("snp", 1), ("env", 32), ("serum", 10)
+    ]
     assert len(read_csv_folder(out / "patient_matrix/reports/missing_cells")) == 101
 
     cli.main(["sets", "--patients", str(out / "patient_matrix"), "--out", str(tmp_path / "sets"), "--csv"])
@@ -64,7 +77,9 @@ def test_held_out_cohorts_are_predicted_without_their_labels(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist(rows, cohorts.schema), tmp_path / "cohorts.parquet")
 
     out = tmp_path / "out"
-    swapped = by_key(classify_held_out_cohorts(StudyTables(spark, str(tmp_path)), str(out), Forest()).read(), "sample_id")
+    swapped = by_key(
+        classify_held_out_cohorts(StudyTables(spark, str(tmp_path)), str(out), Forest()).read(), "sample_id"
+    )
     assert (swapped.label_binary != predictions.label_binary).mean() > 0.5
     pd.testing.assert_series_equal(swapped.probability, predictions.probability)
     assert len(read_csv_folder(out / "selected_genes")) == 50
@@ -88,7 +103,14 @@ def test_training_sets_of_a_study(spark):
 def test_raw_files_through_the_command_line_with_the_presets(spark, tmp_path):
     def run(job, files, *arguments):
         make_files(spark, tmp_path, files)
-        cli.main([job, "--out", str(tmp_path / "out" / job), *[a if a.startswith("--") else str(tmp_path / a) for a in arguments]])
+        cli.main(
+            [
+                job,
+                "--out",
+                str(tmp_path / "out" / job),
+                *[a if a.startswith("--") else str(tmp_path / a) for a in arguments],
+            ]
+        )
         return spark.read.parquet(str(tmp_path / "out" / job / "table")).toPandas()
 
     # All file contents are made up for the test.
@@ -96,7 +118,10 @@ def test_raw_files_through_the_command_line_with_the_presets(spark, tmp_path):
         "!Sample_geo_accession\ta\tb\n!Sample_characteristics_ch1\tillness: PTB\tillness: Control\n"
         "!series_matrix_table_begin\nID\ta\tb\np\t900\t2\n"
     )
-    files = {"s/GSE19435_series_matrix.txt.gz": series, "p/GPL6947_family.soft.gz": "!platform_table_begin\nID\tSymbol\np\tMX1\n"}
+    files = {
+        "s/GSE19435_series_matrix.txt.gz": series,
+        "p/GPL6947_family.soft.gz": "!platform_table_begin\nID\tSymbol\np\tMX1\n",
+    }
     matrix = run("cohorts", files, "--series", "s", "--platforms", "p")
     assert dict(zip(matrix.diagnosis, matrix.z)) == pytest.approx({"TB": 1, "Control": -1})
 

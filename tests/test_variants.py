@@ -1,7 +1,5 @@
 """Variant weights, risk scores and the store of findings on hand-worked cases."""
 
-import pytest
-
 from cohortweave.operators import variants
 from cohortweave.plans.variants import FindingStore, build_risk_table
 from cohortweave.sources.tables import SCHEMAS, small_table
@@ -36,8 +34,18 @@ def test_equal_effects_weigh_exactly_nothing(spark):
 
 
 def test_a_variant_listed_twice_counts_twice_in_the_burden_only(spark):
-    weights = small_table(spark, [(1, "rs1", 0.5), (2, "rs1", 2.0), (3, "rs0", -1.0)], "assoc_id bigint, snp_id string, weight double")
-    calls = [("a", "rs1", 1), ("a", "rs1", 1), ("b", "rs1", 2), ("b", "rs0", 1), ("c", "rs1", None), ("c", "rs0", 0), ("c", "rs9", 2)]
+    weights = small_table(
+        spark, [(1, "rs1", 0.5), (2, "rs1", 2.0), (3, "rs0", -1.0)], "assoc_id bigint, snp_id string, weight double"
+    )
+    calls = [
+        ("a", "rs1", 1),
+        ("a", "rs1", 1),
+        ("b", "rs1", 2),
+        ("b", "rs0", 1),
+        ("c", "rs1", None),
+        ("c", "rs0", 0),
+        ("c", "rs9", 2),
+    ]
     genotypes = small_table(spark, calls, SCHEMAS["genotypes"])
     risk = variants.risk_scores(genotypes, weights)
     assert_rows(risk, [("a", 2.5, ["rs1"], [2]), ("b", 4, ["rs0", "rs1"], [-1, 4]), ("c", 0, [], [])])
@@ -55,7 +63,12 @@ def test_without_significant_variants_every_burden_is_zero(spark, tmp_path):
 
 def test_merging_downloads_is_repeatable_and_quarantines_rows_without_a_key(spark, tmp_path):
     store = FindingStore(spark, str(tmp_path / "store"))
-    start = [("1", "kept", "0", "0.5", "1"), ("1", " kept", "0", "1e-9", "2"), ("1", "revised", "0", "1e-9", "3"), (None, "x", "0", "0", "0")]
+    start = [
+        ("1", "kept", "0", "0.5", "1"),
+        ("1", " kept", "0", "1e-9", "2"),
+        ("1", "revised", "0", "1e-9", "3"),
+        (None, "x", "0", "0", "0"),
+    ]
     downloads = {
         "2020.tsv": "PUBMEDID\tSNPS\tP-VALUE\tOR or BETA\n2\tnew\t1e-9\t4\n1\trevised\t0.1\t5\n2\t\t0\t0\n",
         "2021.tsv": "SNPS\tPUBMEDID\tpvalue\nrevised\t1\t1e-9\nrevised\t1\tNR\n",
@@ -66,7 +79,13 @@ def test_merging_downloads_is_repeatable_and_quarantines_rows_without_a_key(spar
         store.merge(files)
         assert_rows(
             store.read(),
-            [("1", "kept", 1e-9, 2, True, "kept"), ("1", "revised", None, None, False, "updated"), ("2", "new", 1e-9, 4, True, "inserted")],
+            [
+                ("1", "kept", 1e-9, 2, True, "kept"),
+                ("1", "revised", None, None, False, "updated"),
+                ("2", "new", 1e-9, 4, True, "inserted"),
+            ],
         )
     for source in ("start", "downloads"):
-        assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "store/quarantine" / source)).count() == 1
+        assert spark.read.option("recursiveFileLookup", True).parquet(
+            str(tmp_path / "store/quarantine" / source)
+        ).count() == 1
