@@ -16,6 +16,11 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of its own, which Spark then cannot copy into the expressions that use it."""
+    return F.explode(F.array(value))
+
+
 def quoted_name(name: str) -> str:
     """A column name as Spark must be given it when it may hold dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

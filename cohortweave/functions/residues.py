@@ -66,10 +66,8 @@ def instability(cleaned: Column, pair_weights: Mapping[str, float]) -> Column:
 
 
 def _constant_of(residue: Column, constants: Mapping[str, float], default: float) -> Column:
-    return F.get(
-        constant_array((constants.get(r, default) for r in ALPHABET), "double"),
-        F.position(residue, F.lit(ALPHABET)) - 1,
-    )
+    by_letter = constant_array((constants.get(letter, default) for letter in ALPHABET), "double")
+    return F.get(by_letter, F.position(residue, F.lit(ALPHABET)) - 1)
 
 
 def isoelectric_ph(

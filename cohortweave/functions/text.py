@@ -55,9 +55,8 @@ def to_number(text: Column | str) -> Column:
 
 def to_quoted_number(text: Column) -> Column:
     """Like :func:`to_number`, for a number that may stand in double quotes."""
-    return F.when(
-        text.rlike(rf'\A\s*+"*+\s*+{_DECIMAL}\s*+"*+\s*+\z'), finite(F.replace(text, F.lit('"')).try_cast("double"))
-    )
+    is_number = text.rlike(rf'\A\s*+"*+\s*+{_DECIMAL}\s*+"*+\s*+\z')
+    return F.when(is_number, finite(F.replace(text, F.lit('"')).try_cast("double")))
 
 
 def to_natural(text: Column | str) -> Column:

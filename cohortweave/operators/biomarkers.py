@@ -29,9 +29,8 @@ def score_genes(matrix: DataFrame) -> DataFrame:
 
 def rank_genes(scores: DataFrame, k: int = N_BIOMARKERS, min_variance: float = MIN_VARIANCE) -> DataFrame:
     """Of the genes in :func:`score_genes` that vary enough, the ``k`` with the highest F-score."""
-    return best_scores(scores.where(varies_enough(min_variance)), "gene", k).select(
-        "gene", "rank_no", "n_values", "f_score"
-    )
+    best = best_scores(scores.where(varies_enough(min_variance)), "gene", k)
+    return best.select("gene", "rank_no", "n_values", "f_score")
 
 
 def gene_sets(lookups: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def biomarkers_from_rows(rows: DataFrame, catalogue: Catalogue) -> FeatureTable:
 
 
 def score_gene_sets(levels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per sample of the gene levels and gene set, the number of members with a z value and their mean, or 0 without any."""
+    """Per sample and gene set, how many members have a z value and their mean z, which is 0 without any."""
     names = [row.gene_set for row in collect_bounded(sets.select("gene_set"), MAX_GENE_SETS, "gene sets")]
     members = sets.select("gene_set", F.explode("genes").alias("gene")).where(F.col("gene") != "")
     standardized = zscores_of_genes(levels, members.select("gene").distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortweave.errors import UnusableDataError
-from cohortweave.functions.arrays import array_sum, constant_array
+from cohortweave.functions.arrays import array_sum, computed_once, constant_array
 from cohortweave.operators.correlation import pair_moments
 from cohortweave.operators.features import Catalogue, FeatureTable
 from cohortweave.operators.scaling import FeatureStats
@@ -57,13 +57,11 @@ class Components:
         axes = constant_array(self.loadings.tolist(), "array<double>")
         origins = constant_array((self.loadings @ self.centre).tolist(), "double")
 
-        def coordinates(point: Column) -> Column:
-            return F.zip_with(
-                axes, origins, lambda axis, origin: array_sum(F.zip_with(point, axis, lambda x, w: x * w)) - origin
-            )
+        def coordinate(axis: Column, origin: Column) -> Column:
+            return array_sum(F.zip_with("features", axis, lambda value, loading: value * loading)) - origin
 
-        # Passing the point as a lambda argument has it computed once per row, not once per component.
-        rows = table.with_features(F.transform(F.array("features"), coordinates)[0]).rows
+        points = table.with_features(computed_once(F.col("features")))
+        rows = points.with_features(F.zip_with(axes, origins, coordinate)).rows
         names = (f"component_{no}" for no in range(1, len(self.loadings) + 1))
         return FeatureTable(rows, Catalogue.of("component", names), table.key)
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortweave.functions.text import folded, to_text
+from cohortweave.functions.text import folded
+from cohortweave.operators.profiling import value_profile
 
 DISEASE = "TB"
 UNKNOWN = "unknown"
@@ -36,14 +37,8 @@ def label_samples(samples: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def vocabulary(samples: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Per cohort, the distinct label words in use and those that still need a rule."""
-    label = F.col("label")
-    words = samples.groupBy("dataset", to_text("raw_label").alias("label")).agg(F.count("*").alias("n"))
-    used = words.groupBy("dataset").agg(
-        F.sum("n").alias("n_samples"),
-        F.sum(F.when(label.isNull(), F.col("n")).otherwise(0)).alias("n_blank"),
-        F.count(label).alias("n_distinct"),
-        F.sort_array(F.collect_list(label)).alias("raw_labels"),
-    )
+    used = value_profile(samples, "raw_label", by=["dataset"])
+    used = used.withColumnsRenamed({"n_rows": "n_samples", "distinct_values": "raw_labels"})
     ruled = used.join(cohorts.select("dataset", F.col("label_rules.raw_label").alias("covered")), "dataset", "left")
     unmapped = F.filter("raw_labels", lambda word: ~F.array_contains("covered", F.lower(word)).eqNullSafe(True))
     return ruled.withColumn("unmapped_labels", unmapped).drop("covered")

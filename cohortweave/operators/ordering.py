@@ -35,6 +35,12 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFr
     return rows.orderBy(*order).limit(k).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
+def sum_before(value: Column | str, by: Sequence[str], order: str) -> Column:
+    """The sum of ``value`` over the earlier rows of a group. Groups must be of bounded size."""
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(so_far), F.lit(0))
+
+
 def among_first(rows: DataFrame, key: str, n: int) -> Column:
     """A condition that holds for the first ``n`` of ``rows`` in the order of their unique ``key``."""
     last_key = rows.select(key).orderBy(key).limit(n).agg(F.max(key)).scalar()
@@ -51,6 +57,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     range_no, row_in_range = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
     sizes = dict(slotted.groupBy(range_no).count().collect())
     starts = list(accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0) + 1)), initial=0))
-    return Numbered(
-        slotted.withColumn(name, F.get(constant_array(starts, "bigint"), range_no) + row_in_range), starts[-1]
-    )
+    number = F.get(constant_array(starts, "bigint"), range_no) + row_in_range
+    return Numbered(slotted.withColumn(name, number), starts[-1])

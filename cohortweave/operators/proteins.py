@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortweave.execution import collect_bounded
 from cohortweave.functions import residues
+from cohortweave.functions.arrays import computed_once
 from cohortweave.functions.numeric import round_half_up
 from cohortweave.functions.residues import ALPHABET
 from cohortweave.functions.text import null_if_empty
@@ -35,6 +36,7 @@ DECIMALS = {
     "ss_turn": 4,
     "ss_sheet": 4,
 }
+FRACTION_NAMES = tuple(f"aa_{residue}" for residue in ALPHABET)
 FRACTION_DECIMALS = 5
 METADATA_COLUMNS = ("entry_code", "protein_names", "gene_names", "organism", "cell_location", "function_text")
 
@@ -59,12 +61,9 @@ class ResidueConstants:
         """The constants of the standard residues in a study's lookup table. The alphabet bounds their number."""
         tables = {table.name: {} for table in fields(cls)}
         kind, term = F.col("kind"), F.col("term")
-        is_standard = term.rlike(rf"\A[{ALPHABET}]+\z") & (
-            F.length(term) == F.when(kind == "pair_weight", 2).otherwise(1)
-        )
-        given = lookups.where(
-            kind.isin(*tables) & is_standard & F.col("amount").isNotNull()
-        ).select(kind, term, "amount")
+        n_letters = F.when(kind == "pair_weight", 2).otherwise(1)
+        is_standard = term.rlike(rf"\A[{ALPHABET}]+\z") & (F.length(term) == n_letters)
+        given = lookups.select(kind, term, "amount").where(kind.isin(*tables) & is_standard).dropna()
         for row in collect_bounded(given, len(tables) * len(ALPHABET) ** 2, "residue constants"):
             tables[row.kind][row.term] = row.amount
         return cls(**{name: dict(sorted(table.items())) for name, table in tables.items()})
@@ -94,7 +93,7 @@ class ResidueConstants:
 
 
 def _with_cleaned(records: DataFrame) -> DataFrame:
-    cleaned = records.withColumn("cleaned", residues.standard_residues("residues"))
+    cleaned = records.withColumn("cleaned", computed_once(residues.standard_residues("residues")))
     return cleaned.withColumn("seq_length", F.octet_length("cleaned"))
 
 
@@ -150,8 +149,7 @@ def describe_records(records: DataFrame, constants: ResidueConstants) -> Feature
         F.coalesce(is_unstable(F.col("instability_index")), F.lit(0)).alias("is_unstable"),
         F.concat(single, fractions).alias("features"),
     )
-    names = [*DECIMALS, *(f"aa_{residue}" for residue in ALPHABET)]
-    return FeatureTable(rows, Catalogue.of("protein", names), key="entry_id")
+    return FeatureTable(rows, Catalogue.of("protein", [*DECIMALS, *FRACTION_NAMES]), key="entry_id")
 
 
 def attach_entries(proteins: DataFrame, entries: DataFrame | None) -> DataFrame:

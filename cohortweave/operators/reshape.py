@@ -33,7 +33,8 @@ def to_wide(long: DataFrame, keys: Sequence[str], index: str, value: str, width:
 
 def to_long(wide: DataFrame, keys: Sequence[Column | str] = ()) -> DataFrame:
     """One row per element of ``features``, with its ``index`` (from 0) and its ``value``."""
-    return wide.select(*keys, F.posexplode("features").alias("index", "value"))
+    # For an inner explode Spark adds a check that the array is not empty, which would compute it a second time.
+    return wide.select(*keys, F.posexplode_outer("features").alias("index", "value")).where(F.col("index").isNotNull())
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:

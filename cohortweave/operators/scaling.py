@@ -92,23 +92,22 @@ class FeatureStats:
         ]
         return replace(self, features=tuple(narrowed))
 
+    def _means(self) -> Column:
+        return _doubles(summary.mean for summary in self.features)
+
     def imputed(self) -> Column:
         """The features with the fitted mean in place of each missing value."""
-        return F.zip_with("features", _doubles(s.mean for s in self.features), lambda x, mean: F.coalesce(x, mean))
+        return F.zip_with("features", self._means(), lambda x, mean: F.coalesce(x, mean))
 
     def standardized(self) -> Column:
         """``(x - mean) / deviation``. Missing values stay null; a constant feature is only shifted."""
-        means, deviations = _doubles(s.mean for s in self.features), _doubles(s.deviation or 1.0 for s in self.features)
-        return F.transform("features", lambda x, i: (x - F.get(means, i)) / F.get(deviations, i))
+        means, spreads = self._means(), _doubles(s.deviation or 1.0 for s in self.features)
+        return F.transform("features", lambda x, i: (x - F.get(means, i)) / F.get(spreads, i))
 
     def standardized_and_filled(self) -> Column:
         """``(x - mean) / deviation``, with 0 for missing values and constant features: a vector without gaps."""
-        means, deviations = _doubles(s.mean for s in self.features), _doubles(
-            s.deviation or None for s in self.features
-        )
-        return F.transform(
-            "features", lambda x, i: F.coalesce((x - F.get(means, i)) / F.get(deviations, i), F.lit(0.0))
-        )
+        means, spreads = self._means(), _doubles(s.deviation or None for s in self.features)
+        return F.transform("features", lambda x, i: F.coalesce((x - F.get(means, i)) / F.get(spreads, i), F.lit(0.0)))
 
     def rescaled(self, features: Column | str = "features", low: float = 0.0, high: float = 1.0) -> Column:
         """The fitted range mapped to ``[low, high]``, without clipping. A constant feature's value maps to ``low``."""

@@ -16,10 +16,12 @@ from cohortweave.operators.expression import TOP_GENES, Measurements
 from cohortweave.sources.ledger import Ledger
 from cohortweave.sources.tables import small_table, write_by_cohort, write_table
 
-_SCORES_SCHEMA = (
-    "sample_id string, gene string, dataset string, was_logged boolean, scaled_level double, z double, loaded_in_run int"
-)
-_COHORTS_SCHEMA = "dataset string, loaded_in_run int, n_samples bigint, n_genes bigint, n_values bigint, n_common_genes bigint"
+_SCORES_SCHEMA = """
+    sample_id string, gene string, dataset string, was_logged boolean, scaled_level double, z double, loaded_in_run int
+"""
+_COHORTS_SCHEMA = """
+    dataset string, loaded_in_run int, n_samples bigint, n_genes bigint, n_values bigint, n_common_genes bigint
+"""
 
 
 @dataclass(frozen=True)

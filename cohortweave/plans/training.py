@@ -153,23 +153,22 @@ def compare_learners(
         return (name, "test_accuracy", *accuracy(predictions).first())
 
     def on_folds(name: str) -> tuple:
-        return name, "cv_accuracy", n_balanced, cross_validate(
-            balanced, learners[name], seed=recipe.seed
-        ).first().cv_accuracy
-
-    trials = [partial(on_test, name) for name in learners] + [
-        partial(on_folds, name) for name in learners if name in cross_validated
-    ]
-    scores = run_together(train.spark, *trials)
+        out_of_fold = cross_validate(balanced, learners[name], seed=recipe.seed)
+        return name, "cv_accuracy", n_balanced, out_of_fold.first().cv_accuracy
+
+    scores = run_together(
+        train.spark,
+        *[partial(on_test, name) for name in learners],
+        *[partial(on_folds, name) for name in learners if name in cross_validated],
+    )
     figures = {
         "classes_before_balancing": imbalance._asdict(),
         "classes_after_balancing": Imbalance.of(balanced.rows)._asdict(),
         **{f"{name}_{metric}": score for name, metric, _, score in scores},
     }
     report_figures(train.spark, out_dir, figures)
-    return write_table(
-        small_table(train.spark, scores, "model string, metric string, n_rows bigint, score double"), f"{out_dir}/table"
-    )
+    table = small_table(train.spark, scores, "model string, metric string, n_rows bigint, score double")
+    return write_table(table, f"{out_dir}/table")
 
 
 def compare_on_stored_sets(

@@ -21,27 +21,26 @@ def write_cohort_matrices(levels: DataFrame, folder: str, cells_per_file: int =
     All cohorts are written by one job. A large cohort is divided into files of about ``cells_per_file`` cells, and
     every file starts with its cohort's header: ``sample_id``, then the genes in code-point order.
     """
+    n_tasks = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     levels = stage(levels.select("dataset", "sample_id", "gene", "gene_level"), "levels")
     cohort = Window.partitionBy("dataset")
-    genes = levels.groupBy("dataset", "gene").agg(F.count("*").alias("n_cells"))
-    columns = stage(genes.withColumn("column_no", F.row_number().over(cohort.orderBy("gene")) - 1), "columns")
-    header = F.concat_ws(",", F.lit("sample_id"), F.transform(F.sort_array(F.collect_list("gene")), csv_cell))
-    layouts = columns.groupBy("dataset").agg(
-        header.alias("header"),
-        F.count("*").cast("int").alias("width"),
-        F.ceil(F.sum("n_cells") / cells_per_file).alias("n_files"),
+    columns = levels.groupBy("dataset", "gene").count().select(
+        "dataset",
+        "gene",
+        (F.row_number().over(cohort.orderBy("gene")) - 1).alias("column_no"),
+        F.count("*").over(cohort).cast("int").alias("width"),
+        F.least(F.ceil(F.sum("count").over(cohort) / cells_per_file), F.lit(n_tasks)).alias("n_files"),
     )
+    columns = stage(columns, "columns")
 
-    # File k of a cohort goes to task (hash of the cohort + k), so no task gets two headers of the same cohort.
-    n_tasks = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    layouts = layouts.withColumn("n_files", F.least("n_files", F.lit(n_tasks)))
-    headers = layouts.select(
+    header = F.concat_ws(",", F.lit("sample_id"), F.transform(F.sort_array(F.collect_list("gene")), csv_cell))
+    headers = columns.groupBy("dataset", "n_files").agg(header.alias("line")).select(
         "dataset",
         F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("file_no"),
         F.lit(None).cast("string").alias("sample_id"),
-        F.col("header").alias("line"),
+        "line",
     )
-    placed = levels.join(columns, ["dataset", "gene"]).join(layouts.drop("header"), "dataset")
+    placed = levels.join(columns, ["dataset", "gene"])
     samples = to_wide(placed, ["dataset", "sample_id", "n_files", "width"], "column_no", "gene_level", F.col("width"))
     body = samples.select(
         "dataset",
@@ -49,6 +48,7 @@ def write_cohort_matrices(levels: DataFrame, folder: str, cells_per_file: int =
         "sample_id",
         F.concat_ws(",", csv_cell(F.col("sample_id")), csv_numbers(F.col("features"))).alias("line"),
     )
+    # File k of a cohort goes to task (hash of the cohort + k), so no task gets two headers of the same cohort.
     task = F.pmod(F.hash("dataset") + F.col("file_no"), n_tasks).cast("int")
     lines = headers.unionByName(body).repartitionById(n_tasks, task)
     ordered = lines.sortWithinPartitions("dataset", F.asc_nulls_first("sample_id")).select("dataset", "line")
@@ -63,7 +63,7 @@ def read_cohort_matrices(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_lines(files)
     names = csv_cells("header")
     headers = find_headers(lines).withColumn("genes", F.slice(names, 2, F.size(names)))
-    rows = below_headers(lines, headers).withColumn("cells", csv_cells("line_text"))
+    rows = below_headers(lines, headers, csv_cells)
     levels = F.transform(F.slice("cells", 2, F.size("genes")), lambda cell: null_if_empty(cell).cast("double"))
     return rows.select(
         percent_decoded(F.col("subject")).alias("dataset"),

@@ -8,6 +8,7 @@ over the cluster even when one file outweighs all the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote, urlparse
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortweave import filesystem
 from cohortweave.errors import MissingInputError
 from cohortweave.execution import spread, stage
+from cohortweave.functions.arrays import computed_once
 from cohortweave.functions.text import percent_decoded, without_invalid_utf8
 
 # Patterns that find a file's subject in its path: ``COH12`` in ``a/COH12_matrix.txt.gz``, ``new_town`` in
@@ -124,7 +126,7 @@ def find_headers(lines: DataFrame) -> DataFrame:
     return per_file(lines, F.min_by("line_text", "position").alias("header"), F.min("position").alias("header_at"))
 
 
-def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines after each header of :func:`find_headers`, with whatever was derived from that header."""
-    rows = with_file_facts(lines, headers.drop("header"))
-    return rows.where(F.col("position") > F.col("header_at")).drop("header_at")
+def below_headers(lines: DataFrame, headers: DataFrame, split: Callable[[str], Column]) -> DataFrame:
+    """The lines after each header of :func:`find_headers`, ``split`` into ``cells``, with the header's other facts."""
+    rows = with_file_facts(lines, headers.drop("header")).where(F.col("position") > F.col("header_at"))
+    return rows.drop("header_at").withColumn("cells", computed_once(split("line_text")))

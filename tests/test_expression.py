@@ -176,7 +176,8 @@ def test_gene_sets_use_the_scale_of_the_whole_cohort(spark, lookups):
 def test_biomarker_job(spark, lookups, tmp_path):
     z = {"b": [3, 3.1, 0, 0.1], "a": [1, 2, -1, None], "c": [1, -1, 1, -1], "flat": [0.01, 0.01, 0, 0]}
     rows = [(f"s{no}", gene, "A", "train", "?", int(no < 2), x) for gene, xs in z.items() for no, x in enumerate(xs)]
-    schema = "sample_id string, gene string, dataset string, cohort_role string, diagnosis string, label_binary int, z double"
+    texts = "sample_id string, gene string, dataset string, cohort_role string, diagnosis string"
+    schema = f"{texts}, label_binary int, z double"
     matrix = small_table(spark, [*rows, ("s4", "c", "A", "train", "?", 0, 0.0)], schema)
     stored = read_biomarkers(build_biomarker_table(matrix, lookups, str(tmp_path), k=2), str(tmp_path))
     assert stored.catalogue.names == ("a", "b", "pathway_both", "pathway_none")

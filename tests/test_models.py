@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortweave.errors import UnusableDataError
 from cohortweave.execution import run_together
 from cohortweave.operators.classification import Classifier, cross_validate
-from cohortweave.operators.learners import Boosting, Forest, RadialSvm
+from cohortweave.operators.learners import Boosting, Forest, RadialSvm, RadialSvmModel
 from cohortweave.queries import models
 from cohortweave.queries.streams import stream_score_patients
 from tests.support import area_under_roc, by_key, feature_table
@@ -115,6 +115,16 @@ def test_a_model_is_the_same_after_saving_and_for_any_row_order(spark, ring, lea
         pd.testing.assert_frame_equal(by_key(other.predict(held_out)), predictions, atol=1e-6)
 
 
+def test_the_kernel_model_scores_features_that_nested_lambdas_compute(ring):
+    def doubled(x):
+        return F.aggregate(F.array(F.lit(1.0), F.lit(1.0)), F.lit(0.0), lambda total, weight: total + weight * x)
+
+    points = ring.take([0, 1]).staged("points")
+    model = RadialSvmModel(landmarks=np.zeros((1, 2)), gamma=0.25, weights=np.ones(1), intercept=-np.exp(-1.44))
+    predictions = by_key(model.predict(points.with_features(F.transform("features", doubled))))
+    assert (predictions.prediction == predictions.label_binary).all()
+
+
 def test_odd_training_tables(spark, ring):
     forest = Forest(n_trees=3, max_depth=2)
     one_class = Classifier.train(ring.where(F.col("label_binary") == 0), forest)

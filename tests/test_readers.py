@@ -146,7 +146,10 @@ def test_probe_annotation(spark, tmp_path):
 
 def test_climate(spark, tmp_path):
     files = {
-        "new_town.csv": "PARAMETER,YEAR (decoy)\n -end header- \nYEAR, ANN ,PARAMETER\n2015,20.5,T2M\n2016,-999,T2M\n16,1,T2M\n2017\n",
+        "new_town.csv": (
+            "PARAMETER,YEAR (decoy)\n -end header- \n"
+            "YEAR, ANN ,PARAMETER\n2015,20.5,T2M\n2016,-999,T2M\n16,1,T2M\n2017\n"
+        ),
         "b.csv": "Parameter(s):\nPARAMETER,YEAR,JAN,ANN\r\nRH2M,2015,-999,60\r\n",
         "no_table.csv": "-END HEADER-\n",
         "no_annual.csv": "PARAMETER,YEAR,JAN\nT2M,2015,1\n",
@@ -246,7 +249,10 @@ def test_air_lines_are_typed_or_quarantined(spark, tmp_path):
 
 def test_association_downloads_are_read_by_their_own_headers(spark, tmp_path):
     files = {
-        "a.tsv": 'PVALUE_MLOG\tSNPS\tP-VALUE\tCHR_POS\tDISEASE/TRAIT\n9\trs1\t4E-6\t12\t"quoted\n9\trs2\t5E-6\t1\n9\t \t1e-9\n9\trs3\tbad\n',
+        "a.tsv": (
+            "PVALUE_MLOG\tSNPS\tP-VALUE\tCHR_POS\tDISEASE/TRAIT\n"
+            '9\trs1\t4E-6\t12\t"quoted\n9\trs2\t5E-6\t1\n9\t \t1e-9\n9\trs3\tbad\n'
+        ),
         "b.tsv": "Best p-Value\t SNPS \tOR or BETA\r\n1e-9\trs4\tNR\r\n1e-9\trs4\t1.5\r\n",
         "c.tsv": "SNPS\tP\nrs5\t1e-9\n",
     }
