@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +20,14 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The absolute, percent-encoded URI of ``path``, which means the same on every machine."""
+    """The absolute URI of ``path``, spelled as in the ``_metadata.file_path`` of a scan."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return _locate(spark, system.makeQualified(location).toString())[1].toUri().toString()
+
+
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path with which a Python task, which has no session, reaches a :func:`qualified_uri`."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe="%/:@")))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -87,7 +87,7 @@ def without_invalid_utf8(text: Column) -> Column:
 
 def percent_decoded(text: Column) -> Column:
     """A path with its ``%XX`` escapes undone. A plus sign stays a plus sign."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def tab_cells(line: Column | str) -> Column:

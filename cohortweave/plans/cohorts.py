@@ -10,15 +10,16 @@ from cohortweave.operators import expression
 from cohortweave.operators.expression import SAMPLE_COLUMNS, TOP_GENES, Measurements
 from cohortweave.operators.labels import binary_target, label_samples
 from cohortweave.sources import series
-from cohortweave.sources.lines import FileSet, read_lines
+from cohortweave.sources.lines import FileSet
 from cohortweave.sources.platforms import read_probe_annotation
 from cohortweave.sources.reports import report_figures, report_problems, report_table
+from cohortweave.sources.series import SeriesFiles
 from cohortweave.sources.tables import StudyTables, WrittenTable, write_by_cohort, write_matrix_csv, write_table
 
 
-def read_labels(lines: DataFrame, cohorts: DataFrame, out_dir: str) -> DataFrame:
-    """The sample labels in the lines of series files. Files without a label line are reported."""
-    headers = stage(series.sample_headers(lines, cohorts), "sample-headers")
+def read_labels(files: SeriesFiles, cohorts: DataFrame, out_dir: str) -> DataFrame:
+    """The sample labels in series files. Files without a label line are reported."""
+    headers = stage(series.sample_headers(files, cohorts), "sample-headers")
     report_problems(series.files_without_labels(headers), out_dir, "files_without_label_line")
     return series.sample_labels(headers)
 
@@ -31,9 +32,9 @@ def _enrolled_samples(listed: DataFrame, cohorts: DataFrame) -> DataFrame:
     return with_roles.withColumn("label_binary", binary_target(F.col("diagnosis")))
 
 
-def _unannotated_cohorts(lines: DataFrame, cohorts: DataFrame, annotation: DataFrame, kept: DataFrame) -> DataFrame:
+def _cohorts_without_genes(files: SeriesFiles, cohorts: DataFrame, annotation: DataFrame, kept: DataFrame) -> DataFrame:
     """The cohorts that have a series file but no gene, and why."""
-    delivered = cohorts.join(lines.select(F.col("subject").alias("dataset")).distinct(), "dataset")
+    delivered = cohorts.join(files.markers.select(F.col("subject").alias("dataset")), "dataset", "left_semi")
     lost = delivered.join(kept.where(F.col("rank_no") == 1), "dataset", "left_anti")
     platforms = annotation.groupBy("platform").agg(F.count("*").alias("n_probes"))
     reason = F.when(F.col("n_probes").isNull(), "platform file is missing or maps no probe")
@@ -42,6 +43,22 @@ def _unannotated_cohorts(lines: DataFrame, cohorts: DataFrame, annotation: DataF
     )
 
 
+def _write_combined(levels: DataFrame, kept: DataFrame, samples: DataFrame, out_dir: str) -> WrittenTable:
+    """Write the matrix on the shared genes in long and in wide form, and report its counts."""
+    genes = expression.shared_genes(kept)
+    shared = expression.zscores(expression.restrict_genes(levels, genes), expression.restrict_genes(kept, genes))
+    matrix = write_table(expression.with_targets(shared, samples), f"{out_dir}/table")
+    label_counts = matrix.read().select(*SAMPLE_COLUMNS).distinct().groupBy("diagnosis").count()
+    n_samples, _ = run_together(
+        matrix.spark,
+        lambda: write_matrix_csv(expression.sample_rows(matrix.read(), genes), f"{out_dir}/csv", "features", genes),
+        lambda: report_table(label_counts, out_dir, "label_counts"),
+    )
+    figures = {"n_samples": n_samples, "n_genes": len(genes), "n_values": matrix.figures["n_rows"]}
+    report_figures(matrix.spark, out_dir, figures)
+    return matrix
+
+
 def build_matrix_from_files(
     series_files: FileSet, platform_files: FileSet, cohorts: DataFrame, out_dir: str, n_genes: int = TOP_GENES
 ) -> WrittenTable:
@@ -52,45 +69,25 @@ def build_matrix_from_files(
     """
     spark = series_files.spark
 
-    def read_series() -> tuple[DataFrame, DataFrame]:
-        series_lines = read_lines(series_files)
-        return series_lines, read_labels(series_lines, cohorts, out_dir)
+    def read_series() -> tuple[SeriesFiles, DataFrame]:
+        read = SeriesFiles.read(series_files)
+        return read, read_labels(read, cohorts, out_dir)
 
-    (lines, listed), annotation = run_together(
+    (files, listed), annotation = run_together(
         spark, read_series, lambda: stage(read_probe_annotation(platform_files), "annotation")
     )
     samples = stage(_enrolled_samples(listed, cohorts), "samples")
-    cells = series.expression_cells(lines).join(listed, ["file_name", "sample_id"], "left_semi")
-    levels = stage(expression.gene_levels(Measurements(cells, annotation, cohorts, samples)), "levels")
+    cells = series.expression_cells(files).join(listed, ["file_name", "sample_id"], "left_semi")
+    levels = stage(expression.gene_levels(Measurements(cells, annotation, cohorts, samples)).drop("n_values"), "levels")
     kept = stage(expression.most_variable(expression.gene_statistics(levels), n_genes), "kept-genes")
 
-    def write_combined() -> WrittenTable:
-        genes = expression.shared_genes(kept)
-        shared = expression.zscores(expression.restrict_genes(levels, genes), expression.restrict_genes(kept, genes))
-        matrix = write_table(expression.with_targets(shared, samples), f"{out_dir}/table")
-        labels = matrix.read().select(*SAMPLE_COLUMNS).distinct().groupBy("diagnosis").agg(
-            F.count("*").alias("n_samples")
-        )
-        n_samples, _ = run_together(
-            spark,
-            lambda: write_matrix_csv(expression.sample_rows(matrix.read(), genes), f"{out_dir}/csv", "features", genes),
-            lambda: report_table(labels, out_dir, "label_counts"),
-        )
-        report_figures(
-            spark, out_dir, {"n_samples": n_samples, "n_genes": len(genes), "n_values": matrix.figures["n_rows"]}
-        )
-        return matrix
-
-    per_cohort = expression.zscores(levels, kept).join(samples, ["dataset", "sample_id"]).select(
-        *SAMPLE_COLUMNS, "gene", "z"
-    )
+    per_cohort = expression.zscores(levels, kept).join(samples, ["dataset", "sample_id"])
+    without_genes = _cohorts_without_genes(files, cohorts, annotation, kept)
     return run_together(
         spark,
-        write_combined,
-        lambda: write_by_cohort(per_cohort, f"{out_dir}/cohorts"),
-        lambda: report_problems(
-            _unannotated_cohorts(lines, cohorts, annotation, kept), out_dir, "cohorts_without_genes"
-        ),
+        lambda: _write_combined(levels, kept, samples, out_dir),
+        lambda: write_by_cohort(per_cohort.select(*SAMPLE_COLUMNS, "gene", "z"), f"{out_dir}/cohorts"),
+        lambda: report_problems(without_genes, out_dir, "cohorts_without_genes"),
     )[0]
 
 

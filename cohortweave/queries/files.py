@@ -14,8 +14,9 @@ from cohortweave.sources.archive import restore_files
 from cohortweave.sources.climate import read_climate
 from cohortweave.sources.fasta import read_fasta
 from cohortweave.sources.incidence import read_incidence
-from cohortweave.sources.lines import FileSet, read_lines
+from cohortweave.sources.lines import FileSet
 from cohortweave.sources.reports import report_problems
+from cohortweave.sources.series import SeriesFiles
 from cohortweave.sources.tables import StudyTables
 
 
@@ -30,18 +31,19 @@ def read_probe_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sample_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that the series files list, with their label words and diagnoses."""
-    lines = read_lines(_files(spark, data_dir, "series"))
-    return read_labels(lines, StudyTables(spark, data_dir)["cohorts"], scratch_folder(spark, "labels"))
+    files = SeriesFiles.read(_files(spark, data_dir, "series"))
+    return read_labels(files, StudyTables(spark, data_dir)["cohorts"], scratch_folder(spark, "labels"))
 
 
 def read_expression_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrices of all series files as one long table."""
-    return series.expression_cells(read_lines(_files(spark, data_dir, "series")))
+    return series.expression_cells(SeriesFiles.read(_files(spark, data_dir, "series")))
 
 
 def audit_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each series file and how far its header and its matrix agree."""
-    return series.audit_files(read_lines(_files(spark, data_dir, "series")), StudyTables(spark, data_dir)["cohorts"])
+    files = SeriesFiles.read(_files(spark, data_dir, "series"))
+    return series.audit_files(files, StudyTables(spark, data_dir)["cohorts"])
 
 
 def cohort_files_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

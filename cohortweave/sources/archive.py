@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 import gzip
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import nullcontext
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave import filesystem
-from cohortweave.execution import scratch_folder
+from cohortweave.execution import scratch_folder, stage
 from cohortweave.sources.lines import FileSet
 
 # How each kind of file is published, where that is not plain UTF-8.
 GZIP_KINDS = ("series", "platform")
 LATIN_1_KINDS = ("incidence",)
 
+_INDEX_COLUMNS = ("stored_name", "file_name", "subject")
+
 
 def _with_stored_names(archive: DataFrame, kind: str) -> DataFrame:
     suffix = ".txt.gz" if kind in GZIP_KINDS else ".txt"
@@ -32,9 +32,9 @@ def _with_stored_names(archive: DataFrame, kind: str) -> DataFrame:
 
 
 def archived_files(archive: DataFrame, kind: str, folder: str) -> FileSet:
-    """Describe the files that :func:`restore_files` puts, or will put, into ``folder``."""
+    """Describe the files that :func:`restore_files` is yet to put into ``folder``."""
     names = archive.select("kind", "file_name", "subject").distinct()
-    return FileSet(archive.sparkSession, folder, index=_with_stored_names(names, kind).drop("kind"))
+    return FileSet(archive.sparkSession, folder, index=stage(_with_stored_names(names, kind).drop("kind"), "index"))
 
 
 def restore_files(archive: DataFrame, kind: str, folder: str | None = None) -> FileSet:
@@ -50,31 +50,30 @@ def restore_files(archive: DataFrame, kind: str, folder: str | None = None) -> F
         uri=filesystem.qualified_uri(spark, folder),
         encoding="latin-1" if kind in LATIN_1_KINDS else "utf-8",
     )
-    lines = archive.select("kind", "file_name", "line_no", "line_text").repartition("file_name")
-    ordered = _with_stored_names(lines.sortWithinPartitions("file_name", "line_no"), kind)
-    written = ordered.select("stored_name", "line_text").mapInArrow(write, "stored_name string")
-    written.write.format("noop").mode("append").save()
-    return archived_files(archive, kind, folder)
+    lines = archive.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    ordered = _with_stored_names(lines, kind).select(*_INDEX_COLUMNS, "line_text")
+    written = ordered.mapInArrow(write, ordered.select(*_INDEX_COLUMNS).schema)
+    return FileSet(spark, folder, index=stage(written, "index"))
 
 
-def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    """The text that each batch holds of each file, in order."""
+def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, str], str]]:
+    """The index entry of each file, with the text that each batch holds of it, in order."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["stored_name"])
-        ends = runs.run_ends.to_pylist()
-        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield name, "\n".join(batch["line_text"][start:end].to_pylist()) + "\n"
+        ends = pc.run_end_encode(batch["stored_name"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *ends]):
+            entry = {column: batch[column][start].as_py() for column in _INDEX_COLUMNS}
+            yield entry, "\n".join(batch["line_text"][start:end].to_pylist()) + "\n"
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], uri: str, encoding: str) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and then rename it, so that a lost task leaves no partial file."""
-    system, folder = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    system, folder = filesystem.locate_in_task(uri)
     system.create_dir(folder)
-    for name, passages in groupby(_passages(batches), key=itemgetter(0)):
-        draft = f"{folder}/.{uuid.uuid4().hex}"
+    for entry, passages in groupby(_passages(batches), key=itemgetter(0)):
+        draft, name = f"{folder}/.{uuid.uuid4().hex}", entry["stored_name"]
         with system.open_output_stream(draft) as raw:
             with gzip.open(raw, "wb", compresslevel=1) if name.endswith(".gz") else nullcontext(raw) as stream:
                 for _, text in passages:
                     stream.write(text.encode(encoding, errors="replace"))
         system.move(draft, f"{folder}/{name}")
-        yield pa.record_batch({"stored_name": [name]})
+        yield pa.RecordBatch.from_pylist([entry])

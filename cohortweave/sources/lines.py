@@ -8,10 +8,13 @@ over the cluster even when one file outweighs all the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote, urlparse
+from functools import partial
+from itertools import islice, takewhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,19 +50,18 @@ class FileSet:
         """Whether the folder is absent or holds no file."""
         return not filesystem.has_files(self.spark, self.folder)
 
-    def scan(self, **options: str) -> DataFrame:
-        """Spark's text scan of all the files. Fails if there are none."""
+    def scan(self, source: str = "text", **options: str) -> DataFrame:
+        """Spark's scan of all the files. Fails if there are none."""
         if self.is_empty():
             raise MissingInputError(f"no files in {self.folder}")
-        return self.spark.read.options(recursiveFileLookup="true", **options).format("text").load(self.folder)
+        return self.spark.read.options(recursiveFileLookup="true", **options).format(source).load(self.folder)
 
     def name_files(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``file_path`` of scanned rows by ``file_name`` and ``subject``."""
-        root = unquote(urlparse(filesystem.qualified_uri(self.spark, self.folder)).path).rstrip("/")
-        path = percent_decoded(F.regexp_replace("file_path", r"^[^/]*(//[^/]*)?", ""))
-        below_root = F.substr(path, F.lit(len(root) + 2))
-        stored_name = F.when(below_root != "", below_root).otherwise(root.rpartition("/")[2])
-        rows = rows.withColumn("stored_name", stored_name).drop("file_path")
+        root = filesystem.qualified_uri(self.spark, self.folder).rstrip("/")
+        below_root = F.substr("file_path", F.lit(len(root) + 2))
+        relative = F.when(F.col("file_path") == root, root.rpartition("/")[2]).otherwise(below_root)
+        rows = rows.withColumn("stored_name", percent_decoded(relative)).drop("file_path")
         names = {"file_name": F.col("stored_name"), "subject": F.regexp_extract("stored_name", self.subject_pattern, 1)}
         if self.index is not None:
             rows = rows.join(self.index, "stored_name", "left")
@@ -78,9 +80,12 @@ def order_lines(scan: DataFrame, files: FileSet, encoding: str = "UTF-8") -> Dat
     position = F.struct(
         F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
     )
-    lines = spread(scan.select("_metadata.file_path", position.alias("position"), text.alias("line_text")))
-    chunk = F.xxhash64("position.split", F.floor(F.col("position.row") / LINES_PER_CHUNK))
-    return files.name_files(lines).withColumn("chunk", chunk)
+    lines = scan.select("_metadata.file_path", position.alias("position"), text.alias("line_text"))
+    return _in_chunks(files.name_files(spread(lines)))
+
+
+def _in_chunks(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("chunk", F.xxhash64("position.split", F.floor(F.col("position.row") / LINES_PER_CHUNK)))
 
 
 def read_lines(files: FileSet, *, encoding: str = "UTF-8", separator: str = "\n") -> DataFrame:
@@ -88,6 +93,35 @@ def read_lines(files: FileSet, *, encoding: str = "UTF-8", separator: str = "\n"
     return stage(order_lines(files.scan(lineSep=separator), files, encoding), "lines")
 
 
+def read_lines_before(files: FileSet, marker: str) -> DataFrame:
+    """Like :func:`read_lines`, but each file is closed at its first line that starts with ``marker``.
+
+    Spark's scan cannot stop early, so the tasks open the files themselves. That pays where a short table is
+    followed by gigabytes of other text.
+    """
+    paths = files.scan("binaryFile").select("_metadata.file_path")
+    read = partial(_read_heads, marker=marker)
+    lines = paths.mapInArrow(read, "file_path string, row bigint, line_text string").select(
+        "file_path", F.struct(F.lit(0).cast("bigint").alias("split"), "row").alias("position"), "line_text"
+    )
+    return stage(_in_chunks(files.name_files(lines)), "lines")
+
+
+def _read_heads(batches: Iterable[pa.RecordBatch], marker: str) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        system, path = filesystem.locate_in_task(uri)
+        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", errors="ignore", newline="\n") as stream:
+            head = enumerate(takewhile(lambda line: not line.startswith(marker), stream))
+            while chunk := list(islice(head, LINES_PER_CHUNK)):
+                yield pa.record_batch(
+                    {
+                        "file_path": [uri] * len(chunk),
+                        "row": [row for row, _ in chunk],
+                        "line_text": [line.removesuffix("\n") for _, line in chunk],
+                    }
+                )
+
+
 def first_position(condition: Column) -> Column:
     """Aggregate: the position of the first line that meets ``condition``."""
     return F.min(F.when(condition, F.col("position")))
@@ -107,18 +141,19 @@ def with_file_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
 def find_markers(lines: DataFrame, begin: str, end: str) -> DataFrame:
     """Per file, the positions ``begins_at`` and ``ends_at`` of the first lines starting with these markers."""
     text = F.col("line_text")
-    return per_file(
+    markers = per_file(
         lines,
         first_position(text.startswith(begin)).alias("begins_at"),
         first_position(text.startswith(end)).alias("ends_at"),
     )
+    return stage(markers, "markers")
 
 
-def between_markers(lines: DataFrame, begin: str, end: str) -> DataFrame:
-    """The lines after a file's first ``begin`` marker and before its first ``end`` marker, or the file's end."""
+def between_markers(lines: DataFrame, markers: DataFrame) -> DataFrame:
+    """The lines between a file's two :func:`find_markers`, or from the first one to the file's end."""
     position = F.col("position")
     inside = (position > F.col("begins_at")) & (F.col("ends_at").isNull() | (position < F.col("ends_at")))
-    return with_file_facts(lines, find_markers(lines, begin, end)).where(inside).select(*lines.columns)
+    return with_file_facts(lines, markers).where(inside).select(*lines.columns)
 
 
 def find_headers(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortweave.execution import staged_briefly
 from cohortweave.sources.ledger import Ledger
 from cohortweave.sources.lines import FileSet, order_lines
-from cohortweave.sources.series import expression_cells
+from cohortweave.sources.series import SeriesFiles, expression_cells
 from cohortweave.sources.tables import small_table
 from cohortweave.streaming import feeds
 
@@ -28,7 +28,7 @@ def start_series_ingest(inbox: FileSet, out_dir: str, every: str | None = None)
         if name in ledger:
             return
         with staged_briefly(order_lines(scan, inbox), "lines") as lines:
-            expression_cells(lines).write.parquet(f"{ledger.folder}/{name}", mode="overwrite")
+            expression_cells(SeriesFiles.of_lines(lines)).write.parquet(f"{ledger.folder}/{name}", mode="overwrite")
         ledger.record(name)
 
     reader = inbox.spark.readStream.option("maxBytesPerTrigger", feeds.MAX_BYTES_PER_BATCH)

@@ -1,5 +1,7 @@
 """The raw-file readers on small, made-up files with the defects that real ones have."""
 
+import gzip
+import random
 from datetime import date
 
 import pytest
@@ -48,13 +50,13 @@ def cohorts(spark):
 
 
 @pytest.fixture
-def series_lines(spark, tmp_path):
+def series_files(spark, tmp_path):
     files = {
         "A_matrix.txt.gz": SERIES,
         "sub/B.txt": '!Sample_geo_accession\t"T1"\n',
         "C.txt": "!series_matrix_table_begin\nID\tU1\np\t5\n",
     }
-    return read_lines(make_files(spark, tmp_path / "in put+", files))
+    return series.SeriesFiles.read(make_files(spark, tmp_path / "in put+", files))
 
 
 def test_lines_keep_their_order_across_splits(spark, tmp_path, configure):
@@ -98,8 +100,8 @@ def test_archive_round_trip_with_hostile_names(spark, kind, encoding):
     ]
 
 
-def test_expression_cells(series_lines):
-    cells = series.expression_cells(series_lines).drop("file_name")
+def test_expression_cells(series_files):
+    cells = series.expression_cells(series_files).drop("file_name")
     by_probe = [("p1", [256, -3, None]), ("p2", [None, 10, None]), ("p1", [None] * 3)]
     expected = [
         ("A", sample, probe, x) for probe, values in by_probe for sample, x in zip(["S3", "S1", "EXTRA"], values)
@@ -107,9 +109,9 @@ def test_expression_cells(series_lines):
     assert_rows(cells, [*expected, ("C", "U1", "p", 5)])
 
 
-def test_a_gap_never_shifts_labels(series_lines, cohorts, tmp_path, caplog):
+def test_a_gap_never_shifts_labels(series_files, cohorts, tmp_path, caplog):
     assert_rows(
-        read_labels(series_lines, cohorts, str(tmp_path)).drop("file_name"),
+        read_labels(series_files, cohorts, str(tmp_path)).drop("file_name"),
         [
             (1, "A", "S1", "ptb", "TB"),
             (3, "A", "S3", "unknown", "unknown"),
@@ -124,9 +126,9 @@ def test_a_gap_never_shifts_labels(series_lines, cohorts, tmp_path, caplog):
     assert "files without label line: 1" in caplog.text
 
 
-def test_audit(series_lines, cohorts):
+def test_audit(series_files, cohorts):
     expected = [("A_matrix.txt.gz", "A", 4, 3, 2, 3, 2, 6, True), ("sub/B.txt", "B", 1, 1, 0, 0, 0, 0, False)]
-    assert_rows(series.audit_files(series_lines, cohorts), expected)
+    assert_rows(series.audit_files(series_files, cohorts), expected)
 
 
 def test_probe_annotation(spark, tmp_path):
@@ -144,6 +146,14 @@ def test_probe_annotation(spark, tmp_path):
     )
 
 
+def test_nothing_after_the_annotation_table_is_read(spark, tmp_path):
+    # Made up for the test: an invalid byte in the table, and a long tail whose compressed form is cut off.
+    table = b"!platform_table_begin\nID\tGene\np\xff1\tG\n!platform_table_end\n"
+    (tmp_path / "é +%").mkdir()
+    (tmp_path / "é +%/PL.soft.gz").write_bytes(gzip.compress(table + random.Random(0).randbytes(5_000_000))[:-1000])
+    assert_rows(read_probe_annotation(FileSet(spark, str(tmp_path / "é +%"))), [("PL", "p1", "G")])
+
+
 def test_climate(spark, tmp_path):
     files = {
         "new_town.csv": (
