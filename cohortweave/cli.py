@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortweave import filesystem, presets
-from cohortweave.errors import MissingInputError, UnusableDataError
+from cohortweave.errors import ForeignOutputError, MissingInputError, UnusableDataError
 from cohortweave.operators.features import FeatureTable
 from cohortweave.operators.proteins import ResidueConstants
 from cohortweave.operators.variants import SIGNIFICANCE
@@ -206,5 +206,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cohortweave").setLevel(logging.INFO)
     try:
         options.job(build_session(options.master), options).show()
-    except (MissingInputError, UnusableDataError) as error:
+    except (ForeignOutputError, MissingInputError, UnusableDataError) as error:
         raise SystemExit(f"cohortweave: {error}") from error

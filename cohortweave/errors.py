@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class UnusableDataError(ValueError):
     """The input is there, but the job cannot give a meaningful result for it."""
+
+
+class ForeignOutputError(FileExistsError):
+    """An output would replace files that no job of this library wrote."""

@@ -13,9 +13,11 @@ from urllib.parse import quote
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from cohortweave.errors import ForeignOutputError
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -88,6 +90,26 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         system.delete(location, True)
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Mark ``folder`` as an output that a rerun may replace, and return it.
+
+    A folder that holds files but was never claimed belongs to someone else and is refused, so that a mistyped path
+    cannot cost any data. The mark is a hidden file beside the folder.
+    """
+    _, location = _locate(spark, folder)
+    mark = f"{location.getParent().toString() or '.'}/.{location.getName()}.cohortweave"
+    if not exists(spark, mark):
+        if exists(spark, folder) and not _is_empty_folder(spark, folder):
+            raise ForeignOutputError(f"{folder} exists and is not an earlier output, so it is not replaced")
+        write_text(spark, mark, "")
+    return folder
+
+
+def _is_empty_folder(spark: SparkSession, folder: str) -> bool:
+    system, location = _locate(spark, folder)
+    return not system.listStatusIterator(location).hasNext()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a name that is not taken yet."""
     system, location = _locate(spark, source)

@@ -55,8 +55,7 @@ WHERE pair IS NOT NULL
 GROUP BY entry_code, seq_length"""
 
 CURRENT_PANELS = f"""
-SELECT sample_id, panel_id, count(DISTINCT panel_id) OVER (PARTITION BY sample_id) AS n_panels,
-    {each(finite("@") + " AS @", SERUM_PROTEINS)}
+SELECT sample_id, panel_id, {each(finite("@") + " AS @", SERUM_PROTEINS)}
 FROM serum_panels
 QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY measured_at DESC, panel_id DESC) = 1"""
 

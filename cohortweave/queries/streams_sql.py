@@ -2,8 +2,9 @@
 
 from cohortweave.queries.environment_sql import CITY_READINGS
 from cohortweave.queries.files_sql import EXPRESSION_CELLS
+from cohortweave.queries.proteins_sql import CURRENT_PANELS
 from cohortweave.queries.sql_parts import each, finite
-from cohortweave.sources.tables import AIR_MEASURES
+from cohortweave.sources.tables import AIR_MEASURES, SERUM_PROTEINS
 
 LOADED_SAMPLES = f"""
 SELECT dataset, sample_id, count(*) AS n_cells, count(*) - count(intensity) AS n_missing,
@@ -23,3 +24,8 @@ SELECT city, obs_year, count(*) AS n_readings, count(*) FILTER (year(received_at
 FROM {CITY_READINGS}
 WHERE obs_year IS NOT NULL
 GROUP BY city, obs_year"""
+
+PANELS_WITH_COUNTS = f"""
+SELECT sample_id, panel_id, n_panels, {each("@", SERUM_PROTEINS)}
+FROM ({CURRENT_PANELS})
+JOIN (SELECT sample_id, count(DISTINCT panel_id) AS n_panels FROM serum_panels GROUP BY sample_id) USING (sample_id)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortweave import filesystem
 from cohortweave.execution import stage
 from cohortweave.functions.text import csv_cell, csv_cells, csv_numbers, null_if_empty, percent_decoded
 from cohortweave.operators.reshape import to_wide
@@ -21,6 +22,7 @@ def write_cohort_matrices(levels: DataFrame, folder: str, cells_per_file: int =
     All cohorts are written by one job. A large cohort is divided into files of about ``cells_per_file`` cells, and
     every file starts with its cohort's header: ``sample_id``, then the genes in code-point order.
     """
+    filesystem.claim(levels.sparkSession, folder)
     n_tasks = int(levels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     levels = stage(levels.select("dataset", "sample_id", "gene", "gene_level"), "levels")
     cohort = Window.partitionBy("dataset")

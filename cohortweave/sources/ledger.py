@@ -105,5 +105,5 @@ class KeyedTable:
                 self._all_rows(live).unionByName(changes.withColumn("table_version", F.lit(version)))
             )
             live = []
-        changes.write.parquet(self._path(version), mode="overwrite")
+        changes.write.parquet(filesystem.claim(self.spark, self._path(version)), mode="overwrite")
         self._ledger.record(f"{version:012d}", {"versions": [*live, version]})

@@ -146,7 +146,8 @@ def _observed(rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame
 def write_table(
     rows: DataFrame, folder: str, *, partition_by: str | None = None, figures: Mapping[str, Column] | None = None
 ) -> WrittenTable:
-    """Store ``rows`` as Parquet in place of the folder's earlier content, computing ``figures`` in the same pass."""
+    """Store ``rows`` as Parquet in place of an earlier output, computing ``figures`` in the same pass."""
+    filesystem.claim(rows.sparkSession, folder)
     observed, observation = _observed(rows, figures or {})
     observed.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
     return WrittenTable(rows.sparkSession, folder, rows.schema, observation.get)
@@ -158,7 +159,8 @@ def write_by_cohort(rows: DataFrame, folder: str) -> WrittenTable:
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:
-    """Export ``rows`` as CSV files with a header each, in place of earlier content, and count them."""
+    """Export ``rows`` as CSV files with a header each, in place of an earlier output, and count them."""
+    filesystem.claim(rows.sparkSession, folder)
     rows, observation = _observed(rows, {})
     rows.write.csv(
         folder, "overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -172,6 +174,7 @@ def write_matrix_csv(rows: DataFrame, folder: str, values: str, names: Sequence[
     Lines are rendered from the array, so thousands of names, or names differing only in case, cost no plan width.
     Returns the number of rows.
     """
+    filesystem.claim(rows.sparkSession, folder)
     leading = [name for name in rows.columns if name != values]
     header = io.StringIO()
     csv.writer(header, lineterminator="").writerow([*leading, *names])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortweave import filesystem
 from cohortweave.execution import staged_briefly
 from cohortweave.sources.ledger import Ledger
 from cohortweave.sources.lines import FileSet, order_lines
@@ -27,8 +28,9 @@ def start_series_ingest(inbox: FileSet, out_dir: str, every: str | None = None)
         name = f"batch-{batch_no:012d}"
         if name in ledger:
             return
+        folder = filesystem.claim(inbox.spark, f"{ledger.folder}/{name}")
         with staged_briefly(order_lines(scan, inbox), "lines") as lines:
-            expression_cells(SeriesFiles.of_lines(lines)).write.parquet(f"{ledger.folder}/{name}", mode="overwrite")
+            expression_cells(SeriesFiles.of_lines(lines)).write.parquet(folder, mode="overwrite")
         ledger.record(name)
 
     reader = inbox.spark.readStream.option("maxBytesPerTrigger", feeds.MAX_BYTES_PER_BATCH)

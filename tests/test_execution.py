@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from cohortweave import execution
-from cohortweave.errors import UnusableDataError
+from cohortweave.errors import ForeignOutputError, UnusableDataError
 from cohortweave.queries import (
     environment,
     expression,
@@ -20,6 +20,7 @@ from cohortweave.queries import (
     sampling,
     variants,
 )
+from cohortweave.sources.tables import write_csv, write_table
 from tests.support import assert_same_rows, data_dir, run_sql
 
 NOTHING_IS_SMALL = {
@@ -88,6 +89,16 @@ def test_staged_tables_go_to_the_shared_folder_and_brief_ones_are_removed(spark)
     assert not path.exists()
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    for n_rows in (3, 2):
+        assert write_table(spark.range(n_rows), str(tmp_path / "output")).read().count() == n_rows
+    spark.range(5).write.parquet(str(tmp_path / "theirs"))
+    for write in (write_table, write_csv):
+        with pytest.raises(ForeignOutputError):
+            write(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortweave.errors import UnusableDataError
-from cohortweave.execution import run_together
 from cohortweave.operators.classification import Classifier, cross_validate
 from cohortweave.operators.learners import Boosting, Forest, RadialSvm, RadialSvmModel
 from cohortweave.queries import models
 from cohortweave.queries.streams import stream_score_patients
 from tests.support import area_under_roc, by_key, feature_table
 
+# Each boosted tree is a chain of short Spark jobs, so the default of 300 would take minutes on any input.
+SHORT_BOOSTING = Boosting(n_trees=20, learning_rate=0.3)
 SMALL_LEARNERS = [
     Forest(n_trees=10, max_depth=6), Boosting(n_trees=8, min_leaf_rows=3), RadialSvm(n_landmarks=64, max_iterations=20)
 ]
@@ -61,21 +62,12 @@ def test_scores_of_a_stream(spark, patients):
     assert scores.probability[patients.features.duplicated(keep=False)].nunique() == 1
 
 
-@pytest.fixture(scope="module")
-def boosted(spark, patients):
-    """The queries that fit 300 boosted trees, run side by side because each is a long chain of short jobs."""
-    queries = (models.boosted_trees, models.cross_validate_boosting, models.compare_models)
-    return dict(
-        zip(queries, run_together(spark, *[lambda query=query: query(spark, patients.folder) for query in queries]))
-    )
-
-
-def test_boosted_trees(boosted, patients):
-    assert_learned(by_key(boosted[models.boosted_trees]), patients)
+def test_boosted_trees(spark, patients):
+    assert_learned(by_key(models.boosted_trees(spark, patients.folder, SHORT_BOOSTING)), patients)
 
 
-def test_cross_validated_boosting(boosted, patients):
-    found = by_key(boosted[models.cross_validate_boosting])
+def test_cross_validated_boosting(spark, patients):
+    found = by_key(models.cross_validate_boosting(spark, patients.folder, SHORT_BOOSTING))
     by_fold = (found.prediction == found.label_binary).groupby(found.fold_no).mean()
     assert found.index.equals(patients.in_role("train").intersection(patients.labels.index))
     assert found.fold_accuracy.tolist() == pytest.approx(by_fold[found.fold_no].tolist())
@@ -83,8 +75,9 @@ def test_cross_validated_boosting(boosted, patients):
     assert len(by_fold) == 5 and 0.8 < by_fold.mean() < 1
 
 
-def test_model_comparison(boosted, patients):
-    found = by_key(boosted[models.compare_models], ["model", "metric"])
+def test_model_comparison(spark, patients):
+    learners = {"svm": RadialSvm(), "forest": Forest(), "boosting": SHORT_BOOSTING}
+    found = by_key(models.compare_models(spark, patients.folder, learners), ["model", "metric"])
     train, test = (
         patients.labels[patients.labels.index.intersection(patients.in_role(role))] for role in ("train", "validation")
     )

@@ -1,6 +1,8 @@
 """The jobs that span a whole study, and the command line."""
 
+import re
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,7 @@ from cohortweave.plans import study
 from cohortweave.plans.patients import classify_held_out_cohorts, read_patient_matrix
 from cohortweave.queries import patients as patient_queries
 from cohortweave.queries.patients_sql import PATIENT_MATRIX
-from cohortweave.sources.tables import StudyTables
+from cohortweave.sources.tables import StudyTables, write_table
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -39,7 +41,7 @@ def test_a_resumed_study_equals_an_unbroken_one_and_feeds_the_later_jobs(spark,
     tables, out = data_dir("sf0.001"), tmp_path / "study"
 
     def stop_halfway(_, folder):
-        spark.range(5).write.parquet(f"{folder}/table")
+        write_table(spark.range(5), f"{folder}/table")
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
@@ -137,6 +139,11 @@ def test_raw_files_through_the_command_line_with_the_presets(spark, tmp_path):
     assert run("weather", {"w/New_Town.json": reply}, "--replies", "w").city.tolist() == ["New_Town"]
 
 
+def test_every_query_is_documented():
+    page = (Path(cli.__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(cli.named_queries())
+
+
 def test_named_queries_and_errors_on_the_command_line(spark, tmp_path):
     cli.main(["query", "top_association_hits", "--tables", data_dir("sf0.001"), "--out", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "table")).count() == 10
