@@ -1,6 +1,6 @@
 """From measured probes to one standardised matrix on the genes that all cohorts share.
 
-Everything stays in long form and all cohorts share one plan. No step groups measurements by cohort alone, so a
+Everything stays in long form and all cohorts share one plan. No step groups or joins cells by cohort alone, so a
 cohort that holds much of the data spreads over the cluster like any other. Windows over a cohort see one row per
 gene, which its platform bounds.
 """
@@ -36,19 +36,32 @@ class Measurements:
     """Measured cells with what is needed to interpret them.
 
     ``cells``: dataset, sample_id, probe_id, intensity. ``annotation``: one gene per platform and probe_id.
-    ``cohorts``: one platform per dataset. ``samples``: one row per enrolled dataset and sample_id.
+    ``samples``: one row per enrolled dataset and sample_id, with its platform.
     """
 
     cells: DataFrame
     annotation: DataFrame
-    cohorts: DataFrame
     samples: DataFrame
 
     @classmethod
     def of_study(cls, tables: StudyTables) -> Measurements:
         """The loaded cohorts of a study."""
         annotation = resolve_annotation(tables["probe_genes"], order=["row_no"])
-        return cls(tables["expression_cells"], annotation, tables["cohorts"], tables["cohort_samples"])
+        samples = tables["cohort_samples"].join(tables["cohorts"], "dataset").select("dataset", "sample_id", "platform")
+        return cls(tables["expression_cells"], annotation, stage(samples, "samples"))
+
+    def of_cohorts(self, cohorts: DataFrame) -> Measurements:
+        """Only the datasets that ``cohorts`` lists."""
+        return replace(self, samples=self.samples.join(cohorts, "dataset", "left_semi"))
+
+    def without_cohorts(self, cohorts: DataFrame) -> Measurements:
+        """All but the datasets that ``cohorts`` lists."""
+        return replace(self, samples=self.samples.join(cohorts, "dataset", "left_anti"))
+
+    def of_genes(self, genes: Sequence[str]) -> Measurements:
+        """Only the probes of these genes. Other cells are discarded ahead of the join with the samples."""
+        annotation = restrict_genes(self.annotation, genes)
+        return replace(self, cells=self.cells.join(annotation, "probe_id", "left_semi"), annotation=annotation)
 
 
 def resolve_annotation(listed: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -67,11 +80,7 @@ def gene_levels(measured: Measurements) -> DataFrame:
     """Per enrolled sample and gene, the mean of the finite intensities of the gene's probes, and their number."""
     # Saying that genes are never null keeps the plan the same for all readers, so that they share one shuffle.
     annotation = measured.annotation.where(F.col("gene").isNotNull())
-    mapped = (
-        measured.cells.join(measured.cohorts.select("dataset", "platform"), "dataset")
-        .join(annotation, ["platform", "probe_id"])
-        .join(measured.samples.select("dataset", "sample_id"), ["dataset", "sample_id"])
-    )
+    mapped = measured.cells.join(measured.samples, ["dataset", "sample_id"]).join(annotation, ["platform", "probe_id"])
     intensity = finite("intensity")
     return mapped.groupBy("sample_id", "gene", "dataset").agg(
         F.avg(intensity).alias("gene_level"), F.count(intensity).alias("n_values")
@@ -177,8 +186,7 @@ def harmonize(measured: Measurements, labels: DataFrame, n_genes: int = TOP_GENE
     """
     kept = stage(most_variable(gene_statistics(gene_levels(measured)), n_genes), "kept-genes")
     shared = shared_genes(kept)
-    levels = gene_levels(replace(measured, annotation=restrict_genes(measured.annotation, shared)))
-    return with_targets(zscores(levels, restrict_genes(kept, shared)), labels)
+    return with_targets(zscores(gene_levels(measured.of_genes(shared)), restrict_genes(kept, shared)), labels)
 
 
 def sample_rows(matrix: DataFrame, genes: Sequence[str]) -> DataFrame:

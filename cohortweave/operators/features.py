@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from cohortweave.errors import UnusableDataError
 from cohortweave.execution import stage
-from cohortweave.functions.arrays import constant_array, count_nulls, quoted_name
+from cohortweave.functions.arrays import computed_once, constant_array, count_nulls, quoted_name
 from cohortweave.functions.numeric import finite
 from cohortweave.sources.tables import small_table
 
@@ -144,7 +144,8 @@ class FeatureTable:
     def to_columns(self, suffix: str = "") -> DataFrame:
         """The metadata, then one column per feature, named after it."""
         values = [f"features[{i}] AS {quoted_name(name + suffix)}" for i, name in enumerate(self.catalogue.names)]
-        return self.rows.selectExpr(*map(quoted_name, self.metadata), *values)
+        rows = self.rows.withColumn("features", computed_once(F.col("features")))
+        return rows.selectExpr(*map(quoted_name, self.metadata), *values)
 
 
 def is_labelled_training_row() -> Column:

@@ -1,8 +1,8 @@
-"""A store of normalised cohorts that grows as cohorts are released, without redoing or rereading the old ones."""
+"""A store of normalised cohorts that grows as cohorts are released, without redoing the old ones."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +71,7 @@ class CohortStore:
 
         Afterwards ``common_genes.txt`` is rewritten. The new list needs only the old one and the added cohorts.
         """
-        new_cohorts = offered.cohorts.join(self.cohorts(), "dataset", "left_anti")
-        levels = stage(expression.gene_levels(replace(offered, cohorts=new_cohorts)).drop("n_values"), "levels")
+        levels = stage(expression.gene_levels(offered.without_cohorts(self.cohorts())).drop("n_values"), "levels")
         before = self._state()
         n_added = 0 if before["run_no"] and levels.isEmpty() else self._add(levels, before)
         listed = "".join(f"{gene}\n" for gene in self.common_genes())

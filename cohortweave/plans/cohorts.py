@@ -28,7 +28,7 @@ def _enrolled_samples(listed: DataFrame, cohorts: DataFrame) -> DataFrame:
     """One row per cohort and sample, with the diagnosis of its first listing."""
     first_diagnosis = F.min_by("diagnosis", F.struct("file_name", "sample_pos")).alias("diagnosis")
     samples = listed.groupBy("dataset", "sample_id").agg(first_diagnosis)
-    with_roles = samples.join(cohorts.select("dataset", "cohort_role"), "dataset")
+    with_roles = samples.join(cohorts.select("dataset", "platform", "cohort_role"), "dataset")
     return with_roles.withColumn("label_binary", binary_target(F.col("diagnosis")))
 
 
@@ -78,7 +78,7 @@ def build_matrix_from_files(
     )
     samples = stage(_enrolled_samples(listed, cohorts), "samples")
     cells = series.expression_cells(files).join(listed, ["file_name", "sample_id"], "left_semi")
-    levels = stage(expression.gene_levels(Measurements(cells, annotation, cohorts, samples)).drop("n_values"), "levels")
+    levels = stage(expression.gene_levels(Measurements(cells, annotation, samples)).drop("n_values"), "levels")
     kept = stage(expression.most_variable(expression.gene_statistics(levels), n_genes), "kept-genes")
 
     per_cohort = expression.zscores(levels, kept).join(samples, ["dataset", "sample_id"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,8 +99,9 @@ def export_cohort_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_cohorts(spark: SparkSession, data_dir: str, first_load_before: date = date(2019, 1, 1)) -> DataFrame:
     """Fill a cohort store in two runs, the early releases and then whatever is new, and list its cohorts."""
-    measured = Measurements.of_study(StudyTables(spark, data_dir))
+    tables = StudyTables(spark, data_dir)
+    measured = Measurements.of_study(tables)
     store = CohortStore(spark, scratch_folder(spark, "cohort-store"))
-    store.append(replace(measured, cohorts=measured.cohorts.where(F.col("released_on") < first_load_before)))
+    store.append(measured.of_cohorts(tables["cohorts"].where(F.col("released_on") < first_load_before)))
     store.append(measured)
     return store.cohorts()

@@ -134,7 +134,7 @@ class WrittenTable:
 
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a stored table. Partition columns keep their type and place, and an empty table stays readable."""
-    return spark.read.schema(schema).parquet(folder).select(*map(quoted_name, schema.names))
+    return spark.read.schema(schema).parquet(folder).selectExpr(*map(quoted_name, schema.names))
 
 
 def _observed(rows: DataFrame, figures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
@@ -178,7 +178,8 @@ def write_matrix_csv(rows: DataFrame, folder: str, values: str, names: Sequence[
     leading = [name for name in rows.columns if name != values]
     header = io.StringIO()
     csv.writer(header, lineterminator="").writerow([*leading, *names])
-    cells = [csv_cell(F.col(quoted_name(name))) for name in leading] + ([csv_numbers(F.col(values))] if names else [])
+    texts = F.expr(f"array({', '.join(f'CAST({quoted_name(name)} AS STRING)' for name in leading)})")
+    cells = [F.transform(texts, csv_cell)] + ([csv_numbers(F.col(values))] if names else [])
     lines, observation = _observed(rows.select(F.concat_ws(",", *cells).alias(header.getvalue())), {})
     # Each line is handed over as a single, ready-quoted cell, so the writer's own separator and quote are unused.
     lines.write.csv(

@@ -6,10 +6,12 @@ changes are upserted. None has a watermark, since no row is too late to count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,8 +57,15 @@ def _air_means(readings: DataFrame, lookups: DataFrame) -> DataFrame:
     return annual_air(readings, lookups, F.count_if(F.year("received_at") > F.year("reading_date")).alias("n_late"))
 
 
+def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["panel_id"], return_index=True)[1])
+
+
 def _current_panels(panels: DataFrame) -> DataFrame:
-    return current_panels(panels.dropDuplicates(["panel_id"]), n_panels=F.count("*"))
+    # A stream's deduplication has no map-side step, so a much-resent panel is thinned out before its shuffle.
+    thinned = panels.mapInArrow(_first_copies, panels.schema)
+    return current_panels(thinned.dropDuplicates(["panel_id"]), n_panels=F.count("*"))
 
 
 def probe_moments() -> RunningAggregate:

@@ -1,10 +1,8 @@
 """Labels, gene levels, harmonisation and biomarkers on hand-worked cases."""
 
 import math
-from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortweave.operators import biomarkers, expression
 from cohortweave.operators.expression import Measurements
@@ -21,6 +19,7 @@ from tests.support import assert_rows, make_files, read_csv_folder, read_report
 
 Z = math.sqrt(1.5)
 LEVELS = "dataset string, sample_id string, gene string, gene_level double"
+SAMPLES = "dataset string, sample_id string, platform string"
 RULES = [("case", "TB"), ("témoin", "Control"), ("latent", "LTBI")]
 
 
@@ -38,8 +37,7 @@ def measurements(spark, levels):
         small_table(
             spark, {(f"P{d}", gene, gene) for d, _, gene, _ in cells}, "platform string, probe_id string, gene string"
         ),
-        cohort_table(spark, *levels),
-        small_table(spark, {cell[:2] for cell in cells}, "dataset string, sample_id string"),
+        small_table(spark, {(d, sample, f"P{d}") for d, sample, _, _ in cells}, SAMPLES),
     )
 
 
@@ -83,8 +81,7 @@ def test_probes_collapse_to_the_mean_of_finite_values(spark):
             spark, [("A", sample, *value) for sample in ("s", "stray") for value in values], SCHEMAS["expression_cells"]
         ),
         expression.resolve_annotation(small_table(spark, listed, SCHEMAS["probe_genes"]), ["row_no"]),
-        cohort_table(spark, "A"),
-        small_table(spark, [("A", "s"), ("B", "stray")], "dataset string, sample_id string"),
+        small_table(spark, [("A", "s", "PA"), ("B", "stray", "PA")], SAMPLES),
     )
     assert_rows(expression.gene_levels(measured), [("s", "G", "A", 2.0, 3), ("s", "g", "A", None, 0)])
 
@@ -118,7 +115,7 @@ def test_harmonize_keeps_shared_variable_genes_and_drops_samples_last(spark):
     )
     words = [("A0", "A", "case"), ("A1", "A", "témoin"), ("A2", "A", "latent"), ("B0", "B", "case"), ("B1", "B", None)]
     labels = label_samples(
-        small_table(spark, words, "sample_id string, dataset string, raw_label string"), measured.cohorts
+        small_table(spark, words, "sample_id string, dataset string, raw_label string"), cohort_table(spark, "A", "B")
     )
     matrix = expression.harmonize(measured, labels, n_genes=2)
     assert_rows(
@@ -234,7 +231,7 @@ def test_cohort_store_adds_only_what_is_new_and_forgets_a_stopped_run(spark, tmp
     store = CohortStore(spark, str(tmp_path))
 
     def offer(*names):
-        return store.append(replace(measured, cohorts=measured.cohorts.where(F.col("dataset").isin(*names))))
+        return store.append(measured.of_cohorts(cohort_table(spark, *names)))
 
     def stored_files():
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("scores/*/*/part-*")}
