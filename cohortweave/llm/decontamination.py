@@ -8,12 +8,13 @@ then extended to the whole windows that chose it, their words are compared, and
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortweave.functions.arrays import computed_once
 from cohortweave.llm.columns import (
     annotate,
     document_key,
@@ -47,7 +48,17 @@ def count_words(text: Column) -> Column:
 
 
 def _positions(n: Column) -> Column:
-    return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _sliding(values: Column, length: int, combine: Callable[..., Column]) -> Column:
+    """``combine`` of every ``length`` consecutive values. Inside a lambda, ``slice`` would copy the whole array."""
+
+    def combined(known: Column) -> Column:
+        starts = _positions(F.size(known) - length + 1)
+        return F.transform(starts, lambda at: combine(known[at], *[known[at + step] for step in range(1, length)]))
+
+    return let(values, combined)
 
 
 @dataclass(frozen=True)
@@ -63,23 +74,18 @@ class Winnower:
 
     def fingerprints(self, words: Column) -> Column:
         """The fingerprint of the window that starts at each word, as far as whole windows fit."""
-        n_grams = self.reach - self.gram + 1
-        hashes = F.transform(_positions(F.size(words) - self.gram + 1), lambda at: F.xxhash64(F.slice(words, at, self.gram)))
-        if n_grams == 1:
-            return hashes
-        starts = _positions(F.size(words) - self.reach + 1)
-        return let(hashes, lambda known: F.transform(starts, lambda at: F.array_min(F.slice(known, at, n_grams))))
+        hashes = _sliding(words, self.gram, F.xxhash64)
+        return _sliding(hashes, self.reach - self.gram + 1, F.least) if self.reach > self.gram else hashes
 
     def select(self, words: Column) -> Column:
         """Each kept ``fingerprint``, with the ``first`` of the consecutive ``n_windows`` windows that chose it."""
 
         def kept(least: Column) -> Column:
             def stretch(first: Column, following: Column) -> Column:
-                n_windows = F.coalesce(following, F.size(least) + 1) - first
-                fingerprint = F.element_at(least, first)
-                return F.struct(fingerprint.alias("fingerprint"), first.alias("first"), n_windows.alias("n_windows"))
+                n_windows = F.coalesce(following, F.size(least)) - first
+                return F.struct(least[first].alias("fingerprint"), first.alias("first"), n_windows.alias("n_windows"))
 
-            firsts = F.filter(_positions(F.size(least)), lambda at: ~F.get(least, at - 2).eqNullSafe(F.get(least, at - 1)))
+            firsts = F.filter(_positions(F.size(least)), lambda at: ~F.get(least, at - 1).eqNullSafe(least[at]))
             return let(firsts, lambda known: F.transform(known, lambda first, i: stretch(first, F.get(known, i + 1))))
 
         return let(self.fingerprints(words), kept)
@@ -91,34 +97,36 @@ def _winnowers(window_words: int) -> list[Winnower]:
     return [Winnower(reach) for reach in (window_words, *reversed(shorter))]
 
 
-def benchmark_windows(benchmark: DataFrame, window_words: int, item_col: str, text_col: str) -> DataFrame:
+def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct ``window`` of each ``item_id``, with its ``length``, ``fingerprint`` and that one's ``reach``."""
-    items = benchmark.select(named(item_col).cast("string").alias("item_id"), words_of(text_of(text_col)).alias("words"))
-
-    def windows_of(words: Column) -> Column:
-        n_windows = F.when(F.size(words) > 0, F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(_positions(n_windows), lambda at: F.slice(words, at, window_words))
-
-    windows = items.select("item_id", F.explode(let(F.col("words"), windows_of)).alias("words")).distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), computed_once(words_of(text_of("text"))).alias("words"))
+    n_windows = F.when(F.size("words") > 0, F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    starts = items.withColumn("at", F.explode(_positions(n_windows)))
+    windows = starts.select("item_id", F.slice("words", F.col("at") + 1, window_words).alias("words")).distinct()
 
     def if_long_enough(winnower: Winnower) -> Column:
-        marks = F.struct(F.lit(winnower.reach).alias("reach"), winnower.fingerprints(F.col("words"))[0].alias("fingerprint"))
-        return F.when(F.size("words") >= winnower.reach, marks)
+        fingerprint = winnower.fingerprints(F.col("words"))[0].alias("fingerprint")
+        return F.when(F.size("words") >= winnower.reach, F.struct(F.lit(winnower.reach).alias("reach"), fingerprint))
 
-    marked = F.inline(F.array(F.coalesce(*map(if_long_enough, _winnowers(window_words)))))
-    return windows.select("item_id", F.array_join("words", " ").alias("window"), F.size("words").alias("length"), marked)
+    mark = F.inline(F.array(F.coalesce(*map(if_long_enough, _winnowers(window_words)))))
+    return windows.select("item_id", F.array_join("words", " ").alias("window"), F.size("words").alias("length"), mark)
 
 
 def _extended_hits(texts: DataFrame, marks: DataFrame, reaches: list[int], window_words: int) -> DataFrame:
     """The ``doc``, ``start``, ``length`` and words (``window``) of each window that chose a benchmark fingerprint."""
-    tokenised = texts.select(F.inline(F.array(F.struct("doc", words_of(F.col("text")).alias("words")))))
-    kept = reduce(F.concat, [Winnower(reach).select(F.col("words")) for reach in reaches])
-    around = F.slice("words", F.col("first"), F.col("n_windows") + window_words - 1).alias("around")
-    probes = tokenised.select("doc", "words", F.inline(kept)).select("doc", "fingerprint", "first", "n_windows", around)
-    hits = probes.join(marks, "fingerprint").withColumn("at", F.explode(F.sequence(F.lit(1), "n_windows")))
-    hits = hits.where(F.col("at") + F.col("length") - 1 <= F.size("around"))
-    window = F.array_join(F.slice("around", F.col("at"), F.col("length")), " ")
-    return hits.select("doc", (F.col("first") + F.col("at") - 2).alias("start"), "length", window.alias("window"))
+
+    def winnowed(words: Column) -> Column:
+        kept = F.concat(*[Winnower(reach).select(words) for reach in reaches])
+        return F.struct("doc", words.alias("words"), kept.alias("kept"))
+
+    # The lambdas get a step of their own. All that follows is generated code, which passes the words on uncopied.
+    documents = texts.select(F.inline(F.array(let(words_of(F.col("text")), winnowed))))
+    around = F.slice("words", F.col("first") + 1, F.col("n_windows") + window_words - 1)
+    probes = documents.select("doc", "words", F.inline("kept")).withColumn("around", around).drop("words")
+    hits = probes.join(marks, "fingerprint").withColumn("at", F.explode(_positions(F.col("n_windows"))))
+    hits = hits.where(F.col("at") + F.col("length") <= F.size("around"))
+    window = F.array_join(F.slice("around", F.col("at") + 1, F.col("length")), " ")
+    return hits.select("doc", (F.col("first") + F.col("at")).alias("start"), "length", window.alias("window"))
 
 
 def find_overlaps(texts: DataFrame, windows: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
@@ -167,7 +175,7 @@ class Decontaminator:
 
     def _overlaps(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(self._key().alias("doc"), text_of(self.text_col).alias("text"))
-        windows = benchmark_windows(self.benchmark, self.window_words, "item_id", "text")
+        windows = benchmark_windows(self.benchmark, self.window_words)
         return find_overlaps(texts, windows, self.window_words, self.max_broadcast_bytes)
 
     def flag(self, docs: DataFrame) -> DataFrame:
