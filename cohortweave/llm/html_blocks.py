@@ -109,7 +109,7 @@ class _Reader:
         self.blocks: list[Block] = []
         self._open_blocks: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._plain_chars = 0
+        self._plain_chars = self._n_links = 0
         self._in_link = False
         self._muted_tag, self._muted_depth, self._muted_in = "", 0, self.current
 
@@ -123,11 +123,12 @@ class _Reader:
                 self._plain_chars += len(piece.strip(_LINK_SEPARATORS))
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        is_row_of_links = self._n_links > 1 and not self._plain_chars and self.current.tag not in HEADING_TAGS
+        if not is_row_of_links and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(self.current, text, self._plain_chars))
             self.current.n_blocks += 1
             self.current.plain_chars += self._plain_chars
-        self._pieces, self._plain_chars = [], 0
+        self._pieces, self._plain_chars, self._n_links = [], 0, 0
 
     def _leave(self) -> str:
         left, self.current = self.current, self.current.parent
@@ -159,6 +160,7 @@ class _Reader:
             self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self.current
         elif tag == "a" and "href" in attribute_text.lower():
             self._in_link = True
+            self._n_links += 1
             self.current.n_links += 1
 
     def end(self, tag: str) -> None:
@@ -195,9 +197,8 @@ def _add_up(elements: list[Element]) -> None:
         parent.holds_headline |= element.holds_headline
         parent.n_blocks += element.n_blocks
         parent.plain_chars += element.plain_chars
-        is_menu = element.n_links > 1 and element.link_chars > _MENU_LINK_SHARE * (
-            element.link_chars + element.plain_chars
-        )
+        is_mostly_links = element.link_chars > _MENU_LINK_SHARE * (element.link_chars + element.plain_chars)
+        is_menu = is_mostly_links and element.n_links > 1 and element.tag not in ("p", "blockquote", *HEADING_TAGS)
         element.is_furniture |= is_menu and not (element.holds_headline or element.suggests_article)
         if not element.is_furniture:
             parent.n_links += element.n_links
