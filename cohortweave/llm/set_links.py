@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,46 @@ _SHINGLES_PER_MEMBER = 4096
 _TILE = ("family", "first_block", "second_block")
 
 
+def _reaches(similarity: Fraction, n_shared, n_in_all):
+    """Whether ``n_shared / n_in_all`` is at least ``similarity``, in whole numbers, for arrays or columns."""
+    return n_shared * similarity.denominator >= n_in_all * similarity.numerator
+
+
+def _label_tile(tile: pa.RecordBatch, similarity: Fraction, symbols: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each row of a tile, the first row that it is connected with."""
+    sizes, blocks = tile["n_shingles"].to_numpy(), tile["block"].to_numpy()
+    distinct, codes = np.unique(tile["shingles"].flatten().to_numpy(), return_inverse=True)
+    starts, is_held = offsets_of(sizes), np.zeros(len(distinct), bool)
+    labels = np.arange(len(tile))
+    sides = labels if tile["first_block"][0] == tile["second_block"][0] else blocks
+    for row in range(len(tile) - 1):
+        others = row + np.flatnonzero((labels[row:] != labels[row]) & (sides[row:] != sides[row]))
+        others = others[(symbols[others] != symbols[row]).sum(axis=1) <= max_distance]
+        if not len(others):
+            continue
+        own = codes[starts[row] : starts[row + 1]]
+        is_held[own] = True
+        hits = is_held[codes[ranges(starts[others], sizes[others])]]
+        is_held[own] = False
+        n_shared = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
+        linked = others[_reaches(similarity, n_shared, sizes[row] + sizes[others] - n_shared)]
+        labels = merge_labels(labels, np.full(len(linked), row), linked)
+    return labels
+
+
+def _link_tiles(
+    batches: Iterable[pa.RecordBatch], similarity: Fraction, index: SignatureIndex
+) -> Iterator[pa.RecordBatch]:
+    max_distance = index.plausible_distance(float(similarity))
+    for batch in whole_groups(batches, _TILE):
+        symbols = index.symbols(batch["signature"])
+        firsts = [
+            start + _label_tile(batch[start:end], similarity, symbols[start:end], max_distance)
+            for start, end in pairwise([*group_starts(batch, _TILE).tolist(), len(batch)])
+        ]
+        yield pa.record_batch({"node": batch["node"], "other": batch["node"].take(np.concatenate(firsts))})
+
+
 @dataclass(frozen=True)
 class SetLinker:
     """Links sets whose Jaccard similarity is at least ``similarity``, about ``block_members`` sets to a block."""
@@ -35,49 +77,18 @@ class SetLinker:
     index: SignatureIndex
     block_members: int
 
-    def _reaches(self, n_shared, n_in_all):
-        return n_shared * self.similarity.denominator >= n_in_all * self.similarity.numerator
-
     def _n_blocks(self, counted: Column) -> Column:
-        weight = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER), F.lit(max(self.block_members // 4, 1)))
+        heaviest = max(self.block_members // 4, 1)
+        weight = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER), F.lit(heaviest))
         return F.ceil(F.sum(F.when(counted, weight).otherwise(0)) / self.block_members)
 
-    def _label_tile(self, tile: pa.RecordBatch, max_distance: int) -> np.ndarray:
-        sizes, blocks = tile["n_shingles"].to_numpy(), tile["block"].to_numpy()
-        starts, symbols = offsets_of(sizes), self.index.symbols(tile["signature"])
-        distinct, codes = np.unique(tile["shingles"].flatten().to_numpy(), return_inverse=True)
-        is_held = np.zeros(len(distinct), bool)
-        is_one_block = tile["first_block"][0] == tile["second_block"][0]
-
-        labels = np.arange(len(tile))
-        for row in range(len(tile) - 1):
-            others = row + np.flatnonzero((labels[row:] != labels[row]) & (is_one_block | (blocks[row:] != blocks[row])))
-            others = others[(symbols[others] != symbols[row]).sum(axis=1) <= max_distance]
-            if not len(others):
-                continue
-            own = codes[starts[row] : starts[row + 1]]
-            is_held[own] = True
-            hits = is_held[codes[ranges(starts[others], sizes[others])]]
-            is_held[own] = False
-            n_shared = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
-            linked = others[self._reaches(n_shared, sizes[row] + sizes[others] - n_shared)]
-            labels = merge_labels(labels, np.full(len(linked), row), linked)
-        return labels
-
-    def _link_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        max_distance = self.index.plausible_distance(float(self.similarity))
-        for batch in whole_groups(batches, _TILE):
-            bounds = [*group_starts(batch, _TILE).tolist(), len(batch)]
-            firsts = [start + self._label_tile(batch[start:end], max_distance) for start, end in zip(bounds, bounds[1:])]
-            yield pa.record_batch({"node": batch["node"], "other": batch["node"].take(np.concatenate(firsts))})
-
     def _thin(self, crowded: DataFrame) -> DataFrame:
         """The ``node`` of each member that can match any other, with the ``hub`` of its family if it matches that."""
         holders = crowded.select("family", "node", F.explode("shingles").alias("shingle")).groupBy("family", "shingle")
         holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
         private = holders.where(F.col("n_holders") == 1).groupBy("node").agg(F.count("*").alias("n_private"))
         viable = crowded.drop("signature", "shingles").join(private, "node", "left").fillna({"n_private": 0})
-        viable = viable.where(self._reaches(F.col("n_shingles") - F.col("n_private"), F.col("n_shingles")))
+        viable = viable.where(_reaches(self.similarity, F.col("n_shingles") - F.col("n_private"), F.col("n_shingles")))
         viable = settle(viable, "viable-members")
 
         typical = F.min(F.struct(F.col("n_private") / F.col("n_shingles"), "node"))["node"]
@@ -87,7 +98,7 @@ class SetLinker:
         hubs = hubs.select("family", every_block, F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
         dealt = viable.join(sets, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
         n_shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-        is_linked = self._reaches(n_shared, F.col("n_shingles") + F.size("hub_shingles") - n_shared)
+        is_linked = _reaches(self.similarity, n_shared, F.col("n_shingles") + F.size("hub_shingles") - n_shared)
         met = dealt.join(hubs, ["family", "block"])
         return settle(met.select("node", F.when(is_linked, F.col("hub")).alias("hub")), "hub-links")
 
@@ -125,4 +136,5 @@ class SetLinker:
     def _links_in_tiles(self, dealt: DataFrame) -> DataFrame:
         tile = [F.least("block", "partner").alias("first_block"), F.greatest("block", "partner").alias("second_block")]
         tiles = dealt.select("family", *tile, "block", "node", "signature", "n_shingles", "shingles")
-        return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(self._link_tiles, "node long, other long")
+        link = partial(_link_tiles, similarity=self.similarity, index=self.index)
+        return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(link, "node long, other long")
