@@ -17,6 +17,8 @@ from cohortweave.llm.columns import let, named, spare_name, with_fields
 from cohortweave.llm.staging import Lookup
 
 TURNS_TYPE = "array<struct<role:string,text:string>>"
+# Paths are followed for this many steps, or as far as the deepest one that a layout requires.
+MIN_DEPTH = 4
 
 _NODES_TYPE = "array<struct<path:string,value:variant>>"
 
@@ -165,7 +167,7 @@ def field_paths(record: Column, depth: int) -> Column:
 
 def _fingerprinted(records: DataFrame, layouts: Sequence[Layout], json_col: str) -> DataFrame:
     required = [path for layout in layouts for path in layout.required_paths()]
-    depth = 1 + max((path.count(".") + path.count("[]") for path in required), default=0)
+    depth = max([MIN_DEPTH, *(1 + path.count(".") + path.count("[]") for path in required)])
     parsed = records.select(
         F.struct("*").alias("row"),
         F.hash(named(json_col)).alias("record_hash"),
