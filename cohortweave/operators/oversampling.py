@@ -83,7 +83,7 @@ def synthesize(
         (uniform_index("id", k, "neighbour", seed) + 1).cast("int").alias("rank_no"),
         uniform("id", "gap", seed).alias("gap"),
     )
-    neighbours = search(points, k, queries=points.join(draws, "class_rank", "left_semi"), seed=seed)
+    neighbours = search(points, k, queries=points.join(draws, "class_rank", "left_semi"))
     targets = points.select(F.col("id").alias("neighbour_id"), F.col("features").alias("target"))
     segments = draws.join(points, "class_rank").join(neighbours, ["id", "rank_no"]).join(targets, "neighbour_id")
     return segments.select(
