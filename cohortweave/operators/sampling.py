@@ -68,7 +68,7 @@ def shuffle_within_classes(rows: DataFrame, key: str, label: str, purpose: str,
     return Shuffled(sliced.withColumn("class_rank", start + in_slice - 1).drop("slice_no"), dict(sizes), label)
 
 
-def holdout_quotas(sizes: Mapping[int, int], share: float = TEST_SHARE) -> dict[int, int]:
+def holdout_quotas(sizes: Mapping[int, int], share: float | Fraction = TEST_SHARE) -> dict[int, int]:
     """Share ``ceil(share * all rows)`` places among the classes by largest remainder, ties to the lower label."""
     n_rows = sum(sizes.values())
     n_places = math.ceil(Fraction(str(share)) * n_rows)
@@ -89,6 +89,13 @@ def split_stratified(
     return shuffled.rows.withColumns({"class_test_rows": quota, "subset": subset}).drop("class_rank")
 
 
+def draw_stratified(rows: DataFrame, key: str, size: int, label: str = LABEL, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``size`` of a larger number of rows, with each class in its own proportion."""
+    shuffled = shuffle_within_classes(rows, key, label, "sample", seed)
+    quotas = holdout_quotas(shuffled.class_sizes, Fraction(size, sum(shuffled.class_sizes.values())))
+    return shuffled.rows.where(F.col("class_rank") < shuffled.per_class(quotas)).drop("class_rank")
+
+
 def deal_folds(
     rows: DataFrame, key: str, label: str = LABEL, n_folds: int = N_FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
