@@ -42,17 +42,42 @@ def _is_visible(name: str) -> bool:
     return not name.startswith((".", "_"))
 
 
-def has_files(spark: SparkSession, folder: str) -> bool:
-    """Whether there is a visible file anywhere below ``folder``."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
+def _matches(spark: SparkSession, path: str) -> list:
+    """The status of ``path`` itself or, if it is a glob, of everything that it matches."""
+    system, location = _locate(spark, path)
+    return [system.getFileStatus(location)] if system.exists(location) else system.globStatus(location) or []
+
+
+def fixed_part(spark: SparkSession, path: str) -> str:
+    """``path`` itself or, if it is a glob, the folder above its first wildcard."""
+    wildcard = re.search(r"[*?\[{]", path)
+    return path if not wildcard or exists(spark, path) else path[: path.rfind("/", 0, wildcard.start()) + 1] or "."
+
+
+def has_files(spark: SparkSession, path: str, pattern: str = "*") -> bool:
+    """Whether a visible file whose name fits ``pattern`` is at or below ``path``, which may be a glob."""
+    system, _ = _locate(spark, path)
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
+    def holds_any(status) -> bool:
+        if status.isFile():
+            return wanted.accept(status.getPath())
+        entries = system.listStatusIterator(status.getPath())
+        while entries.hasNext():
+            entry = entries.next()
+            if _is_visible(entry.getPath().getName()) and holds_any(entry):
+                return True
         return False
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        if _is_visible(entry.getPath().getName()) and (entry.isFile() or has_files(spark, entry.getPath().toString())):
-            return True
-    return False
+
+    return any(
+        holds_any(status) for status in _matches(spark, path) if status.isDirectory() or _is_visible(status.getPath().getName())
+    )
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -90,14 +115,41 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         system.delete(location, True)
 
 
+class OwnPaths:
+    """Files and folders that this run made itself, which are the only ones that it may remove again."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    @contextmanager
+    def making(self, path: str) -> Iterator[str]:
+        """Note ``path`` as this run's own, if it is absent now and the block succeeds."""
+        is_new = not exists(self._spark, path)
+        yield path
+        if is_new:
+            self._made.add(path)
+
+    def discard(self, path: str) -> None:
+        """Remove ``path`` if it is this run's own, and otherwise leave it."""
+        if path in self._made:
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+            self._made.remove(path)
+
+
+def claim_mark(spark: SparkSession, folder: str) -> str:
+    """The hidden file beside ``folder`` with which :func:`claim` marks it."""
+    _, location = _locate(spark, folder)
+    return f"{location.getParent().toString() or '.'}/.{location.getName()}.cohortweave"
+
+
 def claim(spark: SparkSession, folder: str) -> str:
     """Mark ``folder`` as an output that a rerun may replace, and return it.
 
     A folder that holds files but was never claimed belongs to someone else and is refused, so that a mistyped path
-    cannot cost any data. The mark is a hidden file beside the folder.
+    cannot cost any data.
     """
-    _, location = _locate(spark, folder)
-    mark = f"{location.getParent().toString() or '.'}/.{location.getName()}.cohortweave"
+    mark = claim_mark(spark, folder)
     if not exists(spark, mark):
         if exists(spark, folder) and not _is_empty_folder(spark, folder):
             raise ForeignOutputError(f"{folder} exists and is not an earlier output, so it is not replaced")

@@ -4,76 +4,95 @@ from __future__ import annotations
 
 import gzip
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import nullcontext
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave import filesystem
 from cohortweave.execution import scratch_folder, stage
+from cohortweave.sources.downloads import PATTERNS, DownloadFolder
 from cohortweave.sources.lines import FileSet
 
-# How each kind of file is published, where that is not plain UTF-8.
-GZIP_KINDS = ("series", "platform")
+# How each kind of file is published: the end of its name, and its encoding where that is not UTF-8.
+SUFFIXES = {
+    "series": "_series_matrix.txt.gz",
+    "platform": "_family.soft.gz",
+    "association": ".association.tsv",
+    "climate": ".climate.csv",
+    "air": ".air.csv",
+    "incidence": ".incidence.csv",
+}
 LATIN_1_KINDS = ("incidence",)
 
+_LINES_PER_PART = 64
 _INDEX_COLUMNS = ("stored_name", "file_name", "subject")
 
 
-def _with_stored_names(archive: DataFrame, kind: str) -> DataFrame:
-    suffix = ".txt.gz" if kind in GZIP_KINDS else ".txt"
-    return archive.where(F.col("kind") == kind).withColumn("stored_name", F.concat(F.sha1("file_name"), F.lit(suffix)))
+def _with_stored_names(archive: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    suffix = F.coalesce(*[F.when(F.col("kind") == kind, SUFFIXES.get(kind, ".txt")) for kind in kinds])
+    return archive.where(F.col("kind").isin(*kinds)).withColumn("stored_name", F.concat(F.sha1("file_name"), suffix))
 
 
 def archived_files(archive: DataFrame, kind: str, folder: str) -> FileSet:
     """Describe the files that :func:`restore_files` is yet to put into ``folder``."""
     names = archive.select("kind", "file_name", "subject").distinct()
-    return FileSet(archive.sparkSession, folder, index=stage(_with_stored_names(names, kind).drop("kind"), "index"))
+    return FileSet(archive.sparkSession, folder, index=stage(_with_stored_names(names, [kind]).drop("kind"), "index"))
 
 
 def restore_files(archive: DataFrame, kind: str, folder: str | None = None) -> FileSet:
     """Write the archived files of one kind into ``folder``, or into fresh scratch space, as they were published.
 
     Files are stored under a digest of their name, so no archived name can hide a file from Spark or lead out of
-    the folder; the returned index gives the real names back. Tasks stream their files out and never hold one.
+    the folder; the returned index gives the real names back.
     """
-    spark = archive.sparkSession
-    folder = folder or scratch_folder(spark, f"{kind}-files")
-    write = partial(
-        _write_files,
-        uri=filesystem.qualified_uri(spark, folder),
-        encoding="latin-1" if kind in LATIN_1_KINDS else "utf-8",
-    )
-    lines = archive.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    ordered = _with_stored_names(lines, kind).select(*_INDEX_COLUMNS, "line_text")
-    written = ordered.mapInArrow(write, ordered.select(*_INDEX_COLUMNS).schema)
-    return FileSet(spark, folder, index=stage(written, "index"))
-
-
-def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, str], str]]:
-    """The index entry of each file, with the text that each batch holds of it, in order."""
-    for batch in batches:
-        ends = pc.run_end_encode(batch["stored_name"]).run_ends.to_pylist()
-        for start, end in pairwise([0, *ends]):
-            entry = {column: batch[column][start].as_py() for column in _INDEX_COLUMNS}
-            yield entry, "\n".join(batch["line_text"][start:end].to_pylist()) + "\n"
-
-
-def _write_files(batches: Iterable[pa.RecordBatch], uri: str, encoding: str) -> Iterator[pa.RecordBatch]:
+    folder = folder or scratch_folder(archive.sparkSession, f"{kind}-files")
+    return FileSet(archive.sparkSession, folder, index=_restore(archive, [kind], folder))
+
+
+def restore_downloads(archive: DataFrame) -> DownloadFolder:
+    """Like :func:`restore_files`, with all the kinds that a study downloads side by side in one scratch folder."""
+    folder = scratch_folder(archive.sparkSession, "downloads")
+    return DownloadFolder(archive.sparkSession, folder, index=_restore(archive, list(PATTERNS), folder))
+
+
+def _compressed(names: pa.Array, contents: pa.Array) -> pa.Array:
+    parts = zip(names.to_pylist(), contents.to_pylist())
+    return pa.array([gzip.compress(part, 1) if name.endswith(".gz") else part for name, part in parts], pa.binary())
+
+
+def _restore(archive: DataFrame, kinds: Sequence[str], folder: str) -> DataFrame:
+    """Write the files and return their index.
+
+    A file's lines are ordered, encoded and compressed in parts, by as many tasks as it takes. Gzip members may follow
+    each other, so the task that writes the file only streams finished parts out.
+    """
+    line = F.struct("line_no", F.concat("line_text", F.lit("\n")).alias("text"))
+    parts = archive.groupBy("kind", "file_name", "subject", F.floor(F.col("line_no") / _LINES_PER_PART).alias("part_no"))
+    parts = parts.agg(F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("text"))
+    latin_1 = F.encode(F.regexp_replace("text", r"[^\x00-\xFF]", "?"), "ISO-8859-1")
+    content = F.when(F.col("kind").isin(*LATIN_1_KINDS), latin_1).otherwise(F.col("text").cast("binary"))
+    if any(SUFFIXES.get(kind, "").endswith(".gz") for kind in kinds):
+        content = F.arrow_udf(_compressed, "binary")("stored_name", content)
+    parts = _with_stored_names(parts, kinds).select(*_INDEX_COLUMNS, "part_no", content.alias("content"))
+    ordered = parts.repartition("stored_name").sortWithinPartitions("stored_name", "part_no")
+    write = partial(_write_files, uri=filesystem.qualified_uri(archive.sparkSession, folder))
+    return stage(ordered.mapInArrow(write, ordered.select(*_INDEX_COLUMNS).schema), "index")
+
+
+def _write_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name and then rename it, so that a lost task leaves no partial file."""
     system, folder = filesystem.locate_in_task(uri)
     system.create_dir(folder)
-    for entry, passages in groupby(_passages(batches), key=itemgetter(0)):
-        draft, name = f"{folder}/.{uuid.uuid4().hex}", entry["stored_name"]
-        with system.open_output_stream(draft) as raw:
-            with gzip.open(raw, "wb", compresslevel=1) if name.endswith(".gz") else nullcontext(raw) as stream:
-                for _, text in passages:
-                    stream.write(text.encode(encoding, errors="replace"))
-        system.move(draft, f"{folder}/{name}")
-        yield pa.RecordBatch.from_pylist([entry])
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for entry, parts in groupby(rows, key=itemgetter(*_INDEX_COLUMNS)):
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(draft) as stream:
+            for part in parts:
+                stream.write(part["content"])
+        system.move(draft, f"{folder}/{entry[0]}")
+        yield pa.RecordBatch.from_pylist([dict(zip(_INDEX_COLUMNS, entry))])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +24,26 @@ class Ledger:
     spark: SparkSession
     folder: str
 
-    def _path(self, name: str = "") -> str:
+    def path(self, name: str = "") -> str:
+        """Where a record is kept."""
         return f"{self.folder}/_ledger/{name}"
 
     def names(self) -> list[str]:
         """The names of all records, sorted."""
-        return filesystem.list_names(self.spark, self._path())
+        return filesystem.list_names(self.spark, self.path())
 
     def __contains__(self, name: str) -> bool:
-        return filesystem.exists(self.spark, self._path(name))
+        return filesystem.exists(self.spark, self.path(name))
 
     def facts(self, name: str) -> dict[str, Any]:
         """The content of a record."""
-        return filesystem.read_json(self.spark, self._path(name))
+        return filesystem.read_json(self.spark, self.path(name))
 
     def record(self, name: str, facts: Mapping[str, Any] | None = None) -> None:
         """Add a record. It appears whole or not at all."""
-        draft = self._path(f".{uuid.uuid4().hex}")
+        draft = self.path(f".{uuid.uuid4().hex}")
         filesystem.write_json(self.spark, draft, dict(facts or {}))
-        filesystem.rename(self.spark, draft, self._path(name))
+        filesystem.rename(self.spark, draft, self.path(name))
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,11 @@ class KeyedTable:
     """A Parquet table with one current row per key, for a single writer.
 
     An upsert writes only its own rows, as a new version, and readers take each key's newest row. Every
-    ``compact_every`` versions the whole table is written instead, which bounds the work of reading. Earlier versions
+    ``compact_every`` versions the whole table is written instead, which bounds the work of reading. Live versions
     are never touched, so an upsert that stops halfway leaves the table as it was.
+
+    Versions that one compaction supersedes stay for their readers until the next, which removes them and their records
+    if this same object wrote them. So a stream of any length keeps a bounded number; see also :meth:`superseded`.
     """
 
     spark: SparkSession
@@ -61,10 +67,18 @@ class KeyedTable:
     def _ledger(self) -> Ledger:
         return Ledger(self.spark, self.folder)
 
-    def _live_versions(self) -> list[int]:
-        """The last complete copy and the upserts after it."""
+    @cached_property
+    def _own(self) -> filesystem.OwnPaths:
+        return filesystem.OwnPaths(self.spark)
+
+    def _state(self) -> dict[str, list[int]]:
+        """The ``versions`` from the last complete copy on, and those that this copy ``replaced``."""
         records = self._ledger.names()
-        return self._ledger.facts(records[-1])["versions"] if records else []
+        return {"versions": [], "replaced": [], **(self._ledger.facts(records[-1]) if records else {})}
+
+    def _files_of(self, version: int) -> list[str]:
+        folder = self._path(version)
+        return [folder, filesystem.claim_mark(self.spark, folder), self._ledger.path(f"{version:012d}")]
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/table_version={version}"
@@ -82,18 +96,24 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live_versions()
+        versions = self._state()["versions"]
         if not versions:
             raise MissingInputError(f"nothing has been stored in {self.folder}")
         rows = self._all_rows(versions)
         return self._newest(rows) if len(versions) > 1 else rows.drop("table_version")
 
+    def superseded(self) -> list[str]:
+        """The folders that no reader needs any longer, but that earlier runs wrote and are therefore left standing."""
+        needed = {version for versions in self._state().values() for version in versions}
+        return [self._path(version) for version in map(int, self._ledger.names()) if version not in needed]
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert ``changes``, one row per key, or let them replace the stored rows whole.
 
         A ``version`` that is already stored changes nothing, so this serves as a ``foreachBatch`` sink.
         """
-        live = self._live_versions()
+        state = self._state()
+        live, replaced, expired = state["versions"], state["replaced"], []
         latest = live[-1] if live else -1
         version = latest + 1 if version is None else version
         if version <= latest:
@@ -104,6 +124,11 @@ class KeyedTable:
             changes = self._newest(
                 self._all_rows(live).unionByName(changes.withColumn("table_version", F.lit(version)))
             )
-            live = []
-        changes.write.parquet(filesystem.claim(self.spark, self._path(version)), mode="overwrite")
-        self._ledger.record(f"{version:012d}", {"versions": [*live, version]})
+            live, replaced, expired = [], live, replaced
+        with ExitStack() as new_files:
+            for path in self._files_of(version):
+                new_files.enter_context(self._own.making(path))
+            changes.write.parquet(filesystem.claim(self.spark, self._path(version)), mode="overwrite")
+            self._ledger.record(f"{version:012d}", {"versions": [*live, version], "replaced": replaced})
+        for path in (path for old in expired for path in self._files_of(old)):
+            self._own.discard(path)

@@ -29,12 +29,14 @@ from cohortweave.functions.text import percent_decoded, without_invalid_utf8
 LEADING_ACCESSION = r"([^/_.]*)[^/]*$"
 FILE_STEM = r"([^/.]*)[^/]*$"
 
+# A chunk holds at most this many lines, and fewer long ones, so that it stays within about this many bytes.
 LINES_PER_CHUNK = 4096
+BYTES_PER_CHUNK = 2**20
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """The plain or compressed text files below a folder.
+    """The plain or compressed text files whose names fit ``pattern``, below a folder or below all that a glob matches.
 
     Each file has a ``file_name`` and a ``subject``: the cohort, platform or city that it describes. By default
     these are its relative path and what ``subject_pattern`` finds there. An ``index`` with the columns
@@ -45,20 +47,21 @@ class FileSet:
     folder: str
     subject_pattern: str = LEADING_ACCESSION
     index: DataFrame | None = None
+    pattern: str = "*"
 
     def is_empty(self) -> bool:
         """Whether the folder is absent or holds no file."""
-        return not filesystem.has_files(self.spark, self.folder)
+        return not filesystem.has_files(self.spark, self.folder, self.pattern)
 
     def scan(self, source: str = "text", **options: str) -> DataFrame:
         """Spark's scan of all the files. Fails if there are none."""
         if self.is_empty():
-            raise MissingInputError(f"no files in {self.folder}")
-        return self.spark.read.options(recursiveFileLookup="true", **options).format(source).load(self.folder)
+            raise MissingInputError(f"no files in {self.folder} are named {self.pattern}")
+        return self.spark.read.load(self.folder, source, recursiveFileLookup=True, pathGlobFilter=self.pattern, **options)
 
     def name_files(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``file_path`` of scanned rows by ``file_name`` and ``subject``."""
-        root = filesystem.qualified_uri(self.spark, self.folder).rstrip("/")
+        root = filesystem.qualified_uri(self.spark, filesystem.fixed_part(self.spark, self.folder)).rstrip("/")
         below_root = F.substr("file_path", F.lit(len(root) + 2))
         relative = F.when(F.col("file_path") == root, root.rpartition("/")[2]).otherwise(below_root)
         rows = rows.withColumn("stored_name", percent_decoded(relative)).drop("file_path")
@@ -85,7 +88,10 @@ def order_lines(scan: DataFrame, files: FileSet, encoding: str = "UTF-8") -> Dat
 
 
 def _in_chunks(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("chunk", F.xxhash64("position.split", F.floor(F.col("position.row") / LINES_PER_CHUNK)))
+    """Group neighbouring lines whose lengths round up to the same power of two."""
+    size = F.pow(2, F.ceil(F.log2(F.greatest(F.octet_length("line_text"), F.lit(BYTES_PER_CHUNK // LINES_PER_CHUNK)))))
+    place = F.floor(F.col("position.row") / F.ceil(BYTES_PER_CHUNK / size))
+    return lines.withColumn("chunk", F.xxhash64("position.split", size, place))
 
 
 def read_lines(files: FileSet, *, encoding: str = "UTF-8", separator: str = "\n") -> DataFrame:
@@ -141,12 +147,11 @@ def with_file_facts(lines: DataFrame, files: DataFrame) -> DataFrame:
 def find_markers(lines: DataFrame, begin: str, end: str) -> DataFrame:
     """Per file, the positions ``begins_at`` and ``ends_at`` of the first lines starting with these markers."""
     text = F.col("line_text")
-    markers = per_file(
+    return per_file(
         lines,
         first_position(text.startswith(begin)).alias("begins_at"),
         first_position(text.startswith(end)).alias("ends_at"),
     )
-    return stage(markers, "markers")
 
 
 def between_markers(lines: DataFrame, markers: DataFrame) -> DataFrame:

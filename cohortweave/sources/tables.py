@@ -75,9 +75,12 @@ class StudyTables:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
+    def __contains__(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self.path(name))
+
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming all of them, if any of the tables is absent."""
-        absent = [name for name in names if not filesystem.exists(self.spark, self.path(name))]
+        absent = [name for name in names if name not in self]
         if absent:
             raise MissingInputError(f"tables missing from {self.folder}: {', '.join(absent)}")
 
@@ -99,7 +102,7 @@ def read_delimited(
     encoding: str = "UTF-8",
     required: bool = True,
 ) -> DataFrame:
-    """Read a CSV or TSV file, or a folder of such files with the same header, into the columns of ``schema``.
+    """Read a CSV or TSV file, or a folder or glob of such files with one header, into the columns of ``schema``.
 
     Columns are found by name; ``headers`` gives the name in the file where it differs. An absent column and a
     cell that is not of its column's type give null. An input that is not ``required`` may be missing.

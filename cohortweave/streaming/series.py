@@ -10,7 +10,7 @@ from cohortweave import filesystem
 from cohortweave.execution import staged_briefly
 from cohortweave.sources.ledger import Ledger
 from cohortweave.sources.lines import FileSet, order_lines
-from cohortweave.sources.series import SeriesFiles, expression_cells
+from cohortweave.sources.series import SeriesFiles, expression_cells, matrix_markers
 from cohortweave.sources.tables import small_table
 from cohortweave.streaming import feeds
 
@@ -29,8 +29,11 @@ def start_series_ingest(inbox: FileSet, out_dir: str, every: str | None = None)
         if name in ledger:
             return
         folder = filesystem.claim(inbox.spark, f"{ledger.folder}/{name}")
-        with staged_briefly(order_lines(scan, inbox), "lines") as lines:
-            expression_cells(SeriesFiles.of_lines(lines)).write.parquet(folder, mode="overwrite")
+        with (
+            staged_briefly(order_lines(scan, inbox), "lines") as lines,
+            staged_briefly(matrix_markers(lines), "markers") as markers,
+        ):
+            expression_cells(SeriesFiles(lines, markers)).write.parquet(folder, mode="overwrite")
         ledger.record(name)
 
     reader = inbox.spark.readStream.option("maxBytesPerTrigger", feeds.MAX_BYTES_PER_BATCH)

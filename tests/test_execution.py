@@ -5,6 +5,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cohortweave import execution
 from cohortweave.errors import ForeignOutputError, UnusableDataError
@@ -20,9 +22,11 @@ from cohortweave.queries import (
     sampling,
     variants,
 )
+from cohortweave.sources.series import SeriesFiles, expression_cells
 from cohortweave.sources.tables import write_csv, write_table
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import assert_same_rows, data_dir, make_files, run_sql
 
+UNWANTED = "Broadcast|Cartesian|SinglePartition|Python|Arrow"
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -34,10 +38,22 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all the tables, staged ones too, that a test writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        files.read_expression_cells,
         expression.gene_zscores,
         expression.pathway_scores,
         variants.carrier_rates,
@@ -50,9 +66,24 @@ def plan_of(result):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_forced_broadcast_no_cross_join_no_single_task_and_no_python(spark, configure, query):
+def test_no_forced_broadcast_no_cross_join_no_single_task_and_no_python(spark, configure, written_plans, query):
+    configure(NOTHING_IS_SMALL)
+    last = plan_of(query(spark, data_dir("sf0.001")))
+    assert not re.search(UNWANTED, "".join([*written_plans, last]))
+
+
+def test_one_file_of_very_many_samples_is_parsed_by_many_tasks_without_python(spark, configure, written_plans, tmp_path):
     configure(NOTHING_IS_SMALL)
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Arrow", plan_of(query(spark, data_dir("sf0.001"))))
+    n_probes, n_samples = 300, 2500
+    lines = ["!series_matrix_table_begin", "\t".join(["ID", *map(str, range(n_samples))])]
+    lines += ["\t".join(map(str, [probe, *range(probe, probe + n_samples - 5 * probe)])) for probe in range(n_probes)]
+    cells = expression_cells(SeriesFiles.read(make_files(spark, tmp_path, {"A.txt.gz": "\n".join(lines)})))
+    probe, sample = F.col("probe_id").cast("int"), F.col("sample_id").cast("int")
+    is_right = F.col("intensity").eqNullSafe(F.when(sample < n_samples - 5 * probe, probe + sample))
+    shares = cells.groupBy(F.spark_partition_id()).agg(F.count_if(is_right).alias("n")).collect()
+    assert sum(row.n for row in shares) == cells.count() == cells.select(probe, sample).distinct().count() == 750_000
+    assert max(row.n for row in shares) < 0.5 * 750_000
+    assert not re.search(UNWANTED, "".join([*written_plans, plan_of(cells)]))
 
 
 @pytest.mark.parametrize(

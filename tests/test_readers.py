@@ -290,3 +290,12 @@ def test_delimited_tables(spark, tmp_path):
     assert read_delimited(spark, str(tmp_path / "absent"), schema, required=False).isEmpty()
     with pytest.raises(MissingInputError):
         read_delimited(spark, str(tmp_path / "absent"), schema)
+
+
+def test_files_are_picked_by_glob_or_by_pattern(spark, tmp_path):
+    make_files(spark, tmp_path, {"a/gwas-1.tsv": "x\n1\n", "b/gwas-2.tsv": "x\n2\n", "a/other.tsv": "y\n3\n"})
+    for files in (FileSet(spark, f"{tmp_path}/*/gwas-*.tsv"), FileSet(spark, str(tmp_path), pattern="gwas-*")):
+        assert_rows(read_lines(files).select("file_name").distinct(), [("a/gwas-1.tsv",), ("b/gwas-2.tsv",)])
+    assert_rows(read_delimited(spark, f"{tmp_path}/*/gwas-*.tsv", "x int", required=False), [(1,), (2,)])
+    with pytest.raises(MissingInputError):
+        read_delimited(spark, f"{tmp_path}/*.csv", "x int")

@@ -1,12 +1,14 @@
 """Keyed tables and streams lose and recount nothing, wherever they are stopped."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortweave.errors import MissingInputError
+from cohortweave.execution import shared_folder
 from cohortweave.sources.ledger import KeyedTable, Ledger
 from cohortweave.sources.tables import SCHEMAS, small_table
 from cohortweave.streaming import aggregates, feeds, series
@@ -40,6 +42,24 @@ def test_keyed_table_through_upserts_replays_and_compaction(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"table_version=4", "table_version=5"}
 
 
+def test_a_run_retires_only_the_versions_that_it_wrote(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1))
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_every=2)
+    for no in range(1, 7):
+        table.upsert(spark.range(no, no + 1))
+    assert sorted(path.name for path in tmp_path.glob("table_*")) == [f"table_version={no}" for no in (0, 4, 5, 6)]
+    assert len(Ledger(spark, str(tmp_path)).names()) == 4 and table.superseded() == [f"{tmp_path}/table_version=0"]
+    assert_rows(table.read(), [(no,) for no in range(7)])
+
+
+def test_a_batch_of_series_files_leaves_nothing_in_the_shared_folder(spark, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    inbox = make_files(spark, tmp_path / "inbox", {"A.txt": "!series_matrix_table_begin\nID\ts\np\t1\n"})
+    series.start_series_ingest(inbox, str(tmp_path)).awaitTermination()
+    assert series.stored_cells(spark, str(tmp_path)).count() == 1 and set(shared.rglob("*.parquet")) <= before
+
+
 def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(3).withColumn("x", F.lit(1)))
