@@ -22,6 +22,7 @@ from cohortweave.plans.environment import (
     build_weather_table,
     load_air_files,
 )
+from cohortweave.plans.panel import build_diagnostic_panel
 from cohortweave.plans.patients import build_study_training_sets, classify_held_out_cohorts, read_patient_matrix
 from cohortweave.plans.proteins import build_protein_table
 from cohortweave.plans.study import run_study
@@ -40,6 +41,7 @@ from cohortweave.queries import (
     variants,
 )
 from cohortweave.session import build_session
+from cohortweave.sources.downloads import PATTERNS, DownloadFolder
 from cohortweave.sources.fasta import read_protein_entries
 from cohortweave.sources.incidence import DEFAULT_COUNTRY
 from cohortweave.sources.lines import FILE_STEM, FileSet
@@ -112,8 +114,10 @@ def _environment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run or resume all stages from a study's tables to its patient matrix."""
-    return run_study(spark, options.tables, options.out)
+    """Run or resume all stages from a study's tables, or its raw downloads, to its patient matrix."""
+    patterns = {kind: getattr(options, f"{kind}_pattern") for kind in PATTERNS}
+    downloads = DownloadFolder(spark, options.downloads, patterns) if options.downloads else None
+    return run_study(spark, options.tables, options.out, downloads)
 
 
 def _study_sets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -121,14 +125,21 @@ def _study_sets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_study_training_sets(StudyTables(spark, options.tables), options.out, _recipe(options)).read()
 
 
+def _patients(spark: SparkSession, options: argparse.Namespace) -> FeatureTable:
+    if filesystem.exists(spark, f"{options.patients}/catalogue"):
+        return read_patient_matrix(spark, options.patients).features().staged("patients")
+    return FeatureTable.from_columns(spark.read.parquet(options.patients))
+
+
+def _panel(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit a logistic model on a panel of eight features, and explain its verdict on each held-out patient."""
+    return build_diagnostic_panel(_patients(spark, options), options.out).read()
+
+
 def _sets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, scale and balance a patient matrix into train and test sets."""
-    if filesystem.exists(spark, f"{options.patients}/catalogue.json"):
-        matrix = read_patient_matrix(spark, options.patients).features()
-    else:
-        matrix = FeatureTable.from_columns(spark.read.parquet(options.patients))
     build = training.balance_then_split if options.balance_first else training.split_then_balance
-    sets = build(matrix, options.out, _recipe(options))
+    sets = build(_patients(spark, options), options.out, _recipe(options))
     if options.csv:
         training.export_sets(spark, options.out)
     return sets.read()
@@ -185,9 +196,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--incidence", metavar="PATH", help="Latin-1 surveillance CSV files")
     sub.add_argument("--country", default=DEFAULT_COUNTRY)
     add_lookups(sub)
-    command("study", _study, tables=tables)
+    sub = command("study", _study, tables=tables)
+    sub.add_argument("--downloads", metavar="PATH", help="folder with raw files to start from")
+    for kind, pattern in PATTERNS.items():
+        sub.add_argument(f"--{kind}-pattern", metavar="GLOB", default=pattern, help=f"{kind} files; by default {pattern}")
     add_recipe(command("study-sets", _study_sets, tables=tables))
-    sub = command("sets", _sets, patients="a study's patient_matrix folder, or a Parquet table with feature columns")
+    matrix = "a study's patient_matrix folder, or a Parquet table with feature columns"
+    command("panel", _panel, patients=matrix)
+    sub = command("sets", _sets, patients=matrix)
     sub.add_argument("--balance-first", action="store_true", help="scale and balance all rows before splitting")
     sub.add_argument("--csv", action="store_true", help="also export the sets as CSV")
     add_recipe(sub)

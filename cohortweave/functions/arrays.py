@@ -54,4 +54,4 @@ def array_sum(values: Column) -> Column:
 
 def null_doubles(length: Column | int) -> Column:
     """An array of ``length`` nulls."""
-    return F.array_repeat(F.lit(None).cast("double"), length)
+    return F.array_repeat(F.lit(None).cast("double"), F.lit(length).cast("int"))

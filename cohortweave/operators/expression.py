@@ -17,7 +17,7 @@ from cohortweave.execution import stage
 from cohortweave.functions.numeric import finite
 from cohortweave.functions.text import trimmed
 from cohortweave.operators.ordering import keep_last
-from cohortweave.operators.reshape import to_wide
+from cohortweave.operators.reshape import stack, to_wide
 from cohortweave.sources.tables import StudyTables, small_table
 
 # What annotation tables write where a probe has no gene.
@@ -189,6 +189,17 @@ def harmonize(measured: Measurements, labels: DataFrame, n_genes: int = TOP_GENE
     return with_targets(zscores(gene_levels(measured.of_genes(shared)), restrict_genes(kept, shared)), labels)
 
 
+def stack_matrices(preferred: DataFrame, other: DataFrame) -> DataFrame:
+    """Two stored matrices as one, on the genes of every one that has any. A sample in both keeps ``preferred`` rows.
+
+    A matrix has no more genes than a cohort keeps, so their names are few.
+    """
+    listed = [{row.gene for row in matrix.select("gene").distinct().collect()} for matrix in (preferred, other)]
+    shared = listed[0] & listed[1] if all(listed) else listed[0] | listed[1]
+    added = other.join(preferred.select("dataset", "sample_id").distinct(), ["dataset", "sample_id"], "left_anti")
+    return restrict_genes(stack([preferred, added]), sorted(shared))
+
+
 def sample_rows(matrix: DataFrame, genes: Sequence[str]) -> DataFrame:
     """One row per sample of a harmonised matrix, with its z for each of ``genes`` in the array ``features``."""
     places = small_table(matrix.sparkSession, zip(genes, range(len(genes))), "gene string, index int")

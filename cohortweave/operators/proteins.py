@@ -15,6 +15,7 @@ from cohortweave.functions.numeric import round_half_up
 from cohortweave.functions.residues import ALPHABET
 from cohortweave.functions.text import null_if_empty
 from cohortweave.operators.features import Catalogue, FeatureTable
+from cohortweave.operators.ordering import number_rows
 from cohortweave.operators.scaling import scale_to_unit_range
 
 MIN_LENGTH = 10
@@ -122,6 +123,28 @@ def class_fractions(classes: Mapping[str, str] = RESIDUE_CLASSES) -> dict[str, C
     }
 
 
+def kmer_frequencies(cleaned: DataFrame, key: str = "entry_code", k: int = 3) -> DataFrame:
+    """For the rows of :func:`clean`, each overlapping word of ``k`` residues that a protein holds, and how often.
+
+    ``kmer_no`` is the word's place, from 1, in the sorted vocabulary of all the proteins. Words are counted within each
+    row, as runs of its sorted words, so only the vocabulary is shuffled.
+    """
+    words = F.sort_array(F.regexp_extract_all("cleaned", F.lit(f"(?=(.{{{k}}}))")))
+    listed = cleaned.select(key, computed_once(words).alias("words"))
+    vocabulary = listed.select(F.explode(F.array_distinct("words")).alias("kmer")).distinct()
+    vocabulary = number_rows(vocabulary, ["kmer"], "kmer_no").rows
+    run_ends = F.array_compact(F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i + 1)), i + 1)))
+
+    def run(end: Column, i: Column) -> Column:
+        n = end - F.coalesce(F.get("ends", i - 1), F.lit(0))
+        return F.struct(F.get("words", end - 1).alias("kmer"), n.alias("n"), (n / F.size("words")).alias("frequency"))
+
+    counted = listed.withColumn("ends", computed_once(run_ends)).select(key, F.inline(F.transform("ends", run)))
+    return counted.join(vocabulary, "kmer").select(
+        key, "kmer", (F.col("kmer_no") + 1).cast("int").alias("kmer_no"), F.col("n").alias("n_occurrences"), "frequency"
+    )
+
+
 def is_unstable(index: Column, threshold: float = UNSTABLE_ABOVE) -> Column:
     """1 if the unscaled instability index, once rounded, strictly exceeds ``threshold``, else 0."""
     return (round_half_up(index, DECIMALS["instability_index"]) > threshold).cast("int")

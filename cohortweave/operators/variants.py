@@ -8,15 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortweave.functions.arrays import array_sum, constant_array
+from cohortweave.functions.arrays import array_sum
 from cohortweave.functions.numeric import steady_mean, steady_variance
 from cohortweave.functions.text import to_natural, to_number, to_text
 from cohortweave.operators.features import LABEL
-from cohortweave.operators.ordering import top_ranked
+from cohortweave.operators.ordering import Numbered, number_rows, top_ranked
 
 SIGNIFICANCE = 5e-6
-# How many variants get a feature of their own; all others count through the burden.
-N_DENSE_VARIANTS = 18
 # What stands in for an unreported effect and an unreported risk allele frequency.
 DEFAULT_EFFECT = 1.0
 DEFAULT_FREQUENCY = 0.1
@@ -64,10 +62,9 @@ def strongest(hits: DataFrame, k: int = 10) -> DataFrame:
     return top_ranked(hits, ["p_value", "assoc_id"], k)
 
 
-def strongest_variants(hits: DataFrame, k: int = N_DENSE_VARIANTS) -> list[str]:
-    """The ``k`` distinct variants with the smallest p-values, strongest first."""
-    best = hits.groupBy("snp_id").agg(F.min("p_value").alias("p_value")).orderBy("p_value", "snp_id").limit(k)
-    return [row.snp_id for row in best.collect()]
+def number_variants(hits: DataFrame) -> Numbered:
+    """Every distinct ``snp_id`` with its ``variant_no``, ascending from 0. It stays a table, as it grows with the data."""
+    return number_rows(hits.select("snp_id").distinct(), ["snp_id"], "variant_no")
 
 
 def _effect() -> Column:
@@ -126,14 +123,9 @@ def risk_scores(genotypes: DataFrame, weights: DataFrame, count_repeats: bool =
     )
 
 
-def variant_columns(snp_ids: Sequence[str]) -> Column:
-    """The scores of :func:`risk_scores` as a dense array over ``snp_ids``: 0 if not carried, null if not genotyped."""
-
-    def score(snp_id: Column) -> Column:
-        place = F.array_position("carried_snps", snp_id).cast("int")
-        return F.when(place == 0, 0.0).otherwise(F.get("snp_scores", place - 1))
-
-    return F.transform(constant_array(snp_ids, "string"), score)
+def carried_scores(risk: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The scores of :func:`risk_scores` in long form: ``keys``, ``snp_id`` and ``score`` of each carried variant."""
+    return risk.select(*keys, F.inline(F.arrays_zip("carried_snps", "snp_scores")).alias("snp_id", "score"))
 
 
 def _calls(genotypes: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from cohortweave.operators.learners import Boosting, Forest, Learner, RadialSvm
 from cohortweave.operators.metrics import accuracy
 from cohortweave.operators.neighbours import N_NEIGHBOURS, approximate_neighbours, nearest_neighbours
 from cohortweave.operators.oversampling import Imbalance, borrow_metadata, synthesize, with_synthetic
+from cohortweave.operators.reshape import stack
 from cohortweave.operators.sampling import TEST_SHARE, split_stratified
 from cohortweave.operators.scaling import FeatureStats
 from cohortweave.operators.validation import count_shared
@@ -50,7 +51,7 @@ class Recipe:
             raise UnusableDataError(
                 f"each class needs more than {self.n_neighbours} rows, but found {imbalance._asdict()}"
             )
-        search = approximate_neighbours if self.approximate else nearest_neighbours
+        search = partial(approximate_neighbours, seed=self.seed) if self.approximate else nearest_neighbours
         return synthesize(scaled, imbalance, self.n_neighbours, self.seed, search)
 
 
@@ -71,6 +72,13 @@ def delivered_patients(spark: SparkSession, data_dir: str) -> FeatureTable:
     return FeatureTable.from_columns(StudyTables(spark, data_dir)["patient_features"])
 
 
+def store_sets(train: FeatureTable, test: FeatureTable, out_dir: str) -> None:
+    """Store a given train and test set as they are, in the form that :func:`read_set` reads."""
+    parts = [table.rows.withColumn("subset", F.lit(subset)) for subset, table in (("train", train), ("test", test))]
+    write_table(stack(parts), f"{out_dir}/table", partition_by="subset")
+    write_catalogue(train.spark, out_dir, train.catalogue)
+
+
 def read_set(spark: SparkSession, out_dir: str, subset: str | None = None) -> FeatureTable:
     """The stored ``train`` or ``test`` set, or by default the full set."""
     full = FeatureTable(spark.read.parquet(f"{out_dir}/table"), read_catalogue(spark, out_dir))

@@ -5,16 +5,25 @@ from cohortweave.queries.files_sql import ANNUAL_CLIMATE, COUNTRY_INCIDENCE
 from cohortweave.queries.sql_parts import CITY_ALIASES, each, finite, summary, trimmed, unit_scaled
 from cohortweave.sources.tables import AIR_MEASURES
 
-CITY_READINGS = f"""(
+
+def _city_readings(readings: str) -> str:
+    return f"""(
 SELECT known.city, year(reading_date)::INTEGER AS obs_year, received_at, {each(finite("@") + " AS @", AIR_MEASURES)}
-FROM air_quality JOIN {CITY_ALIASES} AS known ON term = lower({trimmed("air_quality.city")}))"""
+FROM {readings} AS air JOIN {CITY_ALIASES} AS known ON term = lower({trimmed("air.city")}))"""
+
 
-ANNUAL_AIR = f"""
+def _annual_air(readings: str) -> str:
+    return f"""
 SELECT city, obs_year, count(*) AS n_readings, {each("avg(@) AS @", AIR_MEASURES)}
-FROM {CITY_READINGS}
+FROM {_city_readings(readings)}
 WHERE obs_year IS NOT NULL
 GROUP BY city, obs_year"""
 
+
+CITY_READINGS = _city_readings("air_quality")
+
+ANNUAL_AIR = _annual_air("air_quality")
+
 AIR_SUMMARIES = f"""
 SELECT city, measure, count(x) AS n_values, {summary("x")}
 FROM (
@@ -28,12 +37,15 @@ SELECT sample_id, n_readings IS NOT NULL AS matched,
     {each("coalesce(@, avg(@) OVER ()) AS @", AIR_MEASURES)}
 FROM cohort_samples LEFT JOIN ({ANNUAL_AIR}) AS air ON air.city = cohort_samples.city AND obs_year = sample_year"""
 
-ENVIRONMENT_FEATURES = f"""
+
+def environment_of(readings: str) -> str:
+    """The raw and scaled measures per city and year, with the daily air ``readings``."""
+    return f"""
 SELECT city, obs_year, {each("@", MEASURES)}, {each(unit_scaled("@_filled") + " AS @_scaled", MEASURES)}
 FROM (
     SELECT *, {each("coalesce(@, avg(@) OVER ()) AS @_filled", MEASURES)}
     FROM ({ANNUAL_CLIMATE})
-    JOIN ({ANNUAL_AIR}) USING (city, obs_year)
+    JOIN ({_annual_air(readings)}) USING (city, obs_year)
     LEFT JOIN (
         SELECT obs_year, max(incidence_per_100k) AS incidence_per_100k
         FROM ({COUNTRY_INCIDENCE})
@@ -41,3 +53,6 @@ FROM (
         HAVING count(*) = 1
     ) USING (obs_year)
 )"""
+
+
+ENVIRONMENT_FEATURES = environment_of("air_quality")

@@ -94,22 +94,29 @@ _GENE_SETS = "(SELECT term, genes FROM lookups WHERE kind = 'gene_set' AND genes
 
 BIOMARKER_RANKING = f"WITH matrix AS ({HARMONIZED_MATRIX}) {_BEST_GENES}"
 
-BIOMARKER_TABLE = f"""
-WITH matrix AS ({HARMONIZED_MATRIX}),
+
+def biomarkers_of(matrix: str) -> str:
+    """Each sample's values for the best genes of a harmonised ``matrix``, and its pathway scores on them."""
+    return f"""
+WITH matrix AS ({matrix}),
 best AS ({_BEST_GENES}),
 samples AS (SELECT DISTINCT sample_id, dataset, cohort_role, diagnosis, label_binary FROM matrix),
-chosen AS (SELECT sample_id, gene, z FROM matrix JOIN best USING (gene)),
+chosen AS (SELECT dataset, sample_id, gene, z FROM matrix JOIN best USING (gene)),
 pathways AS (
-    SELECT sample_id, term, avg(z) AS score
+    SELECT dataset, sample_id, term, avg(z) AS score
     FROM chosen JOIN (SELECT term, unnest(list_distinct(genes)) AS gene FROM {_GENE_SETS}) USING (gene)
     GROUP BY ALL
 )
 SELECT sample_id, 'gene' AS modality, gene AS feature, dataset, cohort_role, diagnosis, label_binary, z AS feature_value
-FROM (SELECT *, unnest((SELECT list(gene) FROM best)) AS gene FROM samples) LEFT JOIN chosen USING (sample_id, gene)
+FROM (SELECT *, unnest((SELECT list(gene) FROM best)) AS gene FROM samples)
+LEFT JOIN chosen USING (dataset, sample_id, gene)
 UNION ALL
 SELECT sample_id, 'pathway', 'pathway_' || term, dataset, cohort_role, diagnosis, label_binary, coalesce(score, 0)
 FROM (SELECT *, unnest((SELECT list(term) FROM {_GENE_SETS})) AS term FROM samples)
-LEFT JOIN pathways USING (sample_id, term)"""
+LEFT JOIN pathways USING (dataset, sample_id, term)"""
+
+
+BIOMARKER_TABLE = biomarkers_of(HARMONIZED_MATRIX)
 
 PATHWAY_SCORES = f"""
 WITH scores AS ({GENE_ZSCORES}),

@@ -85,4 +85,5 @@ def read_air_quality_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_association_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The significant associations in the catalogue downloads, under standard column names."""
-    return filter_downloads(_files(spark, data_dir, "association"), scratch_folder(spark, "associations")).read()
+    filtered = filter_downloads(_files(spark, data_dir, "association"), scratch_folder(spark, "associations"))
+    return filtered.read().drop("position")

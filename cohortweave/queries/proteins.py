@@ -61,11 +61,17 @@ def isoelectric_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir).select("entry_code", ph.alias("isoelectric_point"))
 
 
+def protein_kmer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each protein's overlapping three-residue words, numbered in one shared vocabulary, with their frequencies."""
+    return proteins.kmer_frequencies(_cleaned(spark, data_dir))
+
+
 def protein_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled descriptors, the stability flag and the database entry of every record in the FASTA files."""
     tables = StudyTables(spark, data_dir)
     files, out_dir = restore_files(tables["source_lines"], "fasta"), scratch_folder(spark, "proteins")
-    return build_protein_table(files, _constants(spark, data_dir), tables["protein_entries"], out_dir).read()
+    constants = _constants(spark, data_dir)
+    return build_protein_table(files, constants, tables["protein_entries"], out_dir, all_columns=True).read()
 
 
 def serum_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

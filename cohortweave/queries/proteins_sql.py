@@ -26,6 +26,16 @@ SELECT entry_code, upper(regexp_replace(residues, '[^{ALPHABET}{ALPHABET.lower()
 FROM protein_entries
 WHERE seq_length >= 10"""
 
+KMER_FREQUENCIES = f"""
+SELECT entry_code, kmer, (dense_rank() OVER (ORDER BY kmer))::INTEGER AS kmer_no, count(*)::INTEGER AS n_occurrences,
+    count(*) / (seq_length - 2) AS frequency
+FROM (
+    SELECT entry_code, seq_length, unnest(letters) || unnest(letters[2:]) || unnest(letters[3:]) AS kmer
+    FROM (SELECT *, string_split(cleaned, '') AS letters FROM ({CLEANED_SEQUENCES}))
+)
+WHERE kmer IS NOT NULL
+GROUP BY entry_code, seq_length, kmer"""
+
 _RESIDUES = f"""(
 SELECT entry_code, seq_length, unnest(letters) AS residue, unnest(letters) || unnest(letters[2:]) AS pair
 FROM (SELECT *, string_split(cleaned, '') AS letters FROM ({CLEANED_SEQUENCES})))"""

@@ -30,15 +30,21 @@ def top_association_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def genetic_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genotyped sample's scores for the significant variants that it carries, and its total burden."""
     tables = StudyTables(spark, data_dir)
-    return build_risk_table(tables["associations"], tables["genotypes"], scratch_folder(spark, "risk")).read()
+    hits = variants.significant(tables["associations"])
+    return build_risk_table(hits, tables["genotypes"], scratch_folder(spark, "risk")).read()
 
 
 def variant_score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genotyped sample's scores for the 18 strongest variants as a dense list, strongest first, and its burden."""
+    """The samples-by-variants matrix in sparse form: every significant variant, numbered, with each carrier's score.
+
+    A variant that nobody carries has one row with a null sample.
+    """
     tables = StudyTables(spark, data_dir)
-    scores = variants.variant_columns(variants.strongest_variants(variants.significant(tables["associations"])))
-    risk = genetic_risk(tables["associations"], tables["genotypes"])
-    return risk.select("sample_id", scores.alias("variant_scores"), "genetic_burden_score")
+    numbered = variants.number_variants(variants.significant(tables["associations"]))
+    scores = variants.carried_scores(genetic_risk(tables["associations"], tables["genotypes"]), ["sample_id"])
+    return numbered.rows.join(scores, "snp_id").unionByName(
+        numbered.rows.join(scores.select("snp_id").distinct(), "snp_id", "left_anti"), allowMissingColumns=True
+    )
 
 
 def carrier_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,39 +16,44 @@ WHERE p_value < 5e-6 AND snp_id IS NOT NULL)"""
 
 _CALLS = "(SELECT DISTINCT sample_id, snp_id, dosage FROM genotypes)"
 
-VARIANT_WEIGHTS = f"""
-SELECT assoc_id, snp_id, p_value, effect_size,
-    (effect_size - avg(effect_size) OVER ()) / (stddev_pop(effect_size) OVER () + 1e-8) AS weight, carrier_probability
-FROM {_HITS}"""
 
-STRONGEST_HITS = f"""
-SELECT (row_number() OVER (ORDER BY p_value, assoc_id))::INTEGER AS rank_no, assoc_id, snp_id, chromosome, chr_pos,
-    p_value, mapped_gene, risk_allele
-FROM {_HITS}
-QUALIFY rank_no <= 10"""
+def weighted(hits: str) -> str:
+    """The significant associations ``hits`` with their standardised effect as ``weight``."""
+    weight = "(effect_size - avg(effect_size) OVER ()) / (stddev_pop(effect_size) OVER () + 1e-8)"
+    return f"(SELECT *, {weight} AS weight FROM {hits})"
 
-GENETIC_RISK = f"""
+
+def risk_from(hits: str) -> str:
+    """Each genotyped sample's burden and scores for the significant associations ``hits``."""
+    return f"""
 SELECT sample_id, coalesce(sum(dosage * weight), 0) AS genetic_burden_score,
     coalesce(list(snp_id ORDER BY snp_id) FILTER (dosage <> 0 AND is_last), []) AS carried_snps,
     coalesce(list(dosage * weight ORDER BY snp_id) FILTER (dosage <> 0 AND is_last), []) AS snp_scores
 FROM {_CALLS}
 LEFT JOIN (
-    SELECT snp_id, weight, assoc_id = max(assoc_id) OVER (PARTITION BY snp_id) AS is_last FROM ({VARIANT_WEIGHTS})
+    SELECT snp_id, weight, assoc_id = max(assoc_id) OVER (PARTITION BY snp_id) AS is_last FROM {weighted(hits)}
 ) USING (snp_id)
 GROUP BY sample_id"""
 
-DENSE_VARIANT_SCORES = f"""
-WITH strongest AS (
-    SELECT snp_id, min(p_value) AS p_value FROM {_HITS} GROUP BY snp_id ORDER BY p_value, snp_id LIMIT 18
-)
-SELECT sample_id,
-    list_transform(snp_ids, lambda snp_id: coalesce(snp_scores[list_position(carried_snps, snp_id)], 0))
-        AS variant_scores,
-    genetic_burden_score
-FROM (
-    SELECT *, (SELECT coalesce(list(snp_id ORDER BY p_value, snp_id), []) FROM strongest) AS snp_ids
-    FROM ({GENETIC_RISK})
-)"""
+
+VARIANT_WEIGHTS = f"SELECT assoc_id, snp_id, p_value, effect_size, weight, carrier_probability FROM {weighted(_HITS)}"
+
+STRONGEST_HITS = f"""
+SELECT (row_number() OVER (ORDER BY p_value, assoc_id))::INTEGER AS rank_no, assoc_id, snp_id, chromosome, chr_pos,
+    p_value, mapped_gene, risk_allele
+FROM {_HITS}
+QUALIFY rank_no <= 10"""
+
+GENETIC_RISK = risk_from(_HITS)
+
+NUMBERED_VARIANTS = f"""
+SELECT snp_id, row_number() OVER (ORDER BY snp_id) - 1 AS variant_no FROM (SELECT DISTINCT snp_id FROM {_HITS})"""
+
+SPARSE_VARIANT_SCORES = f"""
+SELECT snp_id, variant_no, sample_id, score
+FROM ({NUMBERED_VARIANTS})
+LEFT JOIN (SELECT sample_id, unnest(carried_snps) AS snp_id, unnest(snp_scores) AS score FROM ({GENETIC_RISK}))
+    USING (snp_id)"""
 
 CARRIER_SHARES = f"""
 SELECT snp_id, n_associations, expected_share, count(dosage) AS n_called, count(*) FILTER (dosage = 2) AS n_homozygous,

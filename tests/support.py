@@ -26,6 +26,8 @@ TOLERANCE = 1e-9
 
 def data_dir(scale: str) -> str:
     """The folder with the test tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -5,19 +5,24 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from cohortweave.errors import UnusableDataError
+from cohortweave.execution import run_together
 from cohortweave.operators.classification import Classifier, cross_validate
 from cohortweave.operators.learners import Boosting, Forest, RadialSvm, RadialSvmModel
-from cohortweave.queries import models
+from cohortweave.operators.panel import DiagnosticPanel
+from cohortweave.plans.panel import build_diagnostic_panel
+from cohortweave.plans.training import delivered_patients
+from cohortweave.queries import features, models
 from cohortweave.queries.streams import stream_score_patients
-from tests.support import area_under_roc, by_key, feature_table
+from tests.support import Patients, area_under_roc, by_key, data_dir, feature_table, matrix_of, read_report
 
 # Each boosted tree is a chain of short Spark jobs, so the default of 300 would take minutes on any input.
 SHORT_BOOSTING = Boosting(n_trees=20, learning_rate=0.3)
 SMALL_LEARNERS = [
-    Forest(n_trees=10, max_depth=6), Boosting(n_trees=8, min_leaf_rows=3), RadialSvm(n_landmarks=64, max_iterations=20)
+    Forest(n_trees=10, max_depth=6), Boosting(n_trees=8), RadialSvm(n_landmarks=64, max_iterations=20)
 ]
 
 
@@ -40,6 +45,70 @@ def test_support_vector_models(spark, patients, query):
     assert_learned(by_key(query(spark, patients.folder)), patients, "score", 0)
 
 
+def test_full_size_models_on_the_delivered_patients(spark):
+    def held_out(query):
+        return lambda: by_key(query(spark, data_dir("sf0.01"))).dropna()
+
+    for found in run_together(spark, *map(held_out, [models.random_forest, models.boosted_trees, models.rbf_classifier])):
+        assert (found.prediction == found.label_binary).mean() >= 0.8
+        assert area_under_roc(found.label_binary, found.iloc[:, 1]) > 0.8
+
+
+def test_the_diagnostic_panel_explains_its_verdicts(spark, tmp_path):
+    patients = Patients.load(data_dir("sf0.01"))
+    found = by_key(build_diagnostic_panel(delivered_patients(spark, patients.folder), str(tmp_path)).read())
+    panel = DiagnosticPanel.load(spark, str(tmp_path / "model"))
+    ranks = by_key(features.select_best_features(spark, patients.folder), "feature").rank_no
+    assert len(panel.features) == 8 and ranks[list(panel.features)].max() <= 20
+
+    trained = patients.in_role("train").intersection(patients.labels.index)
+    values = patients.standardized(trained)[list(panel.features)]
+    terms = (values * panel.coefficients).loc[patients.in_role("validation")]
+    assert found.top_features.map(list).tolist() == [
+        sorted(row.index, key=lambda name: (-abs(row[name]), name)) for _, row in terms.iterrows()
+    ]
+    assert matrix_of(found.contributions).sum(axis=1) == pytest.approx(terms.sum(axis=1).tolist())
+    assert found.probability.tolist() == pytest.approx(list(1 / (1 + np.exp(-panel.intercept - terms.sum(axis=1)))))
+
+    inputs, labels = np.column_stack([values.loc[trained], np.ones(len(trained))]), patients.labels[trained].to_numpy()
+    chances = 1 / (1 + np.exp(-inputs @ [*panel.coefficients, panel.intercept]))
+    assert np.abs(inputs.T @ (chances - labels) / len(labels)).max() < 1e-3
+    labelled = found.dropna()
+    area = area_under_roc(labelled.label_binary, labelled.probability)
+    assert read_report(tmp_path)["roc_auc"] == pytest.approx(area) and area > 0.75
+
+
+def test_boosting_learns_a_few_separable_rows(spark):
+    table = feature_table(spark, np.arange(36.0)[:, None], np.arange(36) >= 18)
+    predictions = by_key(Classifier.train(table, Boosting(n_trees=3)).predict(table))
+    assert (predictions.prediction == predictions.label_binary).mean() > 0.97
+
+
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch, configure):
+    random = np.random.default_rng(3)
+    table = feature_table(spark, random.normal(size=(12_000, 4)), random.random(12_000) < 0.5).staged("points")
+    predictions = []
+    for n_cores in (1, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        configure({"spark.sql.shuffle.partitions": str(n_cores)})
+        classifier = Classifier.train(table.with_rows(table.rows.repartition(n_cores)), Forest(n_trees=2, max_depth=25))
+        predictions.append(by_key(classifier.predict(table)).probability)
+    pd.testing.assert_series_equal(*predictions, check_exact=True)
+    assert classifier.model.groves[0].totalNumNodes > 2000
+
+
+def test_the_bound_on_training_rows_keeps_the_classes_in_proportion(spark):
+    table = feature_table(spark, np.arange(200.0)[:, None], np.arange(200) >= 150)
+    model = RadialSvm(max_training_rows=40, max_iterations=2).fit(table, 200)
+    assert len(model.landmarks) == 40 and (model.landmarks >= 150).sum() == 10
+    assert model.predict(table).count() == 200
+
+
+def test_the_kernel_model_says_whether_it_converged(ring, caplog):
+    assert Classifier.train(ring, RadialSvm(n_landmarks=16)).model.converged and not caplog.text
+    assert not Classifier.train(ring, RadialSvm(max_iterations=3)).model.converged and "not converged" in caplog.text
+
+
 def test_importances(spark, patients):
     ranked = by_key(models.forest_feature_importance(spark, patients.folder), "rank_no")
     assert sorted(ranked.feature) == sorted(patients.features)

@@ -128,6 +128,7 @@ def test_feature_table_matches_exact_arithmetic(spark, study):
 def test_the_job_runs_without_metadata_and_without_pair_weights(spark, tmp_path, caplog):
     files = make_files(spark, tmp_path / "in", {"a.fasta": f">one\n{ALPHABET}\n>one\n{ALPHABET}\n>short\nACD\n"})
     table = build_protein_table(files, ResidueConstants(**CONSTANTS), None, str(tmp_path))
-    assert_rows(table.read().select("entry_id", "seq_length", "is_unstable", "organism"), [("one", 0, 0, None)] * 2)
-    assert read_report(tmp_path) == {"n_processed": 2, "n_too_short": 1, "n_matched": 0, "n_unstable": 0}
+    assert_rows(table.read().select("entry_id", "seq_length", "organism"), [("one", 0, None)] * 2)
+    assert not {"instability_index", "is_unstable"} & set(table.schema.names)
+    assert read_report(tmp_path) == {"n_processed": 2, "n_too_short": 1, "n_matched": 0}
     assert "no pair weights" in caplog.text

@@ -1,9 +1,13 @@
 """Variant weights, risk scores and the store of findings on hand-worked cases."""
 
+import json
+
+import pytest
+
 from cohortweave.operators import variants
 from cohortweave.plans.variants import FindingStore, build_risk_table
 from cohortweave.sources.tables import SCHEMAS, small_table
-from tests.support import assert_rows, make_files, read_report
+from tests.support import assert_rows, make_files, read_csv_folder, read_report
 
 
 def associations(spark, *rows):
@@ -25,7 +29,7 @@ def test_weights_and_defaults(spark):
     weight = 1 / (1 + 1e-8)
     expected = [(0, "rs1", 4e-6, 1, -weight, 0.01), (1, "rs2", 0, 3, weight, 0.25)]
     assert_rows(variants.weigh(hits, variants.summarize_effects(hits)), expected)
-    assert variants.strongest_variants(hits) == ["rs2", "rs1"]
+    assert_rows(variants.number_variants(hits).rows, [("rs1", 0), ("rs2", 1)])
 
 
 def test_equal_effects_weigh_exactly_nothing(spark):
@@ -49,18 +53,37 @@ def test_a_variant_listed_twice_counts_twice_in_the_burden_only(spark):
     genotypes = small_table(spark, calls, SCHEMAS["genotypes"])
     risk = variants.risk_scores(genotypes, weights)
     assert_rows(risk, [("a", 2.5, ["rs1"], [2]), ("b", 4, ["rs0", "rs1"], [-1, 4]), ("c", 0, [], [])])
-    assert_rows(risk.select(variants.variant_columns(["rs1", "rs0"])), [([2, 0],), ([4, -1],), ([0, 0],)])
+    assert_rows(variants.carried_scores(risk, ["sample_id"]), [("a", "rs1", 2), ("b", "rs0", -1), ("b", "rs1", 4)])
     once = variants.risk_scores(genotypes, weights, count_repeats=False)
     assert_rows(once.select("genetic_burden_score"), [(2,), (3,), (0,)])
 
 
 def test_without_significant_variants_every_burden_is_zero(spark, tmp_path):
     genotypes = small_table(spark, [("a", "rs1", 2)], SCHEMAS["genotypes"])
-    table = build_risk_table(associations(spark, ("1", "rs1", "0", "0.5", "2")), genotypes, str(tmp_path))
+    hits = variants.significant(associations(spark, ("1", "rs1", "0", "0.5", "2")))
+    table = build_risk_table(hits, genotypes, str(tmp_path))
     assert_rows(table.read(), [("a", 0, [], [])])
     assert read_report(tmp_path)["burden"] == {"n_rows": 1, "mean": 0, "deviation": 0}
 
 
+def test_the_risk_table_is_exported(spark, tmp_path):
+    hits = variants.significant(associations(spark, ("1", "rs1", "0", "1e-9", "1"), ("1", 'rs2, "x"', "0", "1e-9", "3")))
+    build_risk_table(hits, small_table(spark, [("a", 'rs2, "x"', 2)], SCHEMAS["genotypes"]), str(tmp_path))
+    (row,) = read_csv_folder(tmp_path / "csv")
+    assert list(row) == ["sample_id", "snp_scores", "genetic_burden_score"]
+    assert json.loads(row["snp_scores"]) == {'rs2, "x"': pytest.approx(2)}
+
+
+def test_later_merges_keep_the_earlier_quarantine(spark, tmp_path):
+    store, header = FindingStore(spark, str(tmp_path / "store")), "PUBMEDID\tSNPS\tP-VALUE\n"
+    store.start(associations(spark, ("1", "rs0", "0", "0.5", "1")))
+    deliveries = [{"a.tsv": header + "\trs1\t0\n" * 2}, {"b.tsv": header + "2\trs2\t0\n"}, {"c.tsv": header + "\trs3\t0\n"}]
+    for no, files in enumerate([*deliveries, deliveries[0] | deliveries[2]]):
+        store.merge(make_files(spark, tmp_path / f"in{no}", files))
+    quarantined = spark.read.parquet(str(tmp_path / "store/quarantine/downloads"))
+    assert_rows(quarantined.select("file_name", "snps"), [("a.tsv", "rs1"), ("a.tsv", "rs1"), ("c.tsv", "rs3")])
+
+
 def test_merging_downloads_is_repeatable_and_quarantines_rows_without_a_key(spark, tmp_path):
     store = FindingStore(spark, str(tmp_path / "store"))
     start = [
