@@ -199,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("study", _study, tables=tables)
     sub.add_argument("--downloads", metavar="PATH", help="folder with raw files to start from")
     for kind, pattern in PATTERNS.items():
-        sub.add_argument(f"--{kind}-pattern", metavar="GLOB", default=pattern, help=f"{kind} files; by default {pattern}")
+        sub.add_argument(f"--{kind}-pattern", metavar="GLOB", default=pattern, help=f"by default {pattern}")
     add_recipe(command("study-sets", _study_sets, tables=tables))
     matrix = "a study's patient_matrix folder, or a Parquet table with feature columns"
     command("panel", _panel, patients=matrix)

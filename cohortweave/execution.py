@@ -69,15 +69,15 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def spread(scanned: DataFrame, bytes_per_core: int = _BYTES_PER_SPLIT) -> DataFrame:
     """Deal a scan that is too small to occupy all cores out to them, ahead of work that is heavy for each row.
 
-    Anything larger is left alone, so this never shuffles more than one input split per core.
+    Anything larger is left alone, so this never shuffles more than ``bytes_per_core`` for each core.
     """
     spark = scanned.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
     n_bytes = int(str(scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scanned.repartition(n_cores) if n_bytes < n_cores * _BYTES_PER_SPLIT else scanned
+    return scanned.repartition(n_cores) if n_bytes < n_cores * bytes_per_core else scanned
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -69,9 +69,8 @@ def has_files(spark: SparkSession, path: str, pattern: str = "*") -> bool:
                 return True
         return False
 
-    return any(
-        holds_any(status) for status in _matches(spark, path) if status.isDirectory() or _is_visible(status.getPath().getName())
-    )
+    found = _matches(spark, path)
+    return any(holds_any(status) for status in found if status.isDirectory() or _is_visible(status.getPath().getName()))
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -133,7 +133,9 @@ def kmer_frequencies(cleaned: DataFrame, key: str = "entry_code", k: int = 3) ->
     listed = cleaned.select(key, computed_once(words).alias("words"))
     vocabulary = listed.select(F.explode(F.array_distinct("words")).alias("kmer")).distinct()
     vocabulary = number_rows(vocabulary, ["kmer"], "kmer_no").rows
-    run_ends = F.array_compact(F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i + 1)), i + 1)))
+    run_ends = F.array_compact(
+        F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i + 1)), i + 1))
+    )
 
     def run(end: Column, i: Column) -> Column:
         n = end - F.coalesce(F.get("ends", i - 1), F.lit(0))

@@ -63,7 +63,7 @@ def strongest(hits: DataFrame, k: int = 10) -> DataFrame:
 
 
 def number_variants(hits: DataFrame) -> Numbered:
-    """Every distinct ``snp_id`` with its ``variant_no``, ascending from 0. It stays a table, as it grows with the data."""
+    """Every distinct ``snp_id`` with its ``variant_no``, ascending from 0, as a table of any size."""
     return number_rows(hits.select("snp_id").distinct(), ["snp_id"], "variant_no")
 
 

@@ -72,7 +72,8 @@ def _restore(archive: DataFrame, kinds: Sequence[str], folder: str) -> DataFrame
     each other, so the task that writes the file only streams finished parts out.
     """
     line = F.struct("line_no", F.concat("line_text", F.lit("\n")).alias("text"))
-    parts = archive.groupBy("kind", "file_name", "subject", F.floor(F.col("line_no") / _LINES_PER_PART).alias("part_no"))
+    part_no = F.floor(F.col("line_no") / _LINES_PER_PART).alias("part_no")
+    parts = archive.groupBy("kind", "file_name", "subject", part_no)
     parts = parts.agg(F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("text"))
     latin_1 = F.encode(F.regexp_replace("text", r"[^\x00-\xFF]", "?"), "ISO-8859-1")
     content = F.when(F.col("kind").isin(*LATIN_1_KINDS), latin_1).otherwise(F.col("text").cast("binary"))

@@ -57,7 +57,8 @@ class FileSet:
         """Spark's scan of all the files. Fails if there are none."""
         if self.is_empty():
             raise MissingInputError(f"no files in {self.folder} are named {self.pattern}")
-        return self.spark.read.load(self.folder, source, recursiveFileLookup=True, pathGlobFilter=self.pattern, **options)
+        reader = self.spark.read.options(recursiveFileLookup="true", pathGlobFilter=self.pattern, **options)
+        return reader.load(self.folder, source)
 
     def name_files(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``file_path`` of scanned rows by ``file_name`` and ``subject``."""

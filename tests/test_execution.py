@@ -72,7 +72,7 @@ def test_no_forced_broadcast_no_cross_join_no_single_task_and_no_python(spark, c
     assert not re.search(UNWANTED, "".join([*written_plans, last]))
 
 
-def test_one_file_of_very_many_samples_is_parsed_by_many_tasks_without_python(spark, configure, written_plans, tmp_path):
+def test_a_file_of_very_many_samples_is_parsed_by_many_tasks(spark, configure, written_plans, tmp_path):
     configure(NOTHING_IS_SMALL)
     n_probes, n_samples = 300, 2500
     lines = ["!series_matrix_table_begin", "\t".join(["ID", *map(str, range(n_samples))])]

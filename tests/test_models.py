@@ -49,7 +49,8 @@ def test_full_size_models_on_the_delivered_patients(spark):
     def held_out(query):
         return lambda: by_key(query(spark, data_dir("sf0.01"))).dropna()
 
-    for found in run_together(spark, *map(held_out, [models.random_forest, models.boosted_trees, models.rbf_classifier])):
+    queries = [models.random_forest, models.boosted_trees, models.rbf_classifier]
+    for found in run_together(spark, *map(held_out, queries)):
         assert (found.prediction == found.label_binary).mean() >= 0.8
         assert area_under_roc(found.label_binary, found.iloc[:, 1]) > 0.8
 

@@ -175,7 +175,7 @@ def test_from_one_folder_of_downloads_to_training_sets(spark, tmp_path):
     files = {
         "C1_series_matrix.txt.gz": series,
         "P1_family.soft.gz": "!platform_table_begin\nID\tSymbol\n" + "".join(f"p{no}\tG{no}\n" for no in range(4)),
-        "association-2024.tsv": "SNPS\tP-VALUE\tOR or BETA\n" + "".join(f"rs{no:02d}\t1E-9\t{no}\n" for no in range(25)),
+        "association.tsv": "SNPS\tP-VALUE\tOR or BETA\n" + "".join(f"rs{no:02d}\t1E-9\t{no}\n" for no in range(25)),
         "town.climate.csv": "PARAMETER,YEAR,ANN\nT2M,2015,24\nRH2M,2015,60\n",
         "incidence.csv": "country,year,incidence\nIndia,2015,200\n",
     }
@@ -197,7 +197,8 @@ def test_from_one_folder_of_downloads_to_training_sets(spark, tmp_path):
     paths = ["--tables", str(tmp_path / "tables"), "--downloads", folder, "--out", str(tmp_path / "out")]
     cli.main(["study", *paths, "--air-pattern", "daily.*"])
     cli.main(["sets", "--patients", str(tmp_path / "out/patient_matrix"), "--out", str(tmp_path / "sets")])
-    stored, names = by_key(spark.read.parquet(str(tmp_path / "sets/table"))), read_catalogue(spark, str(tmp_path / "sets")).names
+    stored = by_key(spark.read.parquet(str(tmp_path / "sets/table")))
+    names = read_catalogue(spark, str(tmp_path / "sets")).names
     assert names[:30] == ("G0", "G1", "G2", "G3", "pathway_early", *(f"snp_rs{no:02d}" for no in range(25)))
     assert matrix_of(stored.features).shape == (len(stored), len(names)) and (~stored.is_synthetic).sum() == 30
     assert stored[stored.subset == "train"].label_binary.mean() == 0.5 and (stored.subset == "test").sum() == 6

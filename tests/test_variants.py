@@ -67,7 +67,8 @@ def test_without_significant_variants_every_burden_is_zero(spark, tmp_path):
 
 
 def test_the_risk_table_is_exported(spark, tmp_path):
-    hits = variants.significant(associations(spark, ("1", "rs1", "0", "1e-9", "1"), ("1", 'rs2, "x"', "0", "1e-9", "3")))
+    listed = associations(spark, ("1", "rs1", "0", "1e-9", "1"), ("1", 'rs2, "x"', "0", "1e-9", "3"))
+    hits = variants.significant(listed)
     build_risk_table(hits, small_table(spark, [("a", 'rs2, "x"', 2)], SCHEMAS["genotypes"]), str(tmp_path))
     (row,) = read_csv_folder(tmp_path / "csv")
     assert list(row) == ["sample_id", "snp_scores", "genetic_burden_score"]
@@ -77,7 +78,8 @@ def test_the_risk_table_is_exported(spark, tmp_path):
 def test_later_merges_keep_the_earlier_quarantine(spark, tmp_path):
     store, header = FindingStore(spark, str(tmp_path / "store")), "PUBMEDID\tSNPS\tP-VALUE\n"
     store.start(associations(spark, ("1", "rs0", "0", "0.5", "1")))
-    deliveries = [{"a.tsv": header + "\trs1\t0\n" * 2}, {"b.tsv": header + "2\trs2\t0\n"}, {"c.tsv": header + "\trs3\t0\n"}]
+    lines = {"a.tsv": "\trs1\t0\n" * 2, "b.tsv": "2\trs2\t0\n", "c.tsv": "\trs3\t0\n"}
+    deliveries = [{name: header + text} for name, text in lines.items()]
     for no, files in enumerate([*deliveries, deliveries[0] | deliveries[2]]):
         store.merge(make_files(spark, tmp_path / f"in{no}", files))
     quarantined = spark.read.parquet(str(tmp_path / "store/quarantine/downloads"))
