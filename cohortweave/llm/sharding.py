@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortweave import filesystem
+from cohortweave.errors import ForeignOutputError
 from cohortweave.llm.columns import named, spare_name
 from cohortweave.sources.tables import write_table
 
@@ -88,7 +89,8 @@ def assign_shards(rows: DataFrame, layout: ShardLayout, key_col: str = "doc_id")
 
 def plan_moves(rows: DataFrame, before: ShardLayout, after: ShardLayout, key_col: str = "doc_id") -> DataFrame:
     """How many rows (``n_rows``) a change of layout would move from each ``source`` shard to each ``target``."""
-    sources = assign_shards(rows.select(named(key_col).alias("key")), before, "key").withColumnRenamed("shard", "source")
+    keys = rows.select(named(key_col).alias("key"))
+    sources = assign_shards(keys, before, "key").withColumnRenamed("shard", "source")
     both = assign_shards(sources, after, "key").withColumnRenamed("shard", "target")
     return both.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("n_rows"))
 
@@ -96,8 +98,11 @@ def plan_moves(rows: DataFrame, before: ShardLayout, after: ShardLayout, key_col
 def write_shards(rows: DataFrame, folder: str, layout: ShardLayout, key_col: str = "doc_id") -> DataFrame:
     """Store ``rows`` as Parquet with a subfolder per shard, record the layout beside them, and return the stored rows.
 
-    Several tasks write a shard that is large, so a very common key does not end up in one.
+    Several tasks write a shard that is large, so a very common key does not end up in one. ``folder`` must hold no
+    files yet.
     """
+    if filesystem.has_files(rows.sparkSession, folder):
+        raise ForeignOutputError(f"{folder} already holds files")
     placed = assign_shards(rows, layout, key_col).hint("rebalance", "shard")
     stored = write_table(placed, folder, partition_by="shard")
     description = {"key": key_col, "n_slots": layout.n_slots, "weights": dict(layout.weights), **stored.figures}
