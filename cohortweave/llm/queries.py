@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortweave.errors import MissingInputError
-from cohortweave.execution import scratch_folder
+from cohortweave.execution import scratch_folder, spread
 from cohortweave.llm import byte_bpe, warc
 from cohortweave.llm.columns import text_of, total_length
 from cohortweave.llm.decontamination import Decontaminator
@@ -39,8 +39,9 @@ def multilingual_vocabulary(spark: SparkSession, tokenizer_dir: str | None = Non
     return byte_bpe.Vocabulary.read(spark, f"{location}/{RANK_FILE}")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StudyTables(spark, data_dir)["documents"]
+def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """A whole table. One of only a few megabytes is dealt out, so that it does not occupy a single core."""
+    return spread(StudyTables(spark, data_dir)[table], bytes_per_core=4 * 2**20)
 
 
 def _n_bytes(content: Column) -> Column:
@@ -57,19 +58,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, found along the paths that its host's pages agree on."""
-    extracted = extract_main_text(StudyTables(spark, data_dir)["pages"])
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path", "by_consensus")
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents in 64 shards, and tell where each one is found afterwards."""
-    stored = write_shards(_documents(spark, data_dir), scratch_folder(spark, "shards"), ShardLayout.even(N_SHARDS))
+    docs = StudyTables(spark, data_dir)["documents"]
+    stored = write_shards(docs, scratch_folder(spark, "shards"), ShardLayout.even(N_SHARDS))
     return stored.select("doc_id", "shard", "slot", _n_bytes(text_of("text")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when all strings of 200 bytes that occur twice or more are removed."""
-    return remove_repeated_spans(_documents(spark, data_dir), min_bytes=200).select(
+    return remove_repeated_spans(read_corpus(spark, data_dir), min_bytes=200).select(
         "doc_id",
         _n_bytes(text_of("text")),
         total_length(F.col("removed_spans")).alias("n_removed"),
@@ -81,7 +84,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary, and decode its ids again."""
     vocabulary = multilingual_vocabulary(spark)
-    return byte_bpe.decode(byte_bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return byte_bpe.decode(byte_bpe.encode(read_corpus(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(byte_bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
@@ -91,14 +94,14 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where documents are linked that share 80% of their word pairs."""
-    grouped = group_near_duplicates(_documents(spark, data_dir), shingle_words=2, similarity=0.8)
+    grouped = group_near_duplicates(read_corpus(spark, data_dir), shingle_words=2, similarity=0.8)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of the benchmark, and of which items."""
-    flagged = Decontaminator(StudyTables(spark, data_dir)["benchmark"], window_words=10).flag(_documents(spark, data_dir))
-    return flagged.select(
+    checker = Decontaminator(StudyTables(spark, data_dir)["benchmark"], window_words=10)
+    return checker.flag(read_corpus(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -110,17 +113,18 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every document, what line cleaning takes from it, and whether it is kept."""
-    judged = QualityRules().judge(_documents(spark, data_dir))
+    judged = QualityRules().judge(read_corpus(spark, data_dir))
     n_removed_lines = F.size("removed_lines").cast("long").alias("n_removed_lines")
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", n_removed_lines, "lost_chars")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document, by the fixed rules and by a network trained on examples planted in the corpus."""
-    docs = _documents(spark, data_dir)
+    docs = read_corpus(spark, data_dir)
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        entries = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(entries, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
