@@ -93,8 +93,8 @@ def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, cache: dict[bytes, by
     data, offsets = byte_view(texts)
     piece_offsets = Pretokenizer(**vocabulary.scan_tables.value).piece_offsets(data, offsets)
     pieces = binary_array(data, piece_offsets).dictionary_encode()
-    distinct = pa.array([cache.get(piece) or merged(piece) for piece in pieces.dictionary.to_pylist()], pa.large_binary())
-    packed, packed_offsets = byte_view(distinct.take(pieces.indices))
+    distinct = [cache.get(piece) or merged(piece) for piece in pieces.dictionary.to_pylist()]
+    packed, packed_offsets = byte_view(pa.array(distinct, pa.large_binary()).take(pieces.indices))
 
     ids = packed.view(_ID_TYPE).astype(np.int32)
     firsts = (packed_offsets[np.searchsorted(piece_offsets, offsets)] // _ID_TYPE.itemsize).astype(np.int32)

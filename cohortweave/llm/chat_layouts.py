@@ -29,10 +29,11 @@ def _at(value: Column, path: str, kind: str = "string") -> Column:
 
 def _text_at(value: Column, path: str) -> Column:
     """A text that is given as such, or as a list of strings or of parts with a ``text``."""
-    parts = F.transform(
-        _at(value, path, "array<variant>"),
-        lambda part: F.when(F.schema_of_variant(part) == "STRING", part.try_cast("string")).otherwise(_at(part, "text")),
-    )
+
+    def text(part: Column) -> Column:
+        return F.when(F.schema_of_variant(part) == "STRING", part.try_cast("string")).otherwise(_at(part, "text"))
+
+    parts = F.transform(_at(value, path, "array<variant>"), text)
     return F.coalesce(F.array_join(parts, ""), _at(value, path), F.lit(""))
 
 
@@ -182,13 +183,13 @@ def schema_registry(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *,
 
     The rows without a layout show which mappings are still to be written.
     """
-    schemas = _fingerprinted(records, layouts, json_col).groupBy("fingerprint", "paths").agg(F.count("*").alias("n_rows"))
+    schemas = _fingerprinted(records, layouts, json_col).groupBy("fingerprint", "paths")
 
     def if_fits(layout: Layout) -> Column:
         missing = F.array_except(F.lit(layout.required_paths()).cast("array<string>"), "paths")
         return F.when(F.size(missing) == 0, layout.name)
 
-    return schemas.withColumn("layout", F.coalesce(*map(if_fits, layouts)))
+    return schemas.agg(F.count("*").alias("n_rows")).withColumn("layout", F.coalesce(*map(if_fits, layouts)))
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *, json_col: str = "record") -> DataFrame:
@@ -199,7 +200,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *,
     """
     if not layouts or len({layout.name for layout in layouts}) < len(layouts):
         raise ValueError("layouts must be at least one, with distinct names")
-    registry = Lookup.store(schema_registry(records, layouts, json_col=json_col).drop("paths"), "fingerprint", "schemas")
+    schemas = schema_registry(records, layouts, json_col=json_col)
+    registry = Lookup.store(schemas.drop("paths"), "fingerprint", "schemas")
     matched = registry.attach_to(_fingerprinted(records, layouts, json_col), ["record_hash"])
     turns = F.coalesce(*[F.when(F.col("layout") == layout.name, layout.turns(F.col("record"))) for layout in layouts])
     result = spare_name(records, "_converted")

@@ -1,4 +1,4 @@
-"""Render canonical turns as training text with a loss mask, and read such text back, with Spark's own functions only."""
+"""Render canonical turns as training text with a loss mask, and read it back, with Spark's own functions only."""
 
 from __future__ import annotations
 
@@ -17,14 +17,16 @@ class ChatTemplate:
     """Writes ``begin``, and then for each turn ``role_mark``, the role, ``text_mark``, the text and ``turn_end``.
 
     These four and the ``reserved`` strings are *control strings*. Inside roles and texts, a backslash is put after the
-    first character of each and backslashes are doubled, so that no text can forge a turn and every text can be restored.
+    first character of each and backslashes are doubled, so no text can forge a turn and every text can be restored.
     """
 
     begin: str = "<s>"
     role_mark: str = "<|role|>"
     text_mark: str = "<|text|>"
     turn_end: str = "</s>"
-    reserved: Sequence[str] = ("[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
+    reserved: Sequence[str] = (
+        "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>"
+    )
 
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
@@ -59,7 +61,8 @@ class ChatTemplate:
         def advance(done: Column, part: Column) -> Column:
             start = done["length"] + F.length(part["head"])
             end = start + F.length(part["body"])
-            spans = F.when(part["is_trained"], F.concat(done["spans"], F.array(span(start, end)))).otherwise(done["spans"])
+            extended = F.concat(done["spans"], F.array(span(start, end)))
+            spans = F.when(part["is_trained"], extended).otherwise(done["spans"])
             return F.struct((end + len(self.turn_end)).alias("length"), spans.alias("spans"))
 
         def assemble(pieces: Column) -> Column:

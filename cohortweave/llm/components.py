@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.llm.staging import Lookup, settle, settle_counted
@@ -37,7 +37,7 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Give each node as ``parent`` whichever of it and its neighbours hashes lowest, and link the parents instead."""
     both_ways = links.union(links.select("other", "node"))
 
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
 
     lowest = F.min(F.least(ranked("node"), ranked("other")))["id"]
@@ -67,6 +67,6 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for parents in reversed(levels):
         children = parents.groupBy("parent").agg(F.count("*").alias("n_rows"))
         known = Lookup.store(children.join(found.withColumnRenamed("node", "parent"), "parent"), "parent", "contracted")
-        expanded = known.attach_to(parents, ["node"]).select("node", F.coalesce("component", "parent").alias("component"))
-        found = settle(expanded, "components")
+        expanded = known.attach_to(parents, ["node"])
+        found = settle(expanded.select("node", F.coalesce("component", "parent").alias("component")), "components")
     return found

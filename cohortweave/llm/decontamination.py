@@ -15,17 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.functions.arrays import computed_once
-from cohortweave.llm.columns import (
-    annotate,
-    document_key,
-    let,
-    merge_spans,
-    named,
-    no_spans,
-    span,
-    text_of,
-    total_length,
-)
+from cohortweave.llm.columns import annotate, document_key, let, merge_spans, no_spans, span, text_of, total_length
 from cohortweave.llm.staging import settle
 
 # Words consist of ASCII letters and digits and of all characters beyond ASCII; these are the other characters.

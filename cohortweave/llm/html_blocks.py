@@ -51,7 +51,7 @@ _STATE_NAME = re.compile(r"(?:has|with|without|no|is|js|tag|category)[-_]|(?:act
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*(?:(?:reader )?comments?|replies|kommentare|commentaires|comentarios)[\W\d]*")
+_COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*((reader )?comments?|replies|kommentare|commentaires|comentarios)[\W\d]*")
 _LINK_SEPARATORS = " \t\r\n\xa0|/>-,·•»›"
 _MENU_LINK_SHARE = 0.75
 
@@ -85,7 +85,8 @@ class Block:
 
 
 def _element(tag: str, attribute_text: str, parent: Element) -> Element:
-    element = Element(tag, parent, (), tag in FURNITURE_TAGS, tag == "header", tag == "main", tag in ("article", "main"))
+    element = Element(tag, parent, is_furniture=tag in FURNITURE_TAGS, is_header=tag == "header", is_main=tag == "main")
+    element.suggests_article = tag in ("article", "main")
     if attribute_text:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         names = f"{attributes.get('class', '')} {'' if tag in HEADING_TAGS else attributes.get('id', '')}".split()
@@ -230,7 +231,8 @@ def content_blocks(page: str) -> tuple[list[Element], list[Block]]:
     for element in others:
         is_most = element.holds_headline and element.n_blocks > 2 and 2 * element.plain_chars > root.plain_chars
         is_page_header = element.is_header and element.parent not in in_article
-        if element.parent in dropped or (element.is_furniture or is_page_header) and not (element.holds_main or is_most):
+        is_wrapper = element.holds_main or is_most
+        if element.parent in dropped or ((element.is_furniture or is_page_header) and not is_wrapper):
             dropped.add(element)
         if element.parent in headings_only or element.is_header and not is_page_header:
             headings_only.add(element)

@@ -37,7 +37,8 @@ def shingle_set(text: bytes, n_words: int) -> np.ndarray:
 
 def _at_most(n_errors: int, n_symbols: int, similarity: float) -> float:
     """A lower bound on the chance that sets of this similarity differ in at most ``n_errors`` of ``n_symbols``."""
-    return sum(math.comb(n_symbols, n) * (1 - similarity) ** n * similarity ** (n_symbols - n) for n in range(n_errors + 1))
+    counts = range(n_errors + 1)
+    return sum(math.comb(n_symbols, n) * (1 - similarity) ** n * similarity ** (n_symbols - n) for n in counts)
 
 
 @dataclass(frozen=True)
@@ -111,9 +112,10 @@ class SignatureIndex:
         return np.stack(cells, axis=1).reshape(-1, self.n_symbols)
 
     def keys(self, signed: DataFrame) -> DataFrame:
-        """From rows of ``node`` and ``signature``, a row of ``node`` and ``key`` for each chunk and choice of errors."""
+        """From rows of ``node`` and ``signature``, the node's ``key`` for each chunk and choice of errors."""
         choices = combinations(self._shifts().tolist(), self.chunk_errors)
         masks = [~sum(2**self.bits - 1 << shift for shift in wrong) for wrong in choices]
         chunks = signed.select("node", F.posexplode("signature").alias("chunk_no", "chunk"))
         chunks = chunks.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-        return chunks.select("node", F.xxhash64("chunk_no", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("key"))
+        key = F.xxhash64("chunk_no", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
+        return chunks.select("node", key.alias("key"))

@@ -28,6 +28,8 @@ from cohortweave.llm.staging import Lookup, settle
 
 BLOCK_MEMBERS = 256
 
+_SKETCH_TYPE = "n_shingles long, digest binary, signature array<long>"
+
 
 def _sketch(texts: pa.Array, shingle_words: int, index: SignatureIndex) -> pa.Array:
     sets = [shingle_set(text, shingle_words) for text in texts.to_pylist()]
@@ -38,7 +40,8 @@ def _sketch(texts: pa.Array, shingle_words: int, index: SignatureIndex) -> pa.Ar
 
 def _shingles(texts: pa.Array, shingle_words: int) -> pa.Array:
     sets = [shingle_set(text, shingle_words) for text in texts.to_pylist()]
-    return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets).view(np.int64))
+    offsets = offsets_of(list(map(len, sets))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
 
 
 def _link_buckets(batches: Iterable[pa.RecordBatch], index: SignatureIndex, limit: int) -> Iterator[pa.RecordBatch]:
@@ -66,8 +69,8 @@ def signature_families(signed: DataFrame, index: SignatureIndex, limit: int, buc
     ``bucket_members`` is gathered nowhere: all its members join one family, which can only add candidates.
     """
     keys = index.keys(signed)
-    buckets = keys.groupBy("key").agg(F.count("*").alias("n_rows"), F.min("node").alias("first"))
-    buckets = buckets.where(F.col("n_rows") > 1).withColumn("first", F.when(F.col("n_rows") > bucket_members, F.col("first")))
+    first_if_large = F.when(F.count("*") > bucket_members, F.min("node")).alias("first")
+    buckets = keys.groupBy("key").agg(F.count("*").alias("n_rows"), first_if_large).where(F.col("n_rows") > 1)
     members = settle(Lookup.store(buckets, "key", "buckets").attach_to(keys, ["node"], "inner"), "bucket-members")
     small = members.where(F.col("first").isNull()).join(signed, "node").select("key", "node", "signature")
     link = partial(_link_buckets, index=index, limit=limit)
@@ -84,8 +87,7 @@ def _find_groups(
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
     index = index or SignatureIndex.for_similarity(similarity)
     sketch = partial(_sketch, shingle_words=shingle_words, index=index)
-    sketches = with_fields(texts, map_texts(sketch, "n_shingles long, digest binary, signature array<long>", F.col("text")))
-    sketches = settle(sketches.drop("text"), "sketches")
+    sketches = settle(with_fields(texts, map_texts(sketch, _SKETCH_TYPE, F.col("text"))).drop("text"), "sketches")
 
     first_doc = F.min(F.struct(F.col("doc.id").isNull(), "doc"))["doc"]
     nodes = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")

@@ -78,8 +78,8 @@ def _sort_whole_buckets(rows: pa.RecordBatch, width: int, next_gram: int) -> Ite
 
     is_unique = opens & np.append(opens[1:], True)
     repeats = _placed(rows, offsets, *runs_at(order[~is_unique], len(data)))
-    n_repeats = len(repeats["start"])
-    yield pa.record_batch({**repeats, "digit": pa.nulls(n_repeats, pa.int64()), "bytes": pa.nulls(n_repeats, pa.binary())})
+    nulls = pa.nulls(len(repeats["start"]))
+    yield pa.record_batch({**repeats, "digit": nulls.cast(pa.int64()), "bytes": nulls.cast(pa.binary())})
 
     is_shared_out = np.repeat(rows["n_parts"].to_numpy() > 1, n_windows)
     if is_shared_out.any():
@@ -150,7 +150,12 @@ def find_repeated_spans(texts: DataFrame, min_bytes: int, bucket_windows: int) -
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = 200, *, id_col: str = "doc_id", text_col: str = "text", bucket_windows: int = 2**15
+    docs: DataFrame,
+    min_bytes: int = 200,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    bucket_windows: int = 2**15,
 ) -> DataFrame:
     """Add each document's ``removed_spans``, maximal and in UTF-8 bytes, and the ``kept_bytes`` that remain.
 

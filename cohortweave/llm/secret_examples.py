@@ -93,21 +93,25 @@ class _Inventor:
         number, unique = drawn(string.digits, 1, 4), str(uuid.UUID(int=self.draw.getrandbits(128), version=4))
         time = "20{:02}-{:02}-{:02}T{:02}-{:02}".format(*(self.draw.randint(1, most) for most in (30, 12, 28, 23, 59)))
         digits = pick(["", "-", "."]).join(drawn(string.digits, 2, 6) for _ in range(self.draw.randint(4, 5)))
+        version = ".".join([number, drawn(string.digits, 1, 2), drawn(string.digits, 1, 2)])
+        account = drawn(string.ascii_uppercase, 2, 2) + digits
+        address = f"{words[0]}.{pick([number, words[1] + number])}@{pick(['mail', words[-1]])}{number}.example.com"
+        link = f"https://www.{words[0]}.example.org/{pick('/-').join(words[1:])}/{number}{pick(['', '.html'])}"
         identifier = pick(
             [
                 pick([words[0], ""]) + "".join(map(str.title, words[1:])) + pick(["", number]),
                 pick([str.lower, str.upper, str.capitalize])(pick("_-./").join([*words, number])),
                 pick([str.lower, str.upper, str.capitalize])(words[0] + number + pick(["", words[1]])),
-                f"{words[0]}-{number}.{drawn(string.digits, 1, 2)}.{drawn(string.digits, 1, 2)}{pick(['.tar.gz', '-rc1'])}",
+                f"{words[0]}-{version}{pick(['.tar.gz', '-rc1'])}",
                 f"{words[0]}_{time}{pick(['.pdf', '.jpg', '.log'])}",
             ]
         )
         return pick(
             [
                 ("", identifier, ""),
-                ("", pick([digits, digits, time, unique, unique.upper(), drawn(string.ascii_uppercase, 2, 2) + digits]), ""),
-                ("", f"{words[0]}.{pick([number, words[1] + number])}@{pick(['mail', words[-1]])}{number}.example.com", ""),
-                ("", f"https://www.{words[0]}.example.org/{pick('/-').join(words[1:])}/{number}{pick(['', '.html'])}", ""),
+                ("", pick([digits, digits, time, unique, unique.upper(), account]), ""),
+                ("", address, ""),
+                ("", link, ""),
                 self._assigned(HARMLESS_NAMES, pick([identifier, unique, digits, drawn(_HEX, 16, 64)])),
                 self._assigned(SETTING_NAMES, pick([words[0], words[0].title(), "_".join(words)])),
                 self._assigned(SECRET_NAMES, pick([pick(PLACEHOLDERS), pick(PLACEHOLDERS), words[0]])),

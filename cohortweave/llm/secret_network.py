@@ -18,12 +18,14 @@ FRAME = CHARS_BEFORE + CHARS_INSIDE + CHARS_AFTER
 _N_SYMBOLS, _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 256, 12, 5, 48, 32
 _FRAMES_AT_ONCE = 512
 
+Finding = tuple[str, str, str]
+
 
 def _symbols(text: str) -> np.ndarray:
     return np.clip(np.frombuffer(text.encode("utf-32-le"), "<u4"), 1, 127).astype(np.uint8)
 
 
-def frames_of(findings: Iterable[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarray]:
+def frames_of(findings: Iterable[Finding]) -> tuple[np.ndarray, np.ndarray]:
     """Rows of symbols for triples of (before, candidate, after), and the number of the triple that each row shows.
 
     A long candidate takes several rows with the same context, so that all of it is seen.
@@ -55,7 +57,9 @@ class CharacterNetwork:
     @classmethod
     def untrained(cls, random: np.random.Generator) -> CharacterNetwork:
         """Random weights, scaled to their layer's inputs."""
-        layers = {"filters": (_KERNEL * _EMBEDDING, _FILTERS), "hidden": (2 * _FILTERS, _HIDDEN), "output": (_HIDDEN, 1)}
+        layers = {
+            "filters": (_KERNEL * _EMBEDDING, _FILTERS), "hidden": (2 * _FILTERS, _HIDDEN), "output": (_HIDDEN, 1)
+        }
         weights = {"embedding": random.normal(0, 0.3, (_N_SYMBOLS, _EMBEDDING))}
         for name, (n_in, n_out) in layers.items():
             weights |= {name: random.normal(0, np.sqrt(2 / n_in), (n_in, n_out)), f"{name}_bias": np.zeros(n_out)}
@@ -75,7 +79,7 @@ class CharacterNetwork:
         starts = range(0, len(frames), _FRAMES_AT_ONCE)
         return np.concatenate([[], *(self._forward(frames[start : start + _FRAMES_AT_ONCE])[-1] for start in starts)])
 
-    def logits(self, findings: list[tuple[str, str, str]]) -> np.ndarray:
+    def logits(self, findings: list[Finding]) -> np.ndarray:
         """For each triple of (before, candidate, after), the largest logit of its rows."""
         frames, owners = frames_of(findings)
         logits = np.full(len(findings), -np.inf)
@@ -97,9 +101,9 @@ class CharacterNetwork:
         at_characters = np.zeros((n_frames, FRAME, _EMBEDDING), hidden.dtype)
         for offset, taps in enumerate(np.vsplit(w["filters"], _KERNEL)):
             at_characters[:, offset : offset + n_positions] += at_responses @ taps.T
-        by_symbol = [np.bincount(frames.ravel(), column, _N_SYMBOLS) for column in at_characters.reshape(-1, _EMBEDDING).T]
+        columns = at_characters.reshape(-1, _EMBEDDING).T
         return {
-            "embedding": np.column_stack(by_symbol),
+            "embedding": np.column_stack([np.bincount(frames.ravel(), column, _N_SYMBOLS) for column in columns]),
             "filters": (patches.transpose(0, 2, 1) @ at_responses).sum(axis=0),
             "filters_bias": at_responses.sum(axis=(0, 1)),
             "hidden": pooled.T @ at_hidden,
@@ -110,7 +114,7 @@ class CharacterNetwork:
 
     @classmethod
     def fit(
-        cls, findings: list[tuple[str, str, str]], labels: np.ndarray, seed: int, n_steps: int = 700, batch_size: int = 48
+        cls, findings: list[Finding], labels: np.ndarray, seed: int, n_steps: int = 700, batch_size: int = 48
     ) -> CharacterNetwork:
         """Train with Adam (Kingma and Ba 2015) on random batches, at a rate that falls to zero."""
         random = np.random.default_rng(seed)

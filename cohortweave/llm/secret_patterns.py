@@ -32,7 +32,9 @@ class Pattern:
 
 # An assigned value, an access key id and a long hexadecimal number. Finds at one position are listed in this order.
 RULES = (
-    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Pattern(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6
+    ),
     Pattern("access", r"AKIA[A-Z0-9]+", 20),
     Pattern("hex", r"[0-9a-f]{24,}", 24),
 )

@@ -21,7 +21,9 @@ from cohortweave.llm.staging import settle
 # Logits are rounded down to this grid, so any number of them is summed up in a histogram of at most 1,281 bins.
 _LOGIT_STEP, _LOGIT_LIMIT = 1 / 16, 40
 _TRIPLE = ("before", "candidate", "after")
-_SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "confidence": pa.float64()}))
+_SECRETS = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "confidence": pa.float64()})
+)
 
 
 def _on_grid(logits: np.ndarray) -> np.ndarray:
@@ -49,7 +51,7 @@ def choose_threshold(n_secret: np.ndarray, n_harmless: np.ndarray, min_recall: f
 
 @dataclass(frozen=True)
 class SecretDetector:
-    """A trained network with its calibration, its ``threshold`` on logits, and what that reached on held-out findings."""
+    """A trained network with its calibration, its ``threshold`` on logits, and its held-out scores."""
 
     network: CharacterNetwork
     slope: float

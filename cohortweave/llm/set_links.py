@@ -122,7 +122,8 @@ class SetLinker:
 
         ``members`` is a staged table of ``family``, ``node``, ``signature``, ``shingles`` and ``n_shingles``.
         """
-        sizes = members.groupBy("family").agg(F.count("*").alias("n_rows"), self._n_blocks(F.lit(True)).alias("n_blocks"))
+        n_blocks = self._n_blocks(F.lit(True)).alias("n_blocks")
+        sizes = members.groupBy("family").agg(F.count("*").alias("n_rows"), n_blocks)
         crowded_families = Lookup.store(sizes.where(F.col("n_blocks") > 1), "family", "crowded-families")
         members = crowded_families.attach_to(members, ["node"])
         ordinary = members.where(F.col("n_blocks").isNull()).withColumns({"block": F.lit(0), "partner": F.lit(0)})

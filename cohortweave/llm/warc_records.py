@@ -36,7 +36,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}').urn}>"
 
 
-def render(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def render(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
+) -> bytes:
     """A response with ``payload``, or, given the page it ``refers_to``, a revisit with the HTTP headers alone."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {

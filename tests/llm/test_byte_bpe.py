@@ -90,7 +90,9 @@ def test_only_empty_texts_and_no_texts(spark, vocabulary):
 def test_lists_that_cannot_be_decoded(spark, vocabulary, ranks):
     lists = [[ranks[b"a"]], None, [ranks[b"a"], 10**6], [-1], [None], [ranks[b"\xff"]]]
     table = small_table(spark, enumerate(lists), "no int, token_ids array<int>").coalesce(1)
-    assert [row.decoded for row in byte_bpe.decode(table, vocabulary).collect()] == [b"a", b"", None, None, None, b"\xff"]
+    assert [
+        row.decoded for row in byte_bpe.decode(table, vocabulary).collect()
+    ] == [b"a", b"", None, None, None, b"\xff"]
 
 
 def test_a_vocabulary_needs_every_byte(spark):
@@ -101,7 +103,9 @@ def test_a_vocabulary_needs_every_byte(spark):
 def test_query_matches_the_library(spark, library):
     def expected(doc):
         ids = np.array(library.encode_ordinary(doc["text"]), "<u4")
-        return doc["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(doc["text"].encode()).hexdigest()
+        return doc["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(
+            doc["text"].encode()
+        ).hexdigest()
 
     found = queries.token_round_trips(spark, data_dir("sf0.01")).collect()
     assert sorted(map(tuple, found)) == sorted(map(expected, supplied("documents", "sf0.01")))

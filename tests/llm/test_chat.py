@@ -55,20 +55,28 @@ def test_every_layout_gives_canonical_turns_without_python(spark, no_broadcasts,
 
 
 def test_fingerprints_depend_on_paths_alone(spark):
-    texts = ['{"a": {"b": [{"c": 1}]}, "d": 2}', '{"d": "x", "a": {"b": [{"c": null}, {"c": 3}]}}', '{"a": {"c": 1}, "d": 2}']
+    texts = [
+        '{"a": {"b": [{"c": 1}]}, "d": 2}', '{"d": "x", "a": {"b": [{"c": null}, {"c": 3}]}}', '{"a": {"c": 1}, "d": 2}'
+    ]
     registry = schema_registry(records(spark, texts + texts[:1])).orderBy("n_rows").collect()
-    assert [(row.paths, row.n_rows) for row in registry] == [(["a", "a.c", "d"], 1), (["a", "a.b", "a.b[]", "a.b[].c", "d"], 3)]
+    assert [(row.paths, row.n_rows) for row in registry] == [
+        (["a", "a.c", "d"], 1), (["a", "a.b", "a.b[]", "a.b[].c", "d"], 3)
+    ]
 
 
 def test_a_nested_layout_can_be_declared(spark):
-    layout = Layout("tickets", [Fields("system", ["head.topic"]), Messages("body.log", "by.kind", "said", {"c": "user"})])
+    layout = Layout(
+        "tickets", [Fields("system", ["head.topic"]), Messages("body.log", "by.kind", "said", {"c": "user"})]
+    )
     text = '{"head": {"topic": "T"}, "body": {"log": [{"by": {"kind": "c"}, "said": "Q"}]}}'
-    assert list(map(tuple, canonical_turns(records(spark, [text]), [layout]).first().turns)) == [("system", "T"), ("user", "Q")]
+    assert list(
+        map(tuple, canonical_turns(records(spark, [text]), [layout]).first().turns)
+    ) == [("system", "T"), ("user", "Q")]
 
 
 def test_hostile_texts_are_escaped_and_come_back(spark):
     template, draw = ChatTemplate(), random.Random(0)
-    atoms = [*template.control_strings, "\\", "<", "</", "s>", "<\\/s>", "[", "$1", "\n", "😀", "﻿", "a"]
+    atoms = [*template.control_strings, "\\", "<", "</", "s>", "<\\/s>", "[", "$1", "\n", "😀", "\ufeff", "a"]
 
     def hostile() -> str:
         return "".join(draw.choices(atoms, k=draw.randrange(7)))
@@ -86,7 +94,7 @@ def test_hostile_texts_are_escaped_and_come_back(spark):
         turns = chats[row.no]
         assert list(map(tuple, row.turns)) == turns
         assert row.trained == [text for role, text in turns if role == "assistant"]
-        assert [row.formatted.count(control) for control in template.control_strings] == [1, *[len(turns)] * 3, *[0] * 7]
+        assert list(map(row.formatted.count, template.control_strings)) == [1, *[len(turns)] * 3, *[0] * 7]
 
 
 def test_odd_conversations(spark):

@@ -13,16 +13,22 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 @pytest.fixture
 def corpus_folder(spark, tmp_path):
     def write(rows):
-        table = small_table(spark, [(no, text, None, "web", text and len(text) or None) for no, text in rows], DOCUMENTS)
+        table = small_table(
+            spark, [(no, text, None, "web", text and len(text) or None) for no, text in rows], DOCUMENTS
+        )
         with_clashes(table, "kept", "n_words", "secrets", "decoded").write.parquet(f"{tmp_path}/documents.parquet")
-        small_table(spark, [(0, prose(99, 25))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        small_table(
+            spark, [(0, prose(99, 25))], "item_id long, text string"
+        ).write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
     return write
 
 
 def test_every_stage_takes_effect(spark, corpus_folder):
-    kept = {1: prose(1, 300), 2: prose(2, 100), 3: f'{prose(3, 100)} Use token = "[REDACTED]" here.', None: prose(4, 50)}
+    kept = {
+        1: prose(1, 300), 2: prose(2, 100), 3: f'{prose(3, 100)} Use token = "[REDACTED]" here.', None: prose(4, 50)
+    }
     kept[5] = prose(5, 60_000)
     rows = [(1, kept[1]), (2, f"Home | News | Shop\n{kept[2]}"), (3, kept[3].replace("[REDACTED]", "0f" * 20))]
     rows += [(None, kept[None]), (5, kept[5]), (1, kept[1]), (6, kept[1] + " One more."), (7, kept[2])]
@@ -32,7 +38,9 @@ def test_every_stage_takes_effect(spark, corpus_folder):
     found = byte_bpe.decode(result, queries.multilingual_vocabulary(spark)).collect()
     assert len(found) == len(kept) and {row.doc_id: row.decoded.decode() for row in found} == kept
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in found)
-    assert all(row.n_chars == len(kept[row.doc_id]) and row.kept == row.n_words == row.secrets == "mine" for row in found)
+    assert all(
+        row.n_chars == len(kept[row.doc_id]) and row.kept == row.n_words == row.secrets == "mine" for row in found
+    )
     assert_clashes_survive(found)
 
 

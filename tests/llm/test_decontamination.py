@@ -39,7 +39,9 @@ def assert_matches_brute_force(found: list, rows: list, items: list) -> None:
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     for row in found:
         n_words, hit, item_ids = brute_force(row.text, items)
-        assert (row.n_words, [at for part in row.hit_spans for at in range(*part)], row.item_ids) == (n_words, hit, item_ids)
+        assert (
+            row.n_words, [at for part in row.hit_spans for at in range(*part)], row.item_ids
+        ) == (n_words, hit, item_ids)
         assert (row.n_hit, row.contaminated) == (len(hit), bool(hit))
 
 
@@ -66,7 +68,9 @@ def test_odd_rows_without_python(spark, staged_plans, capsys):
 def test_ties_and_items_of_every_length(spark, configure, max_broadcast_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     draw = random.Random(max_broadcast_bytes)
-    items = [(length, " ".join(draw.choices("ab", k=length - 1) + ["c" if length < 6 else "a"])) for length in range(1, 20)]
+    items = [
+        (length, " ".join(draw.choices("ab", k=length - 1) + ["c" if length < 6 else "a"])) for length in range(1, 20)
+    ]
     items += [(20, "a " * 14)]
     rows = [(no, " ".join(draw.choices("abc", [20, 10, 1], k=no))) for no in range(90)] + [(90, "a " * 500)]
     checker = Decontaminator(small_table(spark, items, ITEMS), max_broadcast_bytes=max_broadcast_bytes)

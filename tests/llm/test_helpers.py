@@ -26,10 +26,10 @@ def test_merged_spans_cover_the_same_positions_and_never_touch(spark):
 
 
 def test_substrings_count_code_points_and_keep_a_byte_order_mark(spark):
-    table = small_table(spark, [("﻿a😀﻿é", [(0, 2), (3, 4)])], f"text string, spans {SPANS}")
+    table = small_table(spark, [("\ufeffa😀\ufeffé", [(0, 2), (3, 4)])], f"text string, spans {SPANS}")
     text, spans = F.col("text"), F.col("spans")
     inside, outside = table.select(substrings(text, spans), substrings(text, gaps(spans, F.length(text)))).first()
-    assert inside == ["﻿a", "﻿"] and outside == ["", "😀", "é"]
+    assert inside == ["\ufeffa", "\ufeff"] and outside == ["", "😀", "é"]
 
 
 def test_byte_view_of_a_slice():

@@ -27,7 +27,7 @@ def own_text(page: str) -> str:
     "page",
     [
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article><aside>{OTHER}</aside></main>",
-        f'<div id="top">{LINKS}</div><div class="wrap"><div class="post">{BODY}</div><div id="sidebar">{OTHER}</div></div>',
+        f'<div id="top">{LINKS}</div><div class="wrap"><div class="post">{BODY}</div><div id="sidebar">{OTHER}',
         f"<table><tr><td>{LINKS}<td>{BODY}<tr><td class=footer>{OTHER}</table>",
         f'<body class="has-sidebar"><a href="/">Home</a> | <a href="/b">About</a>{BODY}<footer>{OTHER}</footer>',
         f'<form id="page"><div class="menu">Menu</div><div class="c1">{BODY}</div></form>',
@@ -35,10 +35,10 @@ def own_text(page: str) -> str:
         f'<article>{BODY}<section id="comments">{f"<article><p>{OTHER}</p></article>" * 9}</section></article>',
         f'<div class="q1">{BODY}<div class="q2"><h3>9 Comments</h3>{f"<p>{OTHER}</p>" * 9}</div></div>',
         f"<article><header><h1>Title</h1><p>By someone</p></header><section>{ONE}</section><section>{TWO}</section>",
-        f'<div class="z"><h1>Title</h1><div class="y">{ONE}</div><div class="ad-slot">Buy</div><div class="y">{TWO}</div>',
+        f'<div class="z"><h1>Title</h1><div class="y">{ONE}</div><div class="ad-slot">Buy</div><div class="y">{TWO}',
         f"<article>{BODY}{LINKS}<form><label>Mail</label><input><button>Go</button></form><p hidden>{OTHER}</article>",
         f'<div class="cookieBanner">{OTHER}</div><div>{LINKS}</div><div>{BODY}</div><div>Small print</div>',
-        f'<script>var a = "<p>x</p>";</script><style>p{{}}</style><!-- <p>y</p> --><ARTICLE title="a > b">{BODY}<script>z',
+        f'<script>a("<p>x</p>")</script><style>p{{}}</style><!-- <p>y</p> --><ARTICLE title="a > b">{BODY}<script>z',
     ],
     ids=range(13),
 )
