@@ -79,7 +79,7 @@ class Pretokenizer:
             functions += sorted({composed(function, then) for then in basic}.difference(functions))
         numbers = {function: number for number, function in enumerate(functions)}
         compositions = np.zeros((256, 256), np.uint8)
-        for first, number in numbers.items():
+        for number, first in enumerate(functions):
             compositions[number, : len(functions)] = [numbers[composed(first, second)] for second in functions]
         outcomes = np.array([function[BETWEEN] for function in functions], np.uint8)
         starts_piece = np.array([[_step(state, kind)[1] for kind in CLASSES] for state in STATES])
