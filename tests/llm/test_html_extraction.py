@@ -71,7 +71,8 @@ def test_the_host_outvotes_a_misleading_page(spark, no_broadcasts):
     rows[-1] = (130, "http://one.example/130", made[130][0])
     rows += [(1130, "http://alone.example/", made[130][0])]
     notice = f'<div class="n"><p>{prose(0, 300)}</p></div>'
-    rows += [(no, "http://two.example", f'{notice}<div class="m">{prose(no, 400 if no < 8 else 9)}</div>') for no in range(1, 12)]
+    for no in range(1, 12):
+        rows.append((no, "http://two.example", f'{notice}<div class="m">{prose(no, 400 if no < 8 else 9)}</div>'))
     found = {row.page_id: row for row in extract_main_text(small_table(spark, rows, PAGES)).collect()}
     assert all(found[number].text == article and found[number].by_consensus for number, (_, article) in made.items())
     assert found[130].path == "body>div.item-#.k1"
@@ -83,7 +84,9 @@ def test_odd_rows_and_clashing_columns(spark):
     lines = prose(5, 200_000).split("\n")
     long_page = "<article><p>" + "<p>".join(lines)
     tie = '<div class="a">one</div><div class="b">two</div>'
-    rows = [(1, None, None), (2, "", ""), (3, "no host", "<nav>Menu</nav>"), (None, None, "bare"), (5, "//h", long_page)]
+    rows = [
+        (1, None, None), (2, "", ""), (3, "no host", "<nav>Menu</nav>"), (None, None, "bare"), (5, "//h", long_page)
+    ]
     rows += [(6, "//t", tie), (6, "//t", tie)]
     found = extract_main_text(with_clashes(small_table(spark, rows, PAGES), "text", "paths", "_paths")).collect()
     expected = {1: "", 2: "", 3: "", None: "bare", 5: "\n".join(lines), 6: "one"}
@@ -94,7 +97,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_query_gives_the_article_of_every_page(spark):
     def article(page: str) -> str:
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        blocks = re.split(
+            r"</?(?:p|h1|br)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
+        )
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     expected = {page["page_id"]: article(page["html"]) for page in supplied("pages", "sf0.01")}

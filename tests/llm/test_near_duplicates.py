@@ -50,12 +50,16 @@ def test_signatures_within_the_radius_always_share_a_key(spark, index):
     draw, rows = np.random.default_rng(0), []
     for pair in range(40):
         symbols = draw.integers(2**index.bits, size=(index.n_chunks, index.chunk_symbols))
-        wrong = draw.permuted(np.tile(np.arange(index.chunk_symbols) <= index.chunk_errors, (index.n_chunks, 1)), axis=1)
+        wrong = draw.permuted(
+            np.tile(np.arange(index.chunk_symbols) <= index.chunk_errors, (index.n_chunks, 1)), axis=1
+        )
         if pair < 30:
             wrong.flat[draw.choice(np.flatnonzero(wrong))] = False
         assert wrong.sum() == index.radius + (pair >= 30)
         for side, version in enumerate([symbols, symbols ^ wrong]):
-            rows.append((2 * pair + side, (version << np.arange(index.chunk_symbols) * index.bits).sum(axis=1).tolist()))
+            rows.append(
+                (2 * pair + side, (version << np.arange(index.chunk_symbols) * index.bits).sum(axis=1).tolist())
+            )
     keys = index.keys(small_table(spark, rows, "node long, signature array<long>"))
     met = keys.groupBy(F.floor(F.col("node") / 2).alias("pair"), "key").count().where(F.col("count") == 2)
     assert {row.pair for row in met.collect()} == set(range(30))
@@ -72,7 +76,9 @@ def test_signatures_estimate_the_similarity():
 
 
 def test_thresholds_chains_and_short_texts(spark):
-    rows = [(1, numbered("a", 0, 101)), (2, numbered("a", 0, 81)), (3, numbered("b", 0, 101)), (4, numbered("b", 0, 80))]
+    rows = [
+        (1, numbered("a", 0, 101)), (2, numbered("a", 0, 81)), (3, numbered("b", 0, 101)), (4, numbered("b", 0, 80))
+    ]
     rows += [(100 - step, numbered("c", 8 * step, 8 * step + 100)) for step in range(30)]
     rows += [(5, None), (6, ""), (7, " \n"), (8, "Word"), (9, " word\t"), (10, "É a"), (11, "é a"), (12, "é\xa0a")]
     rows += [(13, "x y x y x"), (-14, "y x y"), (15, prose(0, 150_000)), (16, edited(prose(0, 150_000), 3000, 0))]
@@ -107,7 +113,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     table = with_clashes(documents(spark, ODD_ROWS), "copy_no")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(ODD_ROWS[no] for no in (1, 2, 3, 6, 7, 8))
+    assert Counter(
+        (row.doc_id, row.text) for row in kept.collect()
+    ) == Counter(ODD_ROWS[no] for no in (1, 2, 3, 6, 7, 8))
 
 
 def test_no_documents(spark):

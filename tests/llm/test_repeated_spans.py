@@ -16,7 +16,9 @@ from cohortweave.llm.suffix_sort import cut_runs, sort_suffixes
 from tests.llm.corpus import assert_clashes_survive, documents, prose, supplied, with_clashes
 from tests.support import data_dir
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"\xff\x00", b"abababab", b"aaaaaaaaaaaa"]), min_size=30, max_size=80)
+REPETITIVE = st.lists(
+    st.sampled_from([b"a", b"ab", b"\xff\x00", b"abababab", b"aaaaaaaaaaaa"]), min_size=30, max_size=80
+)
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
@@ -57,7 +59,9 @@ def test_runs_tile_the_windows_and_equal_windows_share_a_digit(parts, gram):
     content, width = b"".join(parts), 24
     n_windows = len(content) - width + 1
     runs = cut_runs(np.frombuffer(content, np.uint8), np.array([0]), np.array([n_windows]), width, gram)
-    assert [at for start, n in zip(runs.starts, runs.n_windows) for at in range(start, start + n)] == list(range(n_windows))
+    assert [
+        at for start, n in zip(runs.starts, runs.n_windows) for at in range(start, start + n)
+    ] == list(range(n_windows))
     digits = {}
     for start, n, digit, may_recur in zip(runs.starts, runs.n_windows, runs.digits, runs.may_recur):
         windows = [content[at : at + width] for at in range(start, start + n)]
@@ -95,7 +99,13 @@ def test_no_documents(spark):
 def test_query_matches_brute_force(spark):
     docs = supplied("documents")
     expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc["doc_id"],
+            size := len(doc["text"].encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc, (spans, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 200))
     ]
     assert sorted(map(tuple, queries.repeated_passages(spark, data_dir("sf0.001")).collect())) == sorted(expected)

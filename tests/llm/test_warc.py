@@ -23,7 +23,9 @@ def sha1(payload: bytes) -> str:
 
 def record(page_id: int) -> bytes:
     payload = prose(page_id, 80).encode()
-    return warc_records.render(page_id, f"http://a.example/{page_id}", payload, sha1(payload), None, "2020-01-01T00:00:00Z")
+    return warc_records.render(
+        page_id, f"http://a.example/{page_id}", payload, sha1(payload), None, "2020-01-01T00:00:00Z"
+    )
 
 
 def skippable(magic: int, content: bytes) -> bytes:
@@ -125,4 +127,6 @@ def test_headers_lengths_and_digests_are_validated(old, new, fault):
 def test_query_returns_every_page(spark):
     payloads = {page["page_id"]: page["html"].encode() for page in supplied("pages")}
     found = queries.archived_pages(spark, data_dir("sf0.001")).collect()
-    assert sorted(map(tuple, found)) == [(no, len(html), sha1(html), "response", None) for no, html in sorted(payloads.items())]
+    assert sorted(map(tuple, found)) == [
+        (no, len(html), sha1(html), "response", None) for no, html in sorted(payloads.items())
+    ]
