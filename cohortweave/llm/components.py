@@ -57,7 +57,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     levels = []
     while True:
         ordered = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        links, n_links = settle_counted(ordered.where(F.col("node") != F.col("other")).distinct(), "links")
+        distinct = ordered.where(F.col("node") != F.col("other")).distinct()
+        links, n_links = settle_counted(distinct, "links", F.count("*"))
         if n_links <= links_per_task:
             break
         parents, links = _contract(links, len(levels))

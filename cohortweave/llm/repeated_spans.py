@@ -132,7 +132,7 @@ def find_repeated_spans(texts: DataFrame, min_bytes: int, bucket_windows: int) -
         dealt = runs.select("doc", "start", "digit", part, "n_parts", "bytes").repartition(*_BUCKET)
         sort = partial(_sort_buckets, width=min_bytes, next_gram=gram)
         outcome = dealt.sortWithinPartitions(*_BUCKET).mapInArrow(sort, _schema(texts, "bytes binary"))
-        outcome, n_passed_on = settle_counted(outcome, "sorted-suffixes", F.col("digit").isNotNull())
+        outcome, n_passed_on = settle_counted(outcome, "sorted-suffixes", F.count("digit"))
         repeats.append(outcome.where(F.col("digit").isNull()))
         if not n_passed_on:
             break

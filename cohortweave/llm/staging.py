@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortweave.execution import stage
 
 MAX_BROADCAST_KEYS = 16_384
+MAX_COMMON_KEYS = 65_536
 ROWS_PER_SALT = 64
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,11 +32,11 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
-def settle_counted(rows: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like :func:`settle`, and count the rows, or those that meet ``condition``, while they are written."""
+def settle_counted(rows: DataFrame, label: str, *figures: Column) -> tuple:
+    """Like :func:`settle`, followed by the value of each aggregate in ``figures``, taken while the rows are written."""
     observation = Observation()
-    counted = F.count_if(F.lit(True) if condition is None else condition).alias("n")
-    return settle(rows.observe(observation, counted), label), observation.get["n"]
+    named = [figure.alias(str(no)) for no, figure in enumerate(figures)]
+    return settle(rows.observe(observation, *named), label), *(observation.get[str(no)] for no in range(len(named)))
 
 
 @dataclass(frozen=True)
@@ -48,25 +49,27 @@ class Lookup:
     rows: DataFrame
     key: str
     n_keys: int
+    n_rows: int
 
     @classmethod
     def store(cls, rows: DataFrame, key: str, label: str) -> Lookup:
         """Compute the table once."""
-        stored, n_keys = settle_counted(rows, label)
-        return cls(stored, key, n_keys)
+        stored, n_keys, n_rows = settle_counted(rows, label, F.count("*"), F.sum("n_rows"))
+        return cls(stored, key, n_keys, n_rows or 0)
 
     def attach_to(self, probes: DataFrame, spread_by: list[str], how: str = "left") -> DataFrame:
         """Join the table's other columns to ``probes``.
 
         At most ``MAX_BROADCAST_KEYS`` rows are broadcast. A larger table is joined by a shuffle, in which the probes
-        of its most common keys are dealt out by a hash of ``spread_by`` and meet copies of their row.
+        of common keys are dealt out by a hash of ``spread_by`` and meet copies of their row. A key is common if it has
+        one in ``MAX_COMMON_KEYS`` of all rows, so no more than that many can be, and their list is broadcast.
         """
         if self.n_keys <= MAX_BROADCAST_KEYS:
             return probes.join(F.broadcast(self.rows.drop("n_rows")), self.key, how)
         most_salts = 4 * n_shuffle_partitions(probes.sparkSession)
         n_salts = F.least(F.floor(F.col("n_rows") / ROWS_PER_SALT) + 1, F.lit(most_salts)).cast("int")
-        common = self.rows.where(F.col("n_rows") >= ROWS_PER_SALT).orderBy(F.desc("n_rows"), self.key)
-        common = common.limit(MAX_BROADCAST_KEYS).select(self.key, n_salts.alias("_n_salts"))
+        is_common = F.col("n_rows") >= max(ROWS_PER_SALT, self.n_rows / MAX_COMMON_KEYS)
+        common = self.rows.where(is_common).select(self.key, n_salts.alias("_n_salts"))
         salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), "_n_salts").cast("int"), F.lit(0))
         salted = probes.join(F.broadcast(common), self.key, "left").withColumn("_salt", salt).drop("_n_salts")
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("n_rows")
