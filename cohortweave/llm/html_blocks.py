@@ -93,7 +93,8 @@ def _element(tag: str, attribute_text: str, parent: Element) -> Element:
         element.names = tuple(sorted({name for name in names if not _STATE_NAME.match(name)}))
         words = {word.lower() for word in _NAME_WORD.findall(" ".join(element.names))}
         role = attributes.get("role", "").lower()
-        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        is_hidden |= bool(_INVISIBLE.search(attributes.get("style", "")))
         element.is_furniture |= is_hidden or role in FURNITURE_ROLES or bool(words & FURNITURE_WORDS)
         element.is_header |= tag in ("div", "section", "td") and bool(words & HEADER_WORDS)
         element.is_main |= role == "main" or attributes.get("itemprop") == "articleBody"

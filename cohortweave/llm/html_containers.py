@@ -17,7 +17,7 @@ CONTAINER_TAGS = frozenset({"article", "div", "main", "section", "td"})
 DECAY = 0.5
 ARTICLE_BONUS = 4.0
 NAME_BONUS = 1.5
-HEADLINE_BONUS = 1.5
+HEADLINE_BONUS = 3.0
 ROOT_PENALTY = 0.5
 
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{2,}\b")
@@ -25,7 +25,10 @@ _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{2,}\b")
 
 @dataclass(eq=False)
 class Container:
-    """An element that may hold the article. ``path`` is a hash of the steps that lead to it from the page's body."""
+    """An element that may hold the article. ``path`` is a hash of the steps that lead to it from the page's body.
+
+    ``own_chars`` counts the text that is in no inner container, apart from the ``headline_chars`` over it.
+    """
 
     element: Element
     parent: Container | None = field(repr=False)
@@ -35,15 +38,17 @@ class Container:
     own_chars: int = 0
     n_chars: int = 0
     text_hash: int = 0
+    headline_chars: int = 0
 
     @property
     def score(self) -> float:
-        """The prose in and near the container, raised by what its tag and names suggest."""
+        """The prose in and near the container, raised by what its tag and names suggest, and by a headline over it."""
         if self.parent is None:
             return self.weight * ROOT_PENALTY
         element = self.element
         prior = ARTICLE_BONUS if element.tag == "article" else NAME_BONUS if element.suggests_article else 1.0
-        return self.weight * prior * (HEADLINE_BONUS if element.holds_headline else 1.0)
+        under_headline = self.own_chars if self.headline_chars else 0
+        return (self.weight + (HEADLINE_BONUS - 1) * under_headline) * prior
 
     def lineage(self) -> list[Container]:
         """The container and those around it, innermost first."""
@@ -81,21 +86,25 @@ class ScoredPage:
         for block in self._blocks:
             home = self._homes[block.element]
             home.weight += block.plain_chars
-            home.own_chars += len(block.text)
+            home.n_chars += len(block.text)
+            if block.element.tag == "h1":
+                home.headline_chars += len(block.text)
+            else:
+                home.own_chars += len(block.text)
             home.text_hash += xxhash.xxh32_intdigest(block.text.encode())
-        for container in reversed(containers):
-            container.n_chars += container.own_chars
-            if container.parent is not None:
-                container.parent.weight += DECAY * container.weight
-                container.parent.n_chars += container.n_chars
-                container.parent.text_hash += container.text_hash
+        for container in reversed(containers[1:]):
+            container.parent.weight += DECAY * container.weight
+            container.parent.n_chars += container.n_chars
+            container.parent.text_hash += container.text_hash
+            if container.n_chars == container.headline_chars:
+                container.parent.headline_chars += container.headline_chars
         self.candidates = [container for container in containers if container.n_chars]
 
     def best(self) -> Container | None:
         """The page's own choice: the container with the best score, the first in a tie, widened to the whole article.
 
-        It is widened to an ``article`` around it, or else as long as its parent adds only paragraphs of its own and
-        containers of the same path.
+        It is widened to an ``article`` around it, or else as long as its parent adds only a headline, paragraphs of
+        its own and containers of the same path.
         """
         if not self.candidates:
             return None
@@ -106,7 +115,8 @@ class ScoredPage:
         for container in self.candidates:
             chars_by_path[container.parent, container.path] += container.n_chars
         for inner, outer in zip(chosen.lineage(), chosen.lineage()[1:-1]):
-            if inner.element.holds_headline or outer.n_chars > outer.own_chars + chars_by_path[outer, inner.path]:
+            belonging = outer.headline_chars + outer.own_chars + chars_by_path[outer, inner.path]
+            if inner.headline_chars and inner.n_chars > inner.headline_chars or outer.n_chars > belonging:
                 break
             if outer.n_chars > inner.n_chars:
                 chosen = outer

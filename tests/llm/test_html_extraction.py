@@ -39,8 +39,10 @@ def own_text(page: str) -> str:
         f"<article>{BODY}{LINKS}<form><label>Mail</label><input><button>Go</button></form><p hidden>{OTHER}</article>",
         f'<div class="cookieBanner">{OTHER}</div><div>{LINKS}</div><div>{BODY}</div><div>Small print</div>',
         f'<script>a("<p>x</p>")</script><style>p{{}}</style><!-- <p>y</p> --><ARTICLE title="a > b">{BODY}<script>z',
+        f'<div class="w"><div class="x">{BODY}</div><div class="y">{f"<div class=z>{OTHER}</div>" * 7}</div></div>',
+        f'<div class="w"><div class="x"><h1>Title</h1></div><div class="y"><p>{ONE}<p>{TWO}</div></div><div>End',
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_layouts(page):
     assert own_text(page) == TEXT
