@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortweave.execution import stage
+from cohortweave.execution import collect_bounded, stage
 from cohortweave.functions.numeric import finite
 from cohortweave.functions.text import trimmed
 from cohortweave.operators.ordering import keep_last
@@ -27,6 +27,8 @@ LINEAR_SCALE_ABOVE = 100.0
 LOG_FLOOR = 1.0
 MIN_DEVIATION = 1e-9
 TOP_GENES = 5000
+# Far more gene names than any genome has.
+MAX_GENES = 1_000_000
 
 SAMPLE_COLUMNS = ("sample_id", "dataset", "cohort_role", "diagnosis", "label_binary")
 
@@ -161,8 +163,10 @@ def _n_cohorts(kept: DataFrame) -> Column:
 
 def shared_genes(kept: DataFrame) -> list[str]:
     """The sorted genes that every cohort of :func:`most_variable` keeps: never more than one cohort's list."""
-    everywhere = kept.groupBy("gene").count().where(F.col("count") == _n_cohorts(kept))
-    return sorted(row.gene for row in everywhere.collect())
+    counts = kept.groupBy("gene").agg(F.count("*").alias("n"), F.count_if(F.col("rank_no") == 1).alias("n_first"))
+    genes = collect_bounded(counts, MAX_GENES, "distinct genes")
+    n_cohorts = sum(row.n_first for row in genes)
+    return sorted(row.gene for row in genes if row.n == n_cohorts)
 
 
 def gene_overlap(kept: DataFrame, cohorts: DataFrame) -> DataFrame:

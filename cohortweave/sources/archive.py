@@ -54,10 +54,10 @@ def restore_files(archive: DataFrame, kind: str, folder: str | None = None) -> F
     return FileSet(archive.sparkSession, folder, index=_restore(archive, [kind], folder))
 
 
-def restore_downloads(archive: DataFrame) -> DownloadFolder:
-    """Like :func:`restore_files`, with all the kinds that a study downloads side by side in one scratch folder."""
+def restore_downloads(archive: DataFrame, kinds: Sequence[str] = tuple(PATTERNS)) -> DownloadFolder:
+    """Like :func:`restore_files`, with several kinds side by side in one scratch folder, from one pass."""
     folder = scratch_folder(archive.sparkSession, "downloads")
-    return DownloadFolder(archive.sparkSession, folder, index=_restore(archive, list(PATTERNS), folder))
+    return DownloadFolder(archive.sparkSession, folder, index=_restore(archive, kinds, folder))
 
 
 def _compressed(names: pa.Array, contents: pa.Array) -> pa.Array:
