@@ -1,6 +1,7 @@
 """Classifiers learn a planted signal, keep held-out rows out of every fit, and survive being saved."""
 
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from tests.support import Patients, area_under_roc, by_key, data_dir, feature_ta
 
 # Each boosted tree is a chain of short Spark jobs, so the default of 300 would take minutes on any input.
 SHORT_BOOSTING = Boosting(n_trees=20, learning_rate=0.3)
+FULL_SIZE = [models.random_forest, models.boosted_trees, models.rbf_classifier]
 SMALL_LEARNERS = [
     Forest(n_trees=10, max_depth=6), Boosting(n_trees=8), RadialSvm(n_landmarks=64, max_iterations=20)
 ]
@@ -36,23 +38,42 @@ def assert_learned(predictions, patients, verdict="probability", threshold=0.5):
     assert area_under_roc(labelled.label_binary, labelled[verdict]) > 0.85
 
 
-def test_forest(spark, patients):
-    assert_learned(by_key(models.random_forest(spark, patients.folder)), patients)
+@pytest.fixture(scope="module")
+def fitted(spark, patients):
+    """The results of the model queries on the made-up patients, and at full size on the delivered ones.
 
+    They are fitted side by side, as each is a long chain of short jobs.
+    """
+    settings = {
+        models.random_forest: (),
+        models.rbf_classifier: (),
+        models.compact_classifier: (),
+        models.forest_feature_importance: (),
+        models.modality_ablation: (),
+        stream_score_patients: (),
+        models.boosted_trees: (SHORT_BOOSTING,),
+        models.cross_validate_boosting: (SHORT_BOOSTING,),
+        models.compare_models: ({"svm": RadialSvm(), "forest": Forest(), "boosting": SHORT_BOOSTING},),
+    }
+    runs = {query: partial(query, spark, patients.folder, *arguments) for query, arguments in settings.items()}
+    runs |= {(query, "delivered"): partial(query, spark, data_dir("sf0.01")) for query in FULL_SIZE}
+    return dict(zip(runs, run_together(spark, *runs.values())))
 
-@pytest.mark.parametrize("query", [models.rbf_classifier, models.compact_classifier])
-def test_support_vector_models(spark, patients, query):
-    assert_learned(by_key(query(spark, patients.folder)), patients, "score", 0)
 
+def test_forest(fitted, patients):
+    assert_learned(by_key(fitted[models.random_forest]), patients)
+
+
+@pytest.mark.parametrize("query", [models.rbf_classifier, models.compact_classifier])
+def test_support_vector_models(fitted, patients, query):
+    assert_learned(by_key(fitted[query]), patients, "score", 0)
 
-def test_full_size_models_on_the_delivered_patients(spark):
-    def held_out(query):
-        return lambda: by_key(query(spark, data_dir("sf0.01"))).dropna()
 
-    queries = [models.random_forest, models.boosted_trees, models.rbf_classifier]
-    for found in run_together(spark, *map(held_out, queries)):
-        assert (found.prediction == found.label_binary).mean() >= 0.8
-        assert area_under_roc(found.label_binary, found.iloc[:, 1]) > 0.8
+@pytest.mark.parametrize("query", FULL_SIZE)
+def test_full_size_models_on_the_delivered_patients(fitted, query):
+    found = by_key(fitted[query, "delivered"]).dropna()
+    assert (found.prediction == found.label_binary).mean() >= 0.8
+    assert area_under_roc(found.label_binary, found.iloc[:, 1]) > 0.8
 
 
 def test_the_diagnostic_panel_explains_its_verdicts(spark, tmp_path):
@@ -110,34 +131,34 @@ def test_the_kernel_model_says_whether_it_converged(ring, caplog):
     assert not Classifier.train(ring, RadialSvm(max_iterations=3)).model.converged and "not converged" in caplog.text
 
 
-def test_importances(spark, patients):
-    ranked = by_key(models.forest_feature_importance(spark, patients.folder), "rank_no")
+def test_importances(fitted, patients):
+    ranked = by_key(fitted[models.forest_feature_importance], "rank_no")
     assert sorted(ranked.feature) == sorted(patients.features)
     assert ranked.importance.is_monotonic_decreasing and ranked.importance.sum() == pytest.approx(1)
     assert ranked.feature[1] in ("gene_01", "gene_02", "gene_03")
     assert ranked.iloc[-1].tolist() == ["pathway_1", "pathway", 0]
 
 
-def test_ablation(spark, patients):
-    found = by_key(models.modality_ablation(spark, patients.folder), "feature_set")
+def test_ablation(fitted, patients):
+    found = by_key(fitted[models.modality_ablation], "feature_set")
     assert found.n_features.to_dict() == {"all": 25, "without_env": 24, "gene_only": 20, "snp_only": 2, "serum_only": 1}
     assert set(found.n_train + found.n_test) == {len(patients.labels)}
     assert found.roc_auc[["all", "without_env", "gene_only"]].min() > 0.85 and found.roc_auc["snp_only"] < 0.7
 
 
-def test_scores_of_a_stream(spark, patients):
-    scores = by_key(stream_score_patients(spark, patients.folder))
+def test_scores_of_a_stream(fitted, patients):
+    scores = by_key(fitted[stream_score_patients])
     assert scores.index.equals(patients.metadata.index)
     assert_learned(scores[scores.cohort_role == "validation"], patients)
     assert scores.probability[patients.features.duplicated(keep=False)].nunique() == 1
 
 
-def test_boosted_trees(spark, patients):
-    assert_learned(by_key(models.boosted_trees(spark, patients.folder, SHORT_BOOSTING)), patients)
+def test_boosted_trees(fitted, patients):
+    assert_learned(by_key(fitted[models.boosted_trees]), patients)
 
 
-def test_cross_validated_boosting(spark, patients):
-    found = by_key(models.cross_validate_boosting(spark, patients.folder, SHORT_BOOSTING))
+def test_cross_validated_boosting(fitted, patients):
+    found = by_key(fitted[models.cross_validate_boosting])
     by_fold = (found.prediction == found.label_binary).groupby(found.fold_no).mean()
     assert found.index.equals(patients.in_role("train").intersection(patients.labels.index))
     assert found.fold_accuracy.tolist() == pytest.approx(by_fold[found.fold_no].tolist())
@@ -145,9 +166,8 @@ def test_cross_validated_boosting(spark, patients):
     assert len(by_fold) == 5 and 0.8 < by_fold.mean() < 1
 
 
-def test_model_comparison(spark, patients):
-    learners = {"svm": RadialSvm(), "forest": Forest(), "boosting": SHORT_BOOSTING}
-    found = by_key(models.compare_models(spark, patients.folder, learners), ["model", "metric"])
+def test_model_comparison(fitted, patients):
+    found = by_key(fitted[models.compare_models], ["model", "metric"])
     train, test = (
         patients.labels[patients.labels.index.intersection(patients.in_role(role))] for role in ("train", "validation")
     )
