@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortweave import filesystem
@@ -24,6 +24,14 @@ from cohortweave.llm.pretokenizer import Pretokenizer
 MAX_IDS = 2**20
 MAX_VOCABULARY_BYTES = 2**24
 
+OUTPUT_TYPES = {
+    "token_ids": "array<int>",
+    "n_tokens": "long",
+    "packed_ids": "binary",
+    "token_ends": "array<int>",
+    "decoded": "binary",
+}
+
 _ID_TYPE = np.dtype("<u4")
 _CACHE_PIECES = 2**19
 _CACHE_PIECE_BYTES = 64
@@ -79,7 +87,8 @@ class Vocabulary:
         return cls.of(spark, {base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, cache: dict[bytes, bytes]) -> pa.Array:
+def _encode_lists(texts: pa.Array, vocabulary: Vocabulary, cache: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts back to back, and the offsets that divide them."""
     ranks = vocabulary.ranks.value
 
     def merged(piece: bytes) -> bytes:
@@ -95,32 +104,54 @@ def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, cache: dict[bytes, by
     pieces = binary_array(data, piece_offsets).dictionary_encode()
     distinct = [cache.get(piece) or merged(piece) for piece in pieces.dictionary.to_pylist()]
     packed, packed_offsets = byte_view(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+    return packed.view(_ID_TYPE), packed_offsets[np.searchsorted(piece_offsets, offsets)] // _ID_TYPE.itemsize
+
+
+def _decode_lists(ids: np.ndarray, firsts: np.ndarray, tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The bytes of each list of ids, null if one is unknown, and the offset at which each token ends within them."""
+    found = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    data, token_offsets = byte_view(found.fill_null(b""))
+    is_unreadable = np.diff(np.searchsorted(np.flatnonzero(found.is_null()), firsts)) > 0
+    texts = binary_array(data, token_offsets[firsts]).take(pa.array(np.arange(len(firsts) - 1), mask=is_unreadable))
+    return texts, token_offsets[1:] - np.repeat(token_offsets[firsts[:-1]], np.diff(firsts))
+
+
+def _encode_texts(texts: pa.Array, vocabulary: Vocabulary, outputs: Sequence[str], cache: dict) -> pa.Array:
+    ids, firsts = _encode_lists(texts, vocabulary, cache)
+
+    def lists(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), values.astype(np.int32))
+
+    columns = {
+        "token_ids": lists(ids),
+        "n_tokens": pa.array(np.diff(firsts)),
+        "packed_ids": binary_array(ids.view(np.uint8), firsts * _ID_TYPE.itemsize),
+    }
+    if not set(outputs) <= set(columns):
+        decoded, ends = _decode_lists(ids, firsts, vocabulary.tokens.value)
+        columns |= {"token_ends": lists(ends), "decoded": decoded}
+    return pa.StructArray.from_arrays([columns[name] for name in outputs], outputs)
 
-    ids = packed.view(_ID_TYPE).astype(np.int32)
-    firsts = (packed_offsets[np.searchsorted(piece_offsets, offsets)] // _ID_TYPE.itemsize).astype(np.int32)
-    token_lengths = np.diff(byte_view(vocabulary.tokens.value)[1])
-    ends = np.cumsum(token_lengths[ids]) - np.repeat(offsets[:-1], np.diff(firsts))
-    lists = [pa.ListArray.from_arrays(firsts, values) for values in (ids, ends.astype(np.int32))]
-    return pa.StructArray.from_arrays(lists, ["token_ids", "token_ends"])
 
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    outputs: Sequence[str] = ("token_ids", "token_ends"),
+    *,
+    text_col: str = "text",
+) -> DataFrame:
+    """Encode each text and add the wanted ``outputs``, all from one pass through one Python worker.
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
-    """Add each text's ``token_ids``, and in ``token_ends`` the byte offset at which each token ends in the text.
+    They may be ``token_ids``; ``n_tokens``; ``packed_ids``, the ids as little-endian unsigned 32-bit integers, as
+    trainers map them into memory; ``token_ends``, the byte offset at which each token ends in the text; and
+    ``decoded``, what :func:`decode` makes of the ids.
 
     Texts are encoded whole, and strings that look like special tokens are ordinary text. A null or empty text has no
     tokens, and invalid UTF-8 counts as U+FFFD. Each task remembers a bounded number of merged pieces.
     """
-    encode_texts = partial(_encode_texts, vocabulary=vocabulary, cache={})
-    texts = F.make_valid_utf8(text_of(text_col))
-    return with_fields(docs, map_texts(encode_texts, "token_ids array<int>, token_ends array<int>", texts))
-
-
-def _id_slices(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The ids of a bounded number of lists at a time, back to back, with the offsets that divide them."""
-    for batch in batches:
-        lengths = batch.value_lengths().fill_null(0).to_numpy()
-        for rows in portions(offsets_of(lengths)[:-1], SLICE_BYTES // _ID_TYPE.itemsize):
-            yield batch[rows].flatten(), offsets_of(lengths[rows])
+    encode_texts = partial(_encode_texts, vocabulary=vocabulary, outputs=list(outputs), cache={})
+    result_type = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
+    return with_fields(docs, map_texts(encode_texts, result_type, F.make_valid_utf8(text_of(text_col))))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:
@@ -130,23 +161,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids
     """
 
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = vocabulary.tokens.value
-        for ids, offsets in _id_slices(batches):
-            ids = ids.fill_null(-1).to_numpy()
-            found = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-            data, token_offsets = byte_view(found.fill_null(b""))
-            is_unreadable = np.diff(np.searchsorted(np.flatnonzero(found.is_null()), offsets)) > 0
-            texts = binary_array(data, token_offsets[offsets])
-            yield texts.take(pa.array(np.arange(len(texts)), mask=is_unreadable))
+        for batch in batches:
+            lengths = batch.value_lengths().fill_null(0).to_numpy()
+            for part in portions(offsets_of(lengths)[:-1], SLICE_BYTES // _ID_TYPE.itemsize):
+                ids = batch[part].flatten().fill_null(-1).to_numpy()
+                yield _decode_lists(ids, offsets_of(lengths[part]), vocabulary.tokens.value)[0]
 
     return rows.withColumn("decoded", F.arrow_udf(decode_ids, "binary")(named(ids_col)))
-
-
-def packed_ids(token_ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form in which trainers map them into memory."""
-
-    def pack_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, offsets in _id_slices(batches):
-            yield binary_array(ids.to_numpy().astype(_ID_TYPE).view(np.uint8), offsets * _ID_TYPE.itemsize)
-
-    return F.arrow_udf(pack_ids, "binary")(token_ids)

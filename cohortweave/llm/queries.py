@@ -83,11 +83,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary, and decode its ids again."""
-    vocabulary = multilingual_vocabulary(spark)
-    return byte_bpe.decode(byte_bpe.encode(read_corpus(spark, data_dir), vocabulary), vocabulary).select(
+    outputs = ("n_tokens", "packed_ids", "decoded")
+    return byte_bpe.encode(read_corpus(spark, data_dir), multilingual_vocabulary(spark), outputs).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
