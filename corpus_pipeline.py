@@ -1,6 +1,6 @@
 """From raw documents to token ids: clean, deduplicate, decontaminate, redact and encode.
 
-Each stage is a function of ``(spark, docs, data_dir)``. All but the last return the columns that they were given, with
+Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, with
 ``n_chars`` kept true where they change a text. Extra columns pass through whatever their names, ids may be null or
 repeated, texts may be of any length, and no documents give no documents.
 
@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortweave.llm import byte_bpe
-from cohortweave.llm.columns import text_of
+from cohortweave.llm.columns import spare_name, text_of, with_fields
 from cohortweave.llm.decontamination import Decontaminator
 from cohortweave.llm.near_duplicates import drop_near_duplicates
 from cohortweave.llm.quality import QualityRules
-from cohortweave.llm.queries import multilingual_vocabulary
+from cohortweave.llm.queries import multilingual_vocabulary, read_corpus
 from cohortweave.llm.secret_examples import planted_findings
 from cohortweave.llm.secret_scan import SecretDetector
 from cohortweave.llm.staging import settle
 from cohortweave.session import build_session
-from cohortweave.sources.tables import StudyTables, write_table
+from cohortweave.sources.tables import StudyTables
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -58,20 +58,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in place of each text, with whether decoding them gives it back exactly.
+    """Put ``token_ids`` and ``n_tokens`` in place of each text, and whether it ``round_trips`` through decoding.
 
     A null or empty text has no tokens.
     """
-    vocabulary = multilingual_vocabulary(spark)
-    texts = docs.select(text_of("text").alias("text"), F.struct("*").dropFields("text").alias("row"))
-    coded = byte_bpe.decode(byte_bpe.encode(texts, vocabulary), vocabulary)
-    results = {
-        "token_ids": F.col("token_ids"),
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded") == F.col("text").cast("binary"),
-    }
-    others = [name for name in docs.columns if name.lower() not in {"text", *results}]
-    return coded.select(*[F.col("row")[name].alias(name) for name in others], *[v.alias(k) for k, v in results.items()])
+    texts = docs.select(text_of("text").alias("text"), F.struct("*").dropFields("text").alias("others"))
+    coded = byte_bpe.encode(texts, multilingual_vocabulary(spark), ("token_ids", "n_tokens", "decoded"))
+    round_trips = (F.col("decoded") == F.col("text").cast("binary")).alias("round_trips")
+    result = spare_name(docs, "_encoded")
+    rows = coded.select("others.*", F.struct("token_ids", "n_tokens", round_trips).alias(result))
+    return with_fields(rows, F.col(result)).drop(result)
 
 
 STAGES = [
@@ -85,7 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``. Each result is stored in the shared folder and read back."""
-    docs = StudyTables(spark, sf_dir)["documents"]
+    docs = read_corpus(spark, sf_dir)
     for name, apply in STAGES:
         docs = settle(apply(spark, docs, sf_dir), name)
     return docs
@@ -95,9 +91,9 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("out", help="folder for the encoded documents")
+    parser.add_argument("out", help="new folder for the encoded documents")
     arguments = parser.parse_args()
-    write_table(run(build_session(), arguments.data_dir), arguments.out)
+    run(build_session(), arguments.data_dir).write.parquet(arguments.out)
 
 
 if __name__ == "__main__":
