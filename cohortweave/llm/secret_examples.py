@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortweave.llm.columns import text_of
 from cohortweave.llm.secret_network import CHARS_AFTER, CHARS_BEFORE
 from cohortweave.llm.secret_patterns import find_candidates
+from cohortweave.operators.sampling import draw_sample
 from cohortweave.sources.tables import small_table
 
 FINDINGS_SCHEMA = "before string, candidate string, after string, is_secret boolean"
@@ -142,12 +143,13 @@ def _plant(snippets: Sequence[str], n_examples: int, seed: int) -> Iterator[tupl
 def planted_findings(docs: DataFrame, n_examples: int = 12_000, *, text_col: str = "text", seed: int = 0) -> DataFrame:
     """Plant ``n_examples`` values between snippets of ``docs``, and label the candidates that the scan finds in them.
 
-    The snippets are 160 characters from each of at most 2,000 distinct texts, chosen by hash.
+    The snippets are 160 characters from each of at most 2,000 texts, chosen by hash.
     """
-    text = F.make_valid_utf8(text_of(text_col))
-    draw = F.xxhash64(F.lit(seed), text)
-    start = F.pmod(draw, F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1))).cast("int") + 1
-    snippets = docs.select(draw.alias("draw"), F.substring(text, start, _SNIPPET_CHARS).alias("snippet"))
-    chosen = {row.snippet for row in snippets.orderBy("draw", "snippet").limit(_MOST_SNIPPETS).collect()}
+    texts = docs.select(F.make_valid_utf8(text_of(text_col)).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    start = F.pmod("text_hash", F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))).cast("int") + 1
+    snippets = texts.select("text_hash", F.substring("text", start, _SNIPPET_CHARS).alias("snippet"))
+    drawn = draw_sample(snippets, docs.count(), _MOST_SNIPPETS, "text_hash", "snippets", seed)
+    chosen = {row.snippet for row in drawn.collect()}
     findings = dict.fromkeys(_plant(sorted({_PLAIN_PROSE, *chosen}), n_examples, seed))
     return small_table(docs.sparkSession, findings, FINDINGS_SCHEMA)

@@ -16,7 +16,8 @@ from cohortweave.llm.batches import map_texts
 from cohortweave.llm.columns import gaps, let, merge_spans, named, spare_name, substrings, text_of
 from cohortweave.llm.secret_network import CHARS_AFTER, CHARS_BEFORE, CharacterNetwork, sigmoid
 from cohortweave.llm.secret_patterns import LEARNED, find_candidates
-from cohortweave.llm.staging import settle
+from cohortweave.llm.staging import settle_counted
+from cohortweave.operators.sampling import draw_sample
 
 # Logits are rounded down to this grid, so any number of them is summed up in a histogram of at most 1,281 bins.
 _LOGIT_STEP, _LOGIT_LIMIT = 1 / 16, 40
@@ -72,10 +73,10 @@ class SecretDetector:
         """
         labelled = findings.where(F.col("is_secret").isNotNull())
         labelled = labelled.select(*[F.make_valid_utf8(text_of(name)).alias(name) for name in _TRIPLE], "is_secret")
-        labelled = settle(labelled, "labelled-findings")
         is_held_out = F.pmod(F.xxhash64(F.lit(seed), "candidate"), F.lit(3)) == 0
-        shuffled = labelled.where(~is_held_out).orderBy(F.xxhash64(*labelled.columns), *labelled.columns)
-        sample = shuffled.limit(max_training_rows).collect()
+        labelled, n_for_training = settle_counted(labelled, "labelled-findings", F.count_if(~is_held_out))
+        for_training = labelled.where(~is_held_out).withColumn("row_hash", F.xxhash64(*labelled.columns))
+        sample = draw_sample(for_training, n_for_training, max_training_rows, "row_hash", "training", seed).collect()
         labels = np.array([row.is_secret for row in sample], np.float32)
         if len(set(labels)) < 2:
             raise UnusableDataError("training needs both secrets and harmless findings")
