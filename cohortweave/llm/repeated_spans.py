@@ -98,17 +98,17 @@ def _sort_buckets(batches: Iterable[pa.RecordBatch], width: int, next_gram: int)
             yield from _sort_whole_buckets(batch[bounds[buckets.start] : bounds[buckets.stop]], width, next_gram)
 
 
-def _bucket_sizes(runs: DataFrame, bucket_windows: int, *more: Column) -> DataFrame:
-    n_parts = F.least(F.ceil(F.sum("n_windows") / bucket_windows), F.count("*"))
+def _bucket_sizes(runs: DataFrame, width: int, bucket_bytes: int, *more: Column) -> DataFrame:
+    n_parts = F.least(F.ceil(F.sum(F.col("n_windows") + width - 1) / bucket_bytes), F.count("*"))
     return runs.groupBy("digit").agg(F.count("*").alias("n_rows"), n_parts.alias("n_parts"), *more)
 
 
-def _runs_with_company(texts: DataFrame, width: int, gram: int, bucket_windows: int) -> DataFrame:
+def _runs_with_company(texts: DataFrame, width: int, gram: int, bucket_bytes: int) -> DataFrame:
     """The runs that the leading digit does not finish, with their bytes and the number of parts of their bucket."""
     runs = texts.withColumn("start", F.lit(0))
     runs = runs.mapInArrow(partial(_first_runs, width=width, gram=gram), _schema(texts, "may_recur boolean"))
     runs = settle(runs, "suffix-runs")
-    buckets = _bucket_sizes(runs, bucket_windows, F.bool_or("may_recur").alias("may_recur"))
+    buckets = _bucket_sizes(runs, width, bucket_bytes, F.bool_or("may_recur").alias("may_recur"))
     buckets = buckets.where((F.col("n_rows") > 1) | F.col("may_recur")).drop("may_recur")
     wanted = Lookup.store(buckets, "digit", "suffix-buckets").attach_to(runs, ["doc", "start"], "inner")
     wanted = wanted.groupBy("doc").agg(F.collect_set(F.struct("start", "n_windows", "digit", "n_parts")).alias("runs"))
@@ -121,10 +121,10 @@ def _runs_with_company(texts: DataFrame, width: int, gram: int, bucket_windows:
     return texts.join(settle(wanted, "wanted-runs"), "doc").select("doc", F.inline(contents))
 
 
-def find_repeated_spans(texts: DataFrame, min_bytes: int, bucket_windows: int) -> DataFrame:
+def find_repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
     """From rows of ``doc`` and ``bytes``, the ``removed_spans`` of each ``doc`` that has any."""
     gram, *later_grams = _gram_lengths(min_bytes)
-    runs = _runs_with_company(texts.where(F.length("bytes") >= min_bytes), min_bytes, gram, bucket_windows)
+    runs = _runs_with_company(texts.where(F.length("bytes") >= min_bytes), min_bytes, gram, bucket_bytes)
     repeats = []
     while True:
         gram = later_grams.pop(0) if later_grams else min_bytes
@@ -138,7 +138,7 @@ def find_repeated_spans(texts: DataFrame, min_bytes: int, bucket_windows: int) -
             break
         runs = outcome.where(F.col("digit").isNotNull())
         if later_grams:
-            crowded = _bucket_sizes(runs, bucket_windows).where(F.col("n_parts") > 1)
+            crowded = _bucket_sizes(runs, min_bytes, bucket_bytes).where(F.col("n_parts") > 1)
             runs = Lookup.store(crowded, "digit", "crowded-buckets").attach_to(runs, ["doc", "start"])
             runs = runs.fillna({"n_parts": 1})
         else:
@@ -155,7 +155,7 @@ def remove_repeated_spans(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    bucket_windows: int = 2**15,
+    bucket_bytes: int = _SORT_BYTES,
 ) -> DataFrame:
     """Add each document's ``removed_spans``, maximal and in UTF-8 bytes, and the ``kept_bytes`` that remain.
 
@@ -163,12 +163,12 @@ def remove_repeated_spans(
     same document or another; occurrences may overlap, and none of them is spared. Spans may end inside a character.
 
     Null and shorter texts lose nothing. Every row is an occurrence, so repeated rows remove each other. Ids may be null
-    or repeated. ``bucket_windows`` is about the most suffixes that are sorted as one bucket; it changes no result.
+    or repeated. ``bucket_bytes`` is about the most text that is sorted as one bucket; it changes no result.
     """
     if not DIGIT_BYTES <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from {DIGIT_BYTES} to {MAX_WINDOW_BYTES}")
     key, content = document_key(id_col, text_col), text_of(text_col).cast("binary")
-    found = find_repeated_spans(docs.select(key.alias("doc"), content.alias("bytes")), min_bytes, bucket_windows)
+    found = find_repeated_spans(docs.select(key.alias("doc"), content.alias("bytes")), min_bytes, bucket_bytes)
     removed = F.coalesce("removed_spans", no_spans())
 
     def remainder(whole: Column) -> Column:

@@ -87,7 +87,7 @@ def test_crowded_buckets_are_shared_out_and_sorted_again(spark, no_broadcasts, s
     common = prose(0, 60)
     rows = [(no, f"{prose(no % 170 + 1, 30)} {common} {prose(-no, 30)}") for no in range(200)]
     rows += [(no, common) for no in range(200, 300)] + [(no, "the " * no) for no in range(300, 320)]
-    found = remove_repeated_spans(documents(spark, rows), width, bucket_windows=40).collect()
+    found = remove_repeated_spans(documents(spark, rows), width, bucket_bytes=4 * width).collect()
     assert_matches_brute_force(found, rows, width)
     assert sum("MapInArrow" in plan and "Sort [digit" in plan for plan in staged_plans) == 3
 
