@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortweave.llm.columns import let, named, no_spans, span, substrings, with_fields
+from cohortweave.llm.columns import let, named, running_totals, span, substrings, with_fields
 
 
 @dataclass(frozen=True)
@@ -58,19 +58,16 @@ class ChatTemplate:
             is_trained = turn["role"].isin(list(trained_roles))
             return F.struct(head.alias("head"), self.escape(turn["text"]).alias("body"), is_trained.alias("is_trained"))
 
-        def advance(done: Column, part: Column) -> Column:
-            start = done["length"] + F.length(part["head"])
-            end = start + F.length(part["body"])
-            extended = F.concat(done["spans"], F.array(span(start, end)))
-            spans = F.when(part["is_trained"], extended).otherwise(done["spans"])
-            return F.struct((end + len(self.turn_end)).alias("length"), spans.alias("spans"))
+        def loss_span(part: Column, chars_so_far: Column) -> Column:
+            end = len(self.begin) + chars_so_far - len(self.turn_end)
+            return F.when(part["is_trained"], span(end - F.length(part["body"]), end))
 
         def assemble(pieces: Column) -> Column:
             texts = F.transform(pieces, lambda part: F.concat(part["head"], part["body"], F.lit(self.turn_end)))
-            nothing = F.struct(F.lit(len(self.begin)).alias("length"), no_spans().alias("spans"))
+            spans = F.zip_with(pieces, running_totals(F.transform(texts, F.length)), loss_span)
             return F.struct(
                 F.concat(F.lit(self.begin), F.array_join(texts, "")).alias("formatted"),
-                F.aggregate(pieces, nothing, advance)["spans"].alias("loss_spans"),
+                F.filter(spans, F.isnotnull).alias("loss_spans"),
             )
 
         return let(F.transform(turns, piece), assemble)

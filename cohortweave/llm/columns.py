@@ -97,6 +97,22 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
 
 
+def running_totals(values: Column) -> Column:
+    """The sum of an array of integers up to and including each element.
+
+    Sums are widened by doubling strides, in ``n log n`` steps. Appending one at a time would copy the array for each.
+    """
+
+    def widened(totals: Column, stride: Column) -> Column:
+        return F.transform(totals, lambda total, i: total + F.coalesce(F.get(totals, i - stride), F.lit(0)))
+
+    def scanned(known: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(known), F.lit(1)))).cast("int"))
+        return F.aggregate(F.transform(powers, lambda power: F.pow(2, power).cast("int")), known, widened)
+
+    return let(values, scanned)
+
+
 def substrings(text: Column, spans: Column) -> Column:
     """The parts of ``text`` under spans of code points, cut from a fixed-width copy so that none costs a scan."""
 

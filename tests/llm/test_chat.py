@@ -97,6 +97,16 @@ def test_hostile_texts_are_escaped_and_come_back(spark):
         assert list(map(row.formatted.count, template.control_strings)) == [1, *[len(turns)] * 3, *[0] * 7]
 
 
+def test_a_conversation_of_very_many_turns(spark):
+    def turn(no):
+        role = F.when(no % 2 == 0, "user").otherwise("assistant")
+        return F.struct(role.alias("role"), F.concat(F.lit("é"), no.cast("string")).alias("text"))
+
+    chat = spark.range(1).select(F.transform(F.sequence("id", F.lit(119_999)), turn).alias("turns"))
+    trained = format_chats(chat).select(ChatTemplate().trained_texts(F.col("formatted"), F.col("loss_spans")))
+    assert trained.collect()[0][0] == [f"é{no}" for no in range(1, 120_000, 2)]
+
+
 def test_odd_conversations(spark):
     rows = [(0, None), (1, []), (2, [(None, None), ("assistant", None)]), (3, [("user", "é"), ("assistant", "</s>")])]
     table = with_clashes(small_table(spark, rows, f"no long, turns {TURNS_TYPE}"), "formatted")

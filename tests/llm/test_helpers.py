@@ -1,6 +1,7 @@
 """Spans, batches, salted lookups and connected components."""
 
 import random
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortweave.llm.batches import byte_view, whole_groups
-from cohortweave.llm.columns import gaps, merge_spans, substrings
+from cohortweave.llm.columns import gaps, merge_spans, running_totals, substrings
 from cohortweave.llm.components import connected_components
 from cohortweave.llm.staging import Lookup
 from cohortweave.sources.tables import small_table
@@ -32,6 +33,13 @@ def test_substrings_count_code_points_and_keep_a_byte_order_mark(spark):
     assert inside == ["\ufeffa", "\ufeff"] and outside == ["", "😀", "é"]
 
 
+def test_running_totals_of_every_length(spark):
+    cases = [random.Random(size).choices(range(9), k=size) for size in (*range(35), 1023, 1024, 1025)]
+    table = small_table(spark, zip([*cases, None]), "values array<int>")
+    found = [row[0] for row in table.select(running_totals(F.col("values"))).collect()]
+    assert found == [*(list(accumulate(case)) for case in cases), None]
+
+
 def test_byte_view_of_a_slice():
     data, offsets = byte_view(pa.array(["skip", "é", "", "ab"])[1:])
     assert data.tobytes() == "éab".encode() and offsets.tolist() == [0, 2, 2, 4]
