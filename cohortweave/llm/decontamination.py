@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortweave.functions.arrays import computed_once
 from cohortweave.llm.columns import annotate, document_key, let, merge_spans, no_spans, span, text_of, total_length
-from cohortweave.llm.staging import settle
+from cohortweave.llm.staging import join_evenly, settle, settle_counted
 
 # Words consist of ASCII letters and digits and of all characters beyond ASCII; these are the other characters.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -102,8 +102,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.select("item_id", F.array_join("words", " ").alias("window"), F.size("words").alias("length"), mark)
 
 
-def _extended_hits(texts: DataFrame, marks: DataFrame, reaches: list[int], window_words: int) -> DataFrame:
-    """The ``doc``, ``start``, ``length`` and words (``window``) of each window that chose a benchmark fingerprint."""
+def _probes(texts: DataFrame, reaches: list[int], window_words: int) -> DataFrame:
+    """Each ``fingerprint`` that a ``doc`` keeps, with the words ``around`` it: those of the windows that chose it."""
 
     def winnowed(words: Column) -> Column:
         kept = F.concat(*[Winnower(reach).select(words) for reach in reaches])
@@ -112,28 +112,39 @@ def _extended_hits(texts: DataFrame, marks: DataFrame, reaches: list[int], windo
     # The lambdas get a step of their own. All that follows is generated code, which passes the words on uncopied.
     documents = texts.select(F.inline(F.array(let(words_of(F.col("text")), winnowed))))
     around = F.slice("words", F.col("first") + 1, F.col("n_windows") + window_words - 1)
-    probes = documents.select("doc", "words", F.inline("kept")).withColumn("around", around).drop("words")
-    hits = probes.join(marks, "fingerprint").withColumn("at", F.explode(_positions(F.col("n_windows"))))
-    hits = hits.where(F.col("at") + F.col("length") <= F.size("around"))
+    return documents.select("doc", "words", F.inline("kept")).withColumn("around", around).drop("words")
+
+
+def _extended(hits: DataFrame) -> DataFrame:
+    """The ``doc``, ``start``, ``length`` and words (``window``) of each window that chose a benchmark fingerprint."""
+    starts = hits.withColumn("at", F.explode(_positions(F.col("n_windows"))))
+    fitting = starts.where(F.col("at") + F.col("length") <= F.size("around"))
     window = F.array_join(F.slice("around", F.col("at") + 1, F.col("length")), " ")
-    return hits.select("doc", (F.col("first") + F.col("at")).alias("start"), "length", window.alias("window"))
+    return fitting.select("doc", (F.col("first") + F.col("at")).alias("start"), "length", window.alias("window"))
 
 
 def find_overlaps(texts: DataFrame, windows: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
     """From rows of ``doc`` and ``text``, the ``hit_spans`` and ``item_ids`` of each ``doc`` that holds a window.
 
-    The benchmark's tables are broadcast if they are within ``max_broadcast_bytes``, and the corpus is then only
-    scanned. Otherwise its fingerprints are shuffled, and Spark splits the partitions of very common ones.
+    The benchmark's fingerprints and its much larger windows are each broadcast if within ``max_broadcast_bytes``.
+    While the fingerprints are, the corpus is only scanned and at most its hits are shuffled. A table beyond the bound
+    is joined by a shuffle in which the passages that many documents share are salted.
     """
-    windows = settle(windows, "benchmark-windows")
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "window")) + _BYTES_PER_ROW
-    n_bytes, reaches = windows.agg(F.sum(row_bytes), F.sort_array(F.collect_set("reach"))).first()
-    marks = settle(windows.select("fingerprint", "length").distinct(), "benchmark-fingerprints")
-    items = windows.select("window", "item_id")
+    windows, n_bytes, reaches = settle_counted(windows, "benchmark-windows", F.sum(row_bytes), F.collect_set("reach"))
+    marks = windows.select("fingerprint", "length").distinct()
+    marks, n_marks = settle_counted(marks, "benchmark-fingerprints", F.count("*"))
+    probes, items = _probes(texts, sorted(reaches) or [window_words], window_words), windows.select("window", "item_id")
+
+    if n_marks * _BYTES_PER_ROW <= max_broadcast_bytes:
+        hits = _extended(probes.join(F.broadcast(marks), "fingerprint"))
+    else:
+        hits = _extended(join_evenly(probes, marks, "fingerprint", ["doc", "first"]))
     if (n_bytes or 0) <= max_broadcast_bytes:
-        marks, items = F.broadcast(marks), F.broadcast(items)
+        matches = hits.join(F.broadcast(items), "window")
+    else:
+        matches = join_evenly(settle(hits, "fingerprint-hits"), items, "window", ["doc", "start"])
 
-    matches = _extended_hits(texts, marks, reaches or [window_words], window_words).join(items, "window")
     by_document = matches.groupBy("doc").agg(
         F.collect_set(span(F.col("start"), F.col("start") + F.col("length"))).alias("spans"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -57,20 +57,50 @@ class Lookup:
         stored, n_keys, n_rows = settle_counted(rows, label, F.count("*"), F.sum("n_rows"))
         return cls(stored, key, n_keys, n_rows or 0)
 
+    def _n_salts(self) -> Column:
+        most_salts = 4 * n_shuffle_partitions(self.rows.sparkSession)
+        return F.least(F.floor(F.col("n_rows") / ROWS_PER_SALT) + 1, F.lit(most_salts)).cast("int")
+
+    def with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_n_salts``: into how many parts each row's key is split, which is one unless the key is common.
+
+        A key is common if it has one in ``MAX_COMMON_KEYS`` of all rows, so no more than that many can be, and their
+        list is broadcast.
+        """
+        is_common = F.col("n_rows") >= max(ROWS_PER_SALT, self.n_rows / MAX_COMMON_KEYS)
+        common = self.rows.where(is_common).select(self.key, self._n_salts().alias("_n_salts"))
+        counted = rows.join(F.broadcast(common), self.key, "left")
+        return counted.withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1)))
+
     def attach_to(self, probes: DataFrame, spread_by: list[str], how: str = "left") -> DataFrame:
         """Join the table's other columns to ``probes``.
 
         At most ``MAX_BROADCAST_KEYS`` rows are broadcast. A larger table is joined by a shuffle, in which the probes
-        of common keys are dealt out by a hash of ``spread_by`` and meet copies of their row. A key is common if it has
-        one in ``MAX_COMMON_KEYS`` of all rows, so no more than that many can be, and their list is broadcast.
+        of common keys are dealt out by a hash of ``spread_by`` and meet copies of their row.
         """
         if self.n_keys <= MAX_BROADCAST_KEYS:
             return probes.join(F.broadcast(self.rows.drop("n_rows")), self.key, how)
-        most_salts = 4 * n_shuffle_partitions(probes.sparkSession)
-        n_salts = F.least(F.floor(F.col("n_rows") / ROWS_PER_SALT) + 1, F.lit(most_salts)).cast("int")
-        is_common = F.col("n_rows") >= max(ROWS_PER_SALT, self.n_rows / MAX_COMMON_KEYS)
-        common = self.rows.where(is_common).select(self.key, n_salts.alias("_n_salts"))
-        salt = F.coalesce(F.pmod(F.xxhash64(*spread_by), "_n_salts").cast("int"), F.lit(0))
-        salted = probes.join(F.broadcast(common), self.key, "left").withColumn("_salt", salt).drop("_n_salts")
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("n_rows")
-        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
+        copies = _for_every_salt(self.rows.withColumn("_n_salts", self._n_salts()).drop("n_rows"))
+        return _salted(self.with_salt_counts(probes), spread_by).join(copies, [self.key, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: list[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_n_salts").cast("int")).drop("_n_salts")
+
+
+def _for_every_salt(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))).drop("_n_salts")
+
+
+def join_evenly(probes: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    """The inner join of two tables of any size, in which ``table`` may hold a key several times or not at all.
+
+    ``probes`` are read twice: first their keys are counted, and then those of common keys are dealt out by a hash of
+    ``spread_by``.
+    """
+    probes, table = (rows.withColumn("_key_hash", F.xxhash64(key)) for rows in (probes, table))
+    counts = probes.groupBy("_key_hash").agg(F.count("*").alias("n_rows"))
+    frequent = Lookup.store(counts.where(F.col("n_rows") >= ROWS_PER_SALT), "_key_hash", "frequent-keys")
+    salted = _salted(frequent.with_salt_counts(probes), spread_by).drop("_key_hash")
+    copies = _for_every_salt(frequent.with_salt_counts(table)).drop("_key_hash")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortweave.llm import queries
 from cohortweave.llm.decontamination import Decontaminator, Winnower, words_of
+from cohortweave.llm.staging import join_evenly
 from cohortweave.sources.tables import small_table
 from tests.llm.corpus import assert_clashes_survive, documents, plan_of, prose, supplied, with_clashes
 from tests.support import data_dir
@@ -77,6 +78,26 @@ def test_ties_and_items_of_every_length(spark, configure, max_broadcast_bytes):
     assert_matches_brute_force(checker.flag(documents(spark, rows)).collect(), rows, items)
 
 
+@pytest.mark.parametrize(("max_broadcast_bytes", "shuffled"), [(4096, ["window"]), (0, ["fingerprint", "window"])])
+def test_a_common_passage_of_a_large_benchmark_is_salted(
+    spark, no_broadcasts, staged_plans, max_broadcast_bytes, shuffled
+):
+    items = [(1, prose(1, 60)), (2, prose(1, 20))]
+    rows = [(no, f"{prose(no + 2, 15)} {prose(1, 30) if no % 3 else ''}") for no in range(30)]
+    checker = Decontaminator(small_table(spark, items, ITEMS), max_broadcast_bytes=max_broadcast_bytes)
+    assert_matches_brute_force(checker.flag(documents(spark, rows)).collect(), rows, items)
+    assert sorted(set(re.findall(r"hashpartitioning\((\w+)#\w+, _salt", "".join(staged_plans)))) == shuffled
+
+
+def test_an_even_join_deals_out_common_keys_and_loses_no_pair(spark, no_broadcasts, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    probes = spark.range(900).withColumn("key", F.when(F.col("id") < 600, F.col("id") % 2).otherwise(F.col("id")))
+    table = small_table(spark, [(0, "a"), (0, "b"), (700, "c"), (None, "d"), (-1, "e")], "key long, name string")
+    rows = join_evenly(probes, table, "key", ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in rows) == Counter(map(tuple, probes.join(table, "key").collect()))
+    assert len({row.task for row in rows if row.key == 0}) == 4
+
+
 def test_winnowing_keeps_a_third_of_the_hashes(spark):
     kept = documents(spark, [(1, prose(0, 6000))]).select(Winnower(10).select(words_of(F.col("text")))).first()[0]
     assert sum(one.n_windows for one in kept) == 5991 and len(kept) == pytest.approx(2000, rel=0.05)
