@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortweave import filesystem
 from cohortweave.errors import UnusableDataError
 from cohortweave.functions.arrays import computed_once
 from cohortweave.llm.batches import map_texts
@@ -96,6 +97,18 @@ class SecretDetector:
         recall, precision = n_found / float(n_secret.sum()), n_found / (n_found + n_false)
         return cls(network, *fit_calibration(logits, n_secret, n_harmless), float(logits[first]), recall, precision)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the detector as one JSON file, so that later crawls are judged by the same weights and threshold."""
+        weights = {name: values.tolist() for name, values in self.network.weights.items()}
+        filesystem.write_json(spark, path, vars(self) | {"network": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretDetector:
+        """Read what :meth:`save` stored."""
+        stored = filesystem.read_json(spark, path)
+        weights = {name: np.array(values, np.float32) for name, values in stored["network"].items()}
+        return cls(**stored | {"network": CharacterNetwork(weights)})
+
     def _scan_texts(self, texts: pa.Array) -> pa.Array:
         values = texts.to_pylist()
         candidates = find_candidates(texts, values)
