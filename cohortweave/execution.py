@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -17,6 +18,7 @@ from cohortweave.errors import UnusableDataError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_SPLIT = 32 * 2**20
+_BYTE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
 
 _scratch_roots: dict[str, str] = {}
 
@@ -69,15 +71,21 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scanned: DataFrame, bytes_per_core: int = _BYTES_PER_SPLIT) -> DataFrame:
+def estimated_bytes(rows: DataFrame) -> float:
+    """The size that Spark's optimiser expects of ``rows``. For a scan it follows from the files; no job is run."""
+    plan = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0][0]
+    number, unit = re.search(r"Statistics\(sizeInBytes=(\S+) (\w+)", plan).groups()
+    return float(number) * 1024 ** _BYTE_UNITS.index(unit)
+
+
+def spread(scanned: DataFrame, bytes_per_core: int = _BYTES_PER_SPLIT, by: Sequence[str] = ()) -> DataFrame:
     """Deal a scan that is too small to occupy all cores out to them, ahead of work that is heavy for each row.
 
-    Anything larger is left alone, so this never shuffles more than ``bytes_per_core`` for each core.
+    Anything larger is left alone, so this never shuffles more than ``bytes_per_core`` for each core. Dealing ``by``
+    columns that are grouped by afterwards spares that grouping its own shuffle.
     """
-    spark = scanned.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    n_bytes = int(str(scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scanned.repartition(n_cores) if n_bytes < n_cores * bytes_per_core else scanned
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(n_cores, *by) if estimated_bytes(scanned) < n_cores * bytes_per_core else scanned
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

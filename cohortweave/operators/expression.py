@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortweave.execution import collect_bounded, stage
+from cohortweave.execution import collect_bounded, spread, stage
 from cohortweave.functions.numeric import finite
 from cohortweave.functions.text import trimmed
 from cohortweave.operators.ordering import keep_last
@@ -32,6 +32,8 @@ MAX_GENES = 1_000_000
 
 SAMPLE_COLUMNS = ("sample_id", "dataset", "cohort_role", "diagnosis", "label_binary")
 
+_SAMPLE_KEY = ("dataset", "sample_id")
+
 
 @dataclass(frozen=True)
 class Measurements:
@@ -50,7 +52,8 @@ class Measurements:
         """The loaded cohorts of a study."""
         annotation = resolve_annotation(tables["probe_genes"], order=["row_no"])
         samples = tables["cohort_samples"].join(tables["cohorts"], "dataset").select("dataset", "sample_id", "platform")
-        return cls(tables["expression_cells"], annotation, stage(samples, "samples"))
+        # Unless staged, the samples are estimated at the product of both tables, and the join picks the wrong side.
+        return cls(spread(tables["expression_cells"], by=_SAMPLE_KEY), annotation, stage(samples, "samples"))
 
     def of_cohorts(self, cohorts: DataFrame) -> Measurements:
         """Only the datasets that ``cohorts`` lists."""
@@ -60,11 +63,6 @@ class Measurements:
         """All but the datasets that ``cohorts`` lists."""
         return replace(self, samples=self.samples.join(cohorts, "dataset", "left_anti"))
 
-    def of_genes(self, genes: Sequence[str]) -> Measurements:
-        """Only the probes of these genes. Other cells are discarded ahead of the join with the samples."""
-        annotation = restrict_genes(self.annotation, genes)
-        return replace(self, cells=self.cells.join(annotation, "probe_id", "left_semi"), annotation=annotation)
-
 
 def resolve_annotation(listed: DataFrame, order: Sequence[str]) -> DataFrame:
     """One gene per platform and probe: that of the last row in ``order`` that names a real one."""
@@ -74,8 +72,8 @@ def resolve_annotation(listed: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def restrict_genes(rows: DataFrame, genes: Sequence[str]) -> DataFrame:
-    """The rows whose ``gene`` is one of ``genes``."""
-    return rows.join(small_table(rows.sparkSession, zip(genes), "gene string"), "gene", "left_semi")
+    """The rows whose ``gene`` is one of ``genes``, by a filter that reaches the scan of a stored table."""
+    return rows.where(F.col("gene").isin(list(genes)))
 
 
 def gene_levels(measured: Measurements) -> DataFrame:
@@ -182,15 +180,21 @@ def with_targets(standardized: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.select("sample_id", "gene", *SAMPLE_COLUMNS[1:], "z")
 
 
+def stage_levels(measured: Measurements, n_genes: int = TOP_GENES) -> tuple[DataFrame, DataFrame]:
+    """The :func:`gene_levels`, and the statistics of each cohort's :func:`most_variable` genes, both staged."""
+    levels = stage(gene_levels(measured).drop("n_values"), "levels")
+    return levels, stage(most_variable(gene_statistics(levels), n_genes), "kept-genes")
+
+
 def harmonize(measured: Measurements, labels: DataFrame, n_genes: int = TOP_GENES) -> DataFrame:
     """All cohorts as one labelled, standardised matrix on the variable genes that they share.
 
-    Samples without a target count in the statistics and are dropped only at the end. The first pass over the cells
-    leaves just the statistics; the second discards the probes of all but the shared genes before it shuffles.
+    Samples without a target count in the statistics and are dropped only at the end. The cells are scanned, joined
+    and shuffled once; the z values come from the staged levels of the shared genes.
     """
-    kept = stage(most_variable(gene_statistics(gene_levels(measured)), n_genes), "kept-genes")
+    levels, kept = stage_levels(measured, n_genes)
     shared = shared_genes(kept)
-    return with_targets(zscores(gene_levels(measured.of_genes(shared)), restrict_genes(kept, shared)), labels)
+    return with_targets(zscores(restrict_genes(levels, shared), restrict_genes(kept, shared)), labels)
 
 
 def stack_matrices(preferred: DataFrame, other: DataFrame) -> DataFrame:

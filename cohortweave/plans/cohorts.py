@@ -78,8 +78,7 @@ def build_matrix_from_files(
     )
     samples = stage(_enrolled_samples(listed, cohorts), "samples")
     cells = series.expression_cells(files).join(listed, ["file_name", "sample_id"], "left_semi")
-    levels = stage(expression.gene_levels(Measurements(cells, annotation, samples)).drop("n_values"), "levels")
-    kept = stage(expression.most_variable(expression.gene_statistics(levels), n_genes), "kept-genes")
+    levels, kept = expression.stage_levels(Measurements(cells, annotation, samples), n_genes)
 
     per_cohort = expression.zscores(levels, kept).join(samples, ["dataset", "sample_id"])
     without_genes = _cohorts_without_genes(files, cohorts, annotation, kept)

@@ -106,6 +106,19 @@ def test_statistics_and_zscores_share_one_pass_over_the_cells(spark):
     assert len(re.findall(r"FileScan parquet \[[^\]]*intensity", final_plan)) == 1
 
 
+def test_harmonizing_scans_the_cells_once_and_filters_genes_at_the_scan(spark, written_plans):
+    expression.harmonize_cohorts(spark, data_dir("sf0.001"))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*intensity", "".join(written_plans))) == 1
+    assert re.search(r"gene_level.*PushedFilters: \[[^\]]*In\(gene", written_plans[-1])
+
+
+def test_only_small_scans_are_dealt_out(spark):
+    assert execution.estimated_bytes(spark.range(5)) == 40
+    assert execution.estimated_bytes(spark.range(2**40)) == 2**43
+    assert "Exchange" in plan_of(execution.spread(spark.range(100, numPartitions=1), by=["id"]))
+    assert "Exchange" not in plan_of(execution.spread(spark.range(2**40), by=["id"]))
+
+
 def test_splitting_reads_no_feature_column(spark):
     plan = plan_of(sampling.stratified_split(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<patient_id:string,label_binary:int>" in plan
