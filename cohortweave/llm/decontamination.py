@@ -19,7 +19,7 @@ from cohortweave.llm.columns import annotate, document_key, let, merge_spans, no
 from cohortweave.llm.staging import join_evenly, settle, settle_counted
 
 # Words consist of ASCII letters and digits and of all characters beyond ASCII; these are the other characters.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -27,14 +27,12 @@ _BYTES_PER_ROW = 64
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, with A to Z in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lowered, f"[{SEPARATORS}]+"), "")
+    """The words of a text, with A to Z in lower case.
 
-
-def count_words(text: Column) -> Column:
-    """The number of :func:`words_of` a text."""
-    return F.regexp_count(text, F.lit(f"[^{SEPARATORS}]+")).cast("long")
+    Separators are turned into blanks, since splitting at those is several times faster than matching a pattern.
+    """
+    blanked = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(blanked, " "), "")
 
 
 def _positions(n: Column) -> Column:
@@ -182,7 +180,7 @@ class Decontaminator:
     def flag(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, the maximal ``hit_spans`` in words, their length ``n_hit``, the sorted ``item_ids`` as
         strings, and whether the document is ``contaminated``."""
-        counted = docs.withColumn("n_words", count_words(text_of(self.text_col)))
+        counted = docs.withColumn("n_words", F.size(words_of(text_of(self.text_col))).cast("long"))
         spans = F.coalesce("hit_spans", no_spans())
         return annotate(counted, self._key(), self._overlaps(docs)).withColumns(
             {

@@ -46,6 +46,12 @@ def assert_matches_brute_force(found: list, rows: list, items: list) -> None:
         assert (row.n_hit, row.contaminated) == (len(hit), bool(hit))
 
 
+def test_every_character_separates_words_or_belongs_to_them(spark):
+    text = "".join(f"X{chr(code)}y " for code in [*range(0x400), 0x2028, 0x3000, 0x1F600])
+    found = documents(spark, [(1, text)]).select(words_of(F.col("text"))).first()[0]
+    assert tuple(word.encode() for word in found) == words(text)
+
+
 def test_odd_rows_without_python(spark, staged_plans, capsys):
     item = prose(1, 30).split()
     items = [(9, " ".join(item)), (10, " ".join(item[5:20])), (10, " ".join(item[5:20])), (2, "Two—plus two?")]
