@@ -50,8 +50,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def document_key(id_col: str, text_col: str) -> Column:
-    """A join key that is never null and tells rows apart whose ids are null or repeated but whose texts differ."""
-    return F.struct(named(id_col).alias("id"), F.hash(text_of(text_col)).alias("text_hash"))
+    """A join key that is never null and tells rows apart whose ids are null or repeated but whose texts differ.
+
+    The text's hash has 64 bits, since a whole source may lack ids, and 32 bits collide within 100,000 texts.
+    """
+    return F.struct(named(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
 
 
 def annotate(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:

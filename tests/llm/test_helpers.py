@@ -1,4 +1,4 @@
-"""Spans, batches, salted lookups and connected components."""
+"""Document keys, spans, batches, salted lookups and connected components."""
 
 import random
 from itertools import accumulate
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortweave.llm.batches import byte_view, whole_groups
-from cohortweave.llm.columns import gaps, merge_spans, running_totals, substrings
+from cohortweave.llm.columns import document_key, gaps, merge_spans, running_totals, substrings
 from cohortweave.llm.components import connected_components
 from cohortweave.llm.staging import Lookup
 from cohortweave.sources.tables import small_table
@@ -17,6 +17,12 @@ from cohortweave.sources.tables import small_table
 SPANS = "array<struct<start:int,end:int>>"
 
 
+def test_many_documents_without_ids_have_distinct_keys(spark):
+    text = F.md5(F.col("id").cast("string")).alias("text")
+    docs = spark.range(400_000).select(F.lit(None).cast("long").alias("doc_id"), text)
+    assert docs.select(document_key("doc_id", "text")).distinct().count() == 400_000
+
+
 def test_merged_spans_cover_the_same_positions_and_never_touch(spark):
     draw = random.Random(0)
     cases = [[(at := draw.randrange(40), at + draw.randint(1, 9)) for _ in range(n % 9)] for n in range(60)]
