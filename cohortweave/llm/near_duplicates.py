@@ -24,7 +24,7 @@ from cohortweave.llm.columns import annotate, document_key, named, text_of, with
 from cohortweave.llm.components import connected_components, merge_labels
 from cohortweave.llm.minhash import SignatureIndex, shingle_set
 from cohortweave.llm.set_links import SetLinker
-from cohortweave.llm.staging import Lookup, settle
+from cohortweave.llm.staging import Lookup, settle, sift
 
 BLOCK_MEMBERS = 256
 
@@ -96,7 +96,8 @@ def _find_groups(
 
     families = signature_families(nodes, index, index.plausible_distance(similarity), block_members)
     shingles = map_texts(partial(_shingles, shingle_words=shingle_words), "array<long>", F.col("text"))
-    members = texts.join(settle(nodes.join(families, "node"), "candidates"), "doc").dropDuplicates(["doc"])
+    candidates = settle(nodes.join(families, "node"), "candidates")
+    members = sift(texts, candidates, "doc").join(candidates, "doc").dropDuplicates(["doc"])
     members = settle(members.select("family", "node", "signature", "n_shingles", shingles.alias("shingles")), "sets")
     linker = SetLinker(Fraction(similarity).limit_denominator(10**6), index, block_members)
     components = connected_components(linker.links(members))
@@ -155,6 +156,8 @@ def drop_near_duplicates(
     texts = docs.select(key, text_of(text_col).cast("binary").alias("text"))
     groups = _find_groups(texts, shingle_words, similarity, index, BLOCK_MEMBERS)
     followers = settle(groups.where(F.col("doc") != F.col("leader")).select("doc"), "near-duplicates")
-    leaders = docs.select(key, F.struct(*map(named, docs.columns)).alias("row")).join(followers, "doc", "left_anti")
-    copy_no = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    return leaders.withColumn("copy_no", copy_no).where(F.col("copy_no") == 1).select("row.*")
+    rows = docs.select(key, F.struct(*map(named, docs.columns)).alias("row"), F.lit(True).alias("stays"))
+    # A follower's mark sorts before its rows, so one shuffle removes both the followers and the repeated rows.
+    marked = rows.unionByName(followers.withColumn("stays", F.lit(False)), allowMissingColumns=True)
+    copy_no = F.row_number().over(Window.partitionBy("doc").orderBy("stays"))
+    return marked.withColumn("copy_no", copy_no).where((F.col("copy_no") == 1) & F.col("stays")).select("row.*")

@@ -11,6 +11,7 @@ from cohortweave.execution import stage
 
 MAX_BROADCAST_KEYS = 16_384
 MAX_COMMON_KEYS = 65_536
+MAX_SIEVE_WORDS = 2**20
 ROWS_PER_SALT = 64
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -92,6 +93,20 @@ def _for_every_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))).drop("_n_salts")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without shuffling ``rows``, all of them whose ``key`` is in ``wanted``, and some others for a join to remove.
+
+    Each wanted key sets a hashed bit in a sieve of at most ``MAX_SIEVE_WORDS`` 64-bit words, which is broadcast. The
+    fuller it gets, the more unwanted rows pass.
+    """
+    position = F.pmod(F.xxhash64(key), F.lit(64 * MAX_SIEVE_WORDS))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def join_evenly(probes: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
     """The inner join of two tables of any size, in which ``table`` may hold a key several times or not at all.
 

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortweave.llm import staging
 from cohortweave.llm.batches import byte_view, whole_groups
 from cohortweave.llm.columns import document_key, gaps, merge_spans, running_totals, substrings
 from cohortweave.llm.components import connected_components
-from cohortweave.llm.staging import Lookup
+from cohortweave.llm.staging import Lookup, sift
 from cohortweave.sources.tables import small_table
 
 SPANS = "array<struct<start:int,end:int>>"
@@ -69,6 +70,13 @@ def test_a_common_key_of_a_large_lookup_is_spread_over_tasks(spark, no_broadcast
     assert len({row.task for row in rows if row.key == 0}) == 4
 
 
+@pytest.mark.parametrize(("n_words", "most_passing"), [(2**20, 510), (1, 5000)])
+def test_a_sieve_loses_no_wanted_row_even_when_full(spark, monkeypatch, n_words, most_passing):
+    monkeypatch.setattr(staging, "MAX_SIEVE_WORDS", n_words)
+    passing = [row.id for row in sift(spark.range(5000), spark.range(0, 5000, 10), "id").collect()]
+    assert set(range(0, 5000, 10)) <= set(passing) and len(set(passing)) == len(passing) <= most_passing
+
+
 @pytest.mark.parametrize("links_per_task", [60, 10_000])
 def test_components_of_a_chain_a_star_and_pairs(spark, links_per_task):
     chain = random.Random(1).sample(range(200), 200)
