@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from cohortweave.errors import MissingInputError
 from cohortweave.execution import scratch_folder, spread
 from cohortweave.llm import byte_bpe, warc
+from cohortweave.llm.collocations import best_collocations, score_collocations
 from cohortweave.llm.columns import text_of, total_length
 from cohortweave.llm.decontamination import Decontaminator
+from cohortweave.llm.frequent_phrases import PhraseMiner
 from cohortweave.llm.html_extraction import extract_main_text
+from cohortweave.llm.line_dedup import LineIndex
 from cohortweave.llm.near_duplicates import group_near_duplicates
+from cohortweave.llm.periodic_runs import collapse_runs
 from cohortweave.llm.quality import MEASURES, QualityRules
 from cohortweave.llm.repeated_spans import remove_repeated_spans
 from cohortweave.llm.secret_examples import planted_findings
@@ -136,3 +140,33 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         counted(LEARNED),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most closely bound phrases of two to five words that occur at least 100 times."""
+    scored = score_collocations(read_corpus(spark, data_dir), PhraseMiner(min_count=100, max_words=5))
+    counts = {"n_phrase": "a", "n_left": "l", "n_right": "r", "n_words": "n"}
+    return best_collocations(scored, 2000).select("lang", "rank", "phrase", *counts, "score").withColumnsRenamed(counts)
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the words that stay."""
+    by_length = F.transform("runs", lambda run: F.struct(-run["length"], run["start"], run["period"], run.alias("run")))
+    longest = F.col("longest")
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    kept_words = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return collapse_runs(docs, min_words=12).withColumn("longest", F.array_min(by_length)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps when lines of 20 characters that three documents hold stay only in the last."""
+    docs = read_corpus(spark, data_dir)
+    kept = LineIndex.build(docs, min_chars=20).deduplicate(docs, min_docs=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -8,6 +8,8 @@ from tests.support import assert_same_rows, data_dir, run_sql
 STATEMENTS = {
     queries.archived_pages: queries_sql.ARCHIVE_RECORDS,
     queries.benchmark_overlaps: queries_sql.BENCHMARK_OVERLAPS,
+    queries.deduplicated_lines: queries_sql.DEDUPLICATED_LINES,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
 }
 
 
