@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortweave.functions.segments import changes, portions
+
 SLICE_BYTES = 2**20
 
 
@@ -26,30 +28,6 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
-    """Where pieces of these lengths start when laid back to back, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of all ranges ``[start, start + length)``, back to back."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
-def changes(*keys: np.ndarray) -> np.ndarray:
-    """For each row, whether it is the first or differs from the row before in any of ``keys``."""
-    differs = np.ones(len(keys[0]), bool)
-    differs[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return differs
-
-
-def portions(positions: np.ndarray, size: int) -> Iterator[slice]:
-    """Cut ascending ``positions`` into slices, each of which spans less than ``size``."""
-    bounds = [*np.flatnonzero(changes(positions // size)).tolist(), len(positions)]
-    return map(slice, bounds, bounds[1:])
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Permute unsigned 64-bit values so that every bit depends on all others (the finaliser of SplitMix64)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortweave import filesystem
 from cohortweave.errors import UnusableDataError
-from cohortweave.llm.batches import SLICE_BYTES, binary_array, byte_view, map_texts, offsets_of, portions
+from cohortweave.functions.segments import offsets_of, portions
+from cohortweave.llm.batches import SLICE_BYTES, binary_array, byte_view, map_texts
 from cohortweave.llm.columns import named, text_of, with_fields
 from cohortweave.llm.pretokenizer import Pretokenizer
 

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.functions.matrices import to_lists
-from cohortweave.llm.batches import SLICE_BYTES, byte_view, changes, portions, scramble
+from cohortweave.functions.segments import changes, portions
+from cohortweave.llm.batches import SLICE_BYTES, byte_view, scramble
 from cohortweave.llm.staging import settle, settle_counted
 from cohortweave.llm.word_arrays import Words, is_any_of, joined, phrases_at
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortweave.llm.batches import SLICE_BYTES, byte_view, map_texts, portions
+from cohortweave.functions.segments import portions
+from cohortweave.llm.batches import SLICE_BYTES, byte_view, map_texts
 from cohortweave.llm.columns import spare_name, text_of, with_fields
 from cohortweave.llm.html_containers import ScoredPage
 from cohortweave.llm.staging import Lookup, settle

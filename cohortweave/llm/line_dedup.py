@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortweave.llm.batches import SLICE_BYTES, byte_view, offsets_of, portions
+from cohortweave.functions.segments import offsets_of, portions
+from cohortweave.llm.batches import SLICE_BYTES, byte_view
 from cohortweave.llm.columns import annotate, document_key, spare_name, text_of, with_fields
 from cohortweave.llm.perfect_hash import PerfectHash
 from cohortweave.llm.staging import settle, settle_counted
@@ -172,7 +173,7 @@ class LineIndex:
         return with_fields(docs, F.arrow_udf(deduplicate, _RESULT_TYPE)(text, holder))
 
     def _lines_to_drop(self, probes: DataFrame, min_docs: int, probes_per_task: int) -> DataFrame:
-        """The ``line_nos`` that each ``doc`` loses. A shard is copied once for each ``probes_per_task`` that it gets."""
+        """The ``line_nos`` that each ``doc`` loses. A shard is copied for every ``probes_per_task`` that it gets."""
         probes = settle(probes.withColumn("shard_no", _shard_no(self.n_shards)), "line-probes")
         loads = probes.groupBy("shard_no").agg(F.ceil(F.count("*") / probes_per_task).alias("n_copies"))
         loads = settle(loads, "shard-loads")

@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortweave.llm.batches import changes, scramble
+from cohortweave.functions.segments import changes
+from cohortweave.llm.batches import scramble
 
 _SHINGLES_AT_ONCE = 512
 _MOST_CHUNKS = 24

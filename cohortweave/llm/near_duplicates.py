@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortweave.llm.batches import changes, map_texts, offsets_of, whole_groups
+from cohortweave.functions.segments import changes, offsets_of
+from cohortweave.llm.batches import map_texts, whole_groups
 from cohortweave.llm.columns import annotate, document_key, named, text_of, with_fields
 from cohortweave.llm.components import connected_components, merge_labels
 from cohortweave.llm.minhash import SignatureIndex, shingle_set

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from cohortweave.llm.batches import offsets_of, scramble
+from cohortweave.functions.segments import offsets_of
+from cohortweave.llm.batches import scramble
 
 _KEYS_PER_WORD = 32
 

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.functions.matrices import to_lists
+from cohortweave.functions.segments import changes, offsets_of, portions
 from cohortweave.llm import ntt
-from cohortweave.llm.batches import binary_array, byte_view, changes, map_texts, offsets_of, portions
+from cohortweave.llm.batches import binary_array, byte_view, map_texts
 from cohortweave.llm.columns import text_of, with_fields
 from cohortweave.llm.word_arrays import Words
 

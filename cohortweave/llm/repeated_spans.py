@@ -23,16 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cohortweave.llm.batches import (
-    SLICE_BYTES,
-    binary_array,
-    byte_view,
-    group_starts,
-    offsets_of,
-    portions,
-    ranges,
-    whole_groups,
-)
+from cohortweave.functions.segments import offsets_of, portions, ranges
+from cohortweave.llm.batches import SLICE_BYTES, binary_array, byte_view, group_starts, whole_groups
 from cohortweave.llm.columns import annotate, document_key, gaps, let, merge_spans, no_spans, span, text_of
 from cohortweave.llm.staging import Lookup, settle, settle_counted
 from cohortweave.llm.suffix_sort import DIGIT_BYTES, cut_runs, runs_at, sort_suffixes

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortweave.llm.batches import group_starts, offsets_of, ranges, whole_groups
+from cohortweave.functions.segments import offsets_of, ranges
+from cohortweave.llm.batches import group_starts, whole_groups
 from cohortweave.llm.components import merge_labels
 from cohortweave.llm.minhash import SignatureIndex
 from cohortweave.llm.staging import Lookup, settle

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from cohortweave.llm.batches import changes, portions, ranges, scramble
+from cohortweave.functions.segments import changes, portions, ranges
+from cohortweave.llm.batches import scramble
 
 DIGIT_BYTES = 8
 MAX_RUN_WINDOWS = 2**14

@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortweave import filesystem
 from cohortweave.errors import ForeignOutputError
+from cohortweave.functions.segments import portions
 from cohortweave.llm import warc_records, zstd_frames
-from cohortweave.llm.batches import SLICE_BYTES, byte_view, portions
+from cohortweave.llm.batches import SLICE_BYTES, byte_view
 from cohortweave.llm.columns import named, text_of
 from cohortweave.llm.staging import Lookup, n_shuffle_partitions, settle
 from cohortweave.llm.zstd_frames import DamagedArchiveError

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortweave.llm.batches import binary_array, offsets_of, ranges
+from cohortweave.functions.segments import offsets_of, ranges
+from cohortweave.llm.batches import binary_array
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
