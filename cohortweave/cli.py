@@ -11,19 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortweave import filesystem, presets
 from cohortweave.errors import ForeignOutputError, MissingInputError, UnusableDataError
+from cohortweave.operators.expression import Measurements
 from cohortweave.operators.features import FeatureTable
 from cohortweave.operators.proteins import ResidueConstants
 from cohortweave.operators.variants import SIGNIFICANCE
-from cohortweave.plans import training
+from cohortweave.plans import sparse_sets, training
 from cohortweave.plans.cohorts import build_matrix_from_files
+from cohortweave.plans.diagnoses import balance_classes, diagnosed_biomarkers
+from cohortweave.plans.embeddings import build_embeddings
 from cohortweave.plans.environment import (
     EnvironmentInputs,
     build_environment_table,
     build_weather_table,
     load_air_files,
 )
+from cohortweave.plans.evaluation import GroupedValidation
+from cohortweave.plans.gene_space import build_gene_space
 from cohortweave.plans.panel import build_diagnostic_panel
-from cohortweave.plans.patients import build_study_training_sets, classify_held_out_cohorts, read_patient_matrix
+from cohortweave.plans.patients import (
+    build_sparse_study_sets,
+    build_study_training_sets,
+    classify_held_out_cohorts,
+    read_patient_matrix,
+)
 from cohortweave.plans.proteins import build_protein_table
 from cohortweave.plans.study import run_study
 from cohortweave.plans.variants import filter_downloads
@@ -69,7 +79,7 @@ def _lookups(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _recipe(options: argparse.Namespace) -> training.Recipe:
-    return training.Recipe(test_share=options.test_share, approximate=options.approximate, seed=options.seed)
+    return training.Recipe(**{name: getattr(options, name) for name in vars(training.Recipe()) if name in options})
 
 
 def _cohorts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -122,7 +132,19 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _study_sets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Go from a study's tables to train and test sets, splitting before genes are chosen."""
-    return build_study_training_sets(StudyTables(spark, options.tables), options.out, _recipe(options)).read()
+    build = build_sparse_study_sets if options.sparse else build_study_training_sets
+    return build(StudyTables(spark, options.tables), options.out, _recipe(options)).read()
+
+
+def _diagnoses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build a biomarker table that is balanced over all diagnoses."""
+    samples = diagnosed_biomarkers(StudyTables(spark, options.tables))
+    return balance_classes(samples, "diagnosis", options.out, _recipe(options)).read()
+
+
+def _gene_space(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find the principal components of all cohorts' variable genes, and place every sample on them."""
+    return build_gene_space(Measurements.of_study(StudyTables(spark, options.tables)), options.out).read()
 
 
 def _patients(spark: SparkSession, options: argparse.Namespace) -> FeatureTable:
@@ -138,6 +160,10 @@ def _panel(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, scale and balance a patient matrix into train and test sets."""
+    if options.sparse:
+        build = sparse_sets.balance_then_split if options.balance_first else sparse_sets.split_then_balance
+        matrix = read_patient_matrix(spark, options.patients)
+        return build(matrix.sparse_features(), options.out, _recipe(options)).read()
     build = training.balance_then_split if options.balance_first else training.split_then_balance
     sets = build(_patients(spark, options), options.out, _recipe(options))
     if options.csv:
@@ -148,7 +174,26 @@ def _sets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare classifiers on stored train and test sets."""
     learners = {name: training.DEFAULT_LEARNERS[name] for name in options.models}
-    return training.compare_on_stored_sets(spark, options.sets, options.out, learners).read()
+    arguments = spark, options.sets, options.out, learners, _recipe(options)
+    if sparse_sets.are_sparse(spark, options.sets):
+        return sparse_sets.compare_on_stored_sets(*arguments, options.variants).read()
+    return training.compare_on_stored_sets(*arguments).read()
+
+
+def _logistic(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit a penalised logistic model to every feature of sparse sets, and classify their test patients."""
+    return sparse_sets.classify_test_set(spark, options.sets, options.out).read()
+
+
+def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Cross-validate a classifier on whole studies of the training cohorts."""
+    validation = GroupedValidation(training.DEFAULT_LEARNERS[options.model], _recipe(options))
+    return validation.run(_patients(spark, options).in_role("train"), options.out).read()
+
+
+def _embed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Learn a short embedding of every patient from the training cohorts."""
+    return build_embeddings(_patients(spark, options), options.out).read()
 
 
 def _held_out(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -177,10 +222,16 @@ def build_parser() -> argparse.ArgumentParser:
     def add_lookups(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("--lookups", metavar="PATH", help="Parquet lookups table; by default the presets")
 
-    def add_recipe(sub: argparse.ArgumentParser) -> None:
-        sub.add_argument("--test-share", type=float, default=training.Recipe.test_share)
+    def add_balancing(sub: argparse.ArgumentParser, search: str = training.Recipe.search) -> None:
         sub.add_argument("--seed", type=int, default=training.Recipe.seed)
-        sub.add_argument("--approximate", action="store_true", help="balance with approximate neighbours")
+        sub.add_argument("--search", choices=training.SEARCHES, default=search, help="how balancing finds neighbours")
+
+    def add_sets_options(sub: argparse.ArgumentParser):
+        add_balancing(sub)
+        sub.add_argument("--test-share", type=float, default=training.Recipe.test_share)
+        forms = sub.add_mutually_exclusive_group()
+        forms.add_argument("--sparse", action="store_true", help="store only the variants that each patient carries")
+        return forms
 
     tables = "folder with the study's Parquet tables"
     sub = command("cohorts", _cohorts, series="series-matrix files", platforms="platform annotation files")
@@ -200,15 +251,23 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--downloads", metavar="PATH", help="folder with raw files to start from")
     for kind, pattern in PATTERNS.items():
         sub.add_argument(f"--{kind}-pattern", metavar="GLOB", default=pattern, help=f"by default {pattern}")
-    add_recipe(command("study-sets", _study_sets, tables=tables))
+    add_sets_options(command("study-sets", _study_sets, tables=tables))
+    add_balancing(command("diagnoses", _diagnoses, tables=tables), "graph")
+    command("gene-space", _gene_space, tables=tables)
     matrix = "a study's patient_matrix folder, or a Parquet table with feature columns"
     command("panel", _panel, patients=matrix)
     sub = command("sets", _sets, patients=matrix)
     sub.add_argument("--balance-first", action="store_true", help="scale and balance all rows before splitting")
-    sub.add_argument("--csv", action="store_true", help="also export the sets as CSV")
-    add_recipe(sub)
+    add_sets_options(sub).add_argument("--csv", action="store_true", help="also export the sets as CSV")
     sub = command("compare", _compare, sets="output folder of sets or study-sets")
     sub.add_argument("--models", nargs="+", choices=training.DEFAULT_LEARNERS, default=list(training.DEFAULT_LEARNERS))
+    sub.add_argument("--variants", type=int, default=sparse_sets.N_STRONGEST, help="the variants to use of sparse sets")
+    add_balancing(sub)
+    command("logistic", _logistic, sets="output folder of sets or study-sets with --sparse")
+    sub = command("validate", _validate, patients=matrix)
+    sub.add_argument("--model", choices=training.DEFAULT_LEARNERS, default="boosting")
+    add_balancing(sub, "graph")
+    command("embed", _embed, patients=matrix)
     command("held-out", _held_out, tables=tables)
     sub = command("query", _query, tables=tables)
     sub.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

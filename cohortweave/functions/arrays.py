@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,6 +16,12 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def looked_up(values: Mapping[int, int], key: str) -> Column:
+    """The whole number that a small mapping holds for the column ``key``, or null."""
+    entries = F.map_from_arrays(constant_array(values, "bigint"), constant_array(values.values(), "bigint"))
+    return F.try_element_at(entries, F.col(key).cast("bigint"))
+
+
 def computed_once(value: Column) -> Column:
     """A costly value as a column of its own, which Spark then cannot copy into the expressions that use it."""
     return F.explode(F.array(value))

@@ -18,6 +18,6 @@ def uniform(key: Column | str, purpose: str, seed: int) -> Column:
     return F.shiftrightunsigned(bits, 11) / float(2**53)
 
 
-def uniform_index(key: Column | str, size: int, purpose: str, seed: int) -> Column:
+def uniform_index(key: Column | str, size: Column | int, purpose: str, seed: int) -> Column:
     """A whole number from 0 to ``size - 1`` that ascends with :func:`uniform` for the same purpose."""
     return F.floor(uniform(key, purpose, seed) * size)

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more equally long lists of doubles as the rows of a matrix, with NaN for null."""
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // len(lists))
 
 
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -36,3 +36,8 @@ def steady_mean(value: Column | str) -> Column:
 def steady_variance(value: Column | str) -> Column:
     """Aggregate: the population variance, which for equal values is exactly 0 however the rows are partitioned."""
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
+def moments(value: Column | str) -> list[Column]:
+    """Aggregates: the number ``n`` of values, their :func:`steady_mean` and their :func:`steady_variance`."""
+    return [F.count(value).alias("n"), steady_mean(value).alias("mean"), steady_variance(value).alias("variance")]

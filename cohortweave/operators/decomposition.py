@@ -19,6 +19,12 @@ from cohortweave.sources.tables import small_table
 
 N_COMPONENTS = 8
 N_SELECTED = 20
+MAX_COVARIANCE_WIDTH = 2000
+
+
+def signed(loadings: np.ndarray) -> np.ndarray:
+    """Components, one to a row, each turned so that its largest loading is positive."""
+    return loadings * np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1))
 
 
 @dataclass(frozen=True)
@@ -35,9 +41,11 @@ class Components:
     def fit(cls, table: FeatureTable, k: int = N_COMPONENTS) -> Components:
         """The ``k`` main components of a table without gaps, each signed so that its largest loading is positive.
 
-        The covariance matrix comes from one distributed pass; only that matrix is collected.
+        The covariance matrix comes from one distributed pass; only that matrix is collected. Tables of more than
+        ``MAX_COVARIANCE_WIDTH`` features are refused, and are for :mod:`cohortweave.operators.wide_components`.
         """
-        width = len(table.catalogue)
+        if (width := len(table.catalogue)) > MAX_COVARIANCE_WIDTH:
+            raise UnusableDataError(f"{width} features are too many for a covariance matrix; use WideComponents")
         moments = pair_moments(table).where(F.col("n") > 1).select("a", "b", "n", "mean_a", "ab").toArrow()
         if not moments.num_rows:
             raise UnusableDataError("principal components need at least two rows")
@@ -47,10 +55,8 @@ class Components:
         covariance[a, b] = covariance[b, a] = products / (n - 1)
 
         eigenvalues, eigenvectors = np.linalg.eigh(covariance)
-        loadings = eigenvectors.T[::-1][:k]
-        signs = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1))
-        variances = np.maximum(eigenvalues[::-1][:k], 0.0)
-        return cls(table.catalogue, centre, loadings * signs, variances, float(np.trace(covariance)))
+        loadings, variances = signed(eigenvectors.T[::-1][:k]), np.maximum(eigenvalues[::-1][:k], 0.0)
+        return cls(table.catalogue, centre, loadings, variances, float(np.trace(covariance)))
 
     def project(self, table: FeatureTable) -> FeatureTable:
         """The rows in the coordinates of the components, centred and not whitened."""

@@ -134,6 +134,11 @@ def zscores(levels: DataFrame, statistics: DataFrame) -> DataFrame:
     return joined.select("sample_id", "gene", "dataset", "was_logged", "scaled_level", z.alias("z"))
 
 
+def zscores_among(levels: DataFrame, statistics: DataFrame, genes: Sequence[str]) -> DataFrame:
+    """The :func:`zscores` of the named genes, for which alone staged ``levels`` and ``statistics`` are read."""
+    return zscores(restrict_genes(levels, genes), restrict_genes(statistics, genes))
+
+
 def zscores_of_genes(levels: DataFrame, genes: DataFrame) -> DataFrame:
     """The :func:`zscores` of some distinct ``genes`` only, and a row under an empty name for samples with others.
 
@@ -193,8 +198,7 @@ def harmonize(measured: Measurements, labels: DataFrame, n_genes: int = TOP_GENE
     and shuffled once; the z values come from the staged levels of the shared genes.
     """
     levels, kept = stage_levels(measured, n_genes)
-    shared = shared_genes(kept)
-    return with_targets(zscores(restrict_genes(levels, shared), restrict_genes(kept, shared)), labels)
+    return with_targets(zscores_among(levels, kept, shared_genes(kept)), labels)
 
 
 def stack_matrices(preferred: DataFrame, other: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFr
     return rows.orderBy(*order).limit(k).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
-def sum_before(value: Column | str, by: Sequence[str], order: str) -> Column:
+def sum_before(value: Column | str, by: Sequence[str], order: Column | str) -> Column:
     """The sum of ``value`` over the earlier rows of a group. Groups must be of bounded size."""
     so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(so_far), F.lit(0))

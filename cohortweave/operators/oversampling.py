@@ -1,46 +1,68 @@
-"""Balancing two classes with synthetic rows between near neighbours (SMOTE, Chawla et al. 2002)."""
+"""Balancing any number of classes with synthetic rows between near neighbours (SMOTE, Chawla et al. 2002)."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.errors import UnusableDataError
 from cohortweave.execution import stage
+from cohortweave.functions.arrays import constant_array
 from cohortweave.functions.draws import DEFAULT_SEED, uniform, uniform_index
+from cohortweave.functions.points import SPARSE
 from cohortweave.functions.text import numbered_id
-from cohortweave.operators.features import LABEL, FeatureTable
-from cohortweave.operators.neighbours import N_NEIGHBOURS, nearest_neighbours
+from cohortweave.operators.features import CLASSES, LABEL, FeatureTable
+from cohortweave.operators.neighbours import N_NEIGHBOURS, NeighbourSearch, nearest_neighbours, vector_columns
 from cohortweave.operators.reshape import stack
 from cohortweave.operators.sampling import class_sizes, draw_with_replacement, shuffle_within_classes
+from cohortweave.operators.sparse import block_between
 
-NeighbourSearch = Callable[..., DataFrame]
+Label = int | str
 
 
-class Imbalance(NamedTuple):
-    """The numbers of controls and cases."""
+@dataclass(frozen=True)
+class Quotas:
+    """The ``sizes`` of the classes in the column ``label``, ascending by label, and so the rows that each lacks.
 
-    n_controls: int
-    n_cases: int
+    Every class is to grow to the size of the largest, except for the ``spared`` ones.
+    """
+
+    label: str
+    sizes: dict[Label, int]
+    spared: tuple[Label, ...] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str) -> Quotas:
+        """Count the classes, which may be numbers or names. Rows without a label are in none."""
+        return cls(label, class_sizes(rows.where(F.col(label).isNotNull()), label))
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Imbalance:
-        """Count the classes of labelled rows."""
-        sizes = class_sizes(rows)
-        return cls(sizes.get(0, 0), sizes.get(1, 0))
+    def binary(cls, rows: DataFrame) -> Quotas:
+        """Count the controls and the cases, both of which are expected."""
+        return cls(LABEL, dict.fromkeys(CLASSES, 0) | cls.of(rows, LABEL).sizes)
+
+    def sparing(self, most_rows: int) -> Quotas:
+        """These quotas, with the classes of at most ``most_rows`` left as they are."""
+        return replace(self, spared=tuple(label for label in self.shortfalls if self.sizes[label] <= most_rows))
+
+    @property
+    def shortfalls(self) -> dict[Label, int]:
+        """How many rows each class gets that is to grow."""
+        largest = max(self.sizes.values(), default=0)
+        return {label: largest - n for label, n in self.sizes.items() if n < largest and label not in self.spared}
 
     @property
-    def minority(self) -> int:
-        """The label of the smaller class; that of the cases if both are equal."""
-        return int(self.n_cases <= self.n_controls)
+    def n_synthetic(self) -> int:
+        """How many rows all classes get together."""
+        return sum(self.shortfalls.values())
 
     @property
-    def shortfall(self) -> int:
-        """How many rows the smaller class lacks."""
-        return abs(self.n_cases - self.n_controls)
+    def smallest(self) -> Label:
+        """The class with the fewest rows; in a tie, the one with the highest label."""
+        return min(reversed(self.sizes), key=self.sizes.get)
 
 
 def synthetic_id(number: Column | str) -> Column:
@@ -48,51 +70,73 @@ def synthetic_id(number: Column | str) -> Column:
     return numbered_id("SMOTE_", number, 4)
 
 
-def _minority_points(table: FeatureTable, imbalance: Imbalance) -> DataFrame:
-    return table.rows.where(F.col(LABEL) == imbalance.minority).select(F.col(table.key).alias("id"), LABEL, "features")
+def neighbours_in_classes(
+    table: FeatureTable, k: int = N_NEIGHBOURS, search: NeighbourSearch = nearest_neighbours
+) -> DataFrame:
+    """For each row of a labelled, scaled table, its ``k`` nearest others of its own class."""
+    names = F.col(table.key).alias("id"), F.col(LABEL).alias("class_no")
+    points = stage(table.rows.select(*names, *vector_columns(table.rows)), "points")
+    return search(points, k).withColumnRenamed("id", table.key)
 
 
 def neighbours_in_minority(
     table: FeatureTable, k: int = N_NEIGHBOURS, search: NeighbourSearch = nearest_neighbours
 ) -> DataFrame:
     """For each row of the smaller class of a labelled, scaled table, its ``k`` nearest others of that class."""
-    points = stage(_minority_points(table, Imbalance.of(table.rows)), "minority")
-    return search(points, k).withColumnRenamed("id", table.key)
+    return neighbours_in_classes(table.where(F.col(LABEL) == Quotas.binary(table.rows).smallest), k, search)
+
+
+def _draws(table: FeatureTable, quotas: Quotas, k: int, seed: int) -> DataFrame:
+    """One row of random choices for each synthetic row, numbered class after class."""
+    ends = constant_array(accumulate(quotas.shortfalls.values()), "bigint")
+    class_no = F.size(F.filter(ends, lambda end: end <= F.col("id")))
+    n_real = F.get(constant_array((quotas.sizes[label] for label in quotas.shortfalls), "bigint"), class_no)
+    return table.spark.range(quotas.n_synthetic).select(
+        F.col("id").alias("draw_no"),
+        class_no.alias("class_no"),
+        uniform_index("id", n_real, "base", seed).alias("class_rank"),
+        (uniform_index("id", k, "neighbour", seed) + 1).cast("int").alias("rank_no"),
+        uniform("id", "gap", seed).alias("gap"),
+    )
 
 
 def synthesize(
     table: FeatureTable,
-    imbalance: Imbalance,
+    quotas: Quotas,
     k: int = N_NEIGHBOURS,
     seed: int = DEFAULT_SEED,
     search: NeighbourSearch = nearest_neighbours,
 ) -> DataFrame:
-    """The rows that make the classes of a labelled, scaled table equal in size.
+    """The rows that fill the ``quotas`` of a scaled table, numbered by ascending label.
 
-    Each lies at a random ``gap`` on the way from a random row of the smaller class, ``base_id``, to a random one of
-    its ``k`` nearest others, ``neighbour_id``. Neighbours are searched for the drawn rows only.
+    Each lies at a random ``gap`` on the way from a random row of its class, ``base_id``, to a random one of that row's
+    ``k`` nearest others of the class, ``neighbour_id``. One search serves all classes, for the drawn rows only. A
+    class that is to grow needs more than ``k`` rows.
     """
-    n_minority = min(imbalance)
-    if imbalance.shortfall and n_minority <= k:
-        raise UnusableDataError(f"class {imbalance.minority} has {n_minority} rows; growing it takes more than {k}")
-    ranked = shuffle_within_classes(_minority_points(table, imbalance), "id", LABEL, "minority", seed)
-    points = stage(ranked.rows.drop(LABEL), "minority")
-    draws = table.spark.range(imbalance.shortfall).select(
-        F.col("id").alias("draw_no"),
-        uniform_index("id", n_minority, "base", seed).alias("class_rank"),
-        (uniform_index("id", k, "neighbour", seed) + 1).cast("int").alias("rank_no"),
-        uniform("id", "gap", seed).alias("gap"),
-    )
-    neighbours = search(points, k, queries=points.join(draws, "class_rank", "left_semi"))
-    targets = points.select(F.col("id").alias("neighbour_id"), F.col("features").alias("target"))
-    segments = draws.join(points, "class_rank").join(neighbours, ["id", "rank_no"]).join(targets, "neighbour_id")
+    for label in quotas.shortfalls:
+        if quotas.sizes[label] <= k:
+            raise UnusableDataError(f"class {label} has {quotas.sizes[label]} rows; growing it takes more than {k}")
+    growing = constant_array(quotas.shortfalls, table.rows.schema[quotas.label].dataType.simpleString())
+    class_no, place = (F.array_position(growing, F.col(quotas.label)) - 1).cast("int"), vector_columns(table.rows)
+    members = table.rows.where(class_no >= 0).select(F.col(table.key).alias("id"), class_no.alias("class_no"), *place)
+    points = stage(shuffle_within_classes(members, "id", "class_no", "minority", seed).rows, "points")
+    draws, drawn = _draws(table, quotas, k, seed), ["class_no", "class_rank"]
+    neighbours = search(points, k, queries=points.join(draws, drawn, "left_semi"))
+    targets = points.select(F.col("id").alias("neighbour_id"), F.struct(*place).alias("target"))
+    segments = draws.join(points, drawn).join(neighbours, ["id", "rank_no"]).join(targets, "neighbour_id")
+
+    gap = F.col("gap")
+    between = {
+        "features": F.zip_with("features", "target.features", lambda base, target: base + gap * (target - base)),
+        SPARSE: block_between(F.col(SPARSE), F.col("target")[SPARSE], gap),
+    }
     return segments.select(
         synthetic_id("draw_no").alias(table.key),
-        F.lit(imbalance.minority).alias(LABEL),
+        F.get(growing, "class_no").alias(quotas.label),
         F.col("id").alias("base_id"),
         "neighbour_id",
-        "gap",
-        F.zip_with("features", "target", lambda base, target: base + F.col("gap") * (target - base)).alias("features"),
+        gap,
+        *[between[name].alias(name) for name in place],
     )
 
 
@@ -103,10 +147,17 @@ def with_synthetic(table: FeatureTable, synthetic: DataFrame) -> FeatureTable:
 
 
 def oversample(
-    table: FeatureTable, k: int = N_NEIGHBOURS, seed: int = DEFAULT_SEED, search: NeighbourSearch = nearest_neighbours
+    table: FeatureTable,
+    quotas: Quotas | None = None,
+    k: int = N_NEIGHBOURS,
+    seed: int = DEFAULT_SEED,
+    search: NeighbourSearch = nearest_neighbours,
 ) -> FeatureTable:
-    """A labelled, scaled table with the rows of :func:`synthesize` added. Their other metadata is null."""
-    return with_synthetic(table, synthesize(table, Imbalance.of(table.rows), k, seed, search))
+    """A scaled table with the rows of :func:`synthesize` added, by default to balance cases and controls.
+
+    The other metadata of the synthetic rows is null.
+    """
+    return with_synthetic(table, synthesize(table, quotas or Quotas.binary(table.rows), k, seed, search))
 
 
 def borrow_metadata(

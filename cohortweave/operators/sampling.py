@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortweave.execution import collect_bounded
-from cohortweave.functions.arrays import constant_array
+from cohortweave.functions.arrays import constant_array, looked_up
 from cohortweave.functions.draws import DEFAULT_SEED, uniform, uniform_index
 from cohortweave.operators.features import LABEL
 
@@ -34,8 +34,7 @@ class Shuffled(NamedTuple):
 
     def per_class(self, values: Mapping[int, int]) -> Column:
         """The value that belongs to each row's class."""
-        labels, amounts = constant_array(values, "bigint"), constant_array(values.values(), "bigint")
-        return F.try_element_at(F.map_from_arrays(labels, amounts), F.col(self.label).cast("bigint"))
+        return looked_up(values, self.label)
 
     def overall_rank(self) -> Column:
         """A gap-free number from 0 over all rows: class after class, each in its random order."""

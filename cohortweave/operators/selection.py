@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortweave.functions.numeric import steady_mean, steady_variance
+from cohortweave.functions.numeric import moments, steady_variance
 from cohortweave.operators.features import LABEL, FeatureTable
 from cohortweave.operators.ordering import top_ranked
 from cohortweave.operators.reshape import to_long
@@ -31,9 +31,11 @@ def anova_scores(long: DataFrame, feature: str, value: str, label: str = LABEL)
     The score is null for a constant feature, for fewer than two classes, and without more values than classes. It
     is infinite if the classes differ but each is constant.
     """
-    classes = long.groupBy(feature, label).agg(
-        F.count(value).alias("n"), steady_mean(value).alias("mean"), steady_variance(value).alias("variance")
-    )
+    return scores_of_classes(long.groupBy(feature, label).agg(*moments(value)), feature)
+
+
+def scores_of_classes(classes: DataFrame, feature: str) -> DataFrame:
+    """The :func:`anova_scores`, from a row of :func:`~cohortweave.functions.numeric.moments` per feature and class."""
     n, mean, of_feature = F.col("n"), F.col("mean"), Window.partitionBy(feature)
     grand_mean = F.try_divide(F.sum(n * mean).over(of_feature), F.sum(n).over(of_feature))
     sums = classes.withColumn("offset", mean - grand_mean).groupBy(feature).agg(

@@ -46,7 +46,7 @@ def _cohorts_without_genes(files: SeriesFiles, cohorts: DataFrame, annotation: D
 def _write_combined(levels: DataFrame, kept: DataFrame, samples: DataFrame, out_dir: str) -> WrittenTable:
     """Write the matrix on the shared genes in long and in wide form, and report its counts."""
     genes = expression.shared_genes(kept)
-    shared = expression.zscores(expression.restrict_genes(levels, genes), expression.restrict_genes(kept, genes))
+    shared = expression.zscores_among(levels, kept, genes)
     matrix = write_table(expression.with_targets(shared, samples), f"{out_dir}/table")
     label_counts = matrix.read().select(*SAMPLE_COLUMNS).distinct().groupBy("diagnosis").count()
     n_samples, _ = run_together(

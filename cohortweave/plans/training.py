@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from cohortweave.errors import UnusableDataError
 from cohortweave.execution import run_together, stage
 from cohortweave.functions.draws import DEFAULT_SEED
+from cohortweave.functions.points import SPARSE
 from cohortweave.operators.classification import cross_validate, prepare
 from cohortweave.operators.features import LABEL, FeatureTable
 from cohortweave.operators.learners import Boosting, Forest, Learner, RadialSvm
 from cohortweave.operators.metrics import accuracy
+from cohortweave.operators.neighbour_graph import GraphSearch
 from cohortweave.operators.neighbours import N_NEIGHBOURS, approximate_neighbours, nearest_neighbours
-from cohortweave.operators.oversampling import Imbalance, borrow_metadata, synthesize, with_synthetic
+from cohortweave.operators.oversampling import Quotas, borrow_metadata, oversample, synthesize, with_synthetic
 from cohortweave.operators.reshape import stack
 from cohortweave.operators.sampling import TEST_SHARE, split_stratified
 from cohortweave.operators.scaling import FeatureStats
@@ -29,30 +31,44 @@ from cohortweave.sources.reports import report_figures
 from cohortweave.sources.tables import StudyTables, WrittenTable, small_table, write_matrix_csv, write_table
 
 DEFAULT_LEARNERS = MappingProxyType({"svm": RadialSvm(), "forest": Forest(), "boosting": Boosting()})
+# The neighbour searches by name, each made from a seed. "exact" is quadratic, "graph" about linear with a measured
+# recall of 95%, and "cells" is quick for points that form clusters.
+SEARCHES = MappingProxyType(
+    {
+        "exact": lambda seed: nearest_neighbours,
+        "graph": lambda seed: GraphSearch(seed=seed),
+        "cells": lambda seed: partial(approximate_neighbours, seed=seed),
+    }
+)
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How sets are split and balanced. ``approximate`` trades exact neighbours for a search that scales further."""
+    """How sets are split and balanced. ``search`` names one of ``SEARCHES``; the size of the data never changes it."""
 
     test_share: float = TEST_SHARE
     n_neighbours: int = N_NEIGHBOURS
-    approximate: bool = False
+    search: str = "exact"
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.search not in SEARCHES:
+            raise ValueError(f"the search must be one of {', '.join(SEARCHES)}")
+
     def split(self, table: FeatureTable) -> FeatureTable:
         """The labelled table with its ``subset``."""
         rows = split_stratified(table.rows, table.key, test_share=self.test_share, seed=self.seed)
         return table.with_rows(rows.drop("class_test_rows"))
 
-    def synthetic_rows(self, scaled: FeatureTable, imbalance: Imbalance) -> DataFrame:
-        """The rows that balance a table. A class too small to have the neighbours is an error, balanced or not."""
-        if min(imbalance) <= self.n_neighbours:
-            raise UnusableDataError(
-                f"each class needs more than {self.n_neighbours} rows, but found {imbalance._asdict()}"
-            )
-        search = partial(approximate_neighbours, seed=self.seed) if self.approximate else nearest_neighbours
-        return synthesize(scaled, imbalance, self.n_neighbours, self.seed, search)
+    def balance(self, scaled: FeatureTable, quotas: Quotas) -> FeatureTable:
+        """The table with the synthetic rows that fill its quotas."""
+        return oversample(scaled, quotas, self.n_neighbours, self.seed, SEARCHES[self.search](self.seed))
+
+    def synthetic_rows(self, scaled: FeatureTable, quotas: Quotas) -> DataFrame:
+        """The rows that balance a set. A class too small to have the neighbours is an error, balanced or not."""
+        if min(quotas.sizes.values()) <= self.n_neighbours:
+            raise UnusableDataError(f"each class needs more than {self.n_neighbours} rows, but found {quotas.sizes}")
+        return synthesize(scaled, quotas, self.n_neighbours, self.seed, SEARCHES[self.search](self.seed))
 
 
 def _publish(sets: FeatureTable, stats: FeatureStats, recipe: Recipe, order: str, out_dir: str) -> WrittenTable:
@@ -99,17 +115,17 @@ def balance_then_split(patients: FeatureTable, out_dir: str, recipe: Recipe = Re
     :func:`split_then_balance` for evaluation. Synthetic rows borrow the metadata of random patients.
     """
     labelled = patients.labelled()
-    stats, imbalance = FeatureStats.fit(labelled), Imbalance.of(labelled.rows)
+    stats, quotas = FeatureStats.fit(labelled), Quotas.binary(labelled.rows)
     scaled = labelled.with_features(stats.require_values().standardized_and_filled())
-    synthetic = recipe.synthetic_rows(scaled, imbalance)
-    donors = borrow_metadata(scaled.rows.drop("features"), imbalance.shortfall, patients.key, recipe.seed)
+    synthetic = recipe.synthetic_rows(scaled, quotas)
+    donors = borrow_metadata(scaled.rows.drop("features", SPARSE), quotas.n_synthetic, patients.key, recipe.seed)
     described = stage(synthetic.join(donors, patients.key), "synthetic")
     table = _publish(recipe.split(with_synthetic(scaled, described)), stats, recipe, "balance, then split", out_dir)
     after = FeatureStats.fit(scaled).features
     figures = {
         "mean_after_scaling": fmean(summary.mean for summary in after),
         "deviation_after_scaling": fmean(summary.deviation for summary in after),
-        "classes_before_balancing": imbalance._asdict(),
+        "classes_before_balancing": quotas.sizes,
     }
     report_figures(patients.spark, out_dir, figures)
     return table
@@ -126,10 +142,10 @@ def balance_training_rows(split: FeatureTable, out_dir: str, recipe: Recipe = Re
     No test row influences a training row. Synthetic rows inherit the metadata of the row that they start from.
     """
     is_train = F.col("subset") == "train"
-    stats, imbalance = FeatureStats.fit(split.where(is_train)), Imbalance.of(split.rows.where(is_train))
+    stats, quotas = FeatureStats.fit(split.where(is_train)), Quotas.binary(split.rows.where(is_train))
     scaled = split.with_features(stats.require_values().standardized_and_filled())
-    bases = split.where(is_train).rows.drop("features", LABEL).withColumnRenamed(split.key, "base_id")
-    synthetic = recipe.synthetic_rows(scaled.where(is_train), imbalance).join(bases, "base_id")
+    bases = split.where(is_train).rows.drop("features", SPARSE, LABEL).withColumnRenamed(split.key, "base_id")
+    synthetic = recipe.synthetic_rows(scaled.where(is_train), quotas).join(bases, "base_id")
     table = _publish(with_synthetic(scaled, synthetic), stats, recipe, "split, then balance", out_dir)
 
     stored = table.read()
@@ -151,9 +167,9 @@ def compare_learners(
     Each has a ``test_accuracy``; those in ``cross_validated`` also a ``cv_accuracy`` on the balanced training rows.
     """
     train, test = (t.with_rows(t.labelled().rows.select(t.key, LABEL, "features")) for t in (train, test))
-    stats, imbalance = FeatureStats.fit(train), Imbalance.of(train.rows)
-    scaled, n_balanced = prepare(train, stats), 2 * max(imbalance)
-    balanced = with_synthetic(scaled, recipe.synthetic_rows(scaled, imbalance)).staged("balanced")
+    stats, quotas = FeatureStats.fit(train), Quotas.binary(train.rows)
+    scaled, n_balanced = prepare(train, stats), stats.n_rows + quotas.n_synthetic
+    balanced = with_synthetic(scaled, recipe.synthetic_rows(scaled, quotas)).staged("balanced")
     held_out = prepare(test, stats).staged("test")
 
     def on_test(name: str) -> tuple:
@@ -170,8 +186,8 @@ def compare_learners(
         *[partial(on_folds, name) for name in learners if name in cross_validated],
     )
     figures = {
-        "classes_before_balancing": imbalance._asdict(),
-        "classes_after_balancing": Imbalance.of(balanced.rows)._asdict(),
+        "classes_before_balancing": quotas.sizes,
+        "classes_after_balancing": Quotas.binary(balanced.rows).sizes,
         **{f"{name}_{metric}": score for name, metric, _, score in scores},
     }
     report_figures(train.spark, out_dir, figures)
@@ -180,7 +196,12 @@ def compare_learners(
 
 
 def compare_on_stored_sets(
-    spark: SparkSession, sets_dir: str, out_dir: str, learners: Mapping[str, Learner] = DEFAULT_LEARNERS
+    spark: SparkSession,
+    sets_dir: str,
+    out_dir: str,
+    learners: Mapping[str, Learner] = DEFAULT_LEARNERS,
+    recipe: Recipe = Recipe(),
 ) -> WrittenTable:
     """Run :func:`compare_learners` on the train and test sets that one of the jobs above stored in ``sets_dir``."""
-    return compare_learners(read_set(spark, sets_dir, "train"), read_set(spark, sets_dir, "test"), out_dir, learners)
+    train, test = (read_set(spark, sets_dir, subset) for subset in ("train", "test"))
+    return compare_learners(train, test, out_dir, learners, recipe=recipe)

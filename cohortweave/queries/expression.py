@@ -13,6 +13,8 @@ from cohortweave.operators.expression import Measurements
 from cohortweave.plans.biomarkers import build_biomarker_table
 from cohortweave.plans.cohort_store import CohortStore
 from cohortweave.plans.cohorts import build_harmonized_matrix, harmonized_matrix
+from cohortweave.plans.diagnoses import balance_classes, diagnosed_biomarkers
+from cohortweave.plans.gene_space import build_gene_space
 from cohortweave.sources.cohort_export import read_cohort_matrices, write_cohort_matrices
 from cohortweave.sources.tables import StudyTables
 
@@ -84,6 +86,19 @@ def biomarker_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     return biomarkers.replication(harmonized_matrix(StudyTables(spark, data_dir)))
 
 
+def balance_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosed samples on the 50 best genes, with synthetic ones that make all diagnoses equally common."""
+    samples = diagnosed_biomarkers(StudyTables(spark, data_dir))
+    balanced = balance_classes(samples, "diagnosis", scratch_folder(spark, "diagnoses")).read()
+    return balanced.select("sample_id", "is_synthetic", "diagnosis", "base_id", "neighbour_id", "gap", "features")
+
+
+def gene_space_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loadings of the eight main directions of variation among all genes that any cohort keeps."""
+    measured = Measurements.of_study(StudyTables(spark, data_dir))
+    return build_gene_space(measured, scratch_folder(spark, "gene-space")).read()
+
+
 def export_cohort_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every cohort as a samples-by-genes CSV table, and return what reading the export gives."""
     folder = scratch_folder(spark, "export")

@@ -5,7 +5,7 @@ from cohortweave.queries.environment_sql import ENVIRONMENT_FEATURES, environmen
 from cohortweave.queries.expression_sql import BIOMARKER_TABLE, HARMONIZED_MATRIX, biomarkers_of
 from cohortweave.queries.files_sql import AIR_LINES, DOWNLOADED_ASSOCIATIONS, MATRIX_FROM_FILES
 from cohortweave.queries.proteins_sql import SCALED_PANELS
-from cohortweave.queries.sql_parts import each
+from cohortweave.queries.sql_parts import anova, each
 from cohortweave.queries.variants_sql import GENETIC_RISK, NUMBERED_VARIANTS, risk_from
 from cohortweave.sources.tables import SERUM_PROTEINS
 
@@ -78,3 +78,16 @@ SELECT modality, feature, (row_number() OVER (ORDER BY part, place, feature))::I
     count(*) - count(x) AS n_missing, count(*) FILTER (abs(x) > 1e-9) AS n_nonzero, avg(x) AS mean_value
 FROM cells
 GROUP BY modality, feature, part, place"""
+
+VARIANT_FEATURE_SCORES = f"""
+WITH cells AS MATERIALIZED (
+    SELECT variant_no, label_binary, coalesce(snp_scores[list_position(carried_snps, snp_id)], 0) AS x
+    FROM ({PATIENT_MATRIX}), ({NUMBERED_VARIANTS})
+    WHERE carried_snps IS NOT NULL
+)
+SELECT variant_no, 'snp_' || snp_id AS feature, count(*) FILTER (x <> 0) AS n_carriers, avg(x) AS mean_value,
+    stddev_pop(x) AS std_value, f_score
+FROM ({NUMBERED_VARIANTS})
+LEFT JOIN ({anova("cells", "variant_no", "x")}) USING (variant_no)
+LEFT JOIN cells USING (variant_no)
+GROUP BY variant_no, snp_id, f_score"""

@@ -11,6 +11,7 @@ from cohortweave.operators.correlation import correlations
 from cohortweave.operators.features import LABEL
 from cohortweave.operators.metrics import roc_auc
 from cohortweave.operators.reshape import to_long
+from cohortweave.operators.roc_intervals import compare_scores
 from cohortweave.operators.selection import for_each_feature
 from cohortweave.operators.validation import quality_report
 from cohortweave.plans.training import delivered_patients
@@ -55,6 +56,11 @@ def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_feature(patients, areas).fillna({"n_cases": 0, "n_controls": 0}).drop("index")
 
 
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature's ROC area with its 95% interval, and whether it really falls short of the best feature's."""
+    return compare_scores(delivered_patients(spark, data_dir))
+
+
 def split_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity checks on the training and the validation rows as they were delivered."""
     patients = delivered_patients(spark, data_dir)

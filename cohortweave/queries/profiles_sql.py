@@ -73,6 +73,41 @@ LEFT JOIN (
 ) USING (feature)
 GROUP BY feature"""
 
+
+def _placement(score: str) -> str:
+    """A row's mean rank among all rows less that in its own class counts the other class below it."""
+
+    def mean_rank(group: str) -> str:
+        ties = f"count(*) OVER (PARTITION BY {group}, {score})"
+        return f"(rank() OVER (PARTITION BY {group} ORDER BY {score}) + {ties} / 2)"
+
+    n_others = "nullif(count(*) OVER (PARTITION BY feature) - count(*) OVER (PARTITION BY feature, label_binary), 0)"
+    share_below = f"({mean_rank('feature')} - {mean_rank('feature, label_binary')}) / {n_others}"
+    return f"if(label_binary = 1, {share_below}, 1 - {share_below})"
+
+
+def _mean_placements(placement: str, rows: str) -> str:
+    return f"""
+    SELECT feature, count(*) FILTER (label_binary = 1) AS n1, count(*) FILTER (label_binary = 0) AS n0,
+        avg(p) FILTER (label_binary = 1) AS mean,
+        sqrt(var_samp(p) FILTER (label_binary = 1) / n1 + var_samp(p) FILTER (label_binary = 0) / n0) AS error,
+        mean - 1.96 * error AS low, mean + 1.96 * error AS high, place
+    FROM {FEATURE_NAMES} LEFT JOIN (SELECT feature, label_binary, {placement} AS p FROM {rows}) USING (feature)
+    GROUP BY feature, place"""
+
+
+ROC_INTERVALS = f"""
+WITH cells AS (SELECT * FROM {FEATURE_CELLS} WHERE x IS NOT NULL AND label_binary IN (0, 1)),
+areas AS ({_mean_placements(_placement("x"), "cells")}),
+best AS (SELECT feature FROM areas ORDER BY round(mean, 9) DESC NULLS LAST, place LIMIT 1),
+pairs AS (FROM cells JOIN (SELECT patient_id, x AS rival FROM cells JOIN best USING (feature)) USING (patient_id)),
+gaps AS ({_mean_placements(f"{_placement('x')} - {_placement('rival')}", "pairs")})
+SELECT feature, areas.n1 AS n_cases, areas.n0 AS n_controls, areas.mean AS roc_auc, areas.error AS std_error,
+    if(areas.low < 0, 0, areas.low) AS auc_low, if(areas.high > 1, 1, areas.high) AS auc_high,
+    (FROM best) AS best_feature, gaps.n1 + gaps.n0 AS n_paired, gaps.mean AS difference, gaps.low AS difference_low,
+    gaps.high AS difference_high
+FROM areas JOIN gaps USING (feature)"""
+
 SPLIT_CHECKS = f"""
 WITH cells AS {FEATURE_CELLS},
 roles AS (

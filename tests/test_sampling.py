@@ -156,8 +156,9 @@ def test_published_sets(spark, tmp_path):
     assert all(row.sample_id == row.donor_id.replace("p", "s") for row in synthetic)
 
 
-def test_changing_test_rows_changes_no_training_row(spark, tmp_path):
-    table, recipe = random_table(spark, 60, 30), training.Recipe(approximate=True)
+@pytest.mark.parametrize("search", ["cells", "graph"])
+def test_changing_test_rows_changes_no_training_row(spark, tmp_path, search):
+    table, recipe = random_table(spark, 60, 30), training.Recipe(search=search)
     before = by_key(training.split_then_balance(table, str(tmp_path / "before"), recipe).read())
     is_test = F.col("patient_id").isin(list(before.index[before.subset == "test"]))
     changed = table.with_features(F.transform("features", lambda x: F.when(is_test, x * 100 + 5).otherwise(x)))
