@@ -50,8 +50,11 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     The staged table survives lost executors, can be read by column, and has a known size, so Spark broadcasts it
     in later joins exactly when it is small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return stage_at(rows.sparkSession, rows, scratch_folder(rows.sparkSession, label))
+
+
+def stage_at(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Compute ``rows`` into a new ``folder`` and continue from there in the session ``spark``."""
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -37,6 +39,14 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def spark_only_folder(spark, tmp_path):
+    """A URI that only the session's Hadoop settings resolve, and the local folder behind it."""
+    name = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data", tmp_path
+
+
 @pytest.fixture(scope="session")
 def patients(tmp_path_factory) -> Patients:
     """A made-up patient matrix in which genes and one serum level carry the label.
