@@ -13,18 +13,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.functions.arrays import computed_once
-from cohortweave.llm.columns import let, named, spare_name, with_fields
+from cohortweave.llm.columns import let, named, spare_name, text_of, with_fields
 from cohortweave.llm.staging import Lookup
 
 TURNS_TYPE = "array<struct<role:string,text:string>>"
 # Paths are followed for this many steps, or as far as the deepest one that a layout requires.
 MIN_DEPTH = 4
 
+# Spark's JSON parser refuses strings of over 20 million UTF-16 units, so much shorter ones are already cut into parts.
+MAX_STRING_CHARS = 2**20
+
 _NODES_TYPE = "array<struct<path:string,value:variant>>"
+_STRING_OR_REST = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"]++|"'
+# A character of a JSON string: itself, an escaped pair of surrogates, or any other escape.
+_CHARACTER = r"(?s:[^\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.)"
+
+
+def parse_record(record: Column) -> Column:
+    """JSON text as a variant in which very long strings have become lists of their parts; null if it is no JSON.
+
+    Spark cannot tell a large record that is broken from one that is too large, so for those it raises an error.
+    """
+
+    def in_parts(token: Column) -> Column:
+        content = F.substr(token, F.lit(2), F.length(token) - 2)
+        parts = F.regexp_extract_all(content, F.lit(f"{_CHARACTER}{{1,{MAX_STRING_CHARS}}}+"), 0)
+        listed = F.concat(F.lit('["'), F.array_join(parts, '","'), F.lit('"]'))
+        return F.when(token.startswith('"') & (F.octet_length(token) > MAX_STRING_CHARS), listed).otherwise(token)
+
+    shortened = F.array_join(F.transform(F.regexp_extract_all(record, F.lit(_STRING_OR_REST), 0), in_parts), "")
+    is_large = F.octet_length(record) > 16 * MAX_STRING_CHARS
+    return F.when(is_large, F.parse_json(shortened)).otherwise(F.try_parse_json(record))
 
 
 def _at(value: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(value, f"$.{path}", kind)
+    return F.try_variant_get(value, f"${path}" if path.startswith("[") else f"$.{path}", kind)
 
 
 def _text_at(value: Column, path: str) -> Column:
@@ -101,9 +124,10 @@ class Exchanges:
         """This part's turns in a parsed record."""
 
         def both(pair: Column) -> Column:
-            return F.array(_turn(F.lit("user"), F.get(pair, 0)), _turn(F.lit("assistant"), F.get(pair, 1)))
+            asked, answered = _text_at(pair, "[0]"), _text_at(pair, "[1]")
+            return F.array(_turn(F.lit("user"), asked), _turn(F.lit("assistant"), answered))
 
-        return F.flatten(F.transform(_at(record, self.path, "array<array<string>>"), both))
+        return F.flatten(F.transform(_at(record, self.path, "array<variant>"), both))
 
 
 @dataclass(frozen=True)
@@ -172,7 +196,7 @@ def _fingerprinted(records: DataFrame, layouts: Sequence[Layout], json_col: str)
     parsed = records.select(
         F.struct("*").alias("row"),
         F.hash(named(json_col)).alias("record_hash"),
-        computed_once(F.try_parse_json(named(json_col))).alias("record"),
+        computed_once(parse_record(named(json_col))).alias("record"),
     )
     outlined = parsed.withColumn("paths", computed_once(field_paths(F.col("record"), depth)))
     return outlined.withColumn("fingerprint", F.xxhash64("paths"))
@@ -192,11 +216,15 @@ def schema_registry(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *,
     return schemas.agg(F.count("*").alias("n_rows")).withColumn("layout", F.coalesce(*map(if_fits, layouts)))
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *, json_col: str = "record") -> DataFrame:
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *, json_col: str = "record", strict: bool = False
+) -> DataFrame:
     """Add each JSON record's ``fingerprint``, ``layout`` and ``turns``, an array of ``role`` and ``text``.
 
-    Null roles and texts become empty. A record that is null, that Spark cannot parse, or that fits no layout keeps its
-    row, with a null layout and null turns. Repeated records stay repeated.
+    Null roles and texts become empty. A record that is null, is no JSON or fits no layout keeps its row, with a null
+    layout and null turns; if ``strict`` it stops the job instead. Texts may be of any length up to the 128 MiB that
+    Spark allows one parsed record, and a larger record always stops the job. Repeated records stay repeated, no rows
+    give no rows, and input columns that are named like a result are replaced.
     """
     if not layouts or len({layout.name for layout in layouts}) < len(layouts):
         raise ValueError("layouts must be at least one, with distinct names")
@@ -204,6 +232,19 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *,
     registry = Lookup.store(schemas.drop("paths"), "fingerprint", "schemas")
     matched = registry.attach_to(_fingerprinted(records, layouts, json_col), ["record_hash"])
     turns = F.coalesce(*[F.when(F.col("layout") == layout.name, layout.turns(F.col("record"))) for layout in layouts])
+    if strict:
+        turns = F.coalesce(turns, F.raise_error(F.concat_ws(" ", F.lit("no layout fits a record with paths"), "paths")))
     result = spare_name(records, "_converted")
     converted = matched.select("row.*", F.struct("fingerprint", "layout", turns.alias("turns")).alias(result))
     return with_fields(converted, F.col(result)).drop(result)
+
+
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's canonical ``turns``.
+
+    Rows are ordered by turn, null last, and then by role and text. Null roles and texts are empty, repeated rows stay,
+    and rows without an id are one conversation. Other columns are ignored, and no rows give no conversations.
+    """
+    said = F.struct(text_of("role").alias("role"), text_of("text").alias("text")).alias("said")
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", said)))
+    return rows.groupBy("conv_id").agg(ordered["said"].alias("turns"))

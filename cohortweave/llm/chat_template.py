@@ -97,6 +97,6 @@ def format_chats(
     """Add each conversation's ``formatted`` text and ``loss_spans``, in code points, one for each trained turn.
 
     A conversation is one row, of any length. Null roles and texts count as empty, no turns give the template's
-    ``begin`` alone, and null turns give nulls.
+    ``begin`` alone, and null turns give nulls. No rows give no rows, and columns named like a result are replaced.
     """
     return with_fields(chats, template.render(named(turns_col), trained_roles))

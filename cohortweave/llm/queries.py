@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from cohortweave.errors import MissingInputError
 from cohortweave.execution import scratch_folder, spread
+from cohortweave.functions.arrays import computed_once
 from cohortweave.llm import byte_bpe, warc
+from cohortweave.llm.chat_layouts import canonical_turns
+from cohortweave.llm.chat_template import ChatTemplate, format_chats
 from cohortweave.llm.collocations import best_collocations, score_collocations
 from cohortweave.llm.columns import text_of, total_length
 from cohortweave.llm.decontamination import Decontaminator
@@ -74,6 +77,23 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "shard", "slot", _n_bytes(text_of("text")))
 
 
+def describe_chats(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format the JSON ``record`` of each ``conv_id``, and sum up the turns and the trained text that are read back."""
+    chats = format_chats(canonical_turns(records, strict=True).drop("record"), template)
+    trained = F.array_join(template.trained_texts(F.col("formatted"), F.col("loss_spans")), "")
+    read_back = chats.withColumn("turns", computed_once(template.read_turns(F.col("formatted"))))
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.withColumn("trained", computed_once(trained)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "layout",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when all strings of 200 bytes that occur twice or more are removed."""
     return remove_repeated_spans(read_corpus(spark, data_dir), min_bytes=200).select(

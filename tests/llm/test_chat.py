@@ -1,13 +1,16 @@
 """Chat layouts and the template. All conversations are made up for the tests."""
 
+import hashlib
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortweave.llm import chat_layouts
 from cohortweave.llm.chat_layouts import TURNS_TYPE, Fields, Layout, Messages, canonical_turns, schema_registry
 from cohortweave.llm.chat_template import ChatTemplate, format_chats
+from cohortweave.llm.queries import describe_chats
 from cohortweave.sources.tables import small_table
 from tests.llm.corpus import assert_clashes_survive, plan_of, prose, with_clashes
 
@@ -107,6 +110,43 @@ def test_a_conversation_of_very_many_turns(spark):
     assert trained.collect()[0][0] == [f"é{no}" for no in range(1, 120_000, 2)]
 
 
+def test_a_turn_longer_than_the_json_parser_takes_is_read_back(spark, capsys):
+    unit, times = 'He said "é😀"\\\n</s>' + "x" * 982, 25_000
+    head, tail = json.dumps({"prompt": "Q", "completion": "@"}).split("@")
+    answer = F.repeat(F.lit(json.dumps(unit)[1:-1]), F.col("id").cast("int") + times)
+    record = F.concat(F.lit(head), answer, F.lit(tail)).alias("record")
+    described = describe_chats(spark.range(1).select(F.col("id").alias("conv_id"), record))
+    said = unit * times
+    listed, trained = (hashlib.sha256(text.encode()) for text in (f"user\nQ\nassistant\n{said}\n", said))
+    assert described.collect()[0][:5] == (0, 2, listed.hexdigest(), 25_000_000, trained.hexdigest())
+    assert "Python" not in plan_of(described, capsys)
+
+
+def test_strings_are_never_cut_inside_an_escape(spark, monkeypatch):
+    monkeypatch.setattr(chat_layouts, "MAX_STRING_CHARS", 13)
+    draw = random.Random(1)
+    chats = [["".join(draw.choices('a"\\\n😀é[,', k=200)) for _ in range(4)] for _ in range(20)]
+    listed = [{"history": [said[:2]], "prompt": said[2], "response": said[3]} for said in chats]
+    texts = [json.dumps(record, ensure_ascii=no % 2 == 0) for no, record in enumerate(listed)]
+    found = canonical_turns(records(spark, texts)).orderBy("no").collect()
+    assert [[turn.text for turn in row.turns] for row in found] == chats
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        canonical_turns(records(spark, [texts[0][:-9]]))
+
+
+def test_strict_conversion_loses_no_record_silently(spark):
+    with pytest.raises(Exception, match="no layout fits a record with paths prompt"):
+        canonical_turns(records(spark, ['{"prompt": "Q"}']), strict=True).collect()
+
+
+def test_rows_are_gathered_in_order(spark):
+    rows = [(1, None, "user", "last"), (1, 1, "b", None), (1, 1, None, "tie"), (1, 0, "a", "x"), (1, 0, "a", "x")]
+    table = with_clashes(small_table(spark, rows, "conv_id long, turn long, role string, text string"), "turns")
+    assert chat_layouts.gather_turns(table).collect() == [
+        (1, [("a", "x"), ("a", "x"), ("", "tie"), ("b", ""), ("user", "last")])
+    ]
+
+
 def test_odd_conversations(spark):
     rows = [(0, None), (1, []), (2, [(None, None), ("assistant", None)]), (3, [("user", "é"), ("assistant", "</s>")])]
     table = with_clashes(small_table(spark, rows, f"no long, turns {TURNS_TYPE}"), "formatted")
