@@ -132,22 +132,26 @@ def find_overlaps(texts: DataFrame, windows: DataFrame, window_words: int, max_b
     windows, n_bytes, reaches = settle_counted(windows, "benchmark-windows", F.sum(row_bytes), F.collect_set("reach"))
     marks = windows.select("fingerprint", "length").distinct()
     marks, n_marks = settle_counted(marks, "benchmark-fingerprints", F.count("*"))
-    probes, items = _probes(texts, sorted(reaches) or [window_words], window_words), windows.select("window", "item_id")
-
+    probes = _probes(texts, sorted(reaches) or [window_words], window_words)
     if n_marks * _BYTES_PER_ROW <= max_broadcast_bytes:
         hits = _extended(probes.join(F.broadcast(marks), "fingerprint"))
     else:
         hits = _extended(join_evenly(probes, marks, "fingerprint", ["doc", "first"]))
-    if (n_bytes or 0) <= max_broadcast_bytes:
-        matches = hits.join(F.broadcast(items), "window")
-    else:
-        matches = join_evenly(settle(hits, "fingerprint-hits"), items, "window", ["doc", "start"])
 
-    by_document = matches.groupBy("doc").agg(
-        F.collect_set(span(F.col("start"), F.col("start") + F.col("length"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    def by_window(rows: DataFrame, table: DataFrame) -> DataFrame:
+        if (n_bytes or 0) <= max_broadcast_bytes:
+            return rows.join(F.broadcast(table), "window")
+        return join_evenly(settle(rows, "window-probes"), table, "window", rows.columns)
+
+    # Occurrences meet each window once. Only then does each window that a document holds meet all its items.
+    held = by_window(hits, windows.select("window").distinct()).groupBy("doc").agg(
+        merge_spans(F.collect_set(span(F.col("start"), F.col("start") + F.col("length")))).alias("hit_spans"),
+        F.collect_set("window").alias("windows"),
     )
-    return settle(by_document.select("doc", merge_spans(F.col("spans")).alias("hit_spans"), "item_ids"), "overlaps")
+    held = settle(held, "held-windows")
+    items = by_window(held.select("doc", F.explode("windows").alias("window")), windows.select("window", "item_id"))
+    items = items.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return settle(held.drop("windows").join(items, "doc"), "overlaps")
 
 
 @dataclass(frozen=True)
@@ -156,7 +160,8 @@ class Decontaminator:
 
     A window is ``window_words`` consecutive words of an item; an item of fewer words, but not none, is one window.
     Null texts have no words. An item with a null id marks words but is not listed. Repeated items count once, and
-    repeated documents get equal results. Document ids may be null or repeated.
+    repeated documents get equal results. Document ids may be null or repeated, and texts of any length. No documents
+    give no rows, no items leave all clean, and input columns that are named like a result are replaced.
     """
 
     benchmark: DataFrame

@@ -95,6 +95,14 @@ def test_a_common_passage_of_a_large_benchmark_is_salted(
     assert sorted(set(re.findall(r"hashpartitioning\((\w+)#\w+, _salt", "".join(staged_plans)))) == shuffled
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**26])
+def test_a_repetitive_document_against_thousands_of_items_that_share_its_window(spark, max_broadcast_bytes):
+    items, rows = [(no, "la " * 10 + f"w{no}") for no in range(4000)], [(1, "la " * 20_000), (2, "la " * 9 + "w7")]
+    checker = Decontaminator(small_table(spark, items, ITEMS), max_broadcast_bytes=max_broadcast_bytes)
+    found = {row.doc_id: (row.n_hit, row.item_ids) for row in checker.flag(documents(spark, rows)).collect()}
+    assert found == {1: (20_000, sorted(map(str, range(4000)))), 2: (10, ["7"])}
+
+
 def test_an_even_join_deals_out_common_keys_and_loses_no_pair(spark, no_broadcasts, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     probes = spark.range(900).withColumn("key", F.when(F.col("id") < 600, F.col("id") % 2).otherwise(F.col("id")))
