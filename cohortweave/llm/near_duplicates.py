@@ -129,8 +129,8 @@ def group_near_duplicates(
     default one at the very threshold is missed with a chance below 1e-5, and a closer one far more rarely.
 
     A text without words, or null, has no shingles and no links. Rows with null or repeated ids take part like any
-    other, null counting as the largest id, and repeated rows get equal results. ``block_members`` bounds what one task
-    compares.
+    other, null counting as the largest id, and repeated rows get equal results. No rows give no rows, and input columns
+    that are named like a result are replaced. ``block_members`` bounds what one task compares.
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("doc"), text_of(text_col).cast("binary").alias("text"))

@@ -3,7 +3,11 @@
 A family of ordinary size is one *tile*, within which a task compares members that are not yet connected. A crowded
 family is first thinned in linear time: members with too many shingles of their own can match nothing, and members that
 match the family's most typical one, its *hub*, need no comparing with each other. Only the rest, the *stragglers*, meet
-all others, in tiles of two bounded blocks.
+others, in tiles of two bounded blocks.
+
+Pages of one template are alike enough to form one family, in which nearly all are stragglers. Such a family is first
+split by a prefix filter (Chaudhuri, Ganti and Kaushik 2006): sets that reach the similarity must share one of their
+rarest few shingles, so only the holders of such a shingle need to meet, and the template plays no part.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from cohortweave.llm.staging import Lookup, settle
 
 # A set counts as one member more for each so many shingles, so that blocks of long documents are smaller.
 _SHINGLES_PER_MEMBER = 4096
+# With more blocks of stragglers than this, each of which is one more copy of the family, splitting it is tried.
+_MOST_OPEN_BLOCKS = 2
 _TILE = ("family", "first_block", "second_block")
 
 
@@ -103,15 +109,55 @@ class SetLinker:
         met = dealt.join(hubs, ["family", "block"])
         return settle(met.select("node", F.when(is_linked, F.col("hub")).alias("hub")), "hub-links")
 
-    def _deal_to_tiles(self, members: DataFrame) -> DataFrame:
-        """Send each block of stragglers to a tile with every block. Those of the stragglers are numbered first."""
+    def _block_counts(self, members: DataFrame, *keys: str, **figures: Column) -> DataFrame:
+        """Each group that has stragglers, with its ``n_rows`` and its blocks of them and of the other members."""
         is_straggler = F.col("hub").isNull()
-        sizes = members.groupBy("family").agg(
+        groups = members.groupBy(*keys).agg(
             F.count("*").alias("n_rows"),
             self._n_blocks(is_straggler).alias("n_open"),
             self._n_blocks(~is_straggler).alias("n_settled"),
+            *[figure.alias(name) for name, figure in figures.items()],
         )
-        sizes = Lookup.store(sizes.where(F.col("n_open") > 0), "family", "straggler-blocks")
+        return groups.where((F.col("n_open") > 0) & (F.col("n_rows") > 1))
+
+    def _rarest_shingles(self, members: DataFrame) -> DataFrame:
+        """A row for each member and each ``token`` of its prefix: a shingle more than a linked set may lack of it."""
+        described = ["family", "node", "hub", "n_shingles"]
+        tokens = members.select(*described, F.explode("shingles").alias("token"))
+        tokens = tokens.withColumn("token", F.xxhash64("family", "token"))
+        holders = tokens.groupBy("token").agg(F.count("*").alias("n_rows"), F.count("*").alias("n_holders"))
+        shared = Lookup.store(holders.where(F.col("n_rows") > 1), "token", "shared-shingles")
+        rarest_first = F.sort_array(F.collect_list(F.struct("n_holders", "token")))
+        by_rarity = shared.attach_to(tokens, ["node"]).groupBy(*described).agg(rarest_first.alias("all"))
+        may_lack = F.col("n_shingles") * (1 - self.similarity).numerator
+        length = F.call_function("div", may_lack, F.lit((1 - self.similarity).denominator)).cast("int") + 1
+        return by_rarity.select(*described, F.inline(F.slice("all", 1, length))).where(F.col("n_holders") > 1)
+
+    def _split_by_prefix(self, members: DataFrame, sizes: Lookup) -> DataFrame:
+        """The members, with a family for each distinct set of holders of a rare shingle where that takes fewer rows."""
+        wide = Lookup.store(sizes.rows.where(F.col("n_open") > _MOST_OPEN_BLOCKS), "family", "wide-families")
+        seats = settle(self._rarest_shingles(wide.attach_to(members, ["node"], "inner")), "prefixes")
+        roll = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "node")) for half in range(2)])
+        buckets = self._block_counts(seats, "family", "token", roll=roll).groupBy("family", "roll", "n_rows", "n_open")
+        buckets = settle(buckets.agg(F.min("token").alias("token")).drop("roll"), "prefix-buckets")
+
+        n_copies = F.col("n_rows") * F.col("n_open")
+        costs = wide.rows.join(buckets.groupBy("family").agg(F.sum(n_copies).alias("n_split")), "family", "left")
+        cheaper = costs.where(F.coalesce("n_split", F.lit(0)) < n_copies).select("family", "n_rows")
+        split = Lookup.store(cheaper.withColumn("is_split", F.lit(True)), "family", "split-families")
+        chosen = split.attach_to(buckets, ["token"], "inner").select("token", "n_rows")
+        seated = Lookup.store(chosen, "token", "chosen-buckets").attach_to(seats, ["node"], "inner")
+        seated = seated.select("node", F.col("token").alias("family"))
+        whole = split.attach_to(members, ["node"]).where(F.col("is_split").isNull()).drop("is_split")
+        return whole.unionByName(members.drop("family").join(seated, "node"))
+
+    def _deal_to_tiles(self, members: DataFrame) -> DataFrame:
+        """Send each block of stragglers to a tile with every block. Those of the stragglers are numbered first."""
+        sizes = Lookup.store(self._block_counts(members, "family"), "family", "straggler-blocks")
+        if not sizes.rows.where(F.col("n_open") > _MOST_OPEN_BLOCKS).isEmpty():
+            members = self._split_by_prefix(members, sizes)
+            sizes = Lookup.store(self._block_counts(members, "family"), "family", "straggler-blocks")
+        is_straggler = F.col("hub").isNull()
         n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.xxhash64("node")
         block = F.when(is_straggler, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_settled))
         partners = F.sequence(F.lit(0), F.when(is_straggler, n_open + n_settled).otherwise(n_open) - 1)

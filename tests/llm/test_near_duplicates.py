@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortweave.llm import queries
 from cohortweave.llm.minhash import SignatureIndex, shingle_set
 from cohortweave.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from cohortweave.llm.set_links import SetLinker
 from cohortweave.sources.tables import small_table
 from tests.llm.corpus import WORDS, assert_clashes_survive, documents, prose, supplied, with_clashes
 from tests.support import data_dir
@@ -99,6 +100,19 @@ def test_crowded_families_lose_no_link(spark, no_broadcasts, staged_plans):
     assert not any("Cartesian" in plan or "NestedLoop" in plan for plan in staged_plans)
 
 
+def test_pages_of_one_template_meet_only_their_twins(spark, monkeypatch):
+    def page(no: int, n_changed: int) -> str:
+        return f"{numbered('t', 0, 130)} {numbered(f'p{no}_', n_changed, 60)} {numbered(f'q{no}_', 0, n_changed)}"
+
+    dealt, link = [], SetLinker._links_in_tiles
+    monkeypatch.setattr(SetLinker, "_links_in_tiles", lambda self, rows: dealt.append(rows) or link(self, rows))
+    rows = [(2 * no + twin, page(no, twin * (1 + no % 25))) for no in range(400) for twin in (0, 1)]
+    expected = brute_force(rows, 2)
+    assert 400 < sum(kept for *_, kept in expected) < 500
+    assert summary(group_near_duplicates(documents(spark, rows), shingle_words=2, block_members=16)) == expected
+    assert dealt[0].count() <= len(rows)
+
+
 ODD_ROWS = [(None, prose(1, 200)), (7, edited(prose(1, 200), 1, 0)), (None, prose(2, 200)), (3, prose(3, 200))]
 ODD_ROWS += [(3, prose(3, 200)), (3, prose(4, 200)), (2, prose(4, 200)), (5, None), (6, None)]
 
