@@ -1,4 +1,9 @@
-"""Cut a web page into blocks of text, and tell its furniture (menus, adverts, comments and the like) from the rest."""
+"""Cut a web page into blocks of text, and tell its furniture (menus, adverts, comments and the like) from the rest.
+
+Tags and roles say what an element is. Class names and ids only raise suspicion, since ``comments-open`` may stand on an
+article and ``related-work`` on one of its sections. What a suspect holds therefore decides: a part of the article
+stays, something that may be the article is *fenced* off and competes at a penalty, and only the rest is furniture.
+"""
 
 from __future__ import annotations
 
@@ -26,9 +31,9 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Tags, ARIA roles and words in class names and ids that mark furniture.
+# Tags and ARIA roles that mark furniture, and words in class names and ids that suggest it.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object search select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object search select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
@@ -52,23 +57,39 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*((reader )?comments?|replies|kommentare|commentaires|comentarios)[\W\d]*")
+_BYLINE = re.compile(r"(?i)(?:by|posted|published|updated|written)\b")
+_SENTENCE_END = re.compile(r"[.!?…。]\W*$")
 _LINK_SEPARATORS = " \t\r\n\xa0|/>-,·•»›"
 _MENU_LINK_SHARE = 0.75
+_PROSE_LINK_SHARE = 0.2
+_MIN_SENTENCE_WORDS, _MIN_PARAGRAPH_WORDS = 4, 20
 
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page. The counts cover everything inside it."""
+    """An element of a page. The counts cover everything inside it.
+
+    A suspect's ``topic`` are the words of its suspicious names, if some of them may name a subject instead.
+    """
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     names: tuple[str, ...] = ()
     is_furniture: bool = False
+    is_suspect: bool = False
+    topic: frozenset[str] = frozenset()
+    is_anchor: bool = False
+    is_fenced: bool = False
     is_header: bool = False
     is_main: bool = False
     suggests_article: bool = False
+    in_article: bool = False
+    in_data_table: bool = False
     holds_main: bool = False
-    holds_headline: bool = False
+    holds_article: bool = False
+    holds_controls: bool = False
+    heading: str = ""
+    heading_tag: str = ""
     n_blocks: int = 0
     n_links: int = 0
     link_chars: int = 0
@@ -84,21 +105,36 @@ class Block:
     plain_chars: int
 
 
+def _words_of(name: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(name))
+
+
+def _read_names(element: Element, classes: list[str], ids: list[str]) -> None:
+    element.names = tuple(sorted({name for name in classes + ids if not _STATE_NAME.match(name)}))
+    words = {name: _words_of(name) for name in element.names}
+    suspicious = {name: own for name, own in words.items() if own & FURNITURE_WORDS}
+    is_named_article = any(own & ARTICLE_WORDS for name, own in words.items() if name not in suspicious)
+    element.is_header |= element.tag in ("div", "section", "td") and any(own & HEADER_WORDS for own in words.values())
+    element.suggests_article |= element.is_main or is_named_article
+    if suspicious:
+        element.is_suspect, element.is_anchor = True, suspicious.keys().isdisjoint(classes)
+        if all(own - FURNITURE_WORDS - BLOCK_TAGS for own in suspicious.values()):
+            element.topic = frozenset().union(*suspicious.values())
+
+
 def _element(tag: str, attribute_text: str, parent: Element) -> Element:
     element = Element(tag, parent, is_furniture=tag in FURNITURE_TAGS, is_header=tag == "header", is_main=tag == "main")
-    element.suggests_article = tag in ("article", "main")
+    element.is_suspect, element.suggests_article = tag == "form", tag in ("article", "main")
+    element.in_article, element.in_data_table = parent.in_article or parent.suggests_article, parent.in_data_table
     if attribute_text:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        names = f"{attributes.get('class', '')} {'' if tag in HEADING_TAGS else attributes.get('id', '')}".split()
-        element.names = tuple(sorted({name for name in names if not _STATE_NAME.match(name)}))
-        words = {word.lower() for word in _NAME_WORD.findall(" ".join(element.names))}
         role = attributes.get("role", "").lower()
         is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         is_hidden |= bool(_INVISIBLE.search(attributes.get("style", "")))
-        element.is_furniture |= is_hidden or role in FURNITURE_ROLES or bool(words & FURNITURE_WORDS)
-        element.is_header |= tag in ("div", "section", "td") and bool(words & HEADER_WORDS)
+        element.is_furniture |= is_hidden or role in FURNITURE_ROLES
         element.is_main |= role == "main" or attributes.get("itemprop") == "articleBody"
-        element.suggests_article |= element.is_main or bool(words & ARTICLE_WORDS)
+        ids = [] if tag in HEADING_TAGS else attributes.get("id", "").split()
+        _read_names(element, attributes.get("class", "").split(), ids)
     return element
 
 
@@ -128,6 +164,8 @@ class _Reader:
         is_row_of_links = self._n_links > 1 and not self._plain_chars and self.current.tag not in HEADING_TAGS
         if not is_row_of_links and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(self.current, text, self._plain_chars))
+            if self.current.tag in HEADING_TAGS:
+                self.current.heading, self.current.heading_tag = text, self.current.tag
             self.current.n_blocks += 1
             self.current.plain_chars += self._plain_chars
         self._pieces, self._plain_chars, self._n_links = [], 0, 0
@@ -148,23 +186,38 @@ class _Reader:
             if tag not in VOID_TAGS:
                 self.current = _element(tag, attribute_text, self.current)
                 self.current.is_furniture |= tag == "article" and self._open_blocks[tag] > 0
+                self.current.in_data_table |= tag == "table" and self._stands_in_text(self.current)
                 self.elements.append(self.current)
                 self._open_blocks[tag] += 1
         elif tag not in VOID_TAGS and tag not in ("html", "head", "body"):
             self._start_inline(tag, attribute_text)
 
+    def _stands_in_text(self, element: Element) -> bool:
+        return element.in_article or any(last.element.parent is element.parent for last in self.blocks[-1:])
+
+    def _is_muted(self, inline: Element) -> bool:
+        """A name that may be a subject does not mute an anchor, nor words in the middle of a sentence."""
+        if inline.is_furniture or not inline.topic:
+            return inline.is_furniture or inline.is_suspect
+        return not inline.is_anchor and (not self._plain_chars or bool(_SENTENCE_END.search(self._pieces[-1][-8:])))
+
     def _start_inline(self, tag: str, attribute_text: str) -> None:
         if tag != "a" and attribute_text.endswith("/"):
             return
         if self._muted_depth:
             self._muted_depth += tag == self._muted_tag
-        elif not self._open_blocks["pre"] and _element(tag, attribute_text, self.current).is_furniture:
+        elif not self._open_blocks["pre"] and self._is_muted(_element(tag, attribute_text, self.current)):
+            self.current.holds_controls |= tag in ("button", "label", "select")
             self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self.current
-        elif tag == "a" and "href" in attribute_text.lower():
+        elif tag == "a" and "href" in attribute_text.lower() and not self._is_in_data_cell():
             self._in_link = True
             self._n_links += 1
             self.current.n_links += 1
 
+    def _is_in_data_cell(self) -> bool:
+        """Links in the cells of a table that stands in running text are its data, and no menu."""
+        return self.current.in_data_table and self.current.tag in ("td", "th")
+
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
@@ -194,50 +247,109 @@ class _Reader:
 def _add_up(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         parent = element.parent
-        element.holds_headline |= element.tag == "h1"
         parent.holds_main |= element.holds_main or element.is_main
-        parent.holds_headline |= element.holds_headline
+        parent.holds_article |= element.holds_article or element.suggests_article
+        parent.holds_controls |= element.holds_controls or element.tag == "form"
+        if element.heading and element.heading_tag <= (parent.heading_tag or "h6"):
+            parent.heading, parent.heading_tag = element.heading, element.heading_tag
         parent.n_blocks += element.n_blocks
         parent.plain_chars += element.plain_chars
         is_mostly_links = element.link_chars > _MENU_LINK_SHARE * (element.link_chars + element.plain_chars)
         is_menu = is_mostly_links and element.n_links > 1 and element.tag not in ("p", "blockquote", *HEADING_TAGS)
-        element.is_furniture |= is_menu and not (element.holds_headline or element.suggests_article)
-        if not element.is_furniture:
+        element.is_furniture |= is_menu and not (element.heading_tag == "h1" or element.suggests_article)
+        if not element.is_furniture and (element.topic or not element.is_suspect):
             parent.n_links += element.n_links
             parent.link_chars += element.link_chars
 
 
+def _is_chapter(suspect: Element) -> bool:
+    """Whether a suspect is prose that is named after its subject: by a section's anchor, or as its heading is."""
+    if not suspect.topic or suspect.holds_controls or suspect.plain_chars <= len(suspect.heading):
+        return False
+    if suspect.is_anchor and suspect.tag == "section":
+        return suspect.link_chars <= _PROSE_LINK_SHARE * suspect.plain_chars
+    return suspect.topic <= _words_of(suspect.heading) and not suspect.link_chars
+
+
+def _may_be_article(suspect: Element) -> bool:
+    """Whether a suspect's name or tag is also used for whole layouts, and it holds a titled text or a named one."""
+    is_titled = bool(suspect.heading) and suspect.plain_chars > len(suspect.heading)
+    is_named = suspect.suggests_article or suspect.holds_article
+    return bool(suspect.topic or suspect.tag == "form") and (is_titled or is_named)
+
+
+def _furniture(root: Element, others: list[Element]) -> set[Element]:
+    """The elements that are furniture or lie in it. Suspects that may be the article are fenced instead.
+
+    Whatever wraps the page's main part is no furniture. An ``article`` after one with a higher heading answers it.
+    """
+    dropped, first_articles = set(), {}
+    for element in others:
+        is_most = element.heading_tag == "h1" and element.n_blocks > 2 and 2 * element.plain_chars > root.plain_chars
+        is_furniture = element.is_furniture or (element.is_header and not element.in_article)
+        if element.parent in dropped or (is_furniture and not (element.holds_main or is_most)):
+            dropped.add(element)
+        elif element.is_suspect and not (element.holds_main or is_most or _is_chapter(element)):
+            element.is_fenced = True
+            if not _may_be_article(element):
+                dropped.add(element)
+        if element.tag == "article" and element not in dropped:
+            first = first_articles.setdefault(element.parent, element)
+            own_level, first_level = (article.heading_tag or "h7" for article in (element, first))
+            element.is_fenced |= first is not element and own_level == first_level
+            if own_level > first_level:
+                dropped.add(element)
+    return dropped
+
+
+def _is_prose(text: str) -> bool:
+    is_sentence = _SENTENCE_END.search(text[-8:]) and not _BYLINE.match(text)
+    return text.count(" ") + 1 >= (_MIN_SENTENCE_WORDS if is_sentence else _MIN_PARAGRAPH_WORDS)
+
+
+def _without_comments(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Drop what stands under a heading like "3 comments", up to the end of the element around that heading.
+
+    Where another heading of its level follows with a text of its own, "Comments" is just one chapter among others.
+    """
+    if not any(block.element.tag in HEADING_TAGS and _COMMENTS_HEADING.fullmatch(block.text) for block in blocks):
+        return blocks
+    ends = Counter({block.element: no + 1 for no, block in enumerate(blocks)})
+    for element in reversed(elements[1:]):
+        ends[element.parent] = max(ends[element.parent], ends[element])
+    last_chapters = {
+        (block.element.parent, block.element.tag): no
+        for no, block in enumerate(blocks)
+        if no + 1 < ends[block.element.parent] and _is_prose(blocks[no + 1].text)
+    }
+    kept, resume_at = [], 0
+    for no, block in enumerate(blocks):
+        around, tag = block.element.parent, block.element.tag
+        if tag in HEADING_TAGS and tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
+            if not block.text.isalpha() or last_chapters.get((around, tag), no) <= no:
+                resume_at = max(resume_at, ends[around])
+        if no >= resume_at:
+            kept.append(block)
+    return kept
+
+
 def content_blocks(page: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements of a page, parents first, and its blocks of text that are not furniture, in order.
 
-    An element that is named like furniture but wraps the page's main part does not count as furniture. Of a header
-    inside an article the headings stay.
+    Of a header inside an article the headings and the lead stay, but not bylines, dates and the like.
     """
     reader = _Reader()
     reader.read(page.lstrip("\ufeff"))
     root, *others = reader.elements
     _add_up(reader.elements)
-
-    seen = {root}
-    for block in reader.blocks:
-        if block.element.tag in HEADING_TAGS and _COMMENTS_HEADING.fullmatch(block.text):
-            section = block.element.parent
-            section.is_furniture |= section not in seen and not section.holds_headline
-        element = block.element
-        while element not in seen:
-            seen.add(element)
-            element = element.parent
-
-    dropped, in_article, headings_only = set(), set(), set()
+    dropped, in_header = _furniture(root, others), set()
     for element in others:
-        is_most = element.holds_headline and element.n_blocks > 2 and 2 * element.plain_chars > root.plain_chars
-        is_page_header = element.is_header and element.parent not in in_article
-        is_wrapper = element.holds_main or is_most
-        if element.parent in dropped or ((element.is_furniture or is_page_header) and not is_wrapper):
-            dropped.add(element)
-        if element.parent in headings_only or element.is_header and not is_page_header:
-            headings_only.add(element)
-        if element.parent in in_article or element.suggests_article:
-            in_article.add(element)
-    dropped |= {element for element in headings_only if element.tag not in HEADING_TAGS}
-    return reader.elements, [block for block in reader.blocks if block.element not in dropped]
+        if element.parent in in_header or (element.is_header and element.in_article):
+            in_header.add(element)
+    blocks = [
+        block
+        for block in reader.blocks
+        if block.element not in dropped
+        and (block.element not in in_header or block.element.tag in HEADING_TAGS or _is_prose(block.text))
+    ]
+    return reader.elements, _without_comments(reader.elements, blocks)

@@ -6,10 +6,11 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import xxhash
 
-from cohortweave.llm.html_blocks import Element, content_blocks
+from cohortweave.llm.html_blocks import HEADING_TAGS, Element, content_blocks
 
 CONTAINER_TAGS = frozenset({"article", "div", "main", "section", "td"})
 
@@ -19,6 +20,7 @@ ARTICLE_BONUS = 4.0
 NAME_BONUS = 1.5
 HEADLINE_BONUS = 3.0
 ROOT_PENALTY = 0.5
+FENCE_PENALTY = 0.15
 
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{2,}\b")
 
@@ -27,13 +29,15 @@ _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{2,}\b")
 class Container:
     """An element that may hold the article. ``path`` is a hash of the steps that lead to it from the page's body.
 
-    ``own_chars`` counts the text that is in no inner container, apart from the ``headline_chars`` over it.
+    ``own_chars`` counts the text that is in no inner container, apart from the ``headline_chars`` over it. What lies
+    behind a fence counts for nothing outside it, and competes with its own score lowered by ``trust``.
     """
 
     element: Element
     parent: Container | None = field(repr=False)
     step: str
     path: int
+    trust: float = 1.0
     weight: float = 0.0
     own_chars: int = 0
     n_chars: int = 0
@@ -48,12 +52,12 @@ class Container:
         element = self.element
         prior = ARTICLE_BONUS if element.tag == "article" else NAME_BONUS if element.suggests_article else 1.0
         under_headline = self.own_chars if self.headline_chars else 0
-        return (self.weight + (HEADLINE_BONUS - 1) * under_headline) * prior
+        return (self.weight + (HEADLINE_BONUS - 1) * under_headline) * prior * self.trust
 
-    def lineage(self) -> list[Container]:
+    def lineage(self, within_fence: bool = False) -> list[Container]:
         """The container and those around it, innermost first."""
         found = [self]
-        while found[-1].parent is not None:
+        while found[-1].parent is not None and not (within_fence and found[-1].element.is_fenced):
             found.append(found[-1].parent)
         return found
 
@@ -61,7 +65,7 @@ class Container:
 def _is_container(element: Element, around: Container) -> bool:
     """A nameless ``div`` or cell with a single block is only a paragraph of the container around it."""
     is_paragraph = element.tag in ("div", "td") and not element.names and element.n_blocks <= 1
-    return element.tag in CONTAINER_TAGS and not (is_paragraph and around.parent is not None)
+    return element.is_fenced or (element.tag in CONTAINER_TAGS and not (is_paragraph and around.parent is not None))
 
 
 class ScoredPage:
@@ -79,20 +83,24 @@ class ScoredPage:
                 if step in ("div", "td"):
                     n_nameless[home] += 1
                     step += f"[{n_nameless[home]}]"
-                home = Container(element, home, step, xxhash.xxh3_64_intdigest(step.encode(), home.path) >> 1)
+                trust = home.trust * (FENCE_PENALTY if element.is_fenced else 1.0)
+                home = Container(element, home, step, xxhash.xxh3_64_intdigest(step.encode(), home.path) >> 1, trust)
                 containers.append(home)
             self._homes[element] = home
 
+        headline_tag = min({"h2", *(block.element.tag for block in self._blocks)} & HEADING_TAGS)
         for block in self._blocks:
             home = self._homes[block.element]
             home.weight += block.plain_chars
             home.n_chars += len(block.text)
-            if block.element.tag == "h1":
+            if block.element.tag == headline_tag:
                 home.headline_chars += len(block.text)
             else:
                 home.own_chars += len(block.text)
             home.text_hash += xxhash.xxh32_intdigest(block.text.encode())
         for container in reversed(containers[1:]):
+            if container.element.is_fenced:
+                continue
             container.parent.weight += DECAY * container.weight
             container.parent.n_chars += container.n_chars
             container.parent.text_hash += container.text_hash
@@ -109,12 +117,13 @@ class ScoredPage:
         if not self.candidates:
             return None
         chosen = max(self.candidates, key=lambda container: container.score)
-        if articles := [container for container in chosen.lineage() if container.element.tag == "article"]:
+        lineage = chosen.lineage(within_fence=True)
+        if articles := [container for container in lineage if container.element.tag == "article"]:
             return articles[0]
         chars_by_path: Counter[tuple[Container | None, int]] = Counter()
         for container in self.candidates:
             chars_by_path[container.parent, container.path] += container.n_chars
-        for inner, outer in zip(chosen.lineage(), chosen.lineage()[1:-1]):
+        for inner, outer in pairwise(container for container in lineage if container.parent):
             belonging = outer.headline_chars + outer.own_chars + chars_by_path[outer, inner.path]
             if inner.headline_chars and inner.n_chars > inner.headline_chars or outer.n_chars > belonging:
                 break
@@ -129,10 +138,13 @@ class ScoredPage:
         return min(present, key=lambda container: (ranks[container.path], -container.score), default=None)
 
     def text_of(self, chosen: Container) -> str:
-        """The blocks of a container and of its namesakes on the same path, as an article may come in parts."""
-        inside = set()
+        """The blocks of a container and of its namesakes on the same path, as a text may come in parts.
+
+        An ``article`` is whole in itself, so its namesakes are other texts.
+        """
+        inside, has_parts = {chosen}, chosen.element.tag != "article"
         for container in self.candidates:
             is_namesake = container.path == chosen.path and container.element.names == chosen.element.names
-            if is_namesake or container.parent in inside:
+            if (has_parts and is_namesake) or (container.parent in inside and not container.element.is_fenced):
                 inside.add(container)
         return "\n".join(block.text for block in self._blocks if self._homes[block.element] in inside)

@@ -100,7 +100,8 @@ def extract_main_text(
     feed. ``winners`` come from :func:`elect_paths`, by default on these same pages.
 
     A page without a host, or on which no winning path holds text, gets its own best container. Null html, and a page
-    of furniture alone, give an empty text and a null path. Repeated pages vote once. Pages are read whole.
+    of furniture alone, give an empty text and a null path. Repeated pages vote once. Pages are read whole. No pages
+    give no rows, and input columns that are named like a result are replaced.
     """
     winners = winners or elect_paths(tally_paths(pages, url_col=url_col, html_col=html_col))
     html = F.make_valid_utf8(text_of(html_col))

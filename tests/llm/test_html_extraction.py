@@ -1,7 +1,9 @@
 """Main-text extraction, on pages that are made up for the tests."""
 
 import html
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -48,6 +50,46 @@ def test_layouts(page):
     assert own_text(page) == TEXT
 
 
+TITLED = BODY.replace("h1", "h2")
+FOOT, THREAD = f"<div>{prose(4, 15)}</div>", f"<article><p>{OTHER}</p></article>" * 9
+ROWS = "".join(f'<tr><td><a href="/{name}">{name}</a><td><a href="/t">Town</a>' for name in ("Ann", "Bo"))
+# Pages whose names and tags mislead, each with its article.
+MISLEADING = {
+    f'<nav>{LINKS}</nav><article class="post comments-open">{TITLED}</article>{FOOT}': TEXT,
+    f'<div class="right-sidebar"><div class="c">{TITLED}</div><div class="sidebar">{OTHER}</div></div>{FOOT}': TEXT,
+    f'<form><div class="menu">Menu</div><div class="c">{TITLED}<form>Mail</form></div></form>{FOOT}': TEXT,
+    f'<div class="c">{TITLED}</div><div class="right-sidebar"><h2>About</h2><p>{OTHER}<p>{OTHER}</div>': TEXT,
+    f'<article>{BODY}<section id="related-work"><h2>Before</h2><p>{OTHER}</section>': f"{TEXT}\nBefore\n{OTHER}",
+    f'<article>{BODY}<section id="immune-responses"><p>{OTHER}</section>': f"{TEXT}\n{OTHER}",
+    f'<article>{BODY}<div id="social-history"><h2>Social history</h2><p>{OTHER}': f"{TEXT}\nSocial history\n{OTHER}",
+    f'<article>{BODY}<div class="related-posts"><h3>More</h3><p>{OTHER}</div><div id="ad-top">{OTHER}': TEXT,
+    f'<article>{BODY}<p>An <span id="ad-hoc">ad hoc</span> <i class="social-norm">law</i>.': f"{TEXT}\nAn ad hoc law.",
+    f"<article><header><h1>Title</h1><p>Posted by Ann on a Monday.<p>{ONE}</header><p>{TWO}</article>": TEXT,
+    f"<article>{BODY}<table>{ROWS}</table></article>": f"{TEXT}\nAnn\nTown\nBo\nTown",
+    f"<main><article>{BODY}</article>{THREAD}</main>": TEXT,
+    f"<main><article>{TITLED}</article><h2>Comments</h2>{THREAD}</main>": TEXT,
+    f"<article>{BODY}<h2>Comments</h2>{f'<p>{OTHER}</p>' * 9}</article>": TEXT,
+    f"<article><h1>Title</h1><h2>Comments</h2><p>{ONE}<h2>Loops</h2><p>{TWO}": f"Title\nComments\n{ONE}\nLoops\n{TWO}",
+    f'<nav>{LINKS}</nav><div class="ad">{OTHER}</div><div class="cookie-box">{OTHER}</div><article></article>': "",
+}
+
+
+@pytest.mark.parametrize("page", MISLEADING, ids=range(len(MISLEADING)))
+def test_what_an_element_holds_outweighs_its_name(page):
+    assert own_text(page) == MISLEADING[page]
+
+
+def test_misleading_pages_within_their_hosts(spark):
+    cases = [
+        (f"//host{host_no}.example", page.replace(ONE, prose(no, 20)), text.replace(ONE, prose(no, 20)))
+        for host_no, (page, text) in enumerate(MISLEADING.items())
+        for no in range(10, 15)
+    ]
+    pages = small_table(spark, [(no, url, page) for no, (url, page, _) in enumerate(cases)], PAGES)
+    found = extract_main_text(pages).orderBy("page_id").collect()
+    assert [(row.text, row.by_consensus) for row in found] == [(text, bool(text)) for *_, text in cases]
+
+
 def test_references_white_space_and_blocks():
     page = """<article><p> a&amp;b\n\t&lt;c&gt; &#233;&#x1F600;&nbsp;d<b>e</b>f 1 < 2<br>g <a href="/">link</a>
         <span class="ad">buy <span>now</span></span><ul><li>x<li>x</ul><pre><span class="comment"># y</span></pre>
@@ -82,6 +124,33 @@ def test_the_host_outvotes_a_misleading_page(spark, no_broadcasts):
     assert all(found[no].text == prose(no, 9) for no in range(8, 12))
 
 
+def test_the_vote_on_hosts_with_several_templates_equals_brute_force(spark):
+    draw, rows = random.Random(0), []
+    for no in range(150):
+        template, notice = draw.choice("aaaabbbcd"), prose(0, 60)
+        parts = [prose(no, draw.randint(5, 200)), prose(1000 + no, draw.randint(5, 110)), notice]
+        page = "".join(f'<div class="{template}{part_no}"><p>{text}</div>' for part_no, text in enumerate(parts))
+        rows.append((no, f"//{draw.choice('xxxxxyyyz')}.example", page))
+    scored = {no: ScoredPage(page) for no, _, page in rows}
+    texts, votes = defaultdict(set), defaultdict(set)
+    for no, url, _ in rows:
+        for container in scored[no].candidates:
+            texts[url, container.path].add(scored[no].text_of(container))
+        votes[url, scored[no].best().path].add(scored[no].text_of(scored[no].best()))
+
+    def expected(no, url):
+        def standing(container):
+            n_votes = len(votes[url, container.path])
+            return n_votes / len(texts[url, container.path]), n_votes, container.path
+
+        winners = [one for one in scored[no].candidates if standing(one)[0] > 0.5 and standing(one)[1] >= 3]
+        return no, scored[no].text_of(max(winners, key=standing, default=scored[no].best())), bool(winners)
+
+    found = extract_main_text(small_table(spark, rows, PAGES)).select("page_id", "text", "by_consensus").collect()
+    assert sorted(found) == [expected(no, url) for no, url, _ in rows]
+    assert sum(row.text != own_text(rows[row.page_id][2]) for row in found) > 10
+
+
 def test_odd_rows_and_clashing_columns(spark):
     lines = prose(5, 200_000).split("\n")
     long_page = "<article><p>" + "<p>".join(lines)
