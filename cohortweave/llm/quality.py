@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import islice
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +26,14 @@ BOILERPLATE_PHRASES = (
     "enable javascript", "our newsletter", "lorem ipsum",
 )
 MAX_BOILERPLATE_BYTES = 240
+MAX_BYTES_PER_PHRASE = 60
 MAX_CHARS_PER_MENU_ENTRY = 30
 REPEAT_WINDOW_WORDS = 8
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# A claim of rights, and the words with which a site speaks of itself and to its visitor.
+_SITE_VOICE = r"©|reserv|réserv|vorbehalten|lorem|\b(?:we|our|you|your|please|this (?:web)?site)\b"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
 _NOT_WORD_CHARACTER_STARTS = _WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
@@ -54,9 +55,17 @@ def fails_navigation(line: Column) -> Column:
 
 
 def fails_boilerplate(line: Column) -> Column:
-    """The line is short and holds one of the ``BOILERPLATE_PHRASES``, in any case."""
-    has_phrase = let(F.lower(line), lambda lowered: reduce(or_, map(lowered.contains, BOILERPLATE_PHRASES)))
-    return (F.octet_length(line) <= MAX_BOILERPLATE_BYTES) & has_phrase
+    """The line is short, holds ``BOILERPLATE_PHRASES`` in any case, and says little else or speaks as the site does.
+
+    A sentence that merely reports on a privacy policy does neither.
+    """
+    n_bytes = F.octet_length(line)
+
+    def is_small_print(lowered: Column) -> Column:
+        n_phrases = sum(lowered.contains(phrase).cast("int") for phrase in BOILERPLATE_PHRASES)
+        return let(n_phrases, lambda n: (n > 0) & ((n_bytes <= n * MAX_BYTES_PER_PHRASE) | lowered.rlike(_SITE_VOICE)))
+
+    return (n_bytes <= MAX_BOILERPLATE_BYTES) & let(F.lower(line), is_small_print)
 
 
 LINE_RULES = {"navigation": fails_navigation, "boilerplate": fails_boilerplate, "punctuation": fails_punctuation}
@@ -96,7 +105,8 @@ class QualityRules:
     more than ``max_lost_percent`` of its characters. A share exactly at its limit passes.
 
     Words are separated by ASCII white space and lines by line feeds; lines without a word always stay. A null text has
-    no words and is rejected. Every row is judged on its own and whole, without a shuffle.
+    no words and is rejected. Every row is judged on its own and whole, without a shuffle. No rows give no rows, and
+    input columns that are named like a result are replaced.
     """
 
     min_words: int = 20

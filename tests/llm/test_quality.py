@@ -1,5 +1,6 @@
 """Line rules and document verdicts. The junk is made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -19,6 +20,8 @@ LINES = {
     "这是一句话。": None,
     "Where x > 1 and y > 2, the two curves never meet anywhere on the whole of the plane that we drew.": None,
     " \t": None,
+    "The regulator fined the company on Monday because its privacy policy had misled customers.": None,
+    "By going on to browse any of these pages, you agree to the terms of use that apply in the region.": "boilerplate",
     "Home | News | Sport | Contact.": "navigation",
     "Shop › Garden › Tools": "navigation",
     "Read more...": "navigation",
@@ -77,6 +80,17 @@ def test_verdicts_at_the_limits_and_odd_rows(spark):
     assert kept.columns == table.columns and len(texts) == 5 and body in texts
 
 
+def test_the_query_keeps_what_brute_force_keeps(spark, tmp_path):
+    draw, rules = random.Random(0), LINES | {prose(no, 10): None for no in range(30)}
+    texts = ["\n".join(draw.sample(sorted(rules), draw.randint(1, 8))) for _ in range(300)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.quality_verdicts(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        lost = sum(len(line) for line in text.split("\n") if rules[line])
+        assert (row.lost_chars, row.kept) == (lost, not brute_force(text)[-1] and 100 * lost <= 40 * len(text))
+    assert len({(row.base_failed, row.kept) for row in found}) == 3
+
+
 def test_own_rules_and_no_documents(spark):
     rules = QualityRules(min_words=1, line_rules={"quoted": lambda line: line.startswith(">")})
     assert rules.apply(documents(spark, [(1, "> old\nthe new words")])).first().text == "the new words"

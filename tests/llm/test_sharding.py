@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortweave.llm import queries
@@ -61,3 +62,7 @@ def test_query_stores_every_document(spark):
     found = queries.sharded_documents(spark, data_dir("sf0.001")).collect()
     expected = [(doc["doc_id"], len(doc["text"].encode())) for doc in supplied("documents")]
     assert sorted((row.doc_id, row.n_bytes) for row in found) == sorted(expected)
+    owners = ShardLayout.even(queries.N_SHARDS).owners()
+    for row in found:
+        slot = int.from_bytes(xxhash.xxh64_digest(str(row.doc_id).encode(), seed=42), "big", signed=True) % len(owners)
+        assert (row.slot, row.shard) == (slot, owners[slot])
