@@ -1,6 +1,7 @@
 """Write web pages to Zstandard WARC archives, and read such archives back as a table.
 
-Tasks stream the archives through PyArrow's file systems, so the folder must be one that every executor reaches.
+Both work on any path that the session can open, with its Hadoop settings. Spark hands a binary file over only whole, so
+where tasks can open the path themselves they stream it instead, and share a large archive.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from itertools import chain, islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,8 +24,9 @@ from cohortweave.functions.segments import portions
 from cohortweave.llm import warc_records, zstd_frames
 from cohortweave.llm.batches import SLICE_BYTES, byte_view
 from cohortweave.llm.columns import named, text_of
-from cohortweave.llm.staging import Lookup, n_shuffle_partitions, settle
+from cohortweave.llm.staging import Lookup, n_shuffle_partitions
 from cohortweave.llm.zstd_frames import DamagedArchiveError
+from cohortweave.sources.tables import small_table
 
 SUFFIX = ".warc.zst"
 
@@ -67,7 +68,8 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
     return records.select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
 
 
-def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
+def _encode_archive(batches: Iterable[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
+    """A task's archive as rows of whole frames, the last of which has the archive's ``n_records``."""
     records = (
         warc_records.render(**row, date=date)
         for batch in batches
@@ -79,18 +81,16 @@ def _write_archive(batches: Iterable[pa.RecordBatch], folder: str, date: str, le
         return
     leading_frame, encoder = zstd_frames.open_encoder([record[:_SAMPLE_BYTES] for record in first], level)
 
-    task = TaskContext.get()
-    name = f"part-{task.partitionId():05d}{SUFFIX}"
-    system, path = filesystem.locate_in_task(folder)
-    unfinished = f"{path}/.{name}.{task.taskAttemptId()}"
-    n_records = 0
-    with system.open_output_stream(unfinished, compression=None, buffer_size=SLICE_BYTES) as stream:
-        n_bytes = stream.write(leading_frame)
-        for record in chain(first, records):
-            n_bytes += stream.write(encoder.compress(record))
-            n_records += 1
-    system.move(unfinished, f"{path}/{name}")
-    yield pa.record_batch({"archive": [f"{folder}/{name}"], "n_records": [n_records], "n_bytes": [n_bytes]})
+    def row(frames: bytearray, n_records: int | None) -> pa.RecordBatch:
+        return pa.record_batch({"frames": [bytes(frames)], "n_records": pa.array([n_records], pa.int64())})
+
+    frames = bytearray(leading_frame)
+    for n_records, record in enumerate(chain(first, records), start=1):
+        if len(frames) >= SLICE_BYTES:
+            yield row(frames, None)
+            frames.clear()
+        frames += encoder.compress(record)
+    yield row(frames, n_records)
 
 
 def write_archives(
@@ -98,19 +98,31 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each row of ``page_id``, ``url`` and ``html``; return ``archive``, ``n_records``, ``n_bytes``.
 
-    Each task writes one archive with a dictionary of its own, and names it only once it is whole, so a repeated task
+    Each task writes one archive with a dictionary of its own, through Spark's commit protocol, so a repeated task
     leaves no record twice. :func:`plan_records` says which pages become revisits. A missing URL is stored as
-    ``about:blank``, and blanks and control characters in one are percent-encoded. No pages give no archive.
+    ``about:blank``, and blanks and control characters in one are percent-encoded. No pages give no record.
     ``folder`` must hold no files yet.
     """
     spark = pages.sparkSession
     if filesystem.has_files(spark, folder):
         raise ForeignOutputError(f"{folder} already holds files")
     date = (fetched_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    encode, observation = partial(_encode_archive, date=date, level=level), Observation()
+    encoded = plan_records(pages, min_revisit_bytes).mapInArrow(encode, "frames binary, n_records long")
+    total = F.when(F.col("n_records").isNotNull(), F.struct(F.spark_partition_id(), "n_records"))
+    encoded = encoded.withColumn("total", total).observe(observation, F.collect_list("total").alias("totals"))
+    # Spark's text writer passes bytes through but must end each row with something: here a frame that readers skip.
+    writer = encoded.select(F.col("frames").cast("string")).write.mode("append").option("maxRecordsPerFile", 0)
+    writer.text(folder, compression="none", lineSep=zstd_frames.EMPTY_FRAME.decode())
+
+    n_records, archives = dict(observation.get["totals"]), []
+    for name in filesystem.list_names(spark, folder):
+        task_no = int(name.split("-")[1])
+        filesystem.rename(spark, f"{folder}/{name}", archive := f"{folder}/part-{task_no:05d}{SUFFIX}")
+        if task_no in n_records:
+            archives.append((archive, n_records[task_no], filesystem.size_of(spark, archive)))
     filesystem.write_json(spark, f"{folder}/_crawl.json", {"fetched_at": date, "min_revisit_bytes": min_revisit_bytes})
-    write = partial(_write_archive, folder=filesystem.qualified_uri(spark, folder), date=date, level=level)
-    archives = plan_records(pages, min_revisit_bytes).mapInArrow(write, "archive string, n_records long, n_bytes long")
-    return settle(archives, "archives")
+    return small_table(spark, archives, "archive string, n_records long, n_bytes long")
 
 
 def _open(archive: str) -> BinaryIO:
@@ -134,8 +146,8 @@ def _find_splits(files: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[
         yield pa.record_batch({"archive": [archive] * len(starts), "start": starts, "end": [*starts[1:], size]})
 
 
-def _read_split(archive: str, start: int, end: int) -> Iterator[dict[str, Any]]:
-    with _open(archive) as stream:
+def _read_split(archive: str, start: int, end: int, content: bytes | None = None) -> Iterator[dict[str, Any]]:
+    with _open(archive) if content is None else io.BytesIO(content) as stream:
         try:
             decoder = zstd_frames.open_decoder(stream)
         except DamagedArchiveError as fault:
@@ -162,15 +174,24 @@ def _read_splits(splits: Iterable[pa.RecordBatch], strict: bool) -> Iterator[pa.
     yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 
 
-def read_archives(spark: SparkSession, path: str, *, strict: bool = True, split_bytes: int = 64 * 2**20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, *, strict: bool = True, direct: bool | None = None, split_bytes: int = 64 * 2**20
+) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` for each record of the ``.warc.zst`` files at ``path``, a file, folder or glob.
 
     Every frame must hold exactly one record, with the mandatory headers and with lengths and SHA-1 digests that match
     its content. Damage stops the job; unless ``strict``, it gives a row of only ``archive``, ``offset`` and ``error``
-    instead, and reading goes on at the next frame. An archive larger than ``split_bytes`` is shared between tasks.
+    instead, and reading goes on at the next frame.
+
+    If ``direct``, tasks stream the archives through PyArrow, which has its own settings, and share those that are
+    larger than ``split_bytes``. Otherwise Spark loads each archive, still compressed, into its task, and refuses those
+    of over 2 GB. By default only mounted folders, which need no settings, are read directly. The rows are the same.
     """
     listing = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    files = listing.select("_metadata.file_path", "_metadata.file_size")
-    splits = files.mapInArrow(partial(_find_splits, split_bytes=split_bytes), "archive string, start long, end long")
-    splits = splits.repartition(n_shuffle_partitions(spark), "archive", "start")
+    if filesystem.qualified_uri(spark, path).startswith("file:") if direct is None else direct:
+        files, find = listing.select("_metadata.file_path", "length"), partial(_find_splits, split_bytes=split_bytes)
+        splits = files.mapInArrow(find, "archive string, start long, end long")
+        splits = splits.repartition(n_shuffle_partitions(spark), "archive", "start")
+    else:
+        splits = listing.select("_metadata.file_path", F.lit(0).alias("start"), "length", "content")
     return splits.mapInArrow(partial(_read_splits, strict=strict), from_arrow_schema(RECORD_SCHEMA))

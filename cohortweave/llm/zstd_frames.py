@@ -11,6 +11,8 @@ import zstandard
 # Magic numbers: of a data frame (RFC 8878), and of the skippable frame that holds an archive's dictionary.
 FRAME_MAGIC = (0xFD2FB528).to_bytes(4, "little")
 DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
+# A skippable frame without content.
+EMPTY_FRAME = (0x184D2A50).to_bytes(4, "little") + bytes(4)
 
 DICTIONARY_BYTES = 32 * 2**10
 MAX_RECORD_BYTES = 2**30

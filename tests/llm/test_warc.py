@@ -66,13 +66,38 @@ def test_archives_start_with_a_dictionary_and_hold_one_frame_per_record(spark, t
     end = 8 + int.from_bytes(content[4:8], "little")
     decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(content[8:end])))
     rest, records = content[end:], []
-    while rest:
+    while rest := rest.removeprefix(zstd_frames.EMPTY_FRAME):
         stream = decoder.decompressobj()
         records.append(stream.decompress(rest))
         rest = stream.unused_data
     assert len(records) == 200 and all(one.startswith(b"WARC/1.1\r\n") for one in records)
 
 
+def test_a_folder_that_only_spark_can_open(spark, spark_only_folder):
+    uri, mounted = spark_only_folder
+    rows = [(page_id, "u", random.Random(page_id).randbytes(30_000).hex()) for page_id in range(90)]
+    written = warc.write_archives(small_table(spark, rows, PAGES).repartition(2), f"{uri}/crawl").collect()
+    read, direct = (warc.read_archives(spark, f"{root}/crawl").drop("archive") for root in (uri, mounted))
+    read = read.orderBy("page_id").collect()
+    assert [(row.page_id, row.url, row.payload.decode()) for row in read] == rows
+    assert read == direct.orderBy("page_id").collect()
+    assert sorted(row.n_bytes for row in written) == sorted(path.stat().st_size for path in mounted.glob("crawl/*.zst"))
+
+
+def test_the_query_reports_revisits(spark, tmp_path):
+    draw, contents = random.Random(0), [None, "", "x" * 999, "é" * 500, *(prose(no, 200) for no in range(40))]
+    pages = {no: draw.choice(contents) for no in range(100)}
+    rows = [(no, None, html) for no, html in pages.items()]
+    small_table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def expected(no):
+        payload = (pages[no] or "").encode()
+        last = max(other for other in pages if pages[other] == pages[no]) if len(payload) >= 1000 else no
+        return no, len(payload), sha1(payload), *(("response", None) if last == no else ("revisit", last))
+
+    assert sorted(queries.archived_pages(spark, str(tmp_path)).collect()) == list(map(expected, pages))
+
+
 def test_no_pages(spark, tmp_path):
     assert warc.write_archives(small_table(spark, [], PAGES), str(tmp_path)).isEmpty()
     assert warc.read_archives(spark, str(tmp_path)).isEmpty()
