@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortweave.execution import stage
+from cohortweave import filesystem
+from cohortweave.execution import scratch_folder, stage, stage_at
 
 MAX_BROADCAST_KEYS = 16_384
 MAX_COMMON_KEYS = 65_536
@@ -22,15 +25,34 @@ def n_shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this switch only for a whole session, so jobs that run side by side should each have their own."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Stage ``rows`` and free the shuffle files that made them, so a job needs the disk of its largest step only."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return stage(rows, label)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+
+
+def settle_in_turn(rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply labelled steps and settle each result. Each is removed once the next is stored, so two exist at most."""
+    spark, previous = rows.sparkSession, None
+    own = filesystem.OwnPaths(spark)
+    for label, step in steps:
+        result = step(rows)
+        with _freeing_shuffles(spark), own.making(scratch_folder(spark, label)) as folder:
+            rows = stage_at(spark, result, folder)
+        own.discard(previous)
+        previous = folder
+    return rows
 
 
 def settle_counted(rows: DataFrame, label: str, *figures: Column) -> tuple:

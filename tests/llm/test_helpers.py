@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,17 @@ def test_groups_are_never_cut():
     assert sum(recut, []) == keys.tolist() and all(first[-1] != second[0] for first, second in zip(recut, recut[1:]))
 
 
+def test_each_settled_step_frees_the_one_before(spark):
+    inputs = []
+
+    def step(rows):
+        inputs.extend(Path(name.removeprefix("file:")) for name in rows.inputFiles())
+        return rows.withColumn("id", F.col("id") + 1)
+
+    assert staging.settle_in_turn(spark.range(1), [("step", step)] * 3).first().id == 3
+    assert inputs and not any(path.exists() for path in inputs)
+
+
 def test_a_common_key_of_a_large_lookup_is_spread_over_tasks(spark, no_broadcasts, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     probes = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 50 + 1))
