@@ -27,6 +27,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, system.makeQualified(location).toString())[1].toUri().toString()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies in a mounted folder, which a task can open without any of the session's settings."""
+    return qualified_uri(spark, path).startswith("file:")
+
+
 def locate_in_task(uri: str) -> tuple[FileSystem, str]:
     """The file system and the path with which a Python task, which has no session, reaches a :func:`qualified_uri`."""
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe="%/:@")))
