@@ -1,155 +1,89 @@
-"""Labelled findings for a corpus that has none: made-up credentials and harmless look-alikes, planted in its prose.
+"""Labelled examples for a corpus that has none: made-up credentials and harmless look-alikes, planted in its prose.
 
-Every value here is drawn at random and opens nothing. Findings that people have reviewed make a better detector, and
-can be used in place of these or together with them.
+Findings that people have reviewed make a better detector, and can be used in place of these or together with them.
 """
 
 from __future__ import annotations
 
 import random
 import re
-import string
-import uuid
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.llm.columns import text_of
+from cohortweave.llm.secret_formats import FORMATS, SECRET_FORMATS, Inventor
 from cohortweave.llm.secret_network import CHARS_AFTER, CHARS_BEFORE
 from cohortweave.llm.secret_patterns import find_candidates
 from cohortweave.operators.sampling import draw_sample
 from cohortweave.sources.tables import small_table
 
 FINDINGS_SCHEMA = "before string, candidate string, after string, is_secret boolean"
+EXAMPLES_SCHEMA = "format string, text string, start int, end int, is_secret boolean"
 
-# Published prefixes of access tokens, names under which secrets and harmless values are set, and stand-ins for secrets.
-TOKEN_PREFIXES = (
-    "AIza", "SG.", "gho_", "ghp_", "github_pat_", "glpat-", "hf_", "npm_", "pypi-", "rk_live_", "sk-", "sk_live_",
-    "xoxb-", "xoxp-", "ya29.",
-)
-SECRET_NAMES = (
-    "access_key", "api-key", "api_key", "auth", "auth_token", "client_secret", "credentials", "db_pass", "key",
-    "passphrase", "password", "private_key", "pwd", "secret", "secret_access_key", "signing_key", "token",
-)
-HARMLESS_NAMES = ("build", "checksum", "commit", "etag", "file", "id", "order", "request_id", "sha256", "version")
-SETTING_NAMES = ("auth_mode", "author", "bypass", "key", "keyboard", "keywords", "passage", "sort_key", "tokenizer")
-PLACEHOLDERS = (
-    "${API_KEY}", "********", "<your-key-here>", "YOUR_API_KEY_HERE", "[REDACTED]", "os.environ[", "required",
-    "undefined", "xxxxxxxxxxxxxxxx", "{{password}}",
-)
-
-_SNIPPET_CHARS = 160
-_MOST_SNIPPETS = 2000
 _PLAIN_PROSE = "Please read the general notes about service settings, then open your account and update every record."
-_ALPHANUMERIC = string.ascii_letters + string.digits
-_HEX = "0123456789abcdef"
-
-
-class _Inventor:
-    """Draws triples of (lead-in, value, tail) from the words of a corpus."""
-
-    def __init__(self, draw: random.Random, words: Sequence[str]) -> None:
-        self.draw, self.words = draw, words
-
-    def _drawn(self, alphabet: str, shortest: int, longest: int) -> str:
-        return "".join(self.draw.choices(alphabet, k=self.draw.randint(shortest, longest)))
-
-    def _words(self, fewest: int, most: int) -> list[str]:
-        return self.draw.choices(self.words, k=self.draw.randint(fewest, most))
-
-    def _assigned(self, names: Sequence[str], value: str) -> tuple[str, str, str]:
-        name = self.draw.choice([str.lower, str.lower, str.upper, str.title])(self.draw.choice(names))
-        quote = self.draw.choice(['"', "'", "", ""])
-        return name + self.draw.choice(["=", " = ", ": ", '": ', " => ", " is "]) + quote, value, quote
-
-    def secret(self) -> tuple[str, str, str]:
-        drawn, pick = self._drawn, self.draw.choice
-        opaque = drawn(_ALPHANUMERIC + pick(["", "", "+/", "-_"]), 20, 64)
-        signed = ".".join(start + drawn(_ALPHANUMERIC + "-_", 16, 44) for start in ("eyJ", "eyJ", ""))
-        key_id = pick(["AKIA", "ASIA"]) + drawn(string.ascii_uppercase + string.digits, 16, 16)
-        token = pick([pick(TOKEN_PREFIXES) + opaque] * 4 + [opaque + pick(["", "", "=", "=="])] * 2 + [signed, key_id])
-        memorable = self._words(1, 1)[0].title() + drawn(string.digits, 2, 4) + drawn("!#$%&*", 0, 1)
-        password = pick([drawn(_ALPHANUMERIC + "!#$%&*", 8, 20), memorable])
-        user, host = self._words(2, 2)
-        return pick(
-            [
-                ("", token, ""),
-                ("", token, ""),
-                self._assigned(SECRET_NAMES, pick([token, drawn(_HEX, 16, 64), drawn(_HEX.upper(), 24, 40)])),
-                self._assigned(SECRET_NAMES, password),
-                (pick(["Bearer ", "Authorization: Bearer ", "Authorization: Basic "]), pick([opaque, signed]), ""),
-                pick(
-                    [
-                        (f"{pick(['https', 'postgres', 'mysql', 'redis'])}://{user}:", password, f"@{host}.example/"),
-                        ("PRIVATE KEY-----\n", drawn(_ALPHANUMERIC + "+/", 64, 64), "\n"),
-                    ]
-                ),
-            ]
-        )
-
-    def harmless(self) -> tuple[str, str, str]:
-        drawn, pick, words = self._drawn, self.draw.choice, self._words(2, 5)
-        number, unique = drawn(string.digits, 1, 4), str(uuid.UUID(int=self.draw.getrandbits(128), version=4))
-        time = "20{:02}-{:02}-{:02}T{:02}-{:02}".format(*(self.draw.randint(1, most) for most in (30, 12, 28, 23, 59)))
-        digits = pick(["", "-", "."]).join(drawn(string.digits, 2, 6) for _ in range(self.draw.randint(4, 5)))
-        version = ".".join([number, drawn(string.digits, 1, 2), drawn(string.digits, 1, 2)])
-        account = drawn(string.ascii_uppercase, 2, 2) + digits
-        address = f"{words[0]}.{pick([number, words[1] + number])}@{pick(['mail', words[-1]])}{number}.example.com"
-        link = f"https://www.{words[0]}.example.org/{pick('/-').join(words[1:])}/{number}{pick(['', '.html'])}"
-        identifier = pick(
-            [
-                pick([words[0], ""]) + "".join(map(str.title, words[1:])) + pick(["", number]),
-                pick([str.lower, str.upper, str.capitalize])(pick("_-./").join([*words, number])),
-                pick([str.lower, str.upper, str.capitalize])(words[0] + number + pick(["", words[1]])),
-                f"{words[0]}-{version}{pick(['.tar.gz', '-rc1'])}",
-                f"{words[0]}_{time}{pick(['.pdf', '.jpg', '.log'])}",
-            ]
-        )
-        return pick(
-            [
-                ("", identifier, ""),
-                ("", pick([digits, digits, time, unique, unique.upper(), account]), ""),
-                ("", address, ""),
-                ("", link, ""),
-                self._assigned(HARMLESS_NAMES, pick([identifier, unique, digits, drawn(_HEX, 16, 64)])),
-                self._assigned(SETTING_NAMES, pick([words[0], words[0].title(), "_".join(words)])),
-                self._assigned(SECRET_NAMES, pick([pick(PLACEHOLDERS), pick(PLACEHOLDERS), words[0]])),
-                (pick(["basic ", "Basic ", "bearer "]), pick([words[0], words[0].title()]), ""),
-            ]
-        )
-
-
-def _plant(snippets: Sequence[str], n_examples: int, seed: int) -> Iterator[tuple[str, str, str, bool]]:
-    draw = random.Random(seed)
-    inventor = _Inventor(draw, sorted(set(re.findall("[a-z]{3,14}", " ".join(snippets).lower()))))
-    texts, places = [], []
-    for number in range(n_examples):
-        is_secret = number % 5 < 2
-        lead, value, tail = inventor.secret() if is_secret else inventor.harmless()
+
+
+class Planted(NamedTuple):
+    """A row of ``EXAMPLES_SCHEMA``: a text in which a value of some format stands from ``start`` up to ``end``."""
+
+    format: str
+    text: str
+    start: int
+    end: int
+    is_secret: bool
+
+
+def plant(
+    docs: DataFrame,
+    n_examples: int = 15_000,
+    *,
+    formats: Sequence[str] = FORMATS,
+    n_snippets: int = 2000,
+    snippet_chars: int = 160,
+    text_col: str = "text",
+    seed: int = 0,
+) -> list[Planted]:
+    """Plant ``n_examples`` values, of the ``formats`` in turn, between snippets of ``docs``.
+
+    The snippets are ``snippet_chars`` characters from each of ``n_snippets`` texts, or of all if they are fewer, chosen
+    by hash. They only lend the examples their context and their words.
+    """
+    texts = docs.select(F.make_valid_utf8(text_of(text_col)).alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    start = F.pmod("text_hash", F.greatest(F.length("text") - snippet_chars, F.lit(1))).cast("int") + 1
+    cut = texts.select("text_hash", F.substring("text", start, snippet_chars).alias("snippet"))
+    drawn = draw_sample(cut, docs.count(), n_snippets, "text_hash", "snippets", seed).collect()
+    snippets, draw = sorted({_PLAIN_PROSE, *(row.snippet for row in drawn)}), random.Random(seed)
+    inventor = Inventor(draw, sorted(set(re.findall("[a-z]{3,14}", " ".join(snippets).lower()))))
+
+    def planted(name: str) -> Planted:
+        lead, value, tail = getattr(inventor, name)()
         before = draw.choice([draw.choice(snippets) + draw.choice("    \n(")] * 9 + [""]) + lead
         after = tail + draw.choice([draw.choice([" ", " ", ". ", ", ", "\n"]) + draw.choice(snippets)] * 9 + [""])
-        texts.append(before + value + after)
-        places.append((len(before), len(before) + len(value), is_secret))
+        return Planted(name, before + value + after, len(before), len(before) + len(value), name in SECRET_FORMATS)
+
+    return [planted(formats[number % len(formats)]) for number in range(n_examples)]
 
+
+def _findings(examples: Sequence[Planted]) -> Iterator[tuple[str, str | None, str, bool]]:
+    texts, overlooked = [example.text for example in examples], dict.fromkeys(examples)
     for found in find_candidates(pa.array(texts, pa.string()), texts):
-        text, (start, end, is_secret) = texts[found.row], places[found.row]
-        if found.start < end and start < found.end:
+        example, text = examples[found.row], texts[found.row]
+        if found.start < example.end and example.start < found.end:
+            overlooked.pop(example, None)
             before, after = text[: found.start][-CHARS_BEFORE:], text[found.end :][:CHARS_AFTER]
-            yield before, text[found.start : found.end], after, is_secret
+            yield before, text[found.start : found.end], after, example.is_secret
+    yield from ((one.text[: one.end], None, "", True) for one in overlooked if one.is_secret)
 
 
-def planted_findings(docs: DataFrame, n_examples: int = 12_000, *, text_col: str = "text", seed: int = 0) -> DataFrame:
-    """Plant ``n_examples`` values between snippets of ``docs``, and label the candidates that the scan finds in them.
+def planted_findings(docs: DataFrame, n_examples: int = 15_000, **options) -> DataFrame:
+    """The labelled candidates that the scan finds in the examples of :func:`plant`, which takes the ``options``.
 
-    The snippets are 160 characters from each of at most 2,000 texts, chosen by hash.
+    A secret that no pattern nominates has a row with a null candidate, so that it counts as missed.
     """
-    texts = docs.select(F.make_valid_utf8(text_of(text_col)).alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    start = F.pmod("text_hash", F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))).cast("int") + 1
-    snippets = texts.select("text_hash", F.substring("text", start, _SNIPPET_CHARS).alias("snippet"))
-    drawn = draw_sample(snippets, docs.count(), _MOST_SNIPPETS, "text_hash", "snippets", seed)
-    chosen = {row.snippet for row in drawn.collect()}
-    findings = dict.fromkeys(_plant(sorted({_PLAIN_PROSE, *chosen}), n_examples, seed))
+    findings = dict.fromkeys(_findings(plant(docs, n_examples, **options)))
     return small_table(docs.sparkSession, findings, FINDINGS_SCHEMA)

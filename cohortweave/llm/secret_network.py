@@ -12,35 +12,37 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 CHARS_BEFORE, CHARS_INSIDE, CHARS_AFTER = 28, 44, 8
+CHARS_OF_HEAD = 8
 FRAME = CHARS_BEFORE + CHARS_INSIDE + CHARS_AFTER
 
-# Symbols are ASCII codes, with 0 for padding, 127 for any other character, and 128 added inside the candidate.
-_N_SYMBOLS, _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 256, 12, 5, 48, 32
+# Symbols are ASCII codes, with 0 for padding and 127 for any other character, plus 128 inside the candidate and 256
+# after it.
+_N_SYMBOLS, _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 384, 12, 5, 48, 32
 _FRAMES_AT_ONCE = 512
 
 Finding = tuple[str, str, str]
 
 
 def _symbols(text: str) -> np.ndarray:
-    return np.clip(np.frombuffer(text.encode("utf-32-le"), "<u4"), 1, 127).astype(np.uint8)
+    return np.clip(np.frombuffer(text.encode("utf-32-le"), "<u4"), 1, 127).astype(np.uint16)
 
 
 def frames_of(findings: Iterable[Finding]) -> tuple[np.ndarray, np.ndarray]:
     """Rows of symbols for triples of (before, candidate, after), and the number of the triple that each row shows.
 
-    A long candidate takes several rows with the same context, so that all of it is seen.
+    A long candidate takes several rows, so that all of it is seen. Each shows the same context and the candidate's
+    head, where a prefix tells a token from a checksum.
     """
-    rows, owners = [], []
+    rows, owners, stride = [], [], CHARS_INSIDE - CHARS_OF_HEAD
     for owner, (before, candidate, after) in enumerate(findings):
-        left, right = _symbols(before[-CHARS_BEFORE:]), _symbols(after[:CHARS_AFTER])
-        inside = _symbols(candidate) + np.uint8(128)
-        last = max(len(inside) - CHARS_INSIDE, 0)
-        for start in (*range(0, last, CHARS_INSIDE), last):
-            shown = np.concatenate([left, inside[start : start + CHARS_INSIDE], right])
-            rows.append(bytes(CHARS_BEFORE - len(left)) + shown.tobytes())
+        left, right = _symbols(before[-CHARS_BEFORE:]), _symbols(after[:CHARS_AFTER]) + 256
+        head, rest = _symbols(candidate[:CHARS_OF_HEAD]) + 128, _symbols(candidate[CHARS_OF_HEAD:]) + 128
+        last = max(len(rest) - stride, 0)
+        for start in (*range(0, last, stride), last):
+            shown = np.concatenate([left, head, rest[start : start + stride], right])
+            rows.append((bytes(2 * (CHARS_BEFORE - len(left))) + shown.tobytes()).ljust(2 * FRAME, b"\0"))
             owners.append(owner)
-    frames = np.frombuffer(b"".join(row.ljust(FRAME, b"\0") for row in rows), np.uint8).reshape(-1, FRAME)
-    return frames, np.array(owners, np.int64)
+    return np.frombuffer(b"".join(rows), np.uint16).reshape(-1, FRAME), np.array(owners, np.int64)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -114,15 +116,16 @@ class CharacterNetwork:
 
     @classmethod
     def fit(
-        cls, findings: list[Finding], labels: np.ndarray, seed: int, n_steps: int = 700, batch_size: int = 48
+        cls, findings: list[Finding], labels: np.ndarray, seed: int, n_epochs: int, batch_size: int = 48
     ) -> CharacterNetwork:
-        """Train with Adam (Kingma and Ba 2015) on random batches, at a rate that falls to zero."""
+        """Train with Adam (Kingma and Ba 2015) at a rate that falls to zero. Every epoch sees every finding."""
         random = np.random.default_rng(seed)
         network = cls.untrained(random)
         frames, owners = frames_of(findings)
         means, squares = dict.fromkeys(network.weights, 0.0), dict.fromkeys(network.weights, 0.0)
-        for step in range(1, n_steps + 1):
-            batch = random.integers(len(frames), size=batch_size)
+        order = np.concatenate([random.permutation(len(frames)) for _ in range(n_epochs)])
+        n_steps = -(-len(order) // batch_size)
+        for step, batch in enumerate(np.array_split(order, n_steps), start=1):
             rate = 0.015 * (1 - (step - 1) / n_steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             for name, gradient in network.gradients(frames[batch], labels[owners[batch]]).items():
                 means[name] = 0.9 * means[name] + 0.1 * gradient

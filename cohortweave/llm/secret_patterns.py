@@ -38,16 +38,21 @@ RULES = (
     Pattern("access", r"AKIA[A-Z0-9]+", 20),
     Pattern("hex", r"[0-9a-f]{24,}", 24),
 )
-# A long string that is no plain word, a value after a telling name, and the password in a URL.
+# A long string that is no plain word, a value after a telling name, the password in a URL, the value of a telling
+# command-line option, the password after a user option, and the content of a telling element.
+_TELLING = "(?:pass|pwd|key|auth|credential|secret|token)"
 NOMINATORS = (
     Pattern(LEARNED, r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2}", 16, "[0-9]|[a-z][A-Z]"),
     Pattern(
         LEARNED,
-        r"""(?i)(?:(?:pass|pwd|key|auth|credential|secret|token)\w{0,16}["']?(?:[ \t]*(?::=|=>|[:=])|\x20is\x20)"""
+        rf"""(?i)(?:{_TELLING}\w{{0,16}}["']?(?:[ \t]*(?::=|=>|[:=])|\x20is\x20)"""
         r"""|bearer\x20|basic\x20)[ \t]*["']?([^\s"',;]*[^\s"',;.])""",
         6,
     ),
     Pattern(LEARNED, r"://[^\s/:@]+:([^\s/@]+)@", 4),
+    Pattern(LEARNED, rf"""(?i)--[\w-]{{0,24}}{_TELLING}\w{{0,16}}\x20+["']?([^\s"',;-][^\s"',;]*[^\s"',;.])""", 6),
+    Pattern(LEARNED, r"""\s(?:-u|--user)[\x20=]+["']?[^\s:"']{1,64}:([^\s"',;]*[^\s"',;.])""", 4),
+    Pattern(LEARNED, rf"(?i)<[\w:-]{{0,24}}{_TELLING}[\w-]{{0,16}}>([^\s<>]+)</", 6),
 )
 
 

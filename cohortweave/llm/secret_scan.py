@@ -64,24 +64,34 @@ class SecretDetector:
 
     @classmethod
     def train(
-        cls, findings: DataFrame, *, min_recall: float = 0.98, max_training_rows: int = 8000, seed: int = 0
+        cls,
+        findings: DataFrame,
+        *,
+        min_recall: float = 0.98,
+        max_training_rows: int = 12_000,
+        n_epochs: int = 4,
+        seed: int = 0,
     ) -> SecretDetector:
         """Learn from labelled findings: rows of ``before``, ``candidate``, ``after`` and ``is_secret``.
 
-        A third of the candidates is held out by hash. The network is fitted on at most ``max_training_rows`` of the
-        others; calibration and threshold then rest on all held-out rows, which Spark scores. Null texts are empty, and
-        rows without a label are ignored. Both parts need both labels.
+        A third of the candidates is held out by hash. The network goes ``n_epochs`` times through at most
+        ``max_training_rows`` of the others; calibration and threshold then rest on all held-out rows, which Spark
+        scores. A secret without a candidate is one that no pattern nominates: no threshold can find it, and it lowers
+        the reported recall. Null context is empty, and rows without a label are ignored. Both parts need both labels.
         """
         labelled = findings.where(F.col("is_secret").isNotNull())
         labelled = labelled.select(*[F.make_valid_utf8(text_of(name)).alias(name) for name in _TRIPLE], "is_secret")
         is_held_out = F.pmod(F.xxhash64(F.lit(seed), "candidate"), F.lit(3)) == 0
-        labelled, n_for_training = settle_counted(labelled, "labelled-findings", F.count_if(~is_held_out))
+        is_nominated = F.col("candidate") != ""
+        figures = F.count_if(is_nominated & ~is_held_out), F.avg(F.when(F.col("is_secret"), is_nominated.cast("int")))
+        labelled, n_for_training, nominated_share = settle_counted(labelled, "labelled-findings", *figures)
+        labelled = labelled.where(is_nominated)
         for_training = labelled.where(~is_held_out).withColumn("row_hash", F.xxhash64(*labelled.columns))
         sample = draw_sample(for_training, n_for_training, max_training_rows, "row_hash", "training", seed).collect()
         labels = np.array([row.is_secret for row in sample], np.float32)
         if len(set(labels)) < 2:
             raise UnusableDataError("training needs both secrets and harmless findings")
-        network = CharacterNetwork.fit([tuple(row[:3]) for row in sample], labels, seed)
+        network = CharacterNetwork.fit([tuple(row[:3]) for row in sample], labels, seed, n_epochs)
 
         def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for columns in batches:
@@ -94,7 +104,7 @@ class SecretDetector:
             raise UnusableDataError("calibration needs both secrets and harmless findings")
         first = choose_threshold(n_secret, n_harmless, min_recall)
         n_found, n_false = float(n_secret[first:].sum()), float(n_harmless[first:].sum())
-        recall, precision = n_found / float(n_secret.sum()), n_found / (n_found + n_false)
+        recall, precision = nominated_share * n_found / float(n_secret.sum()), n_found / (n_found + n_false)
         return cls(network, *fit_calibration(logits, n_secret, n_harmless), float(logits[first]), recall, precision)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -134,9 +144,31 @@ class SecretDetector:
         The finds of the fixed rules always count, whatever the network thinks of them; that of an assignment is its
         value. The network adds spans of kind ``learned`` that no earlier span covers. Spans are ordered by start, and
         then in the order of the rules. Texts are scanned whole and without a shuffle, and a null text has no secrets.
+        No rows give no rows, and an input column named ``secrets`` is replaced.
         """
         return docs.withColumn("secrets", self._secrets_in(text_of(text_col)))
 
+    def evaluate(self, examples: DataFrame) -> DataFrame:
+        """Scan labelled texts end to end: per ``format`` and ``is_secret``, the ``flagged_share`` of their values.
+
+        A row's value lies in its ``text`` from ``start`` up to ``end``. For secrets the share is the recall, and counts
+        only values that are covered whole; for harmless values it is the rate of false alarms on any part of them.
+        ``learned_share`` is that of the values on which the network, and not a fixed rule, added a span.
+        """
+        start, end = F.col("start"), F.col("end")
+
+        def touches(found: Column) -> Column:
+            return (found["start"] < end) & (start < found["end"])
+
+        covered = F.exists(merge_spans(F.col("secrets")), lambda span: (span["start"] <= start) & (end <= span["end"]))
+        flags = {
+            "flagged_share": F.when(F.col("is_secret"), covered).otherwise(F.exists("secrets", touches)),
+            "learned_share": F.exists("secrets", lambda found: touches(found) & (found["kind"] == LEARNED)),
+        }
+        by_format = self.scan(examples).withColumns(flags).groupBy("format", "is_secret")
+        shares = [F.avg(F.col(name).cast("int")).alias(name) for name in flags]
+        return by_format.agg(F.count("*").alias("n_values"), *shares)
+
     def redact(self, docs: DataFrame, mask: str = "[REDACTED]", *, text_col: str = "text") -> DataFrame:
         """Put one ``mask`` in place of each stretch of secrets. Other texts, null too, and columns stay as they are."""
         text, found = text_of(text_col), spare_name(docs, "_secrets")

@@ -188,7 +188,7 @@ def read_archives(
     of over 2 GB. By default only mounted folders, which need no settings, are read directly. The rows are the same.
     """
     listing = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    if filesystem.qualified_uri(spark, path).startswith("file:") if direct is None else direct:
+    if filesystem.is_mounted(spark, path) if direct is None else direct:
         files, find = listing.select("_metadata.file_path", "length"), partial(_find_splits, split_bytes=split_bytes)
         splits = files.mapInArrow(find, "archive string, start long, end long")
         splits = splits.repartition(n_shuffle_partitions(spark), "archive", "start")
