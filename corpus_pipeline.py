@@ -5,16 +5,18 @@ Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return t
 repeated, texts may be of any length, and no documents give no documents.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUT``, where ``DATA_DIR`` holds ``documents.parquet`` and
-``benchmark.parquet``.
+``benchmark.parquet``, and may hold a ``secret_detector.json`` that ``SecretDetector.save`` wrote.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortweave import filesystem
 from cohortweave.llm import byte_bpe
 from cohortweave.llm.columns import spare_name, text_of, with_fields
 from cohortweave.llm.decontamination import Decontaminator
@@ -23,7 +25,7 @@ from cohortweave.llm.quality import QualityRules
 from cohortweave.llm.queries import multilingual_vocabulary, read_corpus
 from cohortweave.llm.secret_examples import planted_findings
 from cohortweave.llm.secret_scan import SecretDetector
-from cohortweave.llm.staging import settle
+from cohortweave.llm.staging import settle_in_turn
 from cohortweave.session import build_session
 from cohortweave.sources.tables import StudyTables
 
@@ -53,15 +55,22 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``[REDACTED]`` in place of every secret. No document is dropped, and null texts stay null."""
+    """Put ``[REDACTED]`` in place of every secret. No document is dropped, and null texts stay null.
+
+    A stored detector judges every run alike; without one, a detector is trained on examples planted in ``docs``.
+    """
+    if filesystem.exists(spark, stored := f"{sf_dir}/secret_detector.json"):
+        return _recounted(SecretDetector.load(spark, stored).redact(docs))
     return _recounted(SecretDetector.train(planted_findings(docs)).redact(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in place of each text, and whether it ``round_trips`` through decoding.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens. An input column with one of these names is kept with an underscore before it.
     """
+    clashing = [name for name in docs.columns if name.lower() in ("token_ids", "n_tokens", "round_trips")]
+    docs = docs.withColumnsRenamed({name: spare_name(docs, name.lower()) for name in clashing})
     texts = docs.select(text_of("text").alias("text"), F.struct("*").dropFields("text").alias("others"))
     coded = byte_bpe.encode(texts, multilingual_vocabulary(spark), ("token_ids", "n_tokens", "decoded"))
     round_trips = (F.col("decoded") == F.col("text").cast("binary")).alias("round_trips")
@@ -81,10 +90,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``. Each result is stored in the shared folder and read back."""
-    docs = read_corpus(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir), name)
-    return docs
+    steps = [(name, partial(apply, spark, sf_dir=sf_dir)) for name, apply in STAGES]
+    return settle_in_turn(read_corpus(spark, sf_dir), steps)
 
 
 def main() -> None:
