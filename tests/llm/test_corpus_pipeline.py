@@ -1,9 +1,14 @@
 """The whole pipeline on a corpus with one planted case for each stage. The credential is made up for the test."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from cohortweave.llm import byte_bpe, queries
+from cohortweave.llm.secret_network import CharacterNetwork
+from cohortweave.llm.secret_scan import SecretDetector
 from cohortweave.sources.tables import small_table
 from tests.llm.corpus import assert_clashes_survive, prose, with_clashes
 
@@ -46,3 +51,36 @@ def test_every_stage_takes_effect(spark, corpus_folder):
 
 def test_no_documents(spark, corpus_folder):
     assert corpus_pipeline.run(spark, corpus_folder([])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name, kept_ids",
+    [
+        ("quality_rules", [3, 4, 4, None]),
+        ("near_dedup", [1, 2, 3, 4, None]),
+        ("decontamination", [1, 2, 3, 4, 4, None]),
+        ("secret_scan", [1, 2, 3, 4, 4, None]),
+        ("byte_bpe", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, corpus_folder, name, kept_ids):
+    texts = {1: None, 2: "", 3: prose(3, 60_000), 4: prose(4, 50), None: prose(5, 50)}
+    folder = corpus_folder([*texts.items(), (4, texts[4])])
+    docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "n_tokens", "Round_Trips")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    found = result.collect()
+    assert Counter(row.doc_id for row in found) == Counter(kept_ids)
+    assert_clashes_survive(found)
+    if name == "byte_bpe":
+        assert all(row.round_trips and bool(row.n_tokens) == bool(texts[row.doc_id]) for row in found)
+        assert all(row["_n_tokens"] == row["_round_trips"] == "mine" for row in found)
+    else:
+        assert result.columns == docs.columns and all(row.text == texts[row.doc_id] for row in found)
+
+
+def test_a_stored_detector_is_used_as_it_is(spark, corpus_folder):
+    folder = corpus_folder([(1, "Open build-2024.11.tar.gz now.")])
+    reports_everything = SecretDetector(CharacterNetwork.untrained(np.random.default_rng(0)), 1.0, 0.0, -99.0, 1.0, 0.0)
+    reports_everything.save(spark, f"{folder}/secret_detector.json")
+    redacted = corpus_pipeline.redact(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert redacted.first().text == "Open [REDACTED] now."
