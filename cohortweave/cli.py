@@ -86,6 +86,7 @@ def _cohorts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn series-matrix and platform files into one labelled expression matrix."""
     cohorts = spark.read.parquet(options.cohorts) if options.cohorts else presets.cohorts(spark)
     series, platforms = FileSet(spark, options.series), FileSet(spark, options.platforms)
+    series = series.split_evenly() if options.split_gzip else series
     return build_matrix_from_files(series, platforms, cohorts, options.out).read()
 
 
@@ -236,6 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
     tables = "folder with the study's Parquet tables"
     sub = command("cohorts", _cohorts, series="series-matrix files", platforms="platform annotation files")
     sub.add_argument("--cohorts", metavar="PATH", help="Parquet cohorts table; by default the presets")
+    sub.add_argument("--split-gzip", action="store_true", help="share series files of several members between tasks")
     sub = command("associations", _associations, downloads="tab-separated catalogue downloads")
     sub.add_argument("--threshold", type=float, default=SIGNIFICANCE, help="keep p-values strictly below this")
     sub = command("proteins", _proteins, fasta="FASTA files")

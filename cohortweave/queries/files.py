@@ -40,6 +40,12 @@ def read_expression_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.expression_cells(SeriesFiles.read(_files(spark, data_dir, "series")))
 
 
+def read_split_expression_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same cells, with each large compressed file shared between tasks through an index of its members."""
+    files = _files(spark, data_dir, "series")
+    return series.expression_cells(SeriesFiles.read(files.split_evenly()))
+
+
 def audit_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each series file and how far its header and its matrix agree."""
     files = SeriesFiles.read(_files(spark, data_dir, "series"))

@@ -8,13 +8,15 @@ over the cluster even when one file outweighs all the others.
 
 from __future__ import annotations
 
+import codecs
 import io
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice, takewhile
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from cohortweave.errors import MissingInputError
 from cohortweave.execution import spread, stage
 from cohortweave.functions.arrays import computed_once
 from cohortweave.functions.text import percent_decoded, without_invalid_utf8
+from cohortweave.sources import gzip_members
 
 # Patterns that find a file's subject in its path: ``COH12`` in ``a/COH12_matrix.txt.gz``, ``new_town`` in
 # ``a/new_town.csv``.
@@ -32,6 +35,7 @@ FILE_STEM = r"([^/.]*)[^/]*$"
 # A chunk holds at most this many lines, and fewer long ones, so that it stays within about this many bytes.
 LINES_PER_CHUNK = 4096
 BYTES_PER_CHUNK = 2**20
+MAX_SPLIT_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,10 @@ class FileSet:
     Each file has a ``file_name`` and a ``subject``: the cohort, platform or city that it describes. By default
     these are its relative path and what ``subject_pattern`` finds there. An ``index`` with the columns
     ``stored_name`` (the relative path), ``file_name`` and ``subject`` states them instead.
+
+    Every reader works through Spark's file layer, with the session's Hadoop settings. If ``direct``, which is the
+    default for mounted folders only, tasks may also open the files through PyArrow. They can then stop early, and share
+    gzip files that are larger than ``split_bytes`` and consist of several members. The rows are the same either way.
     """
 
     spark: SparkSession
@@ -48,11 +56,23 @@ class FileSet:
     subject_pattern: str = LEADING_ACCESSION
     index: DataFrame | None = None
     pattern: str = "*"
+    direct: bool | None = None
+    split_bytes: int | None = None
+
+    def is_direct(self) -> bool:
+        """Whether tasks may open the files themselves."""
+        return filesystem.is_mounted(self.spark, self.folder) if self.direct is None else self.direct
 
     def is_empty(self) -> bool:
         """Whether the folder is absent or holds no file."""
         return not filesystem.has_files(self.spark, self.folder, self.pattern)
 
+    def split_evenly(self) -> FileSet:
+        """The same files, with splits that give each core a few, and that are at most ``MAX_SPLIT_BYTES``."""
+        n_bytes = self.scan("binaryFile").agg(F.sum("length")).first()[0] or 0
+        share = n_bytes // (4 * self.spark.sparkContext.defaultParallelism)
+        return replace(self, split_bytes=min(share + 1, MAX_SPLIT_BYTES))
+
     def scan(self, source: str = "text", **options: str) -> DataFrame:
         """Spark's scan of all the files. Fails if there are none."""
         if self.is_empty():
@@ -79,13 +99,19 @@ def order_lines(scan: DataFrame, files: FileSet, encoding: str = "UTF-8") -> Dat
     ``position`` ascends through a file, also when the file was read in several splits. Bytes that are not valid
     UTF-8 are dropped. Stage the result before using it twice.
     """
-    raw = F.col("value")
+    return _described(spread(_placed(scan)), files, encoding)
+
+
+def _placed(scan: DataFrame) -> DataFrame:
+    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
+    return scan.select("_metadata.file_path", *place, "value")
+
+
+def _described(placed: DataFrame, files: FileSet, encoding: str = "UTF-8") -> DataFrame:
+    raw = F.col("value").cast("string")
     text = without_invalid_utf8(raw) if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)
-    position = F.struct(
-        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
-    )
-    lines = scan.select("_metadata.file_path", position.alias("position"), text.alias("line_text"))
-    return _in_chunks(files.name_files(spread(lines)))
+    lines = placed.select("file_path", F.struct("split", "row").alias("position"), text.alias("line_text"))
+    return _in_chunks(files.name_files(lines))
 
 
 def _in_chunks(lines: DataFrame) -> DataFrame:
@@ -97,36 +123,54 @@ def _in_chunks(lines: DataFrame) -> DataFrame:
 
 def read_lines(files: FileSet, *, encoding: str = "UTF-8", separator: str = "\n") -> DataFrame:
     """The ordered lines of all files, as :func:`order_lines` describes them. Fails if there is no file."""
-    return stage(order_lines(files.scan(lineSep=separator), files, encoding), "lines")
+    scan = files.scan(lineSep=separator)
+    if files.split_bytes is None or separator != "\n" or not files.is_direct():
+        return stage(order_lines(scan, files, encoding), "lines")
+    is_shared = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > files.split_bytes)
+    large = files.scan("binaryFile").where(is_shared).select("_metadata.file_path", "length")
+    shared = gzip_members.read_splits(gzip_members.index_members(large, files.split_bytes))
+    others = order_lines(scan.where(~is_shared), files, encoding)
+    return stage(others.unionByName(_described(shared, files, encoding)), "lines")
 
 
 def read_lines_before(files: FileSet, marker: str) -> DataFrame:
-    """Like :func:`read_lines`, but each file is closed at its first line that starts with ``marker``.
+    """Like :func:`read_lines`, but what follows a file's first line that starts with ``marker`` may be left out.
 
-    Spark's scan cannot stop early, so the tasks open the files themselves. That pays where a short table is
-    followed by gigabytes of other text.
+    That pays where a short table is followed by gigabytes of other text. Tasks that open the files themselves close
+    them at the marker. Spark's scan cannot stop early, so there the rest is decompressed, but is not stored.
     """
-    paths = files.scan("binaryFile").select("_metadata.file_path")
-    read = partial(_read_heads, marker=marker)
-    lines = paths.mapInArrow(read, "file_path string, row bigint, line_text string").select(
-        "file_path", F.struct(F.lit(0).cast("bigint").alias("split"), "row").alias("position"), "line_text"
-    )
-    return stage(_in_chunks(files.name_files(lines)), "lines")
-
-
-def _read_heads(batches: Iterable[pa.RecordBatch], marker: str) -> Iterator[pa.RecordBatch]:
+    if files.is_direct():
+        paths = files.scan("binaryFile").select("_metadata.file_path")
+        read = partial(_read_heads, marker=marker.encode())
+        heads = paths.mapInArrow(read, "file_path string, row long, value binary").withColumn("split", F.lit(0))
+    else:
+        scan = _placed(files.scan(lineSep="\n")).withColumn("value", F.col("value").cast("binary"))
+        heads = scan.mapInArrow(partial(_drop_tails, marker=marker), scan.schema)
+    return stage(_described(heads, files), "lines")
+
+
+def _drop_tails(batches: Iterable[pa.RecordBatch], marker: str) -> Iterator[pa.RecordBatch]:
+    """Keep each split's lines up to its first marker. A task reads one split after the other."""
+    is_kept = pc.scalar(True)
+    for batch in batches:
+        lines = pa.table(batch).filter(is_kept)
+        for found in lines.filter(pc.starts_with(lines["value"], marker)).to_pylist():
+            is_elsewhere = (pc.field("file_path") != found["file_path"]) | (pc.field("split") != found["split"])
+            is_kept = is_elsewhere | (pc.field("row") <= found["row"])
+            lines = lines.filter(is_kept)
+        yield from lines.to_batches()
+
+
+def _read_heads(batches: Iterable[pa.RecordBatch], marker: bytes) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
         system, path = filesystem.locate_in_task(uri)
-        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", errors="ignore", newline="\n") as stream:
+        with io.BufferedReader(system.open_input_stream(path)) as stream:
+            if stream.peek(3).startswith(codecs.BOM_UTF8):
+                stream.read(3)
             head = enumerate(takewhile(lambda line: not line.startswith(marker), stream))
             while chunk := list(islice(head, LINES_PER_CHUNK)):
-                yield pa.record_batch(
-                    {
-                        "file_path": [uri] * len(chunk),
-                        "row": [row for row, _ in chunk],
-                        "line_text": [line.removesuffix("\n") for _, line in chunk],
-                    }
-                )
+                rows, lines = [row for row, _ in chunk], [line.removesuffix(b"\n") for _, line in chunk]
+                yield pa.record_batch({"file_path": [uri] * len(chunk), "row": rows, "value": lines})
 
 
 def first_position(condition: Column) -> Column:
