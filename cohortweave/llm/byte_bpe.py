@@ -149,6 +149,7 @@ def encode(
 
     Texts are encoded whole, and strings that look like special tokens are ordinary text. A null or empty text has no
     tokens, and invalid UTF-8 counts as U+FFFD. Each task remembers a bounded number of merged pieces.
+    No rows give no rows, and input columns that are named like a result are replaced.
     """
     encode_texts = partial(_encode_texts, vocabulary=vocabulary, outputs=list(outputs), cache={})
     result_type = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)

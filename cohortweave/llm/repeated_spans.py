@@ -156,6 +156,7 @@ def remove_repeated_spans(
 
     Null and shorter texts lose nothing. Every row is an occurrence, so repeated rows remove each other. Ids may be null
     or repeated. ``bucket_bytes`` is about the most text that is sorted as one bucket; it changes no result.
+    No rows give no rows, and input columns that are named like a result are replaced.
     """
     if not DIGIT_BYTES <= min_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be from {DIGIT_BYTES} to {MAX_WINDOW_BYTES}")

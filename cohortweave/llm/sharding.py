@@ -79,6 +79,7 @@ def assign_shards(rows: DataFrame, layout: ShardLayout, key_col: str = "doc_id")
     """Add each row's ``slot`` and ``shard``, by one hash and one probe of the broadcast table and without a shuffle.
 
     The key is hashed as text, so its integer width does not matter. Rows with equal keys, null included, share a shard.
+    No rows give no rows, and input columns that are named like a result are replaced.
     """
     slot, shard = spare_name(rows, "_slot"), spare_name(rows, "_shard")
     table = pa.table({slot: pa.array(range(layout.n_slots), pa.int32()), shard: pa.array(layout.owners(), pa.int32())})
