@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 # HTML elements by how they are parsed and shown.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
+CONTROL_TAGS = frozenset("button form input select".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADING_TAGS | frozenset(
     """address article aside blockquote br caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -179,6 +180,7 @@ class _Reader:
         return left.tag
 
     def start(self, tag: str, attribute_text: str) -> None:
+        self.current.holds_controls |= tag in CONTROL_TAGS
         if tag in BLOCK_TAGS:
             self.end_block()
             while tag in ENDED_BY.get(self.current.tag, ()):
@@ -207,7 +209,6 @@ class _Reader:
         if self._muted_depth:
             self._muted_depth += tag == self._muted_tag
         elif not self._open_blocks["pre"] and self._is_muted(_element(tag, attribute_text, self.current)):
-            self.current.holds_controls |= tag in ("button", "label", "select")
             self._muted_tag, self._muted_depth, self._muted_in = tag, 1, self.current
         elif tag == "a" and "href" in attribute_text.lower() and not self._is_in_data_cell():
             self._in_link = True
@@ -249,7 +250,7 @@ def _add_up(elements: list[Element]) -> None:
         parent = element.parent
         parent.holds_main |= element.holds_main or element.is_main
         parent.holds_article |= element.holds_article or element.suggests_article
-        parent.holds_controls |= element.holds_controls or element.tag == "form"
+        parent.holds_controls |= element.holds_controls
         if element.heading and element.heading_tag <= (parent.heading_tag or "h6"):
             parent.heading, parent.heading_tag = element.heading, element.heading_tag
         parent.n_blocks += element.n_blocks
@@ -266,14 +267,16 @@ def _is_chapter(suspect: Element) -> bool:
     """Whether a suspect is prose that is named after its subject: by a section's anchor, or as its heading is."""
     if not suspect.topic or suspect.holds_controls or suspect.plain_chars <= len(suspect.heading):
         return False
+    if any(map(_COMMENTS_HEADING.fullmatch, suspect.topic)):
+        return False
     if suspect.is_anchor and suspect.tag == "section":
         return suspect.link_chars <= _PROSE_LINK_SHARE * suspect.plain_chars
     return suspect.topic <= _words_of(suspect.heading) and not suspect.link_chars
 
 
-def _may_be_article(suspect: Element) -> bool:
-    """Whether a suspect's name or tag is also used for whole layouts, and it holds a titled text or a named one."""
-    is_titled = bool(suspect.heading) and suspect.plain_chars > len(suspect.heading)
+def _may_be_article(suspect: Element, top_heading: str) -> bool:
+    """Whether a suspect's name or tag is also used for whole layouts, and it holds a top heading or a named text."""
+    is_titled = "" < suspect.heading_tag <= top_heading and suspect.plain_chars > len(suspect.heading)
     is_named = suspect.suggests_article or suspect.holds_article
     return bool(suspect.topic or suspect.tag == "form") and (is_titled or is_named)
 
@@ -281,23 +284,30 @@ def _may_be_article(suspect: Element) -> bool:
 def _furniture(root: Element, others: list[Element]) -> set[Element]:
     """The elements that are furniture or lie in it. Suspects that may be the article are fenced instead.
 
-    Whatever wraps the page's main part is no furniture. An ``article`` after one with a higher heading answers it.
+    Whatever wraps the page's main part is no furniture. An ``article`` after the one with the top heading answers it.
     """
+
+    def is_wrapper(element: Element) -> bool:
+        is_most = element.heading_tag == "h1" and element.n_blocks > 2 and 2 * element.plain_chars > root.plain_chars
+        return element.holds_main or is_most
+
     dropped, first_articles = set(), {}
     for element in others:
-        is_most = element.heading_tag == "h1" and element.n_blocks > 2 and 2 * element.plain_chars > root.plain_chars
-        is_furniture = element.is_furniture or (element.is_header and not element.in_article)
-        if element.parent in dropped or (is_furniture and not (element.holds_main or is_most)):
+        is_plain_suspect = element.is_suspect and not element.topic and element.tag != "form"
+        is_furniture = element.is_furniture or is_plain_suspect or (element.is_header and not element.in_article)
+        if element.parent in dropped or (is_furniture and not is_wrapper(element)):
+            dropped.add(element)
+    headings = (one for one in others if one.tag in HEADING_TAGS and one not in dropped)
+    top_heading = min(["h6", *(one.tag for one in headings if one.in_article or one.parent.n_blocks > 1)])
+    for element in others:
+        element.is_fenced = element.is_suspect and not (is_wrapper(element) or _is_chapter(element))
+        if element.parent in dropped or (element.is_fenced and not _may_be_article(element, top_heading)):
             dropped.add(element)
-        elif element.is_suspect and not (element.holds_main or is_most or _is_chapter(element)):
-            element.is_fenced = True
-            if not _may_be_article(element):
-                dropped.add(element)
         if element.tag == "article" and element not in dropped:
             first = first_articles.setdefault(element.parent, element)
-            own_level, first_level = (article.heading_tag or "h7" for article in (element, first))
-            element.is_fenced |= first is not element and own_level == first_level
-            if own_level > first_level:
+            own_heading, first_heading = (article.heading_tag or "none" for article in (element, first))
+            element.is_fenced |= first is not element and first_heading <= own_heading
+            if first_heading <= top_heading < own_heading:
                 dropped.add(element)
     return dropped
 
@@ -320,6 +330,7 @@ def _without_comments(elements: list[Element], blocks: list[Block]) -> list[Bloc
     last_chapters = {
         (block.element.parent, block.element.tag): no
         for no, block in enumerate(blocks)
+        if block.element.tag in HEADING_TAGS and _words_of(block.text).isdisjoint(FURNITURE_WORDS)
         if no + 1 < ends[block.element.parent] and _is_prose(blocks[no + 1].text)
     }
     kept, resume_at = [], 0

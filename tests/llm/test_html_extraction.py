@@ -66,6 +66,11 @@ MISLEADING = {
     f'<article>{BODY}<p>An <span id="ad-hoc">ad hoc</span> <i class="social-norm">law</i>.': f"{TEXT}\nAn ad hoc law.",
     f"<article><header><h1>Title</h1><p>Posted by Ann on a Monday.<p>{ONE}</header><p>{TWO}</article>": TEXT,
     f"<article>{BODY}<table>{ROWS}</table></article>": f"{TEXT}\nAnn\nTown\nBo\nTown",
+    f'<div class="c">{BODY}</div><div class="user-comments"><h3>Views</h3>{f"<p>{OTHER}</p>" * 99}</div>': TEXT,
+    f'<article>{BODY}<section id="user-comments"><p>{OTHER}</section><section id="promo-box"><p>{OTHER}<input>': TEXT,
+    f"<main><article><h3>Teaser</h3><p>{OTHER}</p></article><article>{BODY}</article></main>": TEXT,
+    f'<div id="logo"><h1>Site</h1></div><div class="right-sidebar"><div>{TITLED}</div></div>': TEXT,
+    f"<article>{BODY}<h3>Comments</h3><div>{OTHER}</div><h3>Leave a reply</h3><p>Your address stays with us.": TEXT,
     f"<main><article>{BODY}</article>{THREAD}</main>": TEXT,
     f"<main><article>{TITLED}</article><h2>Comments</h2>{THREAD}</main>": TEXT,
     f"<article>{BODY}<h2>Comments</h2>{f'<p>{OTHER}</p>' * 9}</article>": TEXT,
