@@ -21,7 +21,7 @@ from cohortweave.queries.streams import stream_score_patients
 from tests.support import Patients, area_under_roc, by_key, data_dir, feature_table, matrix_of, read_report
 
 # Each boosted tree is a chain of short Spark jobs, so the default of 300 would take minutes on any input.
-SHORT_BOOSTING = Boosting(n_trees=20, learning_rate=0.3, min_leaf_rows=20)
+SHORT_BOOSTING = Boosting(n_trees=50, max_depth=2, learning_rate=0.3)
 FULL_SIZE = [models.random_forest, models.boosted_trees, models.rbf_classifier]
 SMALL_LEARNERS = [
     Forest(n_trees=10, max_depth=6), Boosting(n_trees=8), RadialSvm(n_landmarks=64, max_iterations=20)
