@@ -27,8 +27,10 @@ from cohortweave.llm.minhash import SignatureIndex, shingle_set
 from cohortweave.llm.set_links import SetLinker
 from cohortweave.llm.staging import Lookup, settle, sift
 
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 64
 
+# A signature is far smaller than a set, so a bucket of signatures may have the members of this many blocks.
+_BLOCKS_PER_BUCKET = 4
 _SKETCH_TYPE = "n_shingles long, digest binary, signature array<long>"
 
 
@@ -95,7 +97,8 @@ def _find_groups(
     nodes = nodes.agg(first_doc.alias("doc"), F.count("*").alias("n_copies"))
     nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
-    families = signature_families(nodes, index, index.plausible_distance(similarity), block_members)
+    limit = index.plausible_distance(similarity)
+    families = signature_families(nodes, index, limit, _BLOCKS_PER_BUCKET * block_members)
     shingles = map_texts(partial(_shingles, shingle_words=shingle_words), "array<long>", F.col("text"))
     candidates = settle(nodes.join(families, "node"), "candidates")
     members = sift(texts, candidates, "doc").join(candidates, "doc").dropDuplicates(["doc"])

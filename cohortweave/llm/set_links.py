@@ -32,7 +32,7 @@ from cohortweave.llm.staging import Lookup, settle
 # A set counts as one member more for each so many shingles, so that blocks of long documents are smaller.
 _SHINGLES_PER_MEMBER = 4096
 # With more blocks of stragglers than this, each of which is one more copy of the family, splitting it is tried.
-_MOST_OPEN_BLOCKS = 2
+_MOST_OPEN_BLOCKS = 8
 _TILE = ("family", "first_block", "second_block")
 
 
