@@ -148,8 +148,12 @@ def _gene_space(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_gene_space(Measurements.of_study(StudyTables(spark, options.tables)), options.out).read()
 
 
+def _is_study_matrix(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/catalogue")
+
+
 def _patients(spark: SparkSession, options: argparse.Namespace) -> FeatureTable:
-    if filesystem.exists(spark, f"{options.patients}/catalogue"):
+    if _is_study_matrix(spark, options.patients):
         return read_patient_matrix(spark, options.patients).features().staged("patients")
     return FeatureTable.from_columns(spark.read.parquet(options.patients))
 
@@ -162,6 +166,8 @@ def _panel(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _sets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, scale and balance a patient matrix into train and test sets."""
     if options.sparse:
+        if not _is_study_matrix(spark, options.patients):
+            raise MissingInputError(f"{options.patients} is no study's patient matrix, which --sparse needs")
         build = sparse_sets.balance_then_split if options.balance_first else sparse_sets.split_then_balance
         matrix = read_patient_matrix(spark, options.patients)
         return build(matrix.sparse_features(), options.out, _recipe(options)).read()

@@ -106,6 +106,12 @@ def test_sets_of_more_variants_than_fit_densely_stay_small_and_teach_a_model(spa
     assert read_report(tmp_path / "compared")["svm_test_accuracy"] > 0.95
 
 
+@pytest.mark.parametrize("job", [["logistic", "--sets"], ["sets", "--sparse", "--patients"]])
+def test_input_without_sparse_features_is_refused(spark, tmp_path, job):
+    with pytest.raises(SystemExit, match="sparse"):
+        cli.main([*job, str(tmp_path), "--out", str(tmp_path / "out")])
+
+
 def test_the_sparse_sets_of_a_study_equal_its_dense_ones(spark, tmp_path):
     folder = data_dir("sf0.01")
     _, _, listed, verdicts = run_together(
