@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortweave.llm.columns import named, text_of
 from cohortweave.llm.frequent_phrases import PhraseMiner, count_words
-from cohortweave.llm.staging import Lookup, join_evenly, n_shuffle_partitions, settle_counted
+from cohortweave.llm.staging import Lookup, join_evenly, settle, settle_counted
+from cohortweave.operators.ordering import number_rows
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1000
@@ -90,11 +91,11 @@ def score_collocations(
 def best_collocations(scored: DataFrame, k: int) -> DataFrame:
     """The first ``k`` of each language, with ``rank`` from 1: by score, then count, both falling, then phrase bytes.
 
-    Phrases are first ranked in hashed heats, so that a language's final meets only the ``k`` best of each.
+    All phrases are numbered in one distributed sort, so no task ranks a whole language.
     """
-
-    def leading(rows: DataFrame, *heat: Column) -> DataFrame:
-        order = Window.partitionBy("lang", *heat).orderBy(F.desc("score"), F.desc("n_phrase"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
-
-    return leading(leading(scored, F.pmod(F.xxhash64("phrase"), F.lit(n_shuffle_partitions(scored.sparkSession)))))
+    falling = {"minus_score": -F.col("score"), "minus_count": -F.col("n_phrase")}
+    numbered = number_rows(settle(scored.withColumns(falling), "scores"), ["lang", *falling, "phrase"], "rank").rows
+    firsts = numbered.groupBy("lang").agg(F.min("rank").alias("first"), F.count("*").alias("n_rows"))
+    ranked = Lookup.store(firsts, "lang", "first-ranks").attach_to(numbered, ["phrase"], "inner")
+    ranked = ranked.withColumn("rank", F.col("rank") - F.col("first") + 1)
+    return ranked.where(F.col("rank") <= k).drop("first", *falling)
