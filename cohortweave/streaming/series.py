@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,18 @@ from cohortweave.streaming import feeds
 CELLS_SCHEMA = "file_name string, dataset string, sample_id string, probe_id string, intensity double"
 
 
+def _batch_name(batch_no: int) -> str:
+    return f"batch_no={batch_no}"
+
+
+def _n_loaded(ledger: Ledger) -> int:
+    """How many batches are complete. They finish in order from 0, so a search by halving spares listing them."""
+    bound = 1
+    while _batch_name(bound - 1) in ledger:
+        bound *= 2
+    return bisect_left(range(bound), True, bound // 2, key=lambda batch_no: _batch_name(batch_no) not in ledger)
+
+
 def start_series_ingest(inbox: FileSet, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the cells of every new file in ``inbox`` to the stored table. Files must appear whole.
 
@@ -25,7 +39,7 @@ def start_series_ingest(inbox: FileSet, out_dir: str, every: str | None = None)
     ledger = Ledger(inbox.spark, f"{out_dir}/table")
 
     def load(scan: DataFrame, batch_no: int) -> None:
-        name = f"batch-{batch_no:012d}"
+        name = _batch_name(batch_no)
         if name in ledger:
             return
         folder = filesystem.claim(inbox.spark, f"{ledger.folder}/{name}")
@@ -42,10 +56,12 @@ def start_series_ingest(inbox: FileSet, out_dir: str, every: str | None = None)
 
 
 def stored_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The cells of all batches that were loaded completely."""
+    """The cells of all batches that were loaded completely. A batch under way is a partition that the scan prunes."""
     ledger = Ledger(spark, f"{out_dir}/table")
-    batches = [f"{ledger.folder}/{name}" for name in ledger.names()]
-    return spark.read.schema(CELLS_SCHEMA).parquet(*batches) if batches else small_table(spark, [], CELLS_SCHEMA)
+    if not (n_loaded := _n_loaded(ledger)):
+        return small_table(spark, [], CELLS_SCHEMA)
+    batches = spark.read.schema(f"{CELLS_SCHEMA}, batch_no bigint").parquet(ledger.folder)
+    return batches.where(F.col("batch_no") < n_loaded).drop("batch_no")
 
 
 def sample_summary(cells: DataFrame) -> DataFrame:

@@ -103,6 +103,19 @@ def test_series_files_are_loaded_once_after_a_crash(spark, tmp_path, fail_once):
     )
 
 
+def test_only_recorded_batches_are_read_and_their_records_are_not_listed(spark, tmp_path, monkeypatch):
+    ledger, folder = Ledger(spark, f"{tmp_path}/table"), tmp_path / "table"
+    cells = small_table(spark, [("f", "A", "s", "p", float(no)) for no in range(6)], series.CELLS_SCHEMA)
+    cells.withColumn("batch_no", F.col("intensity").cast("long")).write.parquet(str(folder), partitionBy="batch_no")
+    # A made-up batch that is still being written.
+    (folder / "batch_no=6").mkdir()
+    (folder / "batch_no=6/part-0.parquet").write_bytes(b"PAR1")
+    monkeypatch.delattr(Ledger, "names")
+    for no in range(7):
+        assert_rows(series.stored_cells(spark, str(tmp_path)).select("intensity"), list(zip(range(no))))
+        ledger.record(f"batch_no={no}")
+
+
 def backfilled(spark, running, deliveries, folder):
     tables = [small_table(spark, rows, running.schema) for rows in deliveries]
     feeds.backfill(tables, f"{folder}/inbox", lambda: running.start(spark, f"{folder}/inbox", str(folder)))
