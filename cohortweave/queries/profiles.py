@@ -14,6 +14,7 @@ from cohortweave.operators.reshape import to_long
 from cohortweave.operators.roc_intervals import compare_scores
 from cohortweave.operators.selection import for_each_feature
 from cohortweave.operators.validation import quality_report
+from cohortweave.plans.cutoff_tests import CutoffTests
 from cohortweave.plans.training import delivered_patients
 from cohortweave.sources.manifest import read_manifest, sample_statistics, write_manifest
 from cohortweave.sources.tables import StudyTables
@@ -61,6 +62,16 @@ def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_scores(delivered_patients(spark, data_dir))
 
 
+def feature_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature's best cut-off in the training cohorts, and its sensitivity and specificity in the others."""
+    return CutoffTests.learn(delivered_patients(spark, data_dir)).summary()
+
+
+def cutoff_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out precision, recall, F1 and accuracy of those cut-offs, with 95% intervals from resampling studies."""
+    return CutoffTests.learn(delivered_patients(spark, data_dir)).intervals()
+
+
 def split_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity checks on the training and the validation rows as they were delivered."""
     patients = delivered_patients(spark, data_dir)

@@ -108,6 +108,32 @@ SELECT feature, areas.n1 AS n_cases, areas.n0 AS n_controls, areas.mean AS roc_a
     gaps.high AS difference_high
 FROM areas JOIN gaps USING (feature)"""
 
+FEATURE_CUTOFFS = f"""
+WITH cells AS (SELECT * FROM {FEATURE_CELLS} WHERE x IS NOT NULL AND label_binary IN (0, 1)),
+counted AS (
+    SELECT feature, x, sum(label_binary) OVER up_to AS cases, sum(1 - label_binary) OVER up_to AS controls,
+        sum(label_binary) OVER whole AS all_cases, sum(1 - label_binary) OVER whole AS all_controls
+    FROM cells WHERE cohort_role = 'train'
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x)
+),
+gains AS (
+    SELECT *, controls * all_cases - cases * all_controls AS gain FROM counted WHERE all_cases > 0 AND all_controls > 0
+),
+best AS (
+    SELECT feature, x AS cutoff, gain >= 0 AS case_above,
+        if(gain >= 0, all_cases - cases, cases) / all_cases AS train_sensitivity,
+        if(gain >= 0, controls, all_controls - controls) / all_controls AS train_specificity
+    FROM gains QUALIFY row_number() OVER (PARTITION BY feature ORDER BY abs(gain) DESC, x) = 1
+),
+verdicts AS (
+    SELECT feature, label_binary, (((x > cutoff) = case_above)::INTEGER = label_binary)::INTEGER AS is_right
+    FROM cells JOIN best USING (feature) WHERE cohort_role = 'validation'
+)
+SELECT feature, cutoff, case_above, train_sensitivity, train_specificity, count(is_right) AS n_held_out,
+    avg(is_right) FILTER (label_binary = 1) AS sensitivity, avg(is_right) FILTER (label_binary = 0) AS specificity
+FROM {FEATURE_NAMES} LEFT JOIN best USING (feature) LEFT JOIN verdicts USING (feature)
+GROUP BY ALL"""
+
 SPLIT_CHECKS = f"""
 WITH cells AS {FEATURE_CELLS},
 roles AS (
