@@ -13,7 +13,7 @@ from cohortweave.operators.expression import Measurements
 from cohortweave.plans.biomarkers import build_biomarker_table
 from cohortweave.plans.cohort_store import CohortStore
 from cohortweave.plans.cohorts import build_harmonized_matrix, harmonized_matrix
-from cohortweave.plans.diagnoses import balance_classes, diagnosed_biomarkers
+from cohortweave.plans.diagnoses import balance_classes, diagnose_held_out, diagnosed_biomarkers
 from cohortweave.plans.gene_space import build_gene_space
 from cohortweave.sources.cohort_export import read_cohort_matrices, write_cohort_matrices
 from cohortweave.sources.tables import StudyTables
@@ -93,6 +93,11 @@ def balance_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced.select("sample_id", "is_synthetic", "diagnosis", "base_id", "neighbour_id", "gap", "features")
 
 
+def diagnosis_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest diagnosis of each held-out sample, by a model of the training cohorts balanced over all of them."""
+    return diagnose_held_out(StudyTables(spark, data_dir), scratch_folder(spark, "diagnosed")).read()
+
+
 def gene_space_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadings of the eight main directions of variation among all genes that any cohort keeps."""
     measured = Measurements.of_study(StudyTables(spark, data_dir))
