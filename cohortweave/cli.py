@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortweave import filesystem, presets
 from cohortweave.errors import ForeignOutputError, MissingInputError, UnusableDataError
+from cohortweave.operators.confusion import Bootstrap
 from cohortweave.operators.expression import Measurements
 from cohortweave.operators.features import FeatureTable
 from cohortweave.operators.proteins import ResidueConstants
 from cohortweave.operators.variants import SIGNIFICANCE
 from cohortweave.plans import sparse_sets, training
 from cohortweave.plans.cohorts import build_matrix_from_files
-from cohortweave.plans.diagnoses import balance_classes, diagnosed_biomarkers
+from cohortweave.plans.cutoff_tests import build_cutoff_tests
+from cohortweave.plans.diagnoses import balance_classes, diagnose_held_out, diagnosed_biomarkers
 from cohortweave.plans.embeddings import build_embeddings
 from cohortweave.plans.environment import (
     EnvironmentInputs,
@@ -143,6 +145,11 @@ def _diagnoses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return balance_classes(samples, "diagnosis", options.out, _recipe(options)).read()
 
 
+def _diagnose(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Learn all diagnoses from the training cohorts, and predict those of the held-out samples."""
+    return diagnose_held_out(StudyTables(spark, options.tables), options.out, _recipe(options)).read()
+
+
 def _gene_space(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the principal components of all cohorts' variable genes, and place every sample on them."""
     return build_gene_space(Measurements.of_study(StudyTables(spark, options.tables)), options.out).read()
@@ -192,6 +199,25 @@ def _logistic(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return sparse_sets.classify_test_set(spark, options.sets, options.out).read()
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score a study's patient matrix with a stored logistic model on all variants."""
+    if not _is_study_matrix(spark, options.patients):
+        raise MissingInputError(f"{options.patients} is no study's patient matrix")
+    matrix = read_patient_matrix(spark, options.patients)
+    return sparse_sets.score_patients(matrix.sparse_features(), options.model, options.out).read()
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Export sparse sets as LIBSVM text, with a legend of the columns."""
+    return sparse_sets.export_sets(spark, options.sets, options.out)
+
+
+def _cutoffs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Choose every feature's best cut-off, and give its held-out metrics intervals by resampling studies."""
+    bootstrap = Bootstrap(options.replicates, seed=options.seed)
+    return build_cutoff_tests(_patients(spark, options), options.out, bootstrap).read()
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Cross-validate a classifier on whole studies of the training cohorts."""
     validation = GroupedValidation(training.DEFAULT_LEARNERS[options.model], _recipe(options))
@@ -261,6 +287,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(f"--{kind}-pattern", metavar="GLOB", default=pattern, help=f"by default {pattern}")
     add_sets_options(command("study-sets", _study_sets, tables=tables))
     add_balancing(command("diagnoses", _diagnoses, tables=tables), "graph")
+    add_balancing(command("diagnose", _diagnose, tables=tables), "graph")
     command("gene-space", _gene_space, tables=tables)
     matrix = "a study's patient_matrix folder, or a Parquet table with feature columns"
     command("panel", _panel, patients=matrix)
@@ -272,6 +299,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--variants", type=int, default=sparse_sets.N_STRONGEST, help="the variants to use of sparse sets")
     add_balancing(sub)
     command("logistic", _logistic, sets="output folder of sets or study-sets with --sparse")
+    command("score", _score, patients="a study's patient_matrix folder", model="output folder of logistic")
+    command("export", _export, sets="output folder of sets or study-sets with --sparse")
+    sub = command("cutoffs", _cutoffs, patients=matrix)
+    sub.add_argument("--replicates", type=int, default=Bootstrap.n_replicates)
+    sub.add_argument("--seed", type=int, default=Bootstrap.seed)
     sub = command("validate", _validate, patients=matrix)
     sub.add_argument("--model", choices=training.DEFAULT_LEARNERS, default="boosting")
     add_balancing(sub, "graph")

@@ -1,6 +1,7 @@
 """Sparse features and sparse training sets, against the same made-up patients held densely."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohortweave import cli
+from cohortweave.errors import UnusableDataError
 from cohortweave.execution import run_together
 from cohortweave.operators.features import Catalogue, FeatureTable
 from cohortweave.operators.fusion import MAX_DENSE_VARIANTS
@@ -21,7 +23,7 @@ from cohortweave.plans import sparse_sets, training
 from cohortweave.plans.patients import build_study_training_sets
 from cohortweave.queries import patients as patient_queries
 from cohortweave.sources.tables import StudyTables, small_table
-from tests.support import assert_rows, by_key, data_dir, feature_table, matrix_of, read_report
+from tests.support import assert_rows, by_key, data_dir, feature_table, matrix_of, read_csv_folder, read_report
 
 N_DENSE = 3
 
@@ -88,6 +90,66 @@ def test_sets_equal_the_dense_ones(spark, twins, tmp_path, job):
     assert np.abs(restored - matrix_of(by_key(stored.densified(range(40)).rows).features)).max() < 1e-12
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, twins, tmp_path_factory):
+    """A folder with the twins' sparse ``sets`` and a ``model`` of them, and the model's verdicts on the test set."""
+    folder = tmp_path_factory.mktemp("fitted")
+    sparse_sets.split_then_balance(twins[0], f"{folder}/sets")
+    return folder, by_key(sparse_sets.classify_test_set(spark, f"{folder}/sets", f"{folder}/model").read())
+
+
+def test_unscaled_patients_score_like_the_test_set_also_after_renumbering(spark, twins, fitted, tmp_path):
+    (folder, expected), patients = fitted, twins[0]
+    mirrored = F.expr("reverse(transform(sparse.entries, e -> named_struct('index', 99 - e.index, 'value', e.value)))")
+    changes = {"sparse": F.col("sparse").withField("entries", mirrored), "features": F.reverse("features")}
+    dense = FeatureTable(patients.rows.withColumns(changes), patients.dense.catalogue.take([2, 1, 0]))
+    catalogue = spark.range(100).selectExpr("id AS index", "concat('snp_', 99 - id) AS feature")
+    later = SparseTable(dense, catalogue, 100, "snp")
+    found = by_key(sparse_sets.score_patients(later, f"{folder}/model", str(tmp_path)).read())
+    assert len(found) == 200 and np.abs(found.probability[expected.index] - expected.probability).max() < 1e-12
+
+    weights = by_key(spark.read.parquet(f"{folder}/model/scorer/weights"), "feature").weight
+    values = np.nan_to_num(matrix_of(by_key(twins[1].rows).features)[:, N_DENSE:])
+    effects = pd.DataFrame(values, found.index, [f"snp_{no}" for no in range(40)])[weights.index] * weights
+    assert 0 < len(weights) < 40 and found.sparse_effect.tolist() == pytest.approx(effects.sum(axis=1).tolist())
+    strongest = effects.abs().idxmax(axis=1).where(effects.any(axis=1), "")
+    assert found.top_feature.fillna("").tolist() == strongest.tolist()
+
+
+def test_features_that_the_patients_lack_are_reported_or_refused(twins, fitted, tmp_path):
+    patients, model_dir = twins[0], f"{fitted[0]}/model"
+    unlisted = replace(patients, catalogue=patients.catalogue.limit(0))
+    assert not by_key(sparse_sets.score_patients(unlisted, model_dir, str(tmp_path)).read()).sparse_effect.any()
+    assert read_csv_folder(tmp_path / "reports/absent_variants")
+    with pytest.raises(UnusableDataError, match="gene_01"):
+        sparse_sets.score_patients(replace(patients, dense=patients.dense.take([0, 2])), model_dir, str(tmp_path))
+
+
+def test_the_export_restores_the_standardised_sets(spark, fitted, tmp_path):
+    cli.main(["export", "--sets", f"{fitted[0]}/sets", "--out", str(tmp_path)])
+    legend = sorted(read_csv_folder(tmp_path / "columns"), key=lambda row: int(row["column_no"]))
+    baseline = np.array([float(row["baseline"]) for row in legend])
+
+    def restored(line):
+        (label, *cells), values = line.split(), np.zeros(len(legend))
+        for column_no, value in (cell.split(":") for cell in cells):
+            values[int(column_no) - 1] = float(value)
+        return int(float(label)), np.delete(values + values[N_DENSE] * baseline, N_DENSE).tolist()
+
+    for subset in ("train", "test"):
+        stored = sparse_sets.read_set(spark, f"{fitted[0]}/sets", subset).densified(range(40))
+        lines = [line for path in (tmp_path / subset).glob("part-*") for line in path.read_text().splitlines()]
+        assert_rows(stored.rows.select("label_binary", "features"), list(map(restored, lines)))
+    assert tuple(row["feature"] for row in legend if row["feature"] != "presence") == stored.catalogue.names
+
+
+def test_held_out_cohorts_are_classified_by_a_stored_model(spark):
+    found = by_key(patient_queries.sparse_cross_cohort_classifier(spark, data_dir("sf0.01")), "sample_id")
+    roles = pd.read_parquet(f"{data_dir('sf0.01')}/cohorts.parquet").set_index("dataset").cohort_role
+    assert set(roles[found.dataset]) == {"validation"} and (found.prediction == found.label_binary).mean() > 0.7
+    assert found.variant_effect.any() and not found.variant_effect[found.top_variant.isna()].any()
+
+
 def test_sets_of_more_variants_than_fit_densely_stay_small_and_teach_a_model(spark, tmp_path):
     random, width = np.random.default_rng(2), 2 * MAX_DENSE_VARIANTS
     labels = random.random(300) < 0.4
