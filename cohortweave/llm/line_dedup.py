@@ -19,14 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortweave import filesystem
+from cohortweave.errors import ForeignOutputError, MissingInputError
 from cohortweave.functions.segments import offsets_of, portions
 from cohortweave.llm.batches import SLICE_BYTES, byte_view
 from cohortweave.llm.columns import annotate, document_key, spare_name, text_of, with_fields
 from cohortweave.llm.perfect_hash import PerfectHash
 from cohortweave.llm.staging import settle, settle_counted
+from cohortweave.sources.ledger import Ledger
 
 MIN_LINE_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -154,6 +157,24 @@ class LineIndex:
         shards, n_bytes = settle_counted(dealt.applyInArrow(_build_shard, _SHARD_SCHEMA), "line-index", size)
         return cls(shards, n_shards, n_bytes or 0, min_chars)
 
+    def save(self, folder: str) -> None:
+        """Store the index in a new ``folder``, so that later documents can be checked against these ones' lines.
+
+        A document whose text has changed since is another document, and so no longer keeps the lines that were its own.
+        """
+        spark = self.shards.sparkSession
+        if filesystem.has_files(spark, folder):
+            raise ForeignOutputError(f"{folder} already holds files")
+        self.shards.write.parquet(f"{folder}/shards")
+        Ledger(spark, folder).record("index", {name: size for name, size in vars(self).items() if name != "shards"})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LineIndex:
+        """Read what :meth:`save` stored. An index that was stored only in part is refused."""
+        if "index" not in (ledger := Ledger(spark, folder)):
+            raise MissingInputError(f"{folder} holds no complete line index")
+        return cls(spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards"), **ledger.facts("index"))
+
     def _probe_in_place(self, docs: DataFrame, min_docs: int, id_col: str, text_col: str) -> DataFrame:
         stored = docs.sparkSession.sparkContext.broadcast(self.shards.toArrow().to_pylist())
         n_shards, min_chars = self.n_shards, self.min_chars
