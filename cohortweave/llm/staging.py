@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,15 +27,35 @@ def n_shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark has this switch only for a whole session, so jobs that run side by side should each have their own."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+class _ShuffleFreeing:
+    """Turns on Spark's switch that frees shuffle files. It is one per session, so the last write sets it back.
+
+    Another query that starts meanwhile has its shuffle files freed too once it ends, and recomputes them if rerun.
+    """
+
+    def __init__(self) -> None:
+        self._lock, self._n_writes, self._before = threading.Lock(), Counter(), {}
+
+    def __reduce__(self) -> tuple:
+        # Operators travel to tasks by value with all that their methods name, but locks and sessions cannot.
+        return type(self), ()
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._before.setdefault(spark, spark.conf.get(_FREE_SHUFFLES))
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            self._n_writes[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._n_writes -= Counter([spark])
+                if spark not in self._n_writes:
+                    spark.conf.set(_FREE_SHUFFLES, self._before.pop(spark))
+
+
+_freeing_shuffles = _ShuffleFreeing()
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:

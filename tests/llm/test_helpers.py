@@ -1,6 +1,7 @@
 """Document keys, spans, batches, salted lookups and connected components."""
 
 import random
+from contextlib import ExitStack
 from itertools import accumulate
 from pathlib import Path
 
@@ -71,6 +72,16 @@ def test_each_settled_step_frees_the_one_before(spark):
     assert inputs and not any(path.exists() for path in inputs)
 
 
+def test_overlapping_writes_leave_the_session_as_they_found_it(spark, configure):
+    configure({staging._FREE_SHUFFLES: "false"})
+    with ExitStack() as first:
+        first.enter_context(staging._freeing_shuffles(spark))
+        with staging._freeing_shuffles(spark):
+            first.close()
+            assert spark.conf.get(staging._FREE_SHUFFLES) == "true"
+    assert spark.conf.get(staging._FREE_SHUFFLES) == "false"
+
+
 def test_a_common_key_of_a_large_lookup_is_spread_over_tasks(spark, no_broadcasts, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     probes = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 50 + 1))
