@@ -24,7 +24,7 @@ from cohortweave.functions.segments import portions
 from cohortweave.llm import warc_records, zstd_frames
 from cohortweave.llm.batches import SLICE_BYTES, byte_view
 from cohortweave.llm.columns import named, text_of
-from cohortweave.llm.staging import Lookup, n_shuffle_partitions
+from cohortweave.llm.staging import Lookup, n_shuffle_partitions, settle
 from cohortweave.llm.zstd_frames import DamagedArchiveError
 from cohortweave.sources.tables import small_table
 
@@ -51,21 +51,40 @@ _SAMPLE_BYTES = 2**13
 _BATCH_RECORDS = 2048
 
 
+def _one_without_serial(twins: DataFrame) -> DataFrame:
+    """Of the rows with one ``digest``, only the first loses its ``serial``. Staging fixes which that is."""
+    twins = settle(twins, "repeated-originals")
+    firsts = twins.groupBy("digest").agg(F.min("serial").alias("first"), F.count("*").alias("n_rows"))
+    marked = Lookup.store(firsts, "digest", "first-originals").attach_to(twins, ["serial"])
+    return marked.withColumn("serial", F.nullif("serial", "first")).drop("first")
+
+
 def plan_records(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
-    """``page_id``, ``url``, ``payload``, ``digest`` and ``refers_to`` of the record that each page becomes.
+    """``page_id``, ``url``, ``payload``, ``digest``, ``refers_to`` and ``serial`` of each page's record.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id keeps the payload and
     the others refer to it. Rows that repeat that id, and rows without an id, keep theirs too. Null html is empty.
+    Serials are distinct, and null for exactly one row of each repeated payload: the one that revisits name.
     """
     payload = F.encode(F.make_valid_utf8(text_of("html")), "UTF-8")
     records = pages.select(
         named("page_id").cast("long").alias("page_id"), F.make_valid_utf8("url").alias("url"), payload.alias("payload")
     ).withColumn("digest", F.sha1("payload"))
-    copies = records.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    copies = copies.agg(F.max("page_id").alias("original"), F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
-    records = Lookup.store(copies, "digest", "repeated-payloads").attach_to(records, ["page_id"])
+    holders = records.where(F.length("payload") >= min_revisit_bytes).groupBy("digest", "page_id").count()
+    copies = holders.groupBy("digest").agg(
+        F.max("page_id").alias("original"),
+        (F.max_by("count", "page_id") > 1).alias("has_twins"),
+        F.sum("count").alias("n_rows"),
+    )
+    repeated = Lookup.store(copies.where(F.col("n_rows") > 1), "digest", "repeated-payloads")
+    is_original, has_twins = F.coalesce(F.col("page_id") == F.col("original"), F.lit(False)), F.col("has_twins")
+    serial = F.when(~is_original | has_twins, F.monotonically_increasing_id())
+    records = repeated.attach_to(records, ["page_id"]).withColumn("serial", serial)
+    if repeated.n_keys and not repeated.rows.where(has_twins).isEmpty():
+        is_twin = is_original & has_twins
+        records = records.where(~is_twin).unionByName(_one_without_serial(records.where(is_twin)))
     refers_to = F.when(F.col("page_id") < F.col("original"), F.col("original"))
-    return records.select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
+    return records.select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"), "serial")
 
 
 def _encode_archive(batches: Iterable[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
@@ -100,8 +119,8 @@ def write_archives(
 
     Each task writes one archive with a dictionary of its own, through Spark's commit protocol, so a repeated task
     leaves no record twice. :func:`plan_records` says which pages become revisits. A missing URL is stored as
-    ``about:blank``, and blanks and control characters in one are percent-encoded. No pages give no record.
-    ``folder`` must hold no files yet.
+    ``about:blank``, and blanks and control characters in one are percent-encoded. No pages give no record, and repeated
+    rows give records with distinct ids. ``folder`` must hold no files yet.
     """
     spark = pages.sparkSession
     if filesystem.has_files(spark, folder):

@@ -32,18 +32,27 @@ _HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})\b", re.IGNOR
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f<>]")
 
 
-def _record_id(page_id: int | None, digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}').urn}>"
+def _record_id(page_id: int | None, digest: str, date: str, serial: int | None = None) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}:{date}:{serial}').urn}>"
 
 
 def render(
-    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    refers_to: int | None,
+    date: str,
+    serial: int | None = None,
 ) -> bytes:
-    """A response with ``payload``, or, given the page it ``refers_to``, a revisit with the HTTP headers alone."""
+    """A response with ``payload``, or, given the page it ``refers_to``, a revisit with the HTTP headers alone.
+
+    A ``serial`` gives otherwise equal records distinct ids. A revisit names the record that has none.
+    """
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _record_id(page_id, digest),
+        "WARC-Record-ID": _record_id(page_id, digest, date, serial),
         "WARC-Date": date,
         "WARC-Target-URI": _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), url or UNKNOWN_URL),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
@@ -53,7 +62,7 @@ def render(
         block += payload
     else:
         fields["WARC-Profile"] = SAME_PAYLOAD_PROFILE
-        fields["WARC-Refers-To"] = _record_id(refers_to, digest)
+        fields["WARC-Refers-To"] = _record_id(refers_to, digest, date)
         fields["WARC-Refers-To-Page-ID"] = refers_to
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = [VERSIONS[-1], *(f"{name}: {value}" for name, value in fields.items() if value is not None)]

@@ -54,6 +54,10 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, no_broadcasts):
     by_id = {row.page_id: row for row in read}
     assert by_id[6].url == "about:blank" and by_id[7].url == "http://b.example/a%20b%0D%0AX:%20y"
     assert by_id[1].headers["warc-refers-to"] == by_id[3].headers["warc-record-id"]
+    by_record_id = {row.headers["warc-record-id"]: row for row in read}
+    named = [(row, by_record_id[row.headers["warc-refers-to"]]) for row in read if row.record_type == "revisit"]
+    assert len(by_record_id) == len(rows)
+    assert all((target.page_id, target.record_type) == (row.refers_to, "response") for row, target in named)
     with pytest.raises(ForeignOutputError):
         warc.write_archives(small_table(spark, rows[:1], PAGES), folder)
 
