@@ -24,13 +24,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cohortweave.functions.arrays import constant_array
 from cohortweave.functions.matrices import to_lists
-from cohortweave.functions.segments import changes, portions
+from cohortweave.functions.segments import changes, offsets_of, portions
 from cohortweave.llm.batches import SLICE_BYTES, byte_view, scramble
-from cohortweave.llm.staging import settle, settle_counted
+from cohortweave.llm.staging import n_shuffle_partitions, settle, settle_counted
 from cohortweave.llm.word_arrays import Words, is_any_of, joined, phrases_at
 
 # No phrase crosses one of the breaks; blanks separate its words.
@@ -141,7 +142,7 @@ def _count_prefixes(shard: pa.Table, is_wanted: Callable[[pa.Array, np.ndarray],
 
 def _count_candidates(shard: pa.Table, candidates: pa.Table) -> pa.Table:
     if not shard.num_rows:
-        return candidates.drop_columns("shard_no").append_column("n", [np.zeros(len(candidates), np.int64)])
+        return candidates.select([*_SHARD[:-1], "phrase"]).append_column("n", [np.zeros(len(candidates), np.int64)])
     listed = candidates["phrase"].combine_chunks()
     return _count_prefixes(shard, lambda phrases, _: pc.is_in(phrases, listed).to_numpy(zero_copy_only=False))
 
@@ -194,6 +195,13 @@ class PhraseMiner:
         schema = "lang binary, slice_no long, n_shards long, shard_no long, windows binary, weights array<int>"
         return texts.mapInArrow(deal, schema)
 
+    def _by_shard(self, rows: DataFrame, n_shards: np.ndarray) -> GroupedData:
+        """Shards go to the tasks in turn. They are few and large, so hashing would give some tasks many times more."""
+        n_tasks = min(int(n_shards.sum()), n_shuffle_partitions(rows.sparkSession))
+        first_turn = F.get(constant_array(offsets_of(n_shards).tolist(), "bigint"), F.col("slice_no").cast("int"))
+        placed = rows.withColumn("task_no", ((first_turn + F.col("shard_no")) % n_tasks).cast("int"))
+        return placed.repartitionById(n_tasks, "task_no").groupBy("task_no", *_SHARD)
+
     def locally_frequent(self, texts: DataFrame, n_shards: np.ndarray) -> DataFrame:
         """A row for each ``phrase`` and each shard in which its count ``n`` reaches the local support."""
 
@@ -201,7 +209,7 @@ class PhraseMiner:
             support = self.local_support(shard["n_shards"][0].as_py())
             return _count_prefixes(shard, lambda _, counts: counts >= support)
 
-        return self._dealt(texts, n_shards).groupBy(*_SHARD).applyInArrow(mine, _COUNTED)
+        return self._by_shard(self._dealt(texts, n_shards), n_shards).applyInArrow(mine, _COUNTED)
 
     def frequent_phrases(self, texts: DataFrame, n_words: int) -> DataFrame:
         """The ``lang``, ``phrase`` and exact count ``n`` of all frequent phrases of texts with about ``n_words``."""
@@ -211,8 +219,8 @@ class PhraseMiner:
         if n_open:
             candidates = local.where(is_recounted).drop("n").distinct()
             candidates = candidates.withColumn("shard_no", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-            shards = self._dealt(texts, n_shards).where(is_recounted).groupBy(*_SHARD)
-            recounted = shards.cogroup(candidates.groupBy(*_SHARD)).applyInArrow(_count_candidates, _COUNTED)
+            shards = self._by_shard(self._dealt(texts, n_shards).where(is_recounted), n_shards)
+            recounted = shards.cogroup(self._by_shard(candidates, n_shards)).applyInArrow(_count_candidates, _COUNTED)
             counts = counts.unionByName(recounted)
         totals = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         return settle(totals.where(F.col("n") >= self.min_count), "frequent-phrases")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,16 @@ def test_candidates_are_the_locally_frequent_phrases_and_are_counted_everywhere(
     assert {row.phrase: row.n for row in found} == {b"thinly spread": 8, b"one sided": 8}
 
 
+def test_every_task_gets_equally_many_shards(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5"})
+    text = " ".join(f"w{no}" for no in range(100))
+    texts, n_shards = lots(spark, [(lot, text) for lot in range(8)]), np.array([4, 8, 4, 4])
+    mined = PhraseMiner(min_count=1).locally_frequent(texts, n_shards)
+    placed = set(mined.select(F.spark_partition_id(), "slice_no").collect())
+    turns = np.repeat(range(4), n_shards).tolist()
+    assert placed == {(turn % 5, slice_no) for turn, slice_no in enumerate(turns)}
+
+
 def test_a_very_common_pair_is_dealt_into_more_shards(spark):
     texts = lots(spark, [(no, f"of the w{no}. v{no} u{no}") for no in range(3000)])
     n_shards = sorted(PhraseMiner(task_windows=100).plan_shards(texts, 15_000))
