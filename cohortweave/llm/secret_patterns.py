@@ -22,12 +22,12 @@ class Pattern:
     min_length: int
     must_hold: str = ""
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The start and end of each find, in code points."""
+    def spans(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The start and end of each find, and the start of its whole match, in code points."""
         compiled, required = re.compile(self.expression, re.ASCII), re.compile(self.must_hold)
         for match in compiled.finditer(text):
             if len(found := match[compiled.groups]) >= self.min_length and required.search(found):
-                yield match.span(compiled.groups)
+                yield *match.span(compiled.groups), match.start()
 
 
 # An assigned value, an access key id and a long hexadecimal number. Finds at one position are listed in this order.
@@ -58,20 +58,24 @@ NOMINATORS = (
 
 @dataclass(frozen=True)
 class Candidate:
-    """A span of the text in row ``row`` that a rule found, or of kind ``LEARNED`` if it is only nominated."""
+    """A span of the text in row ``row`` that a rule found, or of kind ``LEARNED`` if it is only nominated.
+
+    A rule's match begins at ``match_start``, which for an assignment is at its name.
+    """
 
     row: int
     start: int
     end: int
     kind: str
+    match_start: int
 
 
 def _matches(texts: pa.Array, values: list[str], patterns: Sequence[Pattern]) -> Iterator[Candidate]:
     """Arrow's linear-time matcher picks the texts with any match, and only those are searched for positions."""
     for pattern in patterns:
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern.expression)).tolist():
-            for start, end in pattern.spans(values[row]):
-                yield Candidate(row, start, end, pattern.kind)
+            for start, end, match_start in pattern.spans(values[row]):
+                yield Candidate(row, start, end, pattern.kind, start if pattern.kind == LEARNED else match_start)
 
 
 def find_candidates(texts: pa.Array, values: list[str]) -> list[Candidate]:

@@ -24,7 +24,7 @@ from cohortweave.operators.sampling import draw_sample
 _LOGIT_STEP, _LOGIT_LIMIT = 1 / 16, 40
 _TRIPLE = ("before", "candidate", "after")
 _SECRETS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "confidence": pa.float64()})
+    pa.struct({"kind": "string", "start": "int32", "end": "int32", "confidence": "float64", "match_start": "int32"})
 )
 
 
@@ -130,12 +130,12 @@ class SecretDetector:
         secrets, covered = [[] for _ in values], [0] * len(values)
         for found, logit, chance in zip(candidates, logits, sigmoid(self.slope * logits + self.intercept)):
             if found.kind != LEARNED or logit >= self.threshold and found.end > covered[found.row]:
-                secrets[found.row].append((found.kind, found.start, found.end, chance))
+                secrets[found.row].append((found.kind, found.start, found.end, chance, found.match_start))
                 covered[found.row] = max(covered[found.row], found.end)
         return pa.array(secrets, _SECRETS)
 
     def _secrets_in(self, text: Column) -> Column:
-        secrets_type = "array<struct<kind:string,start:int,end:int,confidence:double>>"
+        secrets_type = "array<struct<kind:string,start:int,end:int,confidence:double,match_start:int>>"
         return map_texts(self._scan_texts, secrets_type, F.make_valid_utf8(text))
 
     def scan(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -145,6 +145,8 @@ class SecretDetector:
         value. The network adds spans of kind ``learned`` that no earlier span covers. Spans are ordered by start, and
         then in the order of the rules. Texts are scanned whole and without a shuffle, and a null text has no secrets.
         No rows give no rows, and an input column named ``secrets`` is replaced.
+
+        ``match_start`` is where an assignment begins, name included. For other kinds it equals ``start``.
         """
         return docs.withColumn("secrets", self._secrets_in(text_of(text_col)))
 
