@@ -138,3 +138,10 @@ def test_the_diagnoses_of_a_study_are_balanced(spark):
     rows = by_key(result, "sample_id")
     assert_balanced(rows, min_recall=0.9)
     assert rows.diagnosis.nunique() > 2
+
+
+def test_a_class_with_few_queries_costs_no_rounds(spark):
+    frames, points = staged_points(spark, [np.random.default_rng(5).normal(size=(3000, 50))])
+    result = GraphSearch().run(points)
+    assert (result.n_rounds, result.recall) == (0, {0: 1.0})
+    assert recall_of(result.neighbours.toPandas(), frames[0]) == 1
