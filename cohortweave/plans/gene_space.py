@@ -17,8 +17,8 @@ from cohortweave.operators import expression
 from cohortweave.operators.decomposition import N_COMPONENTS
 from cohortweave.operators.expression import TOP_GENES, Measurements
 from cohortweave.operators.ordering import number_rows
+from cohortweave.operators.packing import pack
 from cohortweave.operators.reshape import stack
-from cohortweave.operators.sparse import collect_entries
 from cohortweave.operators.wide_components import WideComponents
 from cohortweave.sources.reports import report_figures
 from cohortweave.sources.tables import WrittenTable, write_table
@@ -61,10 +61,13 @@ def build_gene_space(
     """
     levels, kept = expression.stage_levels(measured, n_genes)
     spark, genes = levels.sparkSession, number_rows(kept.select("gene").distinct(), ["gene"], "index")
-    values = expression.zscores(levels, kept).select(*_SAMPLE, "gene", "z")
+    values = stage(expression.zscores(levels, kept, by_cohort=True).select(*_SAMPLE, "gene", "z"), "z-values")
     # A sample none of whose genes is kept is still a row of the matrix.
     cells = stack([values.join(genes.rows, "gene"), levels.select(*_SAMPLE).distinct()])
-    rows = stage(cells.groupBy(*_SAMPLE).agg(collect_entries("index", "z").alias("entries")), "gene-rows")
+    packed = pack(cells.select(*_SAMPLE, F.col("index").cast("bigint"), F.col("z").alias("value")), _SAMPLE)
+    pairs = F.flatten(F.collect_list(F.filter(F.arrays_zip("index", "value"), lambda entry: entry["value"] != 0)))
+    by_sample = packed.repartition(*_SAMPLE).groupBy(*_SAMPLE)
+    rows = stage(by_sample.agg(F.sort_array(pairs).alias("entries")), "gene-rows")
     fitted = WideComponents.fit(rows, genes.n_rows, k)
 
     loadings = to_lists(fitted.loadings.T.ravel(), np.full(genes.n_rows, len(fitted.loadings)))
