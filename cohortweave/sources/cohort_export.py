@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortweave import filesystem
 from cohortweave.execution import stage
 from cohortweave.functions.text import csv_cell, csv_cells, csv_numbers, null_if_empty, percent_decoded
+from cohortweave.operators.packing import join_packed
 from cohortweave.operators.reshape import to_wide
 from cohortweave.sources.lines import FileSet, below_headers, find_headers, read_lines
 from cohortweave.sources.tables import small_table
@@ -42,7 +43,7 @@ def write_cohort_matrices(levels: DataFrame, folder: str, cells_per_file: int =
         F.lit(None).cast("string").alias("sample_id"),
         "line",
     )
-    placed = levels.join(columns, ["dataset", "gene"])
+    placed = join_packed(levels, columns, ["dataset", "gene"], gather_by="dataset")
     samples = to_wide(placed, ["dataset", "sample_id", "n_files", "width"], "column_no", "gene_level", F.col("width"))
     body = samples.select(
         "dataset",
