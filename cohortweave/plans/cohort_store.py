@@ -71,7 +71,8 @@ class CohortStore:
 
         Afterwards ``common_genes.txt`` is rewritten. The new list needs only the old one and the added cohorts.
         """
-        levels = stage(expression.gene_levels(offered.without_cohorts(self.cohorts())).drop("n_values"), "levels")
+        new = offered.without_cohorts(self.cohorts())
+        levels = stage(expression.packed_gene_levels(new).drop("n_values"), "levels")
         before = self._state()
         n_added = 0 if before["run_no"] and levels.isEmpty() else self._add(levels, before)
         listed = "".join(f"{gene}\n" for gene in self.common_genes())
@@ -85,7 +86,7 @@ class CohortStore:
         if before["n_cohorts"]:
             common = sorted(set(common) & set(before["common_genes"]))
 
-        scores = expression.zscores(levels, kept)
+        scores = expression.zscores(levels, kept, by_cohort=True)
         by_sample = scores.groupBy("dataset", "sample_id").agg(F.count("z").alias("n_values"))
         sizes = by_sample.groupBy("dataset").agg(F.count("*").alias("n_samples"), F.sum("n_values").alias("n_values"))
         summary = sizes.join(kept.groupBy("dataset").agg(F.count("*").alias("n_genes")), "dataset")
