@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from cohortweave import filesystem
 from cohortweave.execution import run_together, stage
 from cohortweave.operators import expression
+from cohortweave.operators.blocks import Levels
 from cohortweave.operators.expression import TOP_GENES, Measurements
 from cohortweave.sources.ledger import Ledger
 from cohortweave.sources.tables import small_table, write_by_cohort, write_table
@@ -72,21 +73,21 @@ class CohortStore:
         Afterwards ``common_genes.txt`` is rewritten. The new list needs only the old one and the added cohorts.
         """
         new = offered.without_cohorts(self.cohorts())
-        levels = stage(expression.packed_gene_levels(new).drop("n_values"), "levels")
+        levels = expression.packed_gene_levels(new)
         before = self._state()
-        n_added = 0 if before["run_no"] and levels.isEmpty() else self._add(levels, before)
+        n_added = 0 if before["run_no"] and not levels.n_levels else self._add(levels, before)
         listed = "".join(f"{gene}\n" for gene in self.common_genes())
         filesystem.write_text(self.spark, f"{self.folder}/common_genes.txt", listed)
         return n_added
 
-    def _add(self, levels: DataFrame, before: dict[str, Any]) -> int:
+    def _add(self, levels: Levels, before: dict[str, Any]) -> int:
         run_no = before["run_no"] + 1
-        kept = stage(expression.most_variable(expression.gene_statistics(levels), self.n_genes), "kept-genes")
+        kept = stage(expression.most_variable(expression.gene_statistics(levels.values()), self.n_genes), "kept-genes")
         common = expression.shared_genes(kept)
         if before["n_cohorts"]:
             common = sorted(set(common) & set(before["common_genes"]))
 
-        scores = expression.zscores(levels, kept, by_cohort=True)
+        scores = expression.packed_zscores(levels, kept)
         by_sample = scores.groupBy("dataset", "sample_id").agg(F.count("z").alias("n_values"))
         sizes = by_sample.groupBy("dataset").agg(F.count("*").alias("n_samples"), F.sum("n_values").alias("n_values"))
         summary = sizes.join(kept.groupBy("dataset").agg(F.count("*").alias("n_genes")), "dataset")

@@ -60,10 +60,10 @@ def build_gene_space(
     sample's place goes to ``coordinates``, and the :class:`GeneSpace` to ``model``.
     """
     levels, kept = expression.stage_levels(measured, n_genes)
-    spark, genes = levels.sparkSession, number_rows(kept.select("gene").distinct(), ["gene"], "index")
-    values = stage(expression.zscores(levels, kept, by_cohort=True).select(*_SAMPLE, "gene", "z"), "z-values")
+    spark, genes = kept.sparkSession, number_rows(kept.select("gene").distinct(), ["gene"], "index")
+    values = stage(expression.packed_zscores(levels, kept).select(*_SAMPLE, "gene", "z"), "z-values")
     # A sample none of whose genes is kept is still a row of the matrix.
-    cells = stack([values.join(genes.rows, "gene"), levels.select(*_SAMPLE).distinct()])
+    cells = stack([values.join(genes.rows, "gene"), levels.samples()])
     packed = pack(cells.select(*_SAMPLE, F.col("index").cast("bigint"), F.col("z").alias("value")), _SAMPLE)
     pairs = F.flatten(F.collect_list(F.filter(F.arrays_zip("index", "value"), lambda entry: entry["value"] != 0)))
     by_sample = packed.repartition(*_SAMPLE).groupBy(*_SAMPLE)
