@@ -4,12 +4,14 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortweave.execution import stage
 from cohortweave.operators import expression
 from cohortweave.operators.expression import Measurements
-from cohortweave.sources.tables import SCHEMAS, small_table
+from cohortweave.sources.tables import SCHEMAS, small_table, write_by_cohort
+from tests.test_execution import plan_of
 from tests.test_expression import SAMPLES
 
 
@@ -59,3 +61,16 @@ def test_z_values_of_blocks_equal_plain_joins_with_repeated_and_missing_samples(
 def test_no_cells_give_no_levels(measured):
     levels, kept = expression.stage_levels(Measurements(measured.cells.limit(0), measured.annotation, measured.samples))
     assert levels.n_levels == 0 and expression.packed_zscores(levels, kept).isEmpty()
+
+
+def test_storing_by_cohort_shuffles_no_row(spark, monkeypatch, tmp_path):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = spark.range(40, numPartitions=2).selectExpr("id", "concat('c', id DIV 10) AS dataset")
+    assert sorted(write_by_cohort(rows, str(tmp_path / "table")).read().collect()) == rows.collect()
+    assert len(list(tmp_path.glob("table/dataset=*/*.parquet"))) == 4 and "Exchange" not in plans[0]
