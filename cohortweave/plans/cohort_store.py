@@ -87,9 +87,7 @@ class CohortStore:
         if before["n_cohorts"]:
             common = sorted(set(common) & set(before["common_genes"]))
 
-        scores = expression.packed_zscores(levels, kept)
-        by_sample = scores.groupBy("dataset", "sample_id").agg(F.count("z").alias("n_values"))
-        sizes = by_sample.groupBy("dataset").agg(F.count("*").alias("n_samples"), F.sum("n_values").alias("n_values"))
+        scores, sizes = expression.packed_zscores(levels, kept), expression.zscore_counts(levels, kept)
         summary = sizes.join(kept.groupBy("dataset").agg(F.count("*").alias("n_genes")), "dataset")
         summary = summary.withColumn("n_common_genes", F.lit(len(common)).cast("bigint"))
         _, added = run_together(

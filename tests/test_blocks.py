@@ -74,3 +74,12 @@ def test_storing_by_cohort_shuffles_no_row(spark, monkeypatch, tmp_path):
     rows = spark.range(40, numPartitions=2).selectExpr("id", "concat('c', id DIV 10) AS dataset")
     assert sorted(write_by_cohort(rows, str(tmp_path / "table")).read().collect()) == rows.collect()
     assert len(list(tmp_path.glob("table/dataset=*/*.parquet"))) == 4 and "Exchange" not in plans[0]
+
+
+@pytest.mark.parametrize("genes", ["fghi", "f", "i"])
+def test_z_values_are_counted_without_being_computed(levels, genes):
+    statistics = stage(expression.restrict_genes(expression.gene_statistics(levels.values()), genes), "statistics")
+    scores = expression.packed_zscores(levels, statistics)
+    expected = scores.groupBy("dataset").agg(F.count_distinct("sample_id"), F.count("z"))
+    found = expression.zscore_counts(levels, statistics)
+    assert sorted(found.collect()) == sorted(expected.collect()) and "Arrow" not in plan_of(found)
