@@ -83,3 +83,12 @@ def test_z_values_are_counted_without_being_computed(levels, genes):
     expected = scores.groupBy("dataset").agg(F.count_distinct("sample_id"), F.count("z"))
     found = expression.zscore_counts(levels, statistics)
     assert sorted(found.collect()) == sorted(expected.collect()) and "Arrow" not in plan_of(found)
+
+
+def test_the_values_of_a_sample_are_packed_before_they_are_collected(spark):
+    values = [("s0", "b", 2.0), ("s1", "other", 3.0), ("s0", "a", None), (None, "c", 4.0), ("s0", "c", 5.0)]
+    schema = "sample_id string, gene string, z double, dataset string, cohort_role string, diagnosis string"
+    matrix = small_table(spark, [(*row, "A", None, "TB", 1) for row in values], f"{schema}, label_binary int")
+    found = expression.sample_rows(matrix.repartition(2), ["a", "b", "c"])
+    expected = {"s0": [None, 2.0, 5.0], "s1": [None] * 3, None: [None, None, 4.0]}
+    assert dict(found.select("sample_id", "features").collect()) == expected and "MapInArrow" in plan_of(found)
