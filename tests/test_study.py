@@ -252,3 +252,20 @@ def test_named_queries_and_errors_on_the_command_line(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 10
     with pytest.raises(SystemExit, match="no files in"):
         cli.main(["air", "--files", str(tmp_path / "absent"), "--out", str(tmp_path)])
+
+
+def test_genes_are_chosen_without_opening_a_folder_for_each_cohort(spark, tmp_path, monkeypatch):
+    matrices = []
+
+    def stop(matrix, *_):
+        matrices.append(matrix)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(study, "build_biomarker_table", stop)
+    started = study.Study(StudyTables(spark, data_dir("sf0.001")), str(tmp_path))
+    with pytest.raises(KeyboardInterrupt):
+        study.run_stages(started)
+    by_cohort = started.output("harmonize_cohorts").read()
+    assert {"dataset=" in path for path in by_cohort.inputFiles()} == {True}
+    assert {"dataset=" in path for path in matrices[0].inputFiles()} == {False}
+    assert_same_rows(matrices[0].toArrow(), by_cohort.toArrow())
