@@ -7,6 +7,7 @@ import gzip
 import json
 import math
 import os
+import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -158,3 +159,15 @@ class Patients:
         """All patients standardised by the ``fitted`` ones, with 0 for gaps and constant features."""
         rows = self.features.loc[fitted]
         return ((self.features - rows.mean()) / rows.std(ddof=0).where(rows.nunique() > 1)).fillna(0.0)
+
+
+def count_jobs(spark, action, *arguments) -> int:
+    """How many Spark jobs a call of ``action`` runs, those of its threads included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action(*arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
